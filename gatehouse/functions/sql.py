@@ -1,0 +1,64 @@
+"""Building blocks for the other macros: literals, name lists and named expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(text: str) -> str:
+    """A SQL string literal. `$` is escaped too, because Spark substitutes `${...}` in SQL text."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    return ", ".join(literal(text) for text in texts)
+
+
+def text_array(texts: Iterable[str]) -> str:
+    return f"CAST(array({literals(texts)}) AS ARRAY<STRING>)"
+
+
+def struct(**fields: object) -> str:
+    return "named_struct({})".format(", ".join(f"'{name}', {value}" for name, value in fields.items()))
+
+
+def array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return "({})".format(" OR ".join(f"({condition})" for condition in conditions) or "false")
+
+
+def matches(value: str, pattern: str) -> str:
+    """Whether the whole value matches a Java regular expression."""
+    anchored = rf"\A(?:{pattern})\z"
+    return f"({value} RLIKE {literal(anchored)})"
+
+
+def names_where(conditions: Mapping[str, str]) -> str:
+    """The array of those names whose condition is true, in the given order."""
+    return f"array_compact({array(_flags(conditions))})"
+
+
+def listed_where(conditions: Mapping[str, str]) -> str:
+    """The names whose condition is true, joined by commas; null if there are none."""
+    return f"nullif(concat_ws(',', {', '.join(_flags(conditions))}), '')"
+
+
+def joined(names: str, separator: str = ",") -> str:
+    """The non-null elements of an array as one text; null if there are none."""
+    return f"IF(size(array_compact({names})) > 0, array_join({names}, {literal(separator)}), NULL)"
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns from SQL expressions, each under the name of its keyword."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def _flags(conditions: Mapping[str, str]) -> list[str]:
+    return [f"IF({condition}, {literal(name)}, NULL)" for name, condition in conditions.items()]

@@ -1,0 +1,31 @@
+"""Ranking by a count without sorting all rows in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from gatehouse.operators.joins import join_lookup
+
+
+def with_ranks(rows: DataFrame, count: str, **scopes: Sequence[str]) -> DataFrame:
+    """Add, under each keyword, 1 plus the number of rows with a greater `count` in the same scope.
+
+    A scope lists the columns that must be equal; an empty one ranks all rows. The running total
+    goes over the different counts only. Counts that add up to n take fewer than sqrt(2n) different
+    values, about a million for a trillion appointments. `rows` is read once per scope and once more.
+    """
+    ranked = rows
+    for name, scope in scopes.items():
+        ahead = Window.partitionBy(*scope).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+        ranks = (
+            rows.groupBy(*scope, count)
+            .agg(F.count("*").alias("_tied"))
+            .select(*scope, count, (F.coalesce(F.sum("_tied").over(ahead), F.lit(0)) + 1).alias(name))
+        )
+        # As a struct, null scope values are equal to each other.
+        place = F.struct(*scope, count).alias("_place")
+        ranked = join_lookup(ranked.select("*", place), ranks.select(place, name), ["_place"]).drop("_place")
+    return ranked

@@ -1,0 +1,72 @@
+"""Seeded samples of an exact size from each run, independent of row order and partitioning.
+
+Every row gets a draw, a hash of the seed, its values and its number among identical rows. The
+sample is the rows with the smallest draws of their run.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from gatehouse.functions.sql import named
+from gatehouse.operators.joins import join_lookup
+from gatehouse.sources.storage import materialize
+
+_COPIES_PER_BLOCK = 10_000
+_BUCKET = "shiftright(_draw, 48)"
+
+
+def pick_rows(rows: DataFrame, count: int, seed: int) -> DataFrame:
+    """Add `pick`: 0, 1, ... on `count` rows of each run (all if it has fewer), null on the others."""
+    drawn = _with_draws(rows, seed)
+    picks = (
+        drawn.selectExpr("run_id", "_draw", "row_number() OVER (PARTITION BY run_id ORDER BY _draw) AS place")
+        .where(f"place <= {count:d}")
+        .selectExpr("run_id", "_draw", "place - 1 AS pick")
+    )
+    return join_lookup(drawn, picks, ["run_id", "_draw"], "left").select(*rows.columns, "pick")
+
+
+def pick_share(rows: DataFrame, one_in: int, seed: int) -> DataFrame:
+    """Add `picked`, true on n / `one_in` rows of a run of n, rounded down but at least one.
+
+    No run is ever sorted. A histogram of its draws shows which of 65,536 buckets holds the last
+    picked draw, and only that bucket is ranked.
+    """
+    drawn = _with_draws(rows, seed)
+    draws = drawn.selectExpr("run_id", "_draw", f"{_BUCKET} AS bucket")
+    boundary = (
+        draws.groupBy("run_id", "bucket")
+        .agg(*named(size="count(*)"))
+        .selectExpr(
+            "*",
+            f"""greatest(sum(size) OVER (PARTITION BY run_id) DIV {one_in:d}, 1)
+                - sum(size) OVER (PARTITION BY run_id ORDER BY bucket) + size AS still_needed""",
+        )
+        .where("still_needed BETWEEN 1 AND size")
+    )
+    cutoffs = (
+        join_lookup(draws, boundary, ["run_id", "bucket"])
+        .selectExpr("*", "row_number() OVER (PARTITION BY run_id, bucket ORDER BY _draw) AS place")
+        .where("place = still_needed")
+        .selectExpr("run_id", "_draw AS _cutoff")
+    )
+    return join_lookup(drawn, cutoffs, ["run_id"]).selectExpr(*rows.columns, "_draw <= _cutoff AS picked")
+
+
+def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Identical rows are counted, then dealt out again with numbers; a huge group by many tasks."""
+    groups = rows.selectExpr("struct(*) AS row").groupBy("row").agg(*named(copies="count(*)"))
+    few = groups.where(f"copies <= {_COPIES_PER_BLOCK}").selectExpr("*", "0L AS first_copy")
+    many = (
+        groups.where(f"copies > {_COPIES_PER_BLOCK}")
+        .selectExpr("*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_BLOCK})) AS first_copy")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "first_copy")
+    )
+    # The hash skips nulls, so their places are hashed too.
+    nulls = ", ".join(f"row.{name} IS NULL" for name in rows.columns)
+    return materialize(
+        few.unionByName(many)
+        .selectExpr("row", f"explode(sequence(first_copy, least(first_copy + {_COPIES_PER_BLOCK}, copies) - 1)) AS copy")
+        .selectExpr("row.*", f"xxhash64({seed:d}L, row, {nulls}, copy) AS _draw")
+    )

@@ -1,0 +1,165 @@
+"""The stages of a weekly run. Each does its work, stores it in the warehouse and logs it.
+
+A stage takes any number of runs at once and is safe to repeat after a stop at any point.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from gatehouse.datasets import DATASETS, FILE, Dataset
+from gatehouse.functions.sql import named
+from gatehouse.functions.times import utc_now
+from gatehouse.models.marts import DIM_PATIENTS, FCT_APPOINTMENTS, MARTS, Mart, Star
+from gatehouse.models.operations import run_summaries, summary_alerts
+from gatehouse.models.reports import standard_reports
+from gatehouse.operators.arrivals import SLA_MINUTES, against_deadlines, candidates, newest
+from gatehouse.operators.checks import Policy
+from gatehouse.operators.gate import judge
+from gatehouse.operators.shaping import union_all
+from gatehouse.operators.trust import Scope, apply_rules, measure_runs
+from gatehouse.session import in_parallel
+from gatehouse.sources.audit_trail import LOAD, POST_VALIDATION, PRE_VALIDATION, SENSING, AuditTrail, entries
+from gatehouse.sources.deliveries import Deliveries
+from gatehouse.sources.manifest import Manifest
+from gatehouse.sources.storage import materialize
+from gatehouse.sources.warehouse import Warehouse
+
+
+def sense(
+    warehouse: Warehouse, schedule: DataFrame, manifest: Manifest, listing: DataFrame, sla_minutes: int = SLA_MINUTES
+) -> DataFrame:
+    """Judge the arrival of every expected file. A miss raises an alert and blocks nothing."""
+    looked_at = utc_now()
+    arrivals = materialize(against_deadlines(schedule, manifest, newest(candidates(listing, manifest)), sla_minutes))
+    notes = """map('sla_deadline', string(sla_deadline), 'arrived_at', string(arrived_at),
+        'minutes_late', string(minutes_late))"""
+    logged = entries(arrivals, SENSING, notes, dataset="dataset", status="status", recorded_at=looked_at)
+    AuditTrail(warehouse).append(logged, raise_alerts=True)
+    return arrivals
+
+
+def prevalidate(
+    warehouse: Warehouse, deliveries: Deliveries, policy: Policy = Policy.STRICT, segment: str | None = None
+) -> DataFrame:
+    """Gate the files, copy the rejected ones to the quarantine and write the status manifest.
+
+    Returns the verdicts of `judge`. A skipped file is logged as VALID, and just after as SKIPPED.
+    """
+    verdicts = materialize(judge(deliveries, policy))
+    steps = "posexplode(IF(status = 'SKIPPED', array('VALID', status), array(status))) AS (step, logged)"
+    logged = entries(
+        verdicts.selectExpr("*", steps),
+        PRE_VALIDATION,
+        dataset="dataset",
+        status="logged",
+        row_count="row_count",
+        failed_checks="CASE logged WHEN 'REJECTED' THEN failed_checks WHEN 'SKIPPED' THEN array('cascade_skip') END",
+        quarantine_path="quarantine_path",
+        recorded_at=f"{utc_now()} + step * INTERVAL '0.000001' SECOND",
+    )
+
+    def quarantine() -> None:
+        warehouse.quarantine.replace_partitions(deliveries.verbatim(verdicts.where("quarantine_path IS NOT NULL")))
+
+    in_parallel(
+        warehouse.spark,
+        [
+            quarantine,
+            partial(warehouse.manifest.replace_partitions, verdicts),
+            partial(AuditTrail(warehouse).append, logged, segment, raise_alerts=True),
+        ],
+    )
+    return verdicts
+
+
+def load(
+    warehouse: Warehouse, deliveries: Deliveries, verdicts: DataFrame, append: bool = False, segment: str | None = None
+) -> None:
+    """Write the VALID files to the raw tables and log every verdict, loaded or not.
+
+    A file replaces what its run held before, unless `append` asks for its rows to be added.
+    """
+    valid = verdicts.where("status = 'VALID'")
+
+    def write(dataset: Dataset) -> None:
+        table, rows = warehouse.raw_table(dataset), deliveries.rows(dataset, valid)
+        if append:
+            table.append(rows)
+            return
+        if dataset.min_rows == 0 and table.exists():
+            for emptied in valid.where(f"dataset = '{dataset.name}' AND row_count = 0").toLocalIterator():
+                table.replace_run(rows.limit(0), emptied.run_id)
+        table.replace_partitions(rows)
+
+    in_parallel(warehouse.spark, [partial(write, dataset) for dataset in DATASETS])
+    logged = entries(
+        verdicts,
+        LOAD,
+        dataset="dataset",
+        status="IF(status = 'VALID', 'SUCCESS', status)",
+        row_count="IF(status = 'VALID', row_count, 0)",
+        failed_checks="IF(status = 'VALID', NULL, array('not_loaded'))",
+    )
+    AuditTrail(warehouse).append(logged, segment)
+
+
+def raw_holdings(warehouse: Warehouse) -> DataFrame:
+    """What the raw tables hold per run and dataset: rows_loaded, and the null_values among them."""
+    rows = union_all(
+        warehouse.raw(dataset).selectExpr(
+            "run_id",
+            f"'{dataset.name}' AS dataset",
+            " + ".join(f"int({name} IS NULL)" for name in dataset.columns) + " AS nulls",
+        )
+        for dataset in DATASETS
+    )
+    return rows.groupBy(*FILE).agg(*named(rows_loaded="count(*)", null_values="sum(nulls)"))
+
+
+def write_reports(warehouse: Warehouse, star: Star) -> None:
+    """Store the five reports as tables, for dashboards outside this session."""
+    reports = standard_reports(star).items()
+    in_parallel(warehouse.spark, [partial(warehouse.table(f"reports/{name}").replace, rows) for name, rows in reports])
+
+
+def stored_mart_columns(warehouse: Warehouse) -> dict[Mart, list[str]]:
+    """The column names found in the files of each mart."""
+    return dict(zip(MARTS, in_parallel(warehouse.spark, [mart.table(warehouse).stored_columns for mart in MARTS])))
+
+
+def postvalidate(
+    warehouse: Warehouse,
+    runs: DataFrame,
+    star: Star,
+    raw_encounters: DataFrame,
+    mart_columns: Mapping[Mart, list[str]],
+    scope: Scope,
+) -> DataFrame:
+    """Apply the post-build rules to the `runs`, and log and announce each verdict.
+
+    Returns their rows of `apply_rules`.
+    """
+    names = [name for columns in mart_columns.values() for name in columns]
+    measures = measure_runs(runs, star[FCT_APPOINTMENTS], star[DIM_PATIENTS], raw_encounters, names)
+    verdicts = materialize(apply_rules(measures, scope).where("asked > 0"))
+    failures = "transform(filter(rules, r -> NOT r.passed), r -> struct(r.rule, 'observed ' || r.observed))"
+    logged = entries(
+        verdicts,
+        POST_VALIDATION,
+        f"map_from_entries({failures})",
+        status="IF(trusted, 'SUCCESS', 'FAILED')",
+        failed_checks="IF(trusted, NULL, failed_rules)",
+    )
+    AuditTrail(warehouse).append(logged, raise_alerts=True)
+    return verdicts
+
+
+def summarise(warehouse: Warehouse, audit: DataFrame) -> DataFrame:
+    """Announce one summary for each run of the audit rows, and return the summaries."""
+    summaries = materialize(run_summaries(audit))
+    AuditTrail(warehouse).announce(summary_alerts(summaries))
+    return summaries

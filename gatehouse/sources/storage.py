@@ -1,0 +1,100 @@
+"""The cluster's shared scratch folder, and the few file operations that Spark has no API for."""
+
+from __future__ import annotations
+
+import tempfile
+from typing import Any, NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Everything that this process puts into the shared folder lies below this one name.
+_OWN_FOLDER = f"gatehouse-{uuid4().hex}"
+
+
+class Entry(NamedTuple):
+    path: str
+    is_dir: bool
+    size_bytes: int
+    modified_millis: int
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as named by `spark.checkpoint.dir`."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="gatehouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that has never been used."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder that this process made. Frames that read from it become invalid."""
+    file_system, path = _resolve(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+    file_system.delete(path, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder.
+
+    The result survives the loss of executors, has no lineage, and its size is known to the planner.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def count_files(spark: SparkSession, location: str) -> int:
+    """The number of files at or below a location, markers such as _SUCCESS included."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getFileCount()
+
+
+def list_entries(spark: SparkSession, glob: str) -> list[Entry]:
+    """What a path pattern matches. Unlike Spark's file sources, this also sees files of zero bytes."""
+    file_system, path = _resolve(spark, glob)
+    return [
+        Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
+        for status in file_system.globStatus(path) or ()
+    ]
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short text as a file of its own."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text left by `write_note`; empty if there is none."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return ""
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,12 +6,15 @@ skip cascade and the foreign-key reports.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 # A delivered file is identified by these two columns in every table of the library.
 FILE = ["run_id", "dataset"]
 
+# Where a raw row came from: its run and the time of its load.
+LINEAGE = ("run_id", "loaded_at")
+
 # CSV header names that are not simply the column name in upper case.
 _IRREGULAR_HEADERS = {
     "id": "Id",
@@ -175,9 +178,3 @@ DATASET_NAMES = tuple(DATASETS_BY_NAME)
 
 # Datasets that are delivered in full every week rather than as new rows.
 SNAPSHOT_DATASETS = (ORGANIZATIONS, PROVIDERS, PAYERS, PATIENTS)
-
-
-def per_dataset(expression: Callable[[Dataset], object], datasets: Iterable[Dataset] = DATASETS) -> str:
-    """SQL that evaluates `expression(d)` for the dataset `d` named in a row's `dataset` column."""
-    branches = " ".join(f"WHEN '{dataset.name}' THEN {expression(dataset)}" for dataset in datasets)
-    return f"CASE dataset {branches} END"

@@ -1,5 +1,5 @@
-"""SQL macros: functions from Spark SQL expression text to Spark SQL expression text.
+"""Column functions for delivered text.
 
-They expand to built-in functions only, so everything stays inside the JVM. Use them with
-`selectExpr`, `where` or `F.expr`. None of them depends on the session time zone.
+They are made of built-in functions only, so all work stays in the JVM. No input makes them fail,
+and none depends on the session's time zone or ANSI mode.
 """

@@ -3,49 +3,54 @@
 Fields are separated by commas. A field that starts with a quote is quoted, inner quotes being
 doubled, and must close right before a comma or the end; elsewhere a quote is a plain character.
 Spark's `from_csv` repairs broken quoting silently, and the gate has to see it, hence the patterns.
-Their quantifiers are possessive, so matching takes linear time and no stack on long texts.
+They never backtrack into a field, so matching takes linear time and no stack on long texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from gatehouse.functions.sql import literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'"{_QUOTED_TEXT}"|(?!")[^,]*+'
-_RECORD = rf"(?:{_FIELD})(?:,(?:{_FIELD}))*+"
-_FIELD_AND_COMMA = literal(rf"({_FIELD}),")
+from gatehouse.functions.text import matches
+
+_QUOTED_TEXT = r'(?>[^"]*)(?:""(?>[^"]*))*+'
+_UP_TO_COMMA = r"(?>[^,]*)"
+
+# One field and its comma. Where the quoting breaks, the rest of the record is taken, final comma and all.
+_NEXT_FIELD = rf'(?s)((?:"{_QUOTED_TEXT}"|(?!"){_UP_TO_COMMA})(?=,)|.+),?'
 
 # Splitting a file into records tolerates text after a closing quote; the gate reports it later.
-_ENDS_OPEN = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}'
+_ENDS_OPEN = rf'(?:(?:"{_QUOTED_TEXT}"|(?!")){_UP_TO_COMMA},)*+"{_QUOTED_TEXT}'
 
 
-def fields(record: str) -> str:
-    """The unquoted fields of a record as an array; null if its quoting is broken."""
-    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""CASE
-        WHEN NOT contains({record}, '"') THEN split({record}, ',', -1)
-        WHEN {matches(record, _RECORD)}
-        THEN transform(regexp_extract_all({record} || ',', {_FIELD_AND_COMMA}, 1), f -> {unquoted})
-    END"""
+def split_record(record: Column) -> Column:
+    """The unquoted fields of a record. If its quoting is broken, the array ends there with a null."""
+    pieces = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(record.contains('"'), F.transform(pieces, _unquoted)).otherwise(F.split(record, ","))
 
 
-def field_count(record: str) -> str:
-    """The number of fields of a record; null if its quoting is broken."""
-    return f"""CASE
-        WHEN NOT contains({record}, '"')
-        THEN octet_length({record}) - octet_length(replace({record}, ',', '')) + 1
-        WHEN {matches(record, _RECORD)} THEN regexp_count({record} || ',', {_FIELD_AND_COMMA})
-    END"""
+def field_count(fields: Column) -> Column:
+    """The number of fields that `split_record` found; null if the quoting was broken."""
+    return F.when(F.isnotnull(F.element_at(fields, -1)), F.array_size(fields))
 
 
-def ends_inside_quotes(text: str) -> str:
+def ends_inside_quotes(text: Column) -> Column:
     """Whether text that starts at the start of a record stops within a quoted field."""
-    return f"""(contains({text}, '"') AND {matches(text, _ENDS_OPEN)})"""
+    return text.contains('"') & matches(text, _ENDS_OPEN)
+
+
+def join_record(columns: Iterable[str]) -> Column:
+    """A fully quoted record of the columns, in which null is an empty field."""
+    return F.array_join(F.transform(F.array(*columns), _quoted), ",", "")
+
+
+def _quoted(value: Column) -> Column:
+    quote = F.lit('"')
+    return F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
 
 
-def record(values: Iterable[str]) -> str:
-    """A fully quoted record of the values, in which null is an empty field."""
-    quoted = (f"""coalesce('"' || replace({value}, '"', '""') || '"', '')""" for value in values)
-    return f"concat_ws(',', {', '.join(quoted)})"
+def _unquoted(piece: Column) -> Column:
+    inner = F.replace(piece.substr(F.lit(2), F.length(piece) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~piece.startswith('"'), piece).when(piece.endswith('"'), inner)

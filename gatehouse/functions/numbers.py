@@ -6,91 +6,84 @@ Anything else, and anything too large for its type, becomes null.
 
 from __future__ import annotations
 
-from gatehouse.functions.sql import literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_MANTISSA = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
-_PLAIN = rf" *+{_MANTISSA} *+"
-_NUMBER = rf" *+{_MANTISSA}(?:[eE][+-]?+\d++)?+ *+"
-_BELOW_ZERO = r" *+-[0.]*+[1-9].*+"
+from gatehouse.functions.columns import struct_of
+from gatehouse.functions.text import matches
 
+_MANTISSA = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+_WITHOUT_EXPONENT = rf" *{_MANTISSA} *"
+_NUMBER = rf" *{_MANTISSA}(?:[eE][+-]?\d+)? *"
+_BELOW_ZERO = rf"(?= *-[0.]*[1-9]){_NUMBER}"
 
-def amount(text: str) -> str:
+
+def amount(text: Column) -> Column:
     """Money with two decimals, rounded half away from zero."""
-    return _decimal(text, "DECIMAL(18, 2)")
+    return _decimal(text, "decimal(18, 2)")
 
 
-def whole_count(text: str) -> str:
+def whole_count(text: Column) -> Column:
     """A count, rounded half away from zero."""
-    return _decimal(text, "DECIMAL(38, 0)")
+    return _decimal(text, "decimal(38, 0)")
 
 
-def real_number(text: str) -> str:
+def real_number(text: Column) -> Column:
     """An unrounded, finite measurement such as a coordinate."""
-    return f"IF(abs({nearest_double(text)}) < double('Infinity'), try_cast({text} AS DOUBLE), NULL)"
+    return F.when(F.abs(nearest_double(text)) < float("inf"), text.try_cast("double"))
 
 
-def nearest_double(text: str) -> str:
+def nearest_double(text: Column) -> Column:
     """The closest double, infinite if need be. Numbers whose doubles differ are in that order."""
-    return f"IF({matches(text, _NUMBER)}, try_cast({text} AS DOUBLE), NULL)"
+    return F.when(matches(text, _NUMBER), text.try_cast("double"))
 
 
-def is_negative(text: str) -> str:
+def is_negative(text: Column) -> Column:
     """Whether the text is a number below zero, by however little."""
-    return f"(contains({text}, '-') AND {matches(text, _BELOW_ZERO)} AND {matches(text, _NUMBER)})"
+    return text.contains("-") & matches(text, _BELOW_ZERO)
 
 
-def exceeds_exactly(first: str, second: str) -> str:
+def exceeds_exactly(first: Column, second: Column) -> Column:
     """Whether one readable number is above another, at any size and precision.
 
     This compares digit strings and is slow; keep it for pairs that `nearest_double` cannot order.
     """
-    return f"""CASE
-        WHEN {_sign(first)} <> {_sign(second)} THEN {_sign(first)} > {_sign(second)}
-        WHEN {_sign(first)} > 0 THEN {_magnitude(first)} > {_magnitude(second)}
-        WHEN {_sign(first)} < 0 THEN {_magnitude(first)} < {_magnitude(second)}
-        ELSE false
-    END"""
+    first_sign, first_size = _sign_and_size(first)
+    second_sign, second_size = _sign_and_size(second)
+    return (
+        F.when(first_sign != second_sign, first_sign > second_sign)
+        .when(first_sign > 0, first_size > second_size)
+        .when(first_sign < 0, first_size < second_size)
+        .otherwise(False)
+    )
 
 
-def total(amounts: str) -> str:
-    """The exact sum of amounts, as DECIMAL(38, 2)."""
-    return f"sum(CAST({amounts} AS DECIMAL(28, 2)))"
+def total(amounts: str) -> Column:
+    """The exact sum of a column of amounts, as decimal(38, 2)."""
+    return F.sum(F.col(amounts).cast("decimal(28, 2)"))
 
 
-def mean(amounts: str) -> str:
-    """The mean of amounts, taken from their exact sum so that row order cannot change it."""
-    return f"try_divide(double({total(amounts)}), count({amounts}))"
+def mean(amounts: str) -> Column:
+    """The mean of a column of amounts, taken from their exact sum so that row order cannot change it."""
+    return F.try_divide(total(amounts).cast("double"), F.count(amounts))
 
 
-def coverage_ratio(covered: str, claimed: str) -> str:
+def coverage_ratio(covered: Column, claimed: Column) -> Column:
     """The covered share of a claim total; 0 where nothing was claimed."""
-    return f"IF({claimed} = 0, 0D, double({covered}) / double({claimed}))"
+    return F.when(claimed == 0, 0.0).otherwise(covered.cast("double") / claimed.cast("double"))
 
 
-def _decimal(text: str, decimal_type: str) -> str:
+def _decimal(text: Column, decimal_type: str) -> Column:
     # Rescaling a value like 1e-99999999 would hold a task for minutes, so exponents are sized first.
-    return f"""try_cast(CASE
-        WHEN {matches(text, _PLAIN)} THEN {text}
-        WHEN abs({nearest_double(text)}) < 1e39 THEN IF(abs(try_cast({text} AS DOUBLE)) < 1e-9, '0', {text})
-    END AS {decimal_type})"""
-
-
-def _part(text: str, pattern: str) -> str:
-    return f"regexp_extract({text}, {literal(pattern)}, 1)"
-
-
-def _digits(text: str) -> str:
-    """The digits before the exponent, without the point and without leading zeros."""
-    mantissa = _part(text, r"([\d.]+)")
-    return f"trim(LEADING '0' FROM replace({mantissa}, '.', ''))"
-
-
-def _sign(text: str) -> str:
-    return f"IF({_digits(text)} = '', 0, IF(startswith(ltrim({text}), '-'), -1, 1))"
-
-
-def _magnitude(text: str) -> str:
-    """A struct that sorts like the absolute value: power of ten, then significant digits."""
-    exponent, decimals = _part(text, r"[eE]([+-]?\d+)"), _part(text, r"\.(\d*)")
-    power = f"coalesce(try_cast({exponent} AS DECIMAL(30, 0)), 0) + length({_digits(text)}) - length({decimals})"
-    return f"named_struct('power', {power}, 'digits', trim(TRAILING '0' FROM {_digits(text)}))"
+    size = F.abs(nearest_double(text))
+    castable = F.when(matches(text, _WITHOUT_EXPONENT), text).when(size < 1e-9, "0").when(size < 1e39, text)
+    return castable.try_cast(decimal_type)
+
+
+def _sign_and_size(text: Column) -> tuple[Column, Column]:
+    """-1, 0 or 1, and a struct that sorts like the absolute value."""
+    digits = F.regexp_replace(text, r"\A[ +\-0.]+|[eE].*|[. ]", "")
+    decimals = F.regexp_extract(text, r"\.(\d*)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).try_cast("decimal(30, 0)"), F.lit(0))
+    sign = F.when(digits == "", 0).when(F.ltrim(text).startswith("-"), -1).otherwise(1)
+    return sign, struct_of(power=exponent + F.length(digits) - F.length(decimals), digits=F.rtrim(digits, F.lit("0")))

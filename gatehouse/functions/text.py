@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from gatehouse.functions.sql import literals, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Texts that exporting tools write for "no value". Checks treat them as missing; loads keep them.
 MISSING_MARKERS = (
@@ -12,54 +13,52 @@ MISSING_MARKERS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_UUID = "-".join(rf"\p{{XDigit}}{{{digits}}}" for digits in (8, 4, 4, 4, 12))
-_WHITE_SPACE = r"\p{IsWhite_Space}++"
+_UUID = r"\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}"
+_WHITE_SPACE = r"\p{IsWhite_Space}+"
 
 
-def cleaned(value: str) -> str:
-    """Without leading and trailing spaces, and null if nothing is left."""
-    return f"nullif(trim({value}), '')"
+def matches(value: Column, pattern: str) -> Column:
+    """Whether the whole value matches a Java regular expression."""
+    return value.rlike(rf"\A(?:{pattern})\z")
 
 
-def cleaned_upper(value: str) -> str:
-    return f"upper({cleaned(value)})"
+def matches_glob(value: Column, glob: str) -> Column:
+    """Whole-name match in which `*` is any text, `?` one character and all else literal."""
+    wildcards = {"*": ".*", "?": "."}
+    return matches(value, "(?s)" + "".join(wildcards.get(char) or re.escape(char) for char in glob))
+
+
+def cleaned(value: Column) -> Column:
+    """Without leading and trailing spaces, and null if nothing is left."""
+    trimmed = F.trim(value)
+    return F.when(trimmed != "", trimmed)
 
 
-def cleaned_lower(value: str) -> str:
-    return f"lower({cleaned(value)})"
+def cleaned_upper(value: Column) -> Column:
+    return F.upper(cleaned(value))
 
 
-def is_marker(value: str) -> str:
-    return f"({value} IN ({literals(MISSING_MARKERS)}))"
+def cleaned_lower(value: Column) -> Column:
+    return F.lower(cleaned(value))
 
 
-def is_missing(value: str) -> str:
-    """Null, empty or exactly a missing-value marker."""
-    return f"({value} IS NULL OR {value} IN ('', {literals(MISSING_MARKERS)}))"
+def is_missing(value: Column) -> Column:
+    """Null, empty or exactly one of the `MISSING_MARKERS`."""
+    return F.isnull(value) | value.isin("", *MISSING_MARKERS)
 
 
-def is_blank(value: str) -> str:
+def is_blank(value: Column) -> Column:
     """One or more characters, all Unicode white space.
 
     Text that starts with a visible ASCII character never reaches the regular expression.
     """
-    return f"(({value} < '!' OR {value} > '~') AND {matches(value, _WHITE_SPACE)})"
+    return ((value < "!") | (value > "~")) & matches(value, _WHITE_SPACE)
 
 
-def is_missing_or_blank(value: str) -> str:
-    return f"({is_missing(value)} OR {is_blank(value)})"
+def missing_as_null(value: Column) -> Column:
+    return F.when(~is_missing(value), value)
 
 
-def missing_as_null(value: str) -> str:
-    return f"IF({is_missing(value)}, NULL, {value})"
-
-
-def is_uuid(value: str) -> str:
+def is_uuid(value: Column) -> Column:
     """Exactly 8-4-4-4-12 hex digits in either case; false for null."""
-    return f"({matches(value, _UUID)} IS TRUE)"
-
-
-def matches_glob(value: str, glob: str) -> str:
-    """Whole-name match in which `*` is any text, `?` one character and all else literal."""
-    wildcards = {"*": ".*", "?": "."}
-    return matches(value, "(?s)" + "".join(wildcards.get(char) or re.escape(char) for char in glob))
+    return F.isnotnull(value) & matches(value, _UUID)

@@ -8,49 +8,71 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from gatehouse.functions.sql import literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gatehouse.functions.text import matches
 
 _YEAR = r"(?!0000)\d{4}"
-_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?+"
+_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
-_ISO = rf" *+{_YEAR}-\d\d-\d\d(?:{_CLOCK}(?:{_ZONE})?+)?+ *+"
-_MONTH_FIRST = rf" *+(\d\d)/(\d\d)/({_YEAR}) *+"
+_ISO = rf" *{_YEAR}-\d\d-\d\d(?:{_CLOCK}(?:{_ZONE})?)? *"
+_MONTH_FIRST = rf" *(\d\d)/(\d\d)/({_YEAR}) *"
 
 
-def wall_clock(text: str) -> str:
+def wall_clock(text: Column) -> Column:
     """The time as written, its zone dropped."""
-    return f"""try_cast(CASE
-        WHEN {matches(text, _ISO)} THEN substring_index({text}, 'Z', 1)
-        WHEN {matches(text, _MONTH_FIRST)} THEN regexp_replace({text}, {literal(_MONTH_FIRST)}, '$3-$1-$2')
-    END AS TIMESTAMP_NTZ)"""
+    reordered = F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")
+    iso = F.when(matches(text, _ISO), F.substring_index(text, "Z", 1)).when(matches(text, _MONTH_FIRST), reordered)
+    return iso.try_cast("timestamp_ntz")
 
 
-def calendar_day(text: str) -> str:
-    return f"CAST({wall_clock(text)} AS DATE)"
+def calendar_day(text: Column) -> Column:
+    return wall_clock(text).cast("date")
 
 
-def utc_instant(text: str) -> str:
+def utc_instant(text: Column) -> Column:
     """The time in UTC: its zone is applied, and no zone means UTC."""
-    tail = f"substr(rtrim({text}), -6)"
-    has_offset = f"substr({tail}, 1, 1) IN ('+', '-') AND contains({tail}, ':')"
-    offset = f"IF({has_offset}, try_cast({tail} AS INTERVAL HOUR TO MINUTE), INTERVAL '0:00' HOUR TO MINUTE)"
-    return f"({wall_clock(text)} - {offset})"
+    tail = F.substring(F.rtrim(text), -6, 6)
+    has_offset = ~text.endswith("Z") & text.contains(":") & (tail.startswith("+") | tail.startswith("-"))
+    no_offset = F.expr("INTERVAL '0:00' HOUR TO MINUTE")
+    return wall_clock(text) - F.when(has_offset, tail.try_cast("interval hour to minute")).otherwise(no_offset)
+
+
+def ends_before_start(start: Column, stop: Column) -> Column:
+    """True if both times are readable and the stop is the earlier instant.
+
+    Nearly all pairs share a layout that sorts like time and are in order. Those are not parsed.
+    """
+    same_layout = (_like_utc_seconds(start) & _like_utc_seconds(stop)) | (_like_iso_date(start) & _like_iso_date(stop))
+    needs_no_parsing = F.isnull(stop) | ((start <= stop) & same_layout)
+    return F.when(needs_no_parsing, False).otherwise(utc_instant(stop) < utc_instant(start))
 
 
-def week_start(time: str) -> str:
+def week_start(time: Column) -> Column:
     """The Monday on or before a date or timestamp."""
-    return f"trunc(CAST({time} AS DATE), 'WEEK')"
+    return F.trunc(time.cast("date"), "week")
 
 
-def month_start(time: str) -> str:
-    return f"trunc(CAST({time} AS DATE), 'MONTH')"
+def month_start(time: Column) -> Column:
+    return F.trunc(time.cast("date"), "month")
 
 
-def newest_first(time: str) -> str:
+def newest_first(time: Column) -> Column:
     """A value that is smaller for later times, for orderings that mix directions."""
-    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' - {time})"
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") - time
 
 
-def utc_now() -> str:
+def utc_now() -> Column:
     """This moment as a literal, so that every write and every retried task sees the same time."""
-    return f"TIMESTAMP_NTZ '{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}'"
+    return F.lit(f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+
+
+def _like_utc_seconds(text: Column) -> Column:
+    """Whether the text, if it is readable at all, is `YYYY-MM-DDTHH:MM:SSZ`."""
+    return (F.octet_length(text) == 20) & text.endswith("Z") & text.contains("T")
+
+
+def _like_iso_date(text: Column) -> Column:
+    """Whether the text, if it is readable at all, is `YYYY-MM-DD`."""
+    return (F.octet_length(text) == 10) & text.contains("-")

@@ -9,11 +9,13 @@ groups are pulled towards the overall figures.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from gatehouse.datasets import ENCOUNTER_CLASSES
-from gatehouse.functions.sql import literals, named, struct
+from gatehouse.functions.columns import constant, sums
 from gatehouse.operators.joins import join_lookup
 from gatehouse.operators.shaping import keep_computed
 from gatehouse.sources.storage import materialize
@@ -26,6 +28,7 @@ _SLOPE_PRIOR = 2.0
 # A visit counts as at most e^2 times longer or shorter than is usual for its class.
 _MAX_STRETCH = 2.0
 
+_OTHER_CLASS = "other"
 _CELL = ["kind", "encounter_code", "payer_key"]
 _SUMS = {
     "visits": "count(*)",
@@ -38,49 +41,60 @@ _SUMS = {
 }
 
 
+class Line(NamedTuple):
+    """markup = level + slope * (log length - centre)"""
+
+    level: float
+    slope: float = 0.0
+    centre: float = 0.0
+
+
 @dataclass(frozen=True)
 class ClaimModel:
-    """`line` is SQL for the (level, slope, centre) of a row's class; `offsets` has a row per cell."""
+    """`lines` has an entry per encounter class; `offsets` has a row per class, code and payer."""
 
-    line: str
+    lines: dict[str, Line]
     offsets: DataFrame
 
     @classmethod
     def fit(cls, fact: DataFrame) -> ClaimModel | None:
         """Learn from the usable rows of the fact; None if there are none."""
-        cells = materialize(_usable(fact).groupBy(*_CELL).agg(*named(**_SUMS)))
+        cell_sums = (F.expr(aggregate).alias(name) for name, aggregate in _SUMS.items())
+        cells = materialize(_usable(fact).groupBy(*_CELL).agg(*cell_sums))
         # One row for each declared class and one for all others.
-        classes = cells.groupBy("kind").agg(*named(**{name: f"sum({name})" for name in _SUMS})).collect()
+        classes = cells.groupBy("kind").agg(*sums(_SUMS)).collect()
         if not classes:
             return None
-        line = _lines(classes)
-        unexplained = "markups - visits * line.level - line.slope * (lengths - timed * line.centre)"
-        offsets = cells.selectExpr("*", f"{line} AS line").selectExpr(
-            *_CELL, f"({unexplained}) / (visits + {_OFFSET_PRIOR}D) AS shift"
-        )
-        return cls(line, offsets)
+        lines = _fit_lines(classes)
+        unexplained = F.expr("markups - visits * line.level - line.slope * (lengths - timed * line.centre)")
+        shift = unexplained / (F.col("visits") + _OFFSET_PRIOR)
+        return cls(lines, cells.withColumn("line", _line_of_class(lines)).select(*_CELL, shift.alias("shift")))
 
     def score(self, fact: DataFrame) -> DataFrame:
         """The usable rows with expected_claim. Their own claim and coverage play no part in it."""
-        stretch = f"least(greatest(coalesce(length - line.centre, 0), -{_MAX_STRETCH}), {_MAX_STRETCH})"
-        markup = f"line.level + line.slope * {stretch} + coalesce(shift, 0)"
+        stretch = F.expr("coalesce(length - line.centre, 0)")
+        limited = F.least(F.greatest(stretch, F.lit(-_MAX_STRETCH)), F.lit(_MAX_STRETCH))
+        markup = F.col("line.level") + F.col("line.slope") * limited + F.coalesce("shift", F.lit(0))
         return (
             join_lookup(_usable(fact), self.offsets, _CELL, "left")
-            .selectExpr("*", f"{self.line} AS line")
-            .selectExpr(*fact.columns, f"double(base_encounter_cost) * exp({markup}) AS expected_claim")
+            .withColumn("line", _line_of_class(self.lines))
+            .select(*fact.columns, (F.col("base_encounter_cost") * F.exp(markup)).alias("expected_claim"))
         )
 
 
 def _usable(fact: DataFrame) -> DataFrame:
-    return keep_computed(fact, "base_encounter_cost > 0 AND total_claim_cost > 0").selectExpr(
-        "*",
-        f"IF(encounter_class IN ({literals(ENCOUNTER_CLASSES)}), encounter_class, 'other') AS kind",
-        "ln(double(total_claim_cost) / double(base_encounter_cost)) AS markup",
-        "ln((stop_ts - start_ts) DIV INTERVAL '1' SECOND) AS length",
+    """The rows with a positive base amount and claim, and the model's view of them."""
+    encounter_class = F.col("encounter_class")
+    return keep_computed(fact, F.expr("base_encounter_cost > 0 AND total_claim_cost > 0")).withColumns(
+        {
+            "kind": F.when(encounter_class.isin(*ENCOUNTER_CLASSES), encounter_class).otherwise(_OTHER_CLASS),
+            "markup": F.expr("ln(double(total_claim_cost) / double(base_encounter_cost))"),
+            "length": F.expr("ln((stop_ts - start_ts) DIV INTERVAL '1' SECOND)"),
+        }
     )
 
 
-def _lines(classes: list[Row]) -> str:
+def _fit_lines(classes: list[Row]) -> dict[str, Line]:
     """Least-squares lines, shrunk towards the overall level and the slope pooled over all classes."""
     centre = {row.kind: row.lengths / max(row.timed, 1) for row in classes}
     spread = {row.kind: row.squares - row.lengths * centre[row.kind] for row in classes}
@@ -88,13 +102,14 @@ def _lines(classes: list[Row]) -> str:
     overall_level = sum(row.markups for row in classes) / sum(row.visits for row in classes)
     pooled_slope = sum(trend.values()) / (sum(spread.values()) + _SLOPE_PRIOR)
 
-    def line(level: float, slope: float = 0.0, middle: float = 0.0) -> str:
-        return struct(level=f"{level!r}D", slope=f"{slope!r}D", centre=f"{middle!r}D")
-
-    def fitted(row: Row) -> str:
+    lines = dict.fromkeys([*ENCOUNTER_CLASSES, _OTHER_CLASS], Line(overall_level))
+    for row in classes:
         level = (row.markups + _CLASS_PRIOR * overall_level) / (row.visits + _CLASS_PRIOR)
         slope = (trend[row.kind] + _SLOPE_PRIOR * pooled_slope) / (spread[row.kind] + _SLOPE_PRIOR)
-        return line(level, slope, centre[row.kind]) if row.timed else line(level)
+        lines[row.kind] = Line(level, slope, centre[row.kind]) if row.timed else Line(level)
+    return lines
+
 
-    branches = " ".join(f"WHEN '{row.kind}' THEN {fitted(row)}" for row in classes)
-    return f"CASE kind {branches} ELSE {line(overall_level)} END"
+def _line_of_class(lines: dict[str, Line]) -> Column:
+    by_class = {kind: line._asdict() for kind, line in lines.items()}
+    return constant(by_class, "MAP<STRING, STRUCT<level DOUBLE, slope DOUBLE, centre DOUBLE>>")[F.col("kind")]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatehouse.functions.columns import aliased, sums
 from gatehouse.functions.numbers import coverage_ratio, mean, total
-from gatehouse.functions.sql import array, named, struct
 from gatehouse.functions.times import month_start, week_start
 from gatehouse.models.reports import labelled
 from gatehouse.operators.joins import join_lookup
@@ -19,22 +19,25 @@ _SKETCH_BITS = 14
 
 def appointments_by_name(fact: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
     """Appointments per name in a dimension, namesakes added together, the busiest first."""
-    per_key = fact.groupBy(key).agg(*named(appointments="count(*)"))
-    per_name = labelled(per_key, dimension, key, name).groupBy(name).agg(*named(appointments="sum(appointments)"))
-    return per_name.orderBy(F.desc("appointments"))
+    return (
+        labelled(fact.groupBy(key).count(), dimension, key, name)
+        .groupBy(name)
+        .agg(F.sum("count").alias("appointments"))
+        .orderBy(F.desc("appointments"))
+    )
 
 
 def payer_mix(fact: DataFrame, payers: DataFrame) -> DataFrame:
     """Appointments, covered and claimed cost per payer name, and each name's share of all claims."""
     figures = {
-        "appointments": "count(*)",
+        "appointments": F.count("*"),
         "total_covered": total("payer_coverage"),
         "total_claimed": total("total_claim_cost"),
     }
-    per_payer = labelled(fact.groupBy("payer_key").agg(*named(**figures)), payers, "payer_key", "payer_name")
-    mix = materialize(per_payer.groupBy("payer_name").agg(*named(**{name: f"sum({name})" for name in figures})))
-    all_claims = mix.selectExpr("double(sum(total_claimed))").scalar()
-    share = F.try_divide(F.expr("double(total_claimed)"), all_claims)
+    per_payer = labelled(fact.groupBy("payer_key").agg(*aliased(figures)), payers, "payer_key", "payer_name")
+    mix = materialize(per_payer.groupBy("payer_name").agg(*sums(figures)))
+    all_claims = mix.agg(F.sum("total_claimed").cast("double")).scalar()
+    share = F.try_divide(F.col("total_claimed").cast("double"), all_claims)
     return mix.withColumn("claim_share", share).orderBy(F.desc("appointments"))
 
 
@@ -44,38 +47,38 @@ def executive_overview(fact: DataFrame) -> DataFrame:
     The fact is scanned once into a row per month and member of a dimension; both the monthly and
     the all-time distinct counts come from those. The money rides on the clinic rows, the fewest.
     """
-    no_money = {"claim": "NULL", "coverage": "NULL"}
-    members = [
-        struct(kind="'patients'", member="patient_key", **no_money),
-        struct(kind="'providers'", member="provider_key", **no_money),
-        struct(kind="'clinics'", member="clinic_key", claim="total_claim_cost", coverage="payer_coverage"),
-    ]
-    sums = {"visits": "count(*)", "claims": "count(claim)", "claimed": total("claim"), "covered": total("coverage")}
+    members = """stack(3,
+        'patients', patient_key, NULL, NULL,
+        'providers', provider_key, NULL, NULL,
+        'clinics', clinic_key, total_claim_cost, payer_coverage
+    ) AS (kind, member, claim, coverage)"""
+    figures = {"visits": F.count("*"), "claims": F.count("claim"), "claimed": total("claim"), "covered": total("coverage")}
     monthly = (
-        fact.selectExpr("*", f"{month_start('start_ts')} AS month")
-        .selectExpr("month", f"inline({array(members)})")
+        fact.withColumn("month", month_start(F.col("start_ts")))
+        .selectExpr("month", members)
         .groupBy("month", "kind", "member")
-        .agg(*named(**sums))
+        .agg(*aliased(figures))
     )
-    all_time = monthly.groupBy("kind", "member").agg(*named(**{name: f"sum({name})" for name in sums}))
-    headline = named(
-        appointment_count="coalesce(sum(visits) FILTER (WHERE kind = 'clinics'), 0)",
-        distinct_patients="count(member) FILTER (WHERE kind = 'patients')",
-        distinct_providers="count(member) FILTER (WHERE kind = 'providers')",
-        distinct_clinics="count(member) FILTER (WHERE kind = 'clinics')",
-        total_claim_cost="sum(claimed)",
-        total_payer_coverage="sum(covered)",
-        avg_claim_cost="try_divide(double(sum(claimed)), sum(claims))",
-        coverage_ratio=coverage_ratio("sum(covered)", "sum(claimed)"),
-    )
-    by_month = monthly.groupBy(*named(period="coalesce(left(string(month), 7), 'unknown')")).agg(*headline)
-    return all_time.select(*named(period="'all'"), *headline).unionByName(by_month)
+    all_time = monthly.groupBy("kind", "member").agg(*sums(figures))
+    headline = [
+        F.expr("coalesce(sum(visits) FILTER (WHERE kind = 'clinics'), 0) AS appointment_count"),
+        F.expr("count(member) FILTER (WHERE kind = 'patients') AS distinct_patients"),
+        F.expr("count(member) FILTER (WHERE kind = 'providers') AS distinct_providers"),
+        F.expr("count(member) FILTER (WHERE kind = 'clinics') AS distinct_clinics"),
+        F.expr("sum(claimed) AS total_claim_cost"),
+        F.expr("sum(covered) AS total_payer_coverage"),
+        F.expr("try_divide(double(sum(claimed)), sum(claims)) AS avg_claim_cost"),
+        coverage_ratio(F.sum("covered"), F.sum("claimed")).alias("coverage_ratio"),
+    ]
+    by_month = monthly.groupBy(F.expr("coalesce(left(string(month), 7), 'unknown') AS period")).agg(*headline)
+    return all_time.select(F.lit("all").alias("period"), *headline).unionByName(by_month)
 
 
 def provider_ranking(fact: DataFrame, providers: DataFrame) -> DataFrame:
     """Known providers ranked by appointments, across the network and within their own clinic."""
     volume = fact.groupBy("provider_key").agg(
-        *named(appointment_count="count(*)", avg_claim_cost=mean("total_claim_cost"))
+        F.count("*").alias("appointment_count"),
+        mean("total_claim_cost").alias("avg_claim_cost"),
     )
     workload = materialize(labelled(volume, providers, "provider_key", "provider_name", "clinic_key"))
     return with_ranks(workload, "appointment_count", network_rank=[], clinic_rank=["clinic_key"])
@@ -83,23 +86,22 @@ def provider_ranking(fact: DataFrame, providers: DataFrame) -> DataFrame:
 
 def calendar(fact: DataFrame) -> DataFrame:
     """Every day from the first appointment to the last, with its number of appointments."""
-    daily = materialize(
-        fact.groupBy(*named(calendar_date="date(start_ts)")).agg(*named(appointments="count(*)"))
-    )
+    day = F.col("calendar_date")
+    daily = materialize(fact.groupBy(F.col("start_ts").cast("date").alias("calendar_date")).count())
     days = (
         daily.selectExpr("min(calendar_date) AS first_day", "max(calendar_date) AS last_day")
         .selectExpr("first_day", "explode(sequence(0, datediff(last_day, first_day))) AS elapsed")
         .selectExpr("date_add(first_day, elapsed) AS calendar_date")
     )
-    return days.join(daily, "calendar_date", "left").selectExpr(
-        "calendar_date",
-        "year(calendar_date) AS calendar_year",
-        "quarter(calendar_date) AS calendar_quarter",
-        "month(calendar_date) AS calendar_month",
-        f"{week_start('calendar_date')} AS week_start",
-        f"{month_start('calendar_date')} AS month_start",
-        "weekday(calendar_date) + 1 AS day_of_week",
-        "coalesce(appointments, 0) AS appointment_count",
+    return days.join(daily, "calendar_date", "left").select(
+        day,
+        F.year(day).alias("calendar_year"),
+        F.quarter(day).alias("calendar_quarter"),
+        F.month(day).alias("calendar_month"),
+        week_start(day).alias("week_start"),
+        month_start(day).alias("month_start"),
+        (F.weekday(day) + 1).alias("day_of_week"),
+        F.coalesce("count", F.lit(0)).alias("appointment_count"),
     )
 
 
@@ -107,40 +109,30 @@ def top_diagnoses_by_clinic(detail: DataFrame, fact: DataFrame, clinics: DataFra
     """The most frequent diagnosis codes of each known clinic; a re-sent encounter counts once."""
     seen_at = fact.select("encounter_id", "clinic_key").dropna().distinct()
     coded = detail.select("encounter_id", "condition_code", "patient_key").where("condition_code IS NOT NULL")
+    most_frequent_first = Window.partitionBy("clinic_key").orderBy(F.desc("diagnosis_count"), "condition_code")
     ranked = (
         join_lookup(coded, seen_at, ["encounter_id"])
         .groupBy("clinic_key", "condition_code")
-        .agg(*named(diagnosis_count="count(*)", distinct_patients="count(DISTINCT patient_key)"))
-        .selectExpr(
-            "clinic_key",
-            """row_number() OVER (PARTITION BY clinic_key ORDER BY diagnosis_count DESC, condition_code)
-               AS diagnosis_rank""",
-            "condition_code",
-            "diagnosis_count",
-            "distinct_patients",
-        )
+        .agg(F.count("*").alias("diagnosis_count"), F.count_distinct("patient_key").alias("distinct_patients"))
+        .select(F.row_number().over(most_frequent_first).alias("diagnosis_rank"), "*")
     )
-    return labelled(ranked.where(f"diagnosis_rank <= {top:d}"), clinics, "clinic_key", "clinic_name")
+    return labelled(ranked.where(F.col("diagnosis_rank") <= top), clinics, "clinic_key", "clinic_name")
 
 
 def utilization(fact: DataFrame, patients: DataFrame, payers: DataFrame) -> DataFrame:
     """Appointments of known patients by age band at the visit, gender and payer ownership."""
-    age = """year(start_day) - year(birthdate)
-        - int(100 * month(start_day) + day(start_day) < 100 * month(birthdate) + day(birthdate))"""
-    band = """CASE WHEN age >= 65 THEN '65+' WHEN age >= 45 THEN '45-64' WHEN age >= 18 THEN '18-44'
-        WHEN age >= 0 THEN '0-17' ELSE 'unknown' END"""
-    visits = fact.selectExpr("patient_key", "payer_key", "date(start_ts) AS start_day", "total_claim_cost")
-    insured = join_lookup(visits, payers.select("payer_key", "ownership"), ["payer_key"], "left")
+    age = F.col("age")
+    band = F.when(age >= 65, "65+").when(age >= 45, "45-64").when(age >= 18, "18-44").when(age >= 0, "0-17")
+    visits = fact.select("patient_key", "payer_key", "start_ts", "total_claim_cost")
+    known = join_lookup(visits, patients.select("patient_key", "birthdate", "gender"), ["patient_key"])
     return (
-        join_lookup(insured, patients.select("patient_key", "birthdate", "gender"), ["patient_key"])
-        .selectExpr("*", f"{age} AS age")
-        .groupBy(*named(age_band=band), "gender", "ownership")
+        join_lookup(known, payers.select("payer_key", "ownership"), ["payer_key"], "left")
+        .withColumn("age", _full_years(F.col("birthdate"), F.col("start_ts")))
+        .groupBy(band.otherwise("unknown").alias("age_band"), "gender", "ownership")
         .agg(
-            *named(
-                appointment_count="count(*)",
-                distinct_patients="count(DISTINCT patient_key)",
-                total_claim_cost=total("total_claim_cost"),
-            )
+            F.count("*").alias("appointment_count"),
+            F.count_distinct("patient_key").alias("distinct_patients"),
+            total("total_claim_cost").alias("total_claim_cost"),
         )
     )
 
@@ -151,11 +143,21 @@ def approximate_patients(detail: DataFrame) -> DataFrame:
     Only sketches of a fixed size are shuffled, and the all-runs figure is their union.
     """
     # Sketches ignore empty text, which is a value here, so they are fed hashes.
-    sketch = f"hll_sketch_agg(IF(patient_key IS NULL, NULL, xxhash64(patient_key)), {_SKETCH_BITS})"
+    patient = F.when(F.isnotnull("patient_key"), F.xxhash64("patient_key"))
     return (
         detail.groupBy("condition_code", "run_id")
-        .agg(*named(diagnoses="count(*)", patients=sketch))
-        .selectExpr("condition_code", "explode(array(run_id, NULL)) AS run_id", "diagnoses", "patients")
+        .agg(F.count("*").alias("diagnoses"), F.hll_sketch_agg(patient, _SKETCH_BITS).alias("patients"))
+        .withColumn("run_id", F.explode(F.array("run_id", F.lit(None))))
         .groupBy("condition_code", "run_id")
-        .agg(*named(diagnosis_count="sum(diagnoses)", approx_patients="hll_sketch_estimate(hll_union_agg(patients))"))
+        .agg(
+            F.sum("diagnoses").alias("diagnosis_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients"),
+        )
     )
+
+
+def _full_years(birth: Column, moment: Column) -> Column:
+    def month_and_day(time: Column) -> Column:
+        return 100 * F.month(time) + F.day(time)
+
+    return F.year(moment) - F.year(birth) - (month_and_day(moment) < month_and_day(birth)).cast("int")

@@ -2,51 +2,63 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gatehouse.functions.columns import constant, switch
 from gatehouse.functions.numbers import total
-from gatehouse.functions.sql import array, named, struct
 from gatehouse.models.marts import CONDITIONS_DETAIL, DIM_PATIENTS, DIMENSION_KEYS, FCT_APPOINTMENTS, Star
+from gatehouse.models.staging import STG_ENCOUNTERS
 from gatehouse.operators.joins import join_lookup
 from gatehouse.operators.links import census, child_values, parent_values
 from gatehouse.operators.shaping import union_all
 
-_PRIMARY_KEYS = {FCT_APPOINTMENTS: "encounter_id", **DIMENSION_KEYS}
-_DETAIL_PATIENT = "detail.patient_key"
 
-# The declared tests: model, column, test, and the link and `census` count that give its failures.
+class _Test(NamedTuple):
+    """A declared test, and the link and `census` count that give its failures."""
+
+    model: str
+    column_name: str
+    test: str
+    link: str
+    counted: str
+
+
+_FACT, _DETAIL = FCT_APPOINTMENTS.name, CONDITIONS_DETAIL.name
+_PRIMARY_KEYS = {FCT_APPOINTMENTS: "encounter_id", **DIMENSION_KEYS}
 _TESTS = (
-    *((mart, key, "unique", key, "repeated_keys") for mart, key in _PRIMARY_KEYS.items()),
-    *((mart, key, "not_null", key, "parent_nulls") for mart, key in _PRIMARY_KEYS.items()),
-    (FCT_APPOINTMENTS, "patient_key", "not_null", "patient_key", "child_nulls"),
-    (CONDITIONS_DETAIL, "encounter_id", "not_null", "encounter_id", "child_nulls"),
-    (CONDITIONS_DETAIL, "patient_key", "not_null", _DETAIL_PATIENT, "child_nulls"),
-    *((FCT_APPOINTMENTS, key, "relationships", key, "orphan_rows") for key in DIMENSION_KEYS.values()),
-    (CONDITIONS_DETAIL, "encounter_id", "relationships", "encounter_id", "orphan_rows"),
+    *(_Test(mart.name, key, "unique", key, "repeated_keys") for mart, key in _PRIMARY_KEYS.items()),
+    *(_Test(mart.name, key, "not_null", key, "parent_nulls") for mart, key in _PRIMARY_KEYS.items()),
+    _Test(_FACT, "patient_key", "not_null", "patient_key", "child_nulls"),
+    _Test(_DETAIL, "encounter_id", "not_null", "encounter_id", "child_nulls"),
+    _Test(_DETAIL, "patient_key", "not_null", "detail_patient", "child_nulls"),
+    *(_Test(_FACT, key, "relationships", key, "orphan_rows") for key in DIMENSION_KEYS.values()),
+    _Test(_DETAIL, "encounter_id", "relationships", "encounter_id", "orphan_rows"),
 )
 
 
 def key_tests(star: Star) -> DataFrame:
-    """The unique, not_null and relationships tests with their failures, all from one shuffle."""
+    """The unique, not_null and relationships tests with their failures, all from one shuffle of the keys."""
+    fact, detail = star[FCT_APPOINTMENTS], star[CONDITIONS_DETAIL]
     values = [
-        *(parent_values(star[mart], {key: key}) for mart, key in _PRIMARY_KEYS.items()),
-        child_values(star[FCT_APPOINTMENTS], {key: key for key in DIMENSION_KEYS.values()}),
-        # Only nulls matter for the detail's patient, so all other values travel as one.
-        child_values(
-            star[CONDITIONS_DETAIL], {"encounter_id": "encounter_id", _DETAIL_PATIENT: "nvl2(patient_key, '', NULL)"}
-        ),
+        *(parent_values(star[mart], key, key) for mart, key in _PRIMARY_KEYS.items()),
+        *(child_values(fact, key, key) for key in DIMENSION_KEYS.values()),
+        child_values(detail, "encounter_id", "encounter_id"),
+        child_values(detail.where("patient_key IS NULL"), "detail_patient", "patient_key"),
     ]
-    tests = array(
-        struct(
-            model=f"'{mart.name}'",
-            column_name=f"'{column}'",
-            test=f"'{test}'",
-            failures=f"coalesce(sum({count}) FILTER (WHERE link = '{link}'), 0)",
-        )
-        for mart, column, test, link, count in _TESTS
+    fields = ", ".join(f"{name} STRING" for name in _Test._fields)
+    tests = constant([test._asdict() for test in _TESTS], f"ARRAY<STRUCT<{fields}>>")
+    of_link = F.col("links")[F.col("link")]
+    failures = switch(F.col("counted"), {test.counted: of_link[test.counted] for test in _TESTS})
+    return (
+        census(values)
+        .agg(F.map_from_entries(F.collect_list(F.struct("link", F.struct("*")))).alias("links"))
+        .select("links", F.inline(tests))
+        .select("model", "column_name", "test", F.coalesce(failures, F.lit(0)).alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
     )
-    outcomes = census(values).selectExpr(f"{tests} AS tests").selectExpr("inline_outer(tests)")
-    return outcomes.selectExpr("*", "failures = 0 AS passed")
 
 
 def orphan_rows(star: Star) -> DataFrame:
@@ -54,51 +66,36 @@ def orphan_rows(star: Star) -> DataFrame:
 
     The unknown keys are found first and are normally few, so the fact itself is not shuffled.
     """
-
-    def tagged(dimension: str, key: str) -> str:
-        return f"concat_ws(':', '{dimension}', {key})"
-
-    pointers = array(
-        struct(dimension=f"'{mart.name}'", orphan_key=key, tag=tagged(mart.name, key))
-        for mart, key in DIMENSION_KEYS.items()
-    )
-    wanted = (
-        star[FCT_APPOINTMENTS]
-        .selectExpr("run_id", "encounter_id", f"inline({pointers})")
-        .where(f"orphan_key IS NOT NULL OR dimension = '{DIM_PATIENTS.name}'")
-    )
-    known = (
-        star[mart].where(f"{key} IS NOT NULL").selectExpr(f"{tagged(mart.name, key)} AS tag", "true AS known")
+    fact, row, pointer = star[FCT_APPOINTMENTS], ["run_id", "encounter_id"], ["dimension", "orphan_key"]
+    keys = union_all(
+        rows.select(F.lit(mart.name), key, F.lit(known)).toDF(*pointer, "known")
         for mart, key in DIMENSION_KEYS.items()
+        for rows, known in ((fact, False), (star[mart], True))
     )
-    unknown = (
-        union_all([wanted.selectExpr("tag", "false AS known"), *known])
-        .groupBy("tag")
-        .agg(*named(known="bool_or(known)"))
-        .where("NOT known")
-    )
-    return join_lookup(wanted, unknown.select("tag"), ["tag"], "left_semi").drop("tag")
+    unknown = keys.groupBy(*pointer).agg(F.bool_or("known").alias("known")).where("NOT known").select(*pointer)
+    pointers = fact.unpivot(row, [F.col(key).alias(mart.name) for mart, key in DIMENSION_KEYS.items()], *pointer)
+    without_patient = fact.where("patient_key IS NULL").select(*row, F.lit(DIM_PATIENTS.name).alias("dimension"))
+    orphans = join_lookup(pointers.where("orphan_key IS NOT NULL"), unknown, pointer, "left_semi")
+    return union_all([orphans, without_patient]).select(*row, *pointer)
 
 
-def repeated_encounters(staged: DataFrame) -> DataFrame:
-    """Encounter ids that the staged encounters hold more than once, and the claim cost in excess."""
-    per_run = (
-        staged.where("encounter_id IS NOT NULL")
-        .groupBy("encounter_id", "run_id")
-        .agg(*named(copies="count(*)", claimed=total("total_claim_cost"), latest="max(struct(loaded_at, total_claim_cost))"))
-    )
+def repeated_encounters(raw: DataFrame) -> DataFrame:
+    """Ids that the raw encounters hold more than once, and the claim cost beyond their latest claim.
+
+    Most ids occur once. They are set aside by a count of the ids alone, before any claim is parsed.
+    """
+    repeated = raw.where("id IS NOT NULL").groupBy("id").count().where("count > 1").select("id")
+    latest_claim, zero = F.max(F.struct("loaded_at", "total_claim_cost")).total_claim_cost, F.lit(0)
+    excess = F.coalesce(total("total_claim_cost"), zero) - F.coalesce(latest_claim, zero)
     return (
-        per_run.groupBy("encounter_id")
+        STG_ENCOUNTERS.build(join_lookup(raw, repeated, ["id"], "left_semi"))
+        .groupBy("encounter_id")
         .agg(
-            *named(
-                row_count="sum(copies)",
-                run_count="count(*)",
-                first_run_id="min(run_id)",
-                last_run_id="max(run_id)",
-                latest_claim="max(latest).total_claim_cost",
-                excess_claim="""CAST(coalesce(sum(claimed), 0) - coalesce(max(latest).total_claim_cost, 0)
-                    AS DECIMAL(38, 2))""",
-            )
+            F.count("*").alias("row_count"),
+            F.count_distinct("run_id").alias("run_count"),
+            F.min("run_id").alias("first_run_id"),
+            F.max("run_id").alias("last_run_id"),
+            latest_claim.alias("latest_claim"),
+            excess.cast("decimal(38, 2)").alias("excess_claim"),
         )
-        .where("row_count > 1")
     )

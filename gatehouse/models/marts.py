@@ -8,9 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatehouse.datasets import SNAPSHOT_DATASETS, Dataset
+from gatehouse.datasets import LINEAGE, SNAPSHOT_DATASETS, Dataset
 from gatehouse.models.staging import (
-    LINEAGE,
     STG_CONDITIONS,
     STG_ENCOUNTERS,
     STG_ORGANIZATIONS,
@@ -19,7 +18,6 @@ from gatehouse.models.staging import (
     STG_PROVIDERS,
     StagingModel,
 )
-from gatehouse.operators.shaping import spread
 from gatehouse.session import in_parallel
 from gatehouse.sources.tables import empty_table, of_run, read_table
 from gatehouse.sources.warehouse import Table, Warehouse
@@ -36,6 +34,8 @@ _STAGED_AS = {
 
 @dataclass(frozen=True, eq=False)
 class Mart:
+    """One table of the star schema: chosen columns of a staging model."""
+
     name: str
     staging: StagingModel
     columns: tuple[str, ...]
@@ -66,12 +66,9 @@ class Mart:
         rewrite history. Dimensions always take all snapshots into account.
         """
         table = self.table(warehouse)
-        if self.is_dimension:
+        if self.is_dimension or run_id is None or not table.exists():
             rows = self.build(raw)
             table.replace(rows)
-        elif run_id is None or not table.exists():
-            rows = self.build(spread(raw, "run_id"))
-            table.replace(rows)
         else:
             rows = self.build(of_run(raw, run_id))
             table.replace_run(rows, run_id)
@@ -168,6 +165,11 @@ def read_star(warehouse: Warehouse) -> Star:
     return {mart: mart.read(warehouse) for mart in MARTS}
 
 
-def from_input(spark: SparkSession, data_dir: str, mart: Mart, *columns: str) -> DataFrame:
-    """A mart, or some of its columns, as a plan over its input table; nothing is written."""
-    return mart.build(read_table(spark, data_dir, mart.dataset.name), *columns)
+def raw_inputs(spark: SparkSession, data_dir: str) -> Callable[[Dataset], DataFrame]:
+    """The input tables as the raw layer of `write_star`. Those that are typed row by row are spread."""
+    return lambda dataset: read_table(spark, data_dir, dataset.name, spread=dataset not in SNAPSHOT_DATASETS)
+
+
+def from_input(spark: SparkSession, data_dir: str, mart: Mart, *columns: str, spread: bool = False) -> DataFrame:
+    """A mart, or some of its columns, as a plan over its input table (see `read_table`); nothing is written."""
+    return mart.build(read_table(spark, data_dir, mart.dataset.name, spread=spread), *columns)

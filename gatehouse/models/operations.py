@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.datasets import DATASET_NAMES, FILE
-from gatehouse.functions.sql import any_of, joined, literals, named, text_array
+from gatehouse.functions.columns import joined, text_array
 from gatehouse.functions.times import newest_first, utc_now, week_start
 from gatehouse.sources.audit_trail import STAGES
 
-# The aggregate that picks the last audit row of a group. At equal times the alphabetically first
-# status wins, so that a skip supersedes the VALID logged with it; then the greatest row count.
-LAST_ENTRY = f"""min_by(
-    struct(status, row_count, recorded_at),
-    struct({newest_first("recorded_at")}, status, row_count IS NULL, ~row_count)
-)"""
+_QUANTILE_ACCURACY = 10_000
+
+
+def last_entry() -> Column:
+    """The aggregate that picks (status, row_count, recorded_at) of the last audit row of a group.
+
+    At equal times the alphabetically first status wins, so that a skip supersedes the VALID logged
+    with it; then the greatest row count.
+    """
+    greatest_count_first = (F.isnull("row_count"), F.bitwise_not("row_count"))
+    order = F.struct(newest_first(F.col("recorded_at")), "status", *greatest_count_first)
+    return F.min_by(F.struct("status", "row_count", "recorded_at"), order)
 
 
 def gate_statuses(audit: DataFrame) -> DataFrame:
     """The final gate status of each dataset in each run."""
     gated = audit.where("stage = 'PRE_VALIDATION' AND dataset IS NOT NULL")
-    return gated.groupBy(*FILE).agg(*named(status=f"{LAST_ENTRY}.status"))
+    return gated.groupBy(*FILE).agg(last_entry().status.alias("status"))
 
 
 def run_summaries(audit: DataFrame) -> DataFrame:
@@ -29,46 +35,38 @@ def run_summaries(audit: DataFrame) -> DataFrame:
 
     Only a rejection or a failed post-validation fails a run; skips and late files do not.
     """
-    last_entries = {
-        **{name: f"stage = 'PRE_VALIDATION' AND dataset = '{name}'" for name in DATASET_NAMES},
-        "post": "stage = 'POST_VALIDATION'",
-    }
-    failed = any_of(
-        [*(f"{name}.status IN ('REJECTED', 'FAILED')" for name in DATASET_NAMES), "post.status <> 'SUCCESS'"]
-    )
+    stage, dataset, subject = F.col("stage"), F.col("dataset"), F.col("subject")
+    is_gate_entry = (stage == "PRE_VALIDATION") & dataset.isin(*DATASET_NAMES)
+    about = F.when(is_gate_entry, dataset).when(stage == "POST_VALIDATION", "run")
+    summary = F.expr("last.status || ' (' || coalesce(last.row_count, 0) || ' rows)'")
+    failed = F.expr("IF(subject = 'run', last.status <> 'SUCCESS', last.status IN ('REJECTED', 'FAILED'))")
     return (
-        audit.groupBy("run_id")
-        .agg(*named(**{name: f"{LAST_ENTRY} FILTER (WHERE {rows})" for name, rows in last_entries.items()}))
-        .selectExpr(
-            "run_id",
-            *(
-                f"{name}.status || ' (' || coalesce({name}.row_count, 0) || ' rows)' AS {name}_summary"
-                for name in DATASET_NAMES
-            ),
-            "coalesce(post.status, 'not run') AS post_validation",
-            f"IF({failed}, 'POST_VALIDATION_FAILED', 'RUN_SUCCESS') AS event",
+        audit.groupBy("run_id", about.alias("subject"))
+        .agg(last_entry().alias("last"))
+        .groupBy("run_id")
+        .agg(
+            *(F.max(F.when(subject == name, summary)).alias(f"{name}_summary") for name in DATASET_NAMES),
+            F.expr("coalesce(max(last.status) FILTER (WHERE subject = 'run'), 'not run') AS post_validation"),
+            F.when(F.bool_or(F.isnotnull(subject) & failed), "POST_VALIDATION_FAILED")
+            .otherwise("RUN_SUCCESS")
+            .alias("event"),
         )
     )
 
 
 def summary_alerts(summaries: DataFrame) -> DataFrame:
     """The closing notification of each of the `run_summaries`."""
-    parts = ", ".join(f"'{name}', {name}_summary" for name in DATASET_NAMES)
-    return summaries.selectExpr(
-        "event",
-        "run_id",
-        f"{utc_now()} AS recorded_at",
-        f"map_filter(map({parts}, 'post_validation', post_validation), (key, value) -> value IS NOT NULL) AS detail",
-    )
+    parts = {**{name: f"{name}_summary" for name in DATASET_NAMES}, "post_validation": "post_validation"}
+    detail = F.map_filter(F.map_from_arrays(text_array(parts), F.array(*parts.values())), lambda _, text: text.isNotNull())
+    return summaries.select("event", "run_id", utc_now().alias("recorded_at"), detail.alias("detail"))
 
 
 def rejected_or_skipped(audit: DataFrame) -> DataFrame:
     """Every entry, of any stage, in which a dataset was rejected or skipped, newest first."""
     return (
         audit.where("status IN ('REJECTED', 'SKIPPED')")
-        .selectExpr(
-            *FILE, "stage", "status", f"{joined('failed_checks')} AS failed_checks", "quarantine_path", "recorded_at"
-        )
+        .withColumn("failed_checks", joined("failed_checks"))
+        .select(*FILE, "stage", "status", "failed_checks", "quarantine_path", "recorded_at")
         .orderBy(F.desc("recorded_at"))
     )
 
@@ -78,68 +76,68 @@ def on_time_rates(audit: DataFrame, recent_runs: int) -> DataFrame:
     sensed = audit.where("stage = 'SENSING'")
     recent = (
         sensed.groupBy("run_id")
-        .agg(*named(sensed_at="max(recorded_at)"))
+        .agg(F.max("recorded_at").alias("sensed_at"))
         .orderBy(F.desc("sensed_at"), F.desc("run_id"))
         .limit(recent_runs)
         .selectExpr("run_id", "true AS recent")
     )
     return (
         sensed.groupBy(*FILE)
-        .agg(*named(files="count(*)", punctual="count_if(status = 'ON_TIME')"))
+        .agg(F.count("*").alias("files"), F.count_if(F.col("status") == "ON_TIME").alias("punctual"))
         .join(recent, "run_id", "left")
         .groupBy("dataset")
         .agg(
-            *named(
-                sensed="sum(files)",
-                on_time="sum(punctual)",
-                pct_on_time="sum(punctual) / sum(files)",
-                recent_sensed="sum(IF(recent, files, 0))",
-                recent_pct_on_time="sum(punctual) FILTER (WHERE recent) / sum(files) FILTER (WHERE recent)",
-            )
+            F.expr("sum(files) AS sensed"),
+            F.expr("sum(punctual) AS on_time"),
+            F.expr("sum(punctual) / sum(files) AS pct_on_time"),
+            F.expr("sum(IF(recent, files, 0)) AS recent_sensed"),
+            F.expr("sum(punctual) FILTER (WHERE recent) / sum(files) FILTER (WHERE recent) AS recent_pct_on_time"),
         )
     )
 
 
 def weekly_health(audit: DataFrame) -> DataFrame:
     """Missed deadlines, rejections, skips, loads and failures per week and dataset."""
-    loaded = "stage = 'LOAD' AND status = 'SUCCESS'"
-    return audit.groupBy(*named(week_start=week_start("recorded_at")), "dataset").agg(
-        *named(
-            runs="count(DISTINCT run_id)",
-            sla_misses="count_if(stage = 'SENSING' AND status = 'SLA_MISSED')",
-            rejections="count_if(stage = 'PRE_VALIDATION' AND status = 'REJECTED')",
-            skips="count_if(stage = 'PRE_VALIDATION' AND status = 'SKIPPED')",
-            loads=f"count_if({loaded})",
-            rows_loaded=f"coalesce(sum(IF({loaded}, row_count, 0)), 0)",
-            post_failures="count_if(stage = 'POST_VALIDATION' AND status = 'FAILED')",
-            task_errors="count_if(stage <> 'POST_VALIDATION' AND status = 'FAILED')",
-        )
+    return audit.groupBy(week_start(F.col("recorded_at")).alias("week_start"), "dataset").agg(
+        F.expr("count(DISTINCT run_id) AS runs"),
+        F.expr("count_if(stage = 'SENSING' AND status = 'SLA_MISSED') AS sla_misses"),
+        F.expr("count_if(stage = 'PRE_VALIDATION' AND status = 'REJECTED') AS rejections"),
+        F.expr("count_if(stage = 'PRE_VALIDATION' AND status = 'SKIPPED') AS skips"),
+        F.expr("count_if(stage = 'LOAD' AND status = 'SUCCESS') AS loads"),
+        F.expr("coalesce(sum(IF(stage = 'LOAD' AND status = 'SUCCESS', row_count, 0)), 0) AS rows_loaded"),
+        F.expr("count_if(stage = 'POST_VALIDATION' AND status = 'FAILED') AS post_failures"),
+        F.expr("count_if(stage <> 'POST_VALIDATION' AND status = 'FAILED') AS task_errors"),
     )
 
 
 def failures_by_check(audit: DataFrame) -> DataFrame:
     """How often, in how many runs and when last each check or post-build rule failed."""
-    names = "array_distinct(array_compact(failed_checks))"
+    failures = audit.where(
+        "stage = 'PRE_VALIDATION' AND status = 'REJECTED' OR stage = 'POST_VALIDATION' AND status = 'FAILED'"
+    )
     return (
-        audit.where("stage = 'PRE_VALIDATION' AND status = 'REJECTED' OR stage = 'POST_VALIDATION' AND status = 'FAILED'")
-        .selectExpr("*", f"explode_outer({names}) AS listed")
-        .groupBy("stage", "dataset", *named(check_name="coalesce(listed, 'unknown')"))
-        .agg(*named(failures="count(*)", runs="count(DISTINCT run_id)", last_failed_at="max(recorded_at)"))
+        failures.withColumn("check_name", F.explode_outer(F.array_distinct(F.array_compact("failed_checks"))))
+        .fillna("unknown", ["check_name"])
+        .groupBy("stage", "dataset", "check_name")
+        .agg(
+            F.count("*").alias("failures"),
+            F.count_distinct("run_id").alias("runs"),
+            F.max("recorded_at").alias("last_failed_at"),
+        )
     )
 
 
 def unfinished_runs(audit: DataFrame) -> DataFrame:
     """Runs whose last entry is not a post-validation, and the stage from which to restart each."""
-    later_stage_first = f"-array_position({text_array(STAGES)}, stage)"
-    entry = f"struct({newest_first('recorded_at')}, {later_stage_first}, status, stage, recorded_at)"
+    stage = F.col("stage")
+    later_stage_first = -F.array_position(text_array(STAGES), stage)
+    entry = F.struct(newest_first(F.col("recorded_at")), later_stage_first, "status", stage, "recorded_at")
     return (
-        audit.where(f"stage IN ({literals(STAGES)})")
+        audit.where(stage.isin(*STAGES))
         .groupBy("run_id")
         .agg(
-            *named(
-                last=f"min({entry})",
-                datasets_loaded="count(DISTINCT IF(stage = 'LOAD' AND status = 'SUCCESS', dataset, NULL))",
-            )
+            F.min(entry).alias("last"),
+            F.expr("count(DISTINCT IF(stage = 'LOAD' AND status = 'SUCCESS', dataset, NULL)) AS datasets_loaded"),
         )
         .where("last.stage <> 'POST_VALIDATION'")
         .selectExpr(
@@ -155,19 +153,17 @@ def unfinished_runs(audit: DataFrame) -> DataFrame:
 
 def usual_file_sizes(audit: DataFrame) -> DataFrame:
     """Per dataset, the range and approximate quantiles of the sizes of files that passed the gate."""
-    quantiles = "percentile_approx(row_count, array(0.01, 0.5, 0.99), 10000)"
+    quantiles = F.percentile_approx("row_count", [0.01, 0.5, 0.99], _QUANTILE_ACCURACY)
     return (
         audit.where("stage = 'PRE_VALIDATION' AND status = 'VALID' AND row_count IS NOT NULL")
         .groupBy("dataset")
         .agg(
-            *named(
-                files="count(*)",
-                min_rows="min(row_count)",
-                max_rows="max(row_count)",
-                mean_rows="avg(row_count)",
-                p01_rows=f"{quantiles}[0]",
-                p50_rows=f"{quantiles}[1]",
-                p99_rows=f"{quantiles}[2]",
-            )
+            F.count("*").alias("files"),
+            F.min("row_count").alias("min_rows"),
+            F.max("row_count").alias("max_rows"),
+            F.avg("row_count").alias("mean_rows"),
+            quantiles[0].alias("p01_rows"),
+            quantiles[1].alias("p50_rows"),
+            quantiles[2].alias("p99_rows"),
         )
     )

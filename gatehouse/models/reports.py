@@ -10,16 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.numbers import coverage_ratio, mean, total
-from gatehouse.functions.sql import named
 from gatehouse.functions.times import month_start, week_start
-from gatehouse.models.marts import (
-    CONDITIONS_DETAIL,
-    DIM_CLINICS,
-    DIM_PAYERS,
-    DIM_PROVIDERS,
-    FCT_APPOINTMENTS,
-    Star,
-)
+from gatehouse.models.marts import CONDITIONS_DETAIL, DIM_CLINICS, DIM_PAYERS, DIM_PROVIDERS, FCT_APPOINTMENTS, Star
 
 
 def labelled(totals: DataFrame, dimension: DataFrame, key: str, *labels: str) -> DataFrame:
@@ -30,8 +22,9 @@ def labelled(totals: DataFrame, dimension: DataFrame, key: str, *labels: str) ->
 
 def clinic_activity(fact: DataFrame, clinics: DataFrame) -> DataFrame:
     """Appointments and claim cost per known clinic and week."""
-    weekly = fact.groupBy("clinic_key", *named(appointment_week=week_start("start_ts"))).agg(
-        *named(appointment_count="count(*)", total_claim_cost=total("total_claim_cost"))
+    weekly = fact.groupBy("clinic_key", week_start(F.col("start_ts")).alias("appointment_week")).agg(
+        F.count("*").alias("appointment_count"),
+        total("total_claim_cost").alias("total_claim_cost"),
     )
     return labelled(weekly, clinics, "clinic_key", "clinic_name")
 
@@ -39,45 +32,40 @@ def clinic_activity(fact: DataFrame, clinics: DataFrame) -> DataFrame:
 def provider_workload(fact: DataFrame, providers: DataFrame) -> DataFrame:
     """Appointments, mean claim and first and last appointment per known provider."""
     workload = fact.groupBy("provider_key").agg(
-        *named(
-            appointment_count="count(*)",
-            avg_claim_cost=mean("total_claim_cost"),
-            first_appointment="min(start_ts)",
-            last_appointment="max(start_ts)",
-        )
+        F.count("*").alias("appointment_count"),
+        mean("total_claim_cost").alias("avg_claim_cost"),
+        F.min("start_ts").alias("first_appointment"),
+        F.max("start_ts").alias("last_appointment"),
     )
     return labelled(workload, providers, "provider_key", "provider_name", "speciality")
 
 
 def payer_coverage(fact: DataFrame, payers: DataFrame) -> DataFrame:
     """Claimed and covered totals per known payer, and their ratio."""
+    claimed, covered = total("total_claim_cost"), total("payer_coverage")
     totals = fact.groupBy("payer_key").agg(
-        *named(
-            appointment_count="count(*)",
-            total_claim_cost=total("total_claim_cost"),
-            total_payer_coverage=total("payer_coverage"),
-        )
-    )
-    return labelled(totals, payers, "payer_key", "payer_name", "ownership").selectExpr(
-        "*", f"{coverage_ratio('total_payer_coverage', 'total_claim_cost')} AS coverage_ratio"
+        F.count("*").alias("appointment_count"),
+        claimed.alias("total_claim_cost"),
+        covered.alias("total_payer_coverage"),
+        coverage_ratio(covered, claimed).alias("coverage_ratio"),
     )
+    return labelled(totals, payers, "payer_key", "payer_name", "ownership")
 
 
 def monthly_trends(fact: DataFrame) -> DataFrame:
     """Appointments and claim cost per month and encounter class, across all clinics."""
-    return fact.groupBy(*named(appointment_month=month_start("start_ts")), "encounter_class").agg(
-        *named(
-            appointment_count="count(*)",
-            total_claim_cost=total("total_claim_cost"),
-            avg_claim_cost=mean("total_claim_cost"),
-        )
+    return fact.groupBy(month_start(F.col("start_ts")).alias("appointment_month"), "encounter_class").agg(
+        F.count("*").alias("appointment_count"),
+        total("total_claim_cost").alias("total_claim_cost"),
+        mean("total_claim_cost").alias("avg_claim_cost"),
     )
 
 
 def diagnosis_counts(detail: DataFrame) -> DataFrame:
     """How often each diagnosis was recorded, and for how many different patients."""
     return detail.groupBy("condition_code", "condition_description").agg(
-        *named(diagnosis_count="count(*)", distinct_patients="count(DISTINCT patient_key)")
+        F.count("*").alias("diagnosis_count"),
+        F.count_distinct("patient_key").alias("distinct_patients"),
     )
 
 

@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gatehouse.datasets import (
     CONDITIONS,
     ENCOUNTERS,
+    LINEAGE,
     ORGANIZATIONS,
     PATIENTS,
     PAYERS,
@@ -26,24 +29,35 @@ from gatehouse.functions.text import cleaned, cleaned_lower, cleaned_upper
 from gatehouse.functions.times import calendar_day, wall_clock
 from gatehouse.operators.latest import latest_rows
 
-LINEAGE = ("run_id", "loaded_at")
+Reader = Callable[[Column], Column]
 
 
-def as_written(value: str) -> str:
+def as_written(value: Column) -> Column:
     return value
 
 
 @dataclass(frozen=True, eq=False)
 class StagingModel:
-    """`fields` maps each output column to its typing macro and its raw column."""
+    """`fields` maps each output column to the function that types it and its raw column."""
 
     dataset: Dataset
-    fields: Mapping[str, tuple[Callable[[str], str], str]]
+    fields: Mapping[str, tuple[Reader, str]]
 
     @property
     def name(self) -> str:
         return f"stg_{self.dataset.name}"
 
+    @property
+    def raw_columns(self) -> list[str]:
+        """All that the model reads of its raw table."""
+        return [*(source for _, source in self.fields.values()), *LINEAGE]
+
+    @property
+    def parsed_columns(self) -> dict[str, Reader]:
+        """The raw columns that become times or numbers, each with the function that reads it."""
+        parsers = (wall_clock, calendar_day, amount, whole_count, real_number)
+        return {source: read for read, source in self.fields.values() if read in parsers}
+
     def build(self, raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The model, or some of its columns, with lineage. Snapshots keep the latest row of each id."""
         columns = list(self.fields if columns is None else columns)
@@ -53,8 +67,8 @@ class StagingModel:
 
     def typed(self, raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """Every raw row typed, none merged. `raw` may be a stream."""
-        fields = {name: self.fields[name] for name in (self.fields if columns is None else columns)}
-        return raw.selectExpr(*(f"{read(source)} AS {name}" for name, (read, source) in fields.items()), *LINEAGE)
+        names = self.fields if columns is None else columns
+        return raw.select(*(_typed_column(name, *self.fields[name]) for name in names), *LINEAGE)
 
     def expose(self, raw: DataFrame) -> DataFrame:
         """Register the model as a view of the session, under its name, and return it."""
@@ -69,6 +83,12 @@ class StagingModel:
         return [name for name in order[: last + 1] if name != "id"]
 
 
+@cache
+def _typed_column(name: str, read: Reader, source: str) -> Column:
+    """Built once, since nearly every job starts from these and each column operation is a call into the JVM."""
+    return read(F.col(source)).alias(name)
+
+
 STG_ORGANIZATIONS = StagingModel(
     ORGANIZATIONS,
     {

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
 
-from gatehouse.functions.sql import joined, literals
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gatehouse.functions.columns import any_of, constant, joined
 
 ALERT_COLUMNS = {
     "event": "STRING",
@@ -17,33 +20,24 @@ ALERT_COLUMNS = {
     "detail": "MAP<STRING, STRING>",
 }
 
+
+class _Event(NamedTuple):
+    raised_by: str
+    icon: str
+    details: tuple[str, ...]
+
+
 # Per event: the audit rows that raise it, its chat icon and its details in the order shown.
 _EVENTS = {
-    "SLA_MISSED": (
-        "stage = 'SENSING' AND status = 'SLA_MISSED'",
-        ":alarm_clock:",
-        {"dataset": "dataset"},
+    "SLA_MISSED": _Event("stage = 'SENSING' AND status = 'SLA_MISSED'", ":alarm_clock:", ("dataset",)),
+    "PRE_VALIDATION_FAILED": _Event(
+        "stage = 'PRE_VALIDATION' AND status = 'REJECTED'", ":x:", ("dataset", "row_count", "failed_checks")
     ),
-    "PRE_VALIDATION_FAILED": (
-        "stage = 'PRE_VALIDATION' AND status = 'REJECTED'",
-        ":x:",
-        {"dataset": "dataset", "row_count": "string(row_count)", "failed_checks": "check_names"},
-    ),
-    "POST_VALIDATION_FAILED": (
-        "stage = 'POST_VALIDATION' AND status = 'FAILED'",
-        ":warning:",
-        {"failed_rules": "check_names"},
-    ),
-    "RUN_SUCCESS": (
-        "stage = 'POST_VALIDATION' AND status = 'SUCCESS'",
-        ":white_check_mark:",
-        {"post_validation": "'all checks passed'"},
-    ),
-    "TASK_ERROR": (
-        "stage <> 'POST_VALIDATION' AND status = 'FAILED'",
-        ":boom:",
-        {"task": "stage"},
+    "POST_VALIDATION_FAILED": _Event("stage = 'POST_VALIDATION' AND status = 'FAILED'", ":warning:", ("failed_rules",)),
+    "RUN_SUCCESS": _Event(
+        "stage = 'POST_VALIDATION' AND status = 'SUCCESS'", ":white_check_mark:", ("post_validation",)
     ),
+    "TASK_ERROR": _Event("stage <> 'POST_VALIDATION' AND status = 'FAILED'", ":boom:", ("task",)),
 }
 
 
@@ -52,19 +46,24 @@ def alerts_from(audit: DataFrame) -> DataFrame:
 
     If the rows have a map column `notes`, its entries follow the event's own details.
     """
-    event = " ".join(f"WHEN {raised_by} THEN '{name}'" for name, (raised_by, _, _) in _EVENTS.items())
-    own_details = " ".join(
-        "WHEN '{}' THEN map({})".format(
-            name, ", ".join(f"'{key}', coalesce({value}, 'unknown')" for key, value in details.items())
-        )
-        for name, (_, _, details) in _EVENTS.items()
+    raising = {name: F.expr(event.raised_by) for name, event in _EVENTS.items()}
+    facts = F.expr(
+        """map('dataset', dataset, 'row_count', string(row_count), 'failed_checks', check_names,
+               'failed_rules', check_names, 'post_validation', 'all checks passed', 'task', stage)"""
     )
-    detail = f"CASE event {own_details} END"
+    keys = _setting("details", "ARRAY<STRING>")
+    detail = F.map_from_arrays(keys, F.transform(keys, lambda key: F.coalesce(facts[key], F.lit("unknown"))))
     if "notes" in audit.columns:
-        detail = f"map_concat({detail}, map_filter(notes, (key, value) -> value IS NOT NULL))"
+        detail = F.map_concat(detail, F.map_filter("notes", lambda _, value: F.isnotnull(value)))
     return (
-        audit.where(" OR ".join(raised_by for raised_by, _, _ in _EVENTS.values()))
-        .selectExpr("*", f"CASE {event} END AS event", f"{joined('failed_checks', ', ')} AS check_names")
+        audit.where(any_of(raising.values()))
+        .withColumns(
+            {
+                "event": F.coalesce(*(F.when(condition, name) for name, condition in raising.items())),
+                "check_names": joined("failed_checks", ", "),
+            }
+        )
+        .withColumn("detail", detail)
         .selectExpr(
             "event",
             "run_id",
@@ -73,26 +72,37 @@ def alerts_from(audit: DataFrame) -> DataFrame:
             "IF(event = 'PRE_VALIDATION_FAILED', row_count, NULL) AS row_count",
             "IF(endswith(event, 'VALIDATION_FAILED'), coalesce(check_names, 'unknown'), NULL) AS failed_checks",
             "IF(event = 'TASK_ERROR', stage, NULL) AS task",
-            f"{detail} AS detail",
+            "detail",
         )
     )
 
 
+def crash_alerts(failed: DataFrame, error: Exception) -> DataFrame:
+    """A TASK_ERROR per audit entry. It names the kind of error only, since a message may quote patient data."""
+    detail = F.create_map(F.lit("task"), "stage", F.lit("error"), F.lit(type(error).__name__))
+    return failed.withColumns({"event": F.lit("TASK_ERROR"), "task": F.col("stage"), "detail": detail})
+
+
 def messages(alerts: DataFrame) -> DataFrame:
     """The chat text, e-mail subject and e-mail body of each alert."""
-    icons = literals(text for name, (_, icon, _) in _EVENTS.items() for text in (name, icon))
-    return alerts.selectExpr(
+
+    def text(heading: Column, detail_line: str) -> Column:
+        details = F.transform(F.map_entries("detail"), lambda item: F.format_string(detail_line, item.key, item.value))
+        return F.concat_ws("\n", heading, details)
+
+    chat_heading = F.format_string("%s *Platform: %s*\nRun ID: `%s`", _setting("icon", "STRING"), "event", "run_id")
+    return alerts.select(
         "event",
         "run_id",
         "recorded_at",
-        rf"""concat_ws('\n',
-                map({icons})[event] || ' *Platform: ' || event || '*',
-                'Run ID: `' || run_id || '`',
-                transform(map_entries(detail), item -> '*' || item.key || ':* ' || item.value)) AS chat_text""",
-        "'[Platform] ' || event || ' (run ' || run_id || ')' AS email_subject",
-        r"""concat_ws('\n',
-                'Platform: ' || event,
-                'Run ID: ' || run_id,
-                '',
-                transform(map_entries(detail), item -> item.key || ': ' || item.value)) AS email_body""",
+        text(chat_heading, "*%s:* %s").alias("chat_text"),
+        F.format_string("[Platform] %s (run %s)", "event", "run_id").alias("email_subject"),
+        text(F.format_string("Platform: %s\nRun ID: %s\n", "event", "run_id"), "%s: %s").alias("email_body"),
     )
+
+
+def _setting(field: str, ddl: str) -> Column:
+    """A field of the row's event in `_EVENTS`."""
+    return constant({name: getattr(event, field) for name, event in _EVENTS.items()}, f"MAP<STRING, {ddl}>")[
+        F.col("event")
+    ]

@@ -6,9 +6,11 @@ into one row and searched there, breadth first: one shuffle, whatever the depth
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gatehouse.functions.sql import named, struct, text_array
+from gatehouse.datasets import FILE
+from gatehouse.functions.columns import struct_of, text_array
 from gatehouse.sources.manifest import Manifest, manifest_literal
 
 
@@ -18,20 +20,16 @@ def spread_skips(runs: DataFrame, usable_files: DataFrame, manifest: Manifest) -
     A dataset without a row in `usable_files` (run_id, dataset) is REJECTED; whatever depends on
     it, directly or not, is SKIPPED.
     """
-    usable = usable_files.groupBy("run_id").agg(*named(usable="collect_set(dataset)"))
-    rejected = "array_except(graph.dataset, coalesce(usable, array()))"
+    graph, depth = manifest_literal(manifest), F.col("skip_depth")
+    usable = usable_files.groupBy("run_id").agg(F.collect_set("dataset").alias("usable"))
+    rejected = F.array_except(graph.dataset, F.coalesce("usable", text_array([])))
+    status = F.when(depth == 0, "REJECTED").when(depth > 0, "SKIPPED").otherwise("VALID")
     return (
         runs.join(usable, "run_id", "left")
-        .withColumn("graph", manifest_literal(manifest))
-        .selectExpr("run_id", "graph", f"{_waves(rejected, 'graph')} AS waves")
-        .selectExpr("run_id", "waves", "explode(graph.dataset) AS dataset")
-        .selectExpr("run_id", "dataset", f"{_wave_of('dataset', 'waves')} AS skip_depth")
-        .selectExpr(
-            "run_id",
-            "dataset",
-            "CASE WHEN skip_depth = 0 THEN 'REJECTED' WHEN skip_depth > 0 THEN 'SKIPPED' ELSE 'VALID' END AS status",
-            "skip_depth",
-        )
+        .withColumn("waves", _waves(rejected, graph))
+        .withColumn("dataset", F.explode(graph.dataset))
+        .withColumn("skip_depth", _wave_of(F.col("dataset"), F.col("waves")))
+        .select(*FILE, status.alias("status"), depth)
     )
 
 
@@ -40,38 +38,38 @@ def root_causes(statuses: DataFrame, manifest: Manifest) -> DataFrame:
 
     `statuses` has one row per run_id and dataset. A skip without a cause has null root_cause and hops.
     """
-    names = sorted({name for entry in manifest for name in (entry.dataset, *entry.depends_on)})
+    dataset, status = F.col("dataset"), F.col("status")
     # Names outside the graph have no paths. Each is a group of its own, so no group outgrows the graph.
-    outsider = f"IF(array_contains({text_array(names)}, dataset), NULL, dataset)"
-    tree = struct(root="root", waves=_waves("array(root)", "passable"))
-    cause = struct(root_cause="tree.root", hops=_wave_of("dataset", "tree.waves"))
+    names = text_array(sorted({name for entry in manifest for name in (entry.dataset, *entry.depends_on)}))
+    runs = statuses.groupBy("run_id", F.when(~F.array_contains(names, dataset), dataset).alias("outsider")).agg(
+        F.collect_set(F.when(status == "REJECTED", dataset)).alias("rejected"),
+        F.collect_set(F.when(status == "SKIPPED", dataset)).alias("skipped"),
+    )
+
+    passable = F.filter(manifest_literal(manifest), lambda node: F.array_contains("skipped", node.dataset))
+    searches = F.transform("rejected", lambda root: struct_of(root=root, waves=_waves(F.array(root), F.col("passable"))))
+    causes = F.transform("searches", lambda search: struct_of(root_cause=search.root, hops=_wave_of(dataset, search.waves)))
     return (
-        statuses.groupBy("run_id", *named(outsider=outsider))
-        .agg(
-            *named(
-                rejected="collect_set(dataset) FILTER (WHERE status = 'REJECTED')",
-                skipped="collect_set(dataset) FILTER (WHERE status = 'SKIPPED')",
-            )
-        )
-        .withColumn("graph", manifest_literal(manifest))
-        .selectExpr("*", "filter(graph, node -> array_contains(skipped, node.dataset)) AS passable")
-        .selectExpr("run_id", "skipped", f"transform(rejected, root -> {tree}) AS trees")
-        .selectExpr("run_id", "trees", "explode(skipped) AS dataset")
-        .selectExpr("run_id", "dataset", f"inline_outer(filter(transform(trees, tree -> {cause}), c -> c.hops > 0))")
+        runs.withColumn("passable", passable)
+        .withColumn("searches", searches)
+        .withColumn("dataset", F.explode("skipped"))
+        .select(*FILE, F.inline_outer(F.filter(causes, lambda cause: cause.hops > 0)))
     )
 
 
-def _waves(sources: str, nodes: str) -> str:
+def _waves(sources: Column, nodes: Column) -> Column:
     """An array whose element n lists the `nodes` that are n steps downstream of the `sources`."""
-    front = "element_at(found, -1)"
-    reached = f"filter({nodes}, node -> arrays_overlap(node.depends_on, {front})).dataset"
-    return f"""aggregate(
-        {nodes},
-        CAST(array({sources}) AS ARRAY<ARRAY<STRING>>),
-        (found, step) -> IF(size({front}) = 0, found, array_append(found, array_except({reached}, flatten(found))))
-    )"""
+
+    def advance(waves: Column, _: Column) -> Column:
+        front = F.element_at(waves, -1)
+        reached = F.filter(nodes, lambda node: F.arrays_overlap(node.depends_on, front)).dataset
+        longer = F.array_append(waves, F.array_except(reached, F.flatten(waves)))
+        return F.when(F.array_size(front) > 0, longer).otherwise(waves)
+
+    # No path has more steps than there are nodes.
+    return F.aggregate(nodes, F.array(sources).cast("array<array<string>>"), advance)
 
 
-def _wave_of(name: str, waves: str) -> str:
+def _wave_of(name: Column, waves: Column) -> Column:
     """The number of the wave that holds a name; null if none does."""
-    return f"array_min(transform({waves}, (wave, steps) -> IF(array_contains(wave, {name}), steps, NULL)))"
+    return F.array_min(F.transform(waves, lambda wave, steps: F.when(F.array_contains(wave, name), steps)))

@@ -1,22 +1,23 @@
 """The quality checks on the records of a file.
 
-The records of all datasets and runs are checked together in one frame (see
-`gatehouse.sources.deliveries`), so a batch of any number of files costs one scan and one shuffle.
+Each declared rule becomes a flag on the record, and the flags of all datasets and runs are counted
+together. A batch of any number of files thus costs one pass over the checked columns, and only the
+keys are shuffled.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from enum import Enum
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gatehouse.datasets import DATASETS, FILE, Dataset
-from gatehouse.functions.sql import any_of, array, literals, named, struct
-from gatehouse.functions.text import is_missing, is_missing_or_blank, is_uuid
-from gatehouse.functions.times import utc_instant
+from gatehouse.datasets import DATASETS, FILE, Dataset, header_names
+from gatehouse.functions.columns import declared, sums
+from gatehouse.functions.text import is_blank, is_missing, is_uuid
+from gatehouse.functions.times import ends_before_start
 
 ROW_CHECKS = ("mandatory_fields", "id_format", "allowed_values", "chronology")
 
@@ -31,9 +32,6 @@ class Policy(Enum):
     STRICT = "strict"
     EXPECTATION = "expectation"
 
-    def is_missing(self, value: str) -> str:
-        return is_missing(value) if self is Policy.STRICT else is_missing_or_blank(value)
-
 
 @dataclass(frozen=True)
 class RowRule:
@@ -43,122 +41,117 @@ class RowRule:
     columns: tuple[str, ...]
     allowed: tuple[str, ...] = ()
 
-    @property
-    def counter(self) -> str:
-        """The name of the column that counts the records breaking this rule."""
-        return "_".join((self.check, *self.columns))
-
-    def broken(self, policy: Policy) -> str:
-        """SQL that is true for a record that breaks the rule."""
-        value = self.columns[0]
-        strict = policy is Policy.STRICT
-        if self.check == "mandatory_fields":
-            return is_missing_or_blank(value)
-        if self.check == "id_format":
-            return f"NOT {is_uuid(value)}" + ("" if strict else f" AND NOT {policy.is_missing(value)}")
-        if self.check == "allowed_values":
-            return f"{value} NOT IN ({literals(self.allowed)}) AND NOT {policy.is_missing(value)}"
-        first, second = self.columns
-        if strict:
-            return f"{utc_instant(second)} < {utc_instant(first)}"
-        return f"{second} < {first} AND NOT {policy.is_missing(first)} AND NOT {policy.is_missing(second)}"
-
-
-def row_rules(dataset: Dataset, *checks: str) -> list[RowRule]:
-    """The row rules that a dataset declares, optionally only those of some checks."""
+
+def row_rules(dataset: Dataset, checks: tuple[str, ...] = ROW_CHECKS) -> list[RowRule]:
+    """The rules that a dataset declares for the given checks."""
     rules = [
         *(RowRule("mandatory_fields", (column,)) for column in dataset.mandatory),
         *([RowRule("id_format", dataset.key)] if dataset.has_id else []),
         *(RowRule("allowed_values", (column,), values) for column, values in dataset.allowed.items()),
         *([RowRule("chronology", dataset.ordered_pair)] if dataset.ordered_pair else []),
     ]
-    return [rule for rule in rules if rule.check in (checks or ROW_CHECKS)]
+    return [rule for rule in rules if rule.check in checks]
+
+
+# The only columns that the checks read.
+CHECKED_COLUMNS = sorted(
+    {name for dataset in DATASETS for rule in row_rules(dataset) for name in (*rule.columns, *dataset.key)}
+)
 
 
-def checked_columns(dataset: Dataset) -> list[str]:
-    """The only columns that the checks read."""
-    return list(dict.fromkeys([*dataset.key, *(name for rule in row_rules(dataset) for name in rule.columns)]))
+# Datasets share most rules, and every column operation is a call into the JVM, so conditions are built once.
+@cache
+def is_absent(column: str, policy: Policy) -> Column:
+    """Whether the policy takes the column's value for missing."""
+    if policy is Policy.STRICT:
+        return is_missing(F.col(column))
+    return is_absent(column, Policy.STRICT) | is_blank(F.col(column))
 
 
-def faults_by_rule(policy: Policy, *checks: str) -> dict[str, str]:
-    """For each rule's counter, the condition under which a record of any dataset breaks it."""
-    return _faults(policy, checks, lambda rule: rule.counter)
+@cache
+def breaks(rule: RowRule, policy: Policy) -> Column:
+    """True for a record that breaks the rule."""
+    name, strict = rule.columns[0], policy is Policy.STRICT
+    value = F.col(name)
+    if rule.check == "mandatory_fields":
+        return is_absent(name, Policy.EXPECTATION)
+    if rule.check == "id_format":
+        return ~is_uuid(value) if strict else ~is_uuid(value) & ~is_absent(name, policy)
+    if rule.check == "allowed_values":
+        return ~value.isin(*rule.allowed) & ~is_absent(name, policy)
+    end = rule.columns[1]
+    if strict:
+        return ends_before_start(value, F.col(end))
+    return (F.col(end) < value) & ~is_absent(name, policy) & ~is_absent(end, policy)
 
 
-def faults_by_check(policy: Policy) -> dict[str, str]:
-    """For each of the `ROW_CHECKS`, the condition under which a record of any dataset fails it."""
-    return _faults(policy, ROW_CHECKS, lambda rule: rule.check)
+def rule_flags(dataset: Dataset, policy: Policy, checks: tuple[str, ...] = ROW_CHECKS) -> dict[str, Column]:
+    """rule_0, rule_1, ...: whether a record breaks the first, second, ... of the `row_rules`."""
+    return {f"rule_{place}": breaks(rule, policy) for place, rule in enumerate(row_rules(dataset, checks))}
 
 
-def count_records(records: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
-    """Per file: row_count, and under each name the number of records that meet its condition."""
-    return records.groupBy(*FILE).agg(*named(row_count="count(*)", **_counters(conditions)))
+def key_parts(dataset: Dataset, policy: Policy) -> dict[str, Column]:
+    """key_0, key_1, ...: the values of a record's key, null where they are missing."""
+    return {f"key_{place}": F.when(~is_absent(name, policy), F.col(name)) for place, name in enumerate(dataset.key)}
 
 
-def count_repeats(records: DataFrame, policy: Policy, conditions: Mapping[str, str] | None = None) -> DataFrame:
-    """As `count_records`, plus duplicate_rows and duplicate_keys, in the same pass.
+def count_flags(records: DataFrame) -> DataFrame:
+    """Per file: row_count, and for every boolean column the number of records in which it is true."""
+    return records.groupBy(*FILE).agg(*_counts(records))
+
+
+def count_repeats(records: DataFrame, policy: Policy) -> DataFrame:
+    """As `count_flags`, plus duplicate_rows and duplicate_keys from the records' `key_parts`.
 
     Records are counted by key before the shuffle, so a key that fills a file moves one row per task.
+    A missing id repeats without counting as a key; a composite key counts even with missing parts.
     """
-    conditions = conditions or {}
-    key = _key_parts(policy)
-    per_key = (
-        records.groupBy(*FILE, *named(**key)).agg(*named(row_count="count(*)", **_counters(conditions)))
-    )
-    has_key = any_of(f"{part} IS NOT NULL" for part in key)
-    repeats = "row_count > 1" if policy is Policy.STRICT else f"row_count > 1 AND {has_key}"
-    composite = any_of(f"dataset = '{dataset.name}'" for dataset in DATASETS if not dataset.has_id)
+    key = _numbered(records, "key")
+    per_key = records.groupBy(*FILE, *key).agg(*_counts(records))
+    copies, has_key = F.col("row_count"), F.isnotnull(F.coalesce(*key))
+    repeats = copies > 1 if policy is Policy.STRICT else (copies > 1) & has_key
+    is_composite = declared(lambda dataset: not dataset.has_id, "BOOLEAN")
     return per_key.groupBy(*FILE).agg(
-        *named(
-            **{name: f"sum({name})" for name in ("row_count", *conditions)},
-            duplicate_rows=f"sum(IF({repeats}, row_count, 0))",
-            duplicate_keys=f"count_if({repeats} AND ({has_key} OR {composite}))",
-        )
+        *sums(name for name in per_key.columns if name not in (*FILE, *key)),
+        F.sum(F.when(repeats, copies).otherwise(0)).alias("duplicate_rows"),
+        F.count(F.when(repeats & (has_key | is_composite), True)).alias("duplicate_keys"),
     )
 
 
-def disallowed_values(records: DataFrame, policy: Policy) -> DataFrame:
-    """Per file, column_name and bad_value: the number of records (bad_rows) that hold it."""
-    columns = {rule.counter: rule.columns[0] for dataset in DATASETS for rule in row_rules(dataset)}
-    probes = (
-        struct(column_name=f"'{columns[counter]}'", bad_value=f"IF({fault}, {columns[counter]}, NULL)")
-        for counter, fault in faults_by_rule(policy, "allowed_values").items()
-    )
+def with_rules(counts: DataFrame, checks: tuple[str, ...] = ROW_CHECKS) -> DataFrame:
+    """Turn each file's counted `rule_flags` into `rules`, an array of (check, columns, headers, bad_rows)."""
+
+    def described(dataset: Dataset) -> list[dict]:
+        rules = row_rules(dataset, checks)
+        return [{"check": rule.check, "columns": rule.columns, "headers": header_names(rule.columns)} for rule in rules]
+
+    flags = _numbered(counts, "rule")
+    rules = declared(described, "ARRAY<STRUCT<check STRING, columns ARRAY<STRING>, headers ARRAY<STRING>>>")
+    counted = F.transform(rules, lambda rule, place: rule.withField("bad_rows", F.get(F.array(*flags), place)))
+    return counts.withColumn("rules", counted).drop(*flags)
+
+
+def category_faults(dataset: Dataset, policy: Policy) -> dict[str, Column]:
+    """For each category column, the record's value if it is not allowed."""
+    rules = row_rules(dataset, ("allowed_values",))
+    return {rule.columns[0]: F.when(breaks(rule, policy), F.col(rule.columns[0])) for rule in rules}
+
+
+def count_category_faults(records: DataFrame) -> DataFrame:
+    """From `category_faults`, per file, column_name and bad_value: the number of records, as bad_rows."""
     return (
-        records.selectExpr(*FILE, f"inline({array(probes)})")
+        records.unpivot(FILE, None, "column_name", "bad_value")
         .where("bad_value IS NOT NULL")
         .groupBy(*FILE, "column_name", "bad_value")
-        .agg(*named(bad_rows="count(*)"))
+        .agg(F.count("*").alias("bad_rows"))
     )
 
 
-def _faults(policy: Policy, checks: tuple[str, ...], name_of: Callable[[RowRule], str]) -> dict[str, str]:
-    declared_by = defaultdict(list)
-    for dataset in DATASETS:
-        for rule in row_rules(dataset, *checks):
-            declared_by[rule].append(dataset.name)
-    conditions = defaultdict(list)
-    for rule, names in declared_by.items():
-        conditions[name_of(rule)].append(f"dataset IN ({literals(names)}) AND {rule.broken(policy)}")
-    return {name: any_of(alternatives) for name, alternatives in conditions.items()}
-
-
-def _counters(conditions: Mapping[str, str]) -> dict[str, str]:
-    return {name: f"sum(IF({condition}, 1, 0))" for name, condition in conditions.items()}
-
-
-def _key_parts(policy: Policy) -> dict[str, str]:
-    """The first, second, ... key column of whichever dataset a record is from; null if missing."""
-    keyed_by = defaultdict(lambda: defaultdict(list))
-    for dataset in DATASETS:
-        for position, column in enumerate(dataset.key):
-            keyed_by[f"key_{position}"][column].append(dataset.name)
-    return {
-        part: "CASE {} END".format(
-            " ".join(
-                f"WHEN dataset IN ({literals(names)}) AND NOT {policy.is_missing(column)} THEN {column}"
-                for column, names in columns.items()
-            )
-        )
-        for part, columns in keyed_by.items()
-    }
+def _counts(records: DataFrame) -> list[Column]:
+    flags = [name for name, kind in records.dtypes if kind == "boolean"]
+    return [F.count("*").alias("row_count"), *(F.count_if(flag).alias(flag) for flag in flags)]
+
+
+def _numbered(rows: DataFrame, stem: str) -> list[str]:
+    """The columns <stem>_0, <stem>_1, ... that the rows have."""
+    return [name for place in range(len(rows.columns)) if (name := f"{stem}_{place}") in rows.columns]

@@ -6,52 +6,54 @@ Each function corrupts every run of one dataset's rows. The result has all input
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gatehouse.datasets import Dataset
-from gatehouse.functions.sql import named
 from gatehouse.operators.joins import join_lookup
 from gatehouse.operators.sampling import pick_rows, pick_share
 from gatehouse.sources.deliveries import LandedFiles
 
+Fault = Callable[[DataFrame, Dataset, int], DataFrame]
+
 SEED = 42
 _FEW_ROWS = 3
 _ONE_IN = 5
 
+# Mandatory columns that hold no id, so that emptying them fails no other check. Every dataset has one.
+_BLANKABLE = ("birthdate", "name", "start_time")
+
 
 def blank_mandatory(rows: DataFrame, dataset: Dataset, seed: int = SEED) -> DataFrame:
-    """Empty the first mandatory column that is not an id on a fifth of the rows, at least one."""
-    ids = {*dataset.key, *(key.column for key in dataset.foreign_keys), "organization"}
-    column = next(name for name in dataset.mandatory if name not in ids)
-    picked = pick_share(rows, _ONE_IN, seed)
-    return _overwrite(picked, rows.columns, column, "NULL", when="picked")
+    """Empty a mandatory column on a fifth of the rows, at least one."""
+    column = next(name for name in dataset.mandatory if name in _BLANKABLE)
+    return _overwrite(pick_share(rows, _ONE_IN, seed), column, F.lit(None), F.col("picked")).drop("picked")
 
 
 def malform_ids(rows: DataFrame, dataset: Dataset, seed: int = SEED) -> DataFrame:
     """Replace the ids of three rows by not-a-uuid-0, -1 and -2."""
-    picked = pick_rows(rows, _FEW_ROWS, seed)
-    return _overwrite(picked, rows.columns, dataset.key[0], "'not-a-uuid-' || pick", when="pick IS NOT NULL")
+    bad_id = F.format_string("not-a-uuid-%d", "pick")
+    return _overwrite(pick_rows(rows, _FEW_ROWS, seed), dataset.key[0], bad_id, F.isnotnull("pick")).drop("pick")
 
 
 def reverse_chronology(rows: DataFrame, dataset: Dataset, seed: int = SEED) -> DataFrame:
     """Move the end of three rows back to 1900. A dataset without an ordered pair stays as it is."""
     if not dataset.ordered_pair:
-        return rows.selectExpr("*", "false AS injected")
+        return rows.withColumn("injected", F.lit(False))
     picked = pick_rows(rows, _FEW_ROWS, seed)
-    return _overwrite(picked, rows.columns, dataset.ordered_pair[1], "'1900-01-01'", when="pick IS NOT NULL")
+    return _overwrite(picked, dataset.ordered_pair[1], F.lit("1900-01-01"), F.isnotnull("pick")).drop("pick")
 
 
-def repeat_rows(rows: DataFrame, dataset: Dataset, seed: int = SEED) -> DataFrame:
+def repeat_rows(rows: DataFrame, _: Dataset, seed: int = SEED) -> DataFrame:
     """Add a copy of three rows."""
-    return pick_rows(rows, _FEW_ROWS, seed).selectExpr(
-        *dataset.columns,
-        "run_id",
-        "loaded_at",
-        "explode(IF(pick IS NULL, array(false), array(false, true))) AS injected",
-    )
+    is_copy = F.when(F.isnull("pick"), F.lit([False])).otherwise(F.lit([False, True]))
+    return pick_rows(rows, _FEW_ROWS, seed).withColumn("injected", F.explode(is_copy)).drop("pick")
 
 
-ROW_FAULTS = {
+ROW_FAULTS: dict[str, Fault] = {
     "missing_required": blank_mandatory,
     "malformed_ids": malform_ids,
     "duplicate_rows": repeat_rows,
@@ -62,13 +64,12 @@ ROW_FAULTS = {
 def truncate(landed: LandedFiles) -> LandedFiles:
     """Cut every file off after its first record. That line also says how many records there were."""
     records = landed.lines.where("line <> ''")
-    firsts = records.groupBy("file_id").agg(*named(line_no="min(line_no)", rows_before="count(*)"))
-    return LandedFiles(landed.files, join_lookup(records, firsts, ["file_id", "line_no"]).distinct())
+    firsts = records.groupBy("file_id").agg(F.min("line_no").alias("line_no"), F.count("*").alias("rows_before"))
+    return replace(landed, lines=join_lookup(records, firsts, ["file_id", "line_no"]).distinct())
 
 
-def _overwrite(picked: DataFrame, columns: list[str], column: str, value: str, when: str) -> DataFrame:
-    return picked.selectExpr(
-        *(f"IF({when}, {value}, {name}) AS {name}" if name == column else name for name in columns),
-        f"{column} AS original_{column}",
-        f"{when} AS injected",
+def _overwrite(rows: DataFrame, column: str, value: Column, picked: Column) -> DataFrame:
+    original = F.col(column)
+    return rows.withColumns(
+        {column: F.when(picked, value).otherwise(original), f"original_{column}": original, "injected": picked}
     )

@@ -1,38 +1,29 @@
-"""The checks as reports: what failed in each file and by how much."""
+"""The checks as reports on delivered tables: what failed in each file and by how much."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from gatehouse.datasets import DATASET_NAMES, DATASETS, FILE, Dataset, header_names, per_dataset
-from gatehouse.functions.sql import array, joined, listed_where, named, struct, text_array
-from gatehouse.functions.text import is_missing
+from gatehouse.datasets import DATASET_NAMES, FILE, Dataset
+from gatehouse.functions.columns import declared, joined, struct_of, switch
+from gatehouse.functions.text import is_uuid
 from gatehouse.functions.times import utc_instant
 from gatehouse.operators.checks import (
-    ROW_CHECKS,
     Policy,
-    checked_columns,
-    count_records,
+    category_faults,
+    count_category_faults,
+    count_flags,
     count_repeats,
-    disallowed_values,
-    faults_by_check,
-    faults_by_rule,
-    row_rules,
+    is_absent,
+    key_parts,
+    rule_flags,
+    with_rules,
 )
-from gatehouse.operators.gate import (
-    CSV_FAILURES,
-    HEADER_FAULTS,
-    IN_BOUNDS,
-    LACKING_KEY,
-    LACKING_MANDATORY,
-    MAX_ROWS,
-    MIN_ROWS,
-    RECORD_FAILURES,
-    UNPARSEABLE,
-    inspect_landed,
-)
-from gatehouse.sources.deliveries import IS_DECLARED, DeliveredTables, LandedFiles
+from gatehouse.operators.gate import in_bounds, inspect_delivered, row_bounds
+from gatehouse.sources.deliveries import DeliveredTables
 
+# What the expectation policy calls the checks on single records.
 _EXPECTATION_NAMES = {
     "mandatory_fields": "not_null",
     "id_format": "match_regex",
@@ -43,65 +34,71 @@ _EXPECTATION_NAMES = {
 
 def mandatory_fields(delivered: DeliveredTables) -> DataFrame:
     """Per file and mandatory column: the values that are missing or blank."""
-    records = delivered.records(lambda dataset: dataset.mandatory)
-    columns = per_dataset(
-        lambda dataset: array(
-            struct(column_name=f"'{rule.columns[0]}'", row_count="row_count", bad_rows=rule.counter)
-            for rule in row_rules(dataset, "mandatory_fields")
-        )
-    )
+    checks = ("mandatory_fields",)
+    counts = count_flags(delivered.measure(lambda dataset: rule_flags(dataset, Policy.STRICT, checks)))
     return (
-        count_records(records, faults_by_rule(Policy.STRICT, "mandatory_fields"))
-        .selectExpr("dataset", "run_id", f"inline({columns})")
-        .selectExpr("*", "bad_rows = 0 AS passed")
+        with_rules(counts, checks)
+        .select(*FILE, "row_count", F.inline("rules"))
+        .selectExpr("dataset", "run_id", "columns[0] AS column_name", "row_count", "bad_rows", "bad_rows = 0 AS passed")
     )
 
 
 def id_formats(delivered: DeliveredTables) -> DataFrame:
     """Per file: the ids that are not UUIDs, and how many of those are missing."""
-    faults = {"malformed_rows": faults_by_check(Policy.STRICT)["id_format"], "missing_rows": is_missing("id")}
-    counts = count_records(delivered.records(lambda dataset: ["id"]), faults)
-    return counts.selectExpr("dataset", "run_id", "row_count", *faults, "malformed_rows = 0 AS passed")
+    flags = {"malformed_rows": ~is_uuid(F.col("id")), "missing_rows": is_absent("id", Policy.STRICT)}
+    counts = count_flags(delivered.measure(lambda _: flags))
+    return counts.selectExpr("dataset", "run_id", "row_count", *flags, "malformed_rows = 0 AS passed")
 
 
 def category_values(delivered: DeliveredTables) -> DataFrame:
     """Every disallowed category value of every file, with how often it occurs."""
-    values = disallowed_values(delivered.records(lambda dataset: list(dataset.allowed)), Policy.STRICT)
+    values = count_category_faults(delivered.measure(lambda dataset: category_faults(dataset, Policy.STRICT)))
     return values.select("dataset", "run_id", "column_name", "bad_value", "bad_rows")
 
 
 def chronology(delivered: DeliveredTables) -> DataFrame:
     """Per file: the rows whose two times are both readable, and those that end before they begin."""
-    first, second = (per_dataset(lambda d, at=at: d.ordered_pair[at], delivered.tables) for at in (0, 1))
-    compared = (
-        delivered.records(lambda dataset: dataset.ordered_pair)
-        .selectExpr(*FILE, f"{first} AS begins", f"{second} AS ends")
-        .selectExpr(*FILE, f"{utc_instant('ends')} < {utc_instant('begins')} AS reversed")
+
+    def comparison(dataset: Dataset) -> dict[str, Column]:
+        start, stop = (utc_instant(F.col(name)) for name in dataset.ordered_pair)
+        return {"reversed": stop < start}
+
+    return (
+        delivered.measure(comparison)
+        .groupBy("dataset", "run_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("reversed").alias("compared_rows"),
+            F.count_if("reversed").alias("violations"),
+        )
+        .withColumn("passed", F.col("violations") == 0)
     )
-    counts = count_records(compared, {"compared_rows": "reversed IS NOT NULL", "violations": "reversed"})
-    return counts.selectExpr("dataset", "run_id", "row_count", "compared_rows", "violations", "violations = 0 AS passed")
 
 
 def duplicates(delivered: DeliveredTables) -> DataFrame:
     """Per file: the rows that share a key, and the number of such keys."""
-    counts = count_repeats(delivered.records(lambda dataset: dataset.key), Policy.STRICT)
+    counts = count_repeats(delivered.measure(lambda dataset: key_parts(dataset, Policy.STRICT)), Policy.STRICT)
     return counts.selectExpr("dataset", "run_id", "duplicate_rows", "duplicate_keys", "duplicate_rows = 0 AS passed")
 
 
 def file_sizes(delivered: DeliveredTables) -> DataFrame:
     """Per run and dataset, files without rows included: the size, its bounds and the dataset's mean."""
+    per_dataset = [F.sum(F.when(F.col("dataset") == name, F.col("row_count"))).alias(name) for name in DATASET_NAMES]
+    least, most = row_bounds()
     return (
-        count_records(delivered.records(lambda dataset: ()), {})
+        count_flags(delivered.measure(lambda _: {}))
         .groupBy("run_id")
-        .agg(*named(sizes="map_from_entries(collect_list(struct(dataset, row_count)))"))
-        .selectExpr(f"explode({text_array(DATASET_NAMES)}) AS dataset", "run_id", "sizes")
-        .selectExpr("dataset", "run_id", "coalesce(sizes[dataset], 0) AS row_count")
-        .selectExpr(
-            "*",
-            f"{MIN_ROWS} AS min_rows",
-            f"{MAX_ROWS} AS max_rows",
-            f"{IN_BOUNDS} AS passed",
-            "avg(row_count) OVER (PARTITION BY dataset) AS mean_rows",
+        .agg(*per_dataset)
+        .fillna(0)
+        .unpivot("run_id", DATASET_NAMES, "dataset", "row_count")
+        .select(
+            "dataset",
+            "run_id",
+            "row_count",
+            least.alias("min_rows"),
+            most.alias("max_rows"),
+            in_bounds(F.col("row_count")).alias("passed"),
+            F.avg("row_count").over(Window.partitionBy("dataset")).alias("mean_rows"),
         )
     )
 
@@ -109,121 +106,39 @@ def file_sizes(delivered: DeliveredTables) -> DataFrame:
 def expectations(delivered: DeliveredTables) -> DataFrame:
     """Per file and declared expectation: the unexpected rows under the expectation policy."""
 
-    def suite(dataset: Dataset) -> str:
-        declared = [
-            *((_EXPECTATION_NAMES[rule.check], rule.columns, rule.counter) for rule in row_rules(dataset)),
-            ("unique", dataset.key, "duplicate_rows"),
-            ("row_count", ("*",), f"IF({IN_BOUNDS}, 0L, 1L)"),
-        ]
-        return array(
-            struct(expectation=f"'{name}'", target=f"'{','.join(columns)}'", unexpected_count=count)
-            for name, columns, count in declared
-        )
+    def outcome(expectation: Column | str, target: Column | str, unexpected: Column) -> Column:
+        return struct_of(expectation=expectation, target=target, unexpected_count=unexpected)
+
+    def of_rule(rule: Column) -> Column:
+        return outcome(switch(rule.check, _EXPECTATION_NAMES), F.array_join(rule.columns, ","), rule.bad_rows)
 
-    policy = Policy.EXPECTATION
+    of_file = F.array(
+        outcome("unique", declared(lambda dataset: ",".join(dataset.key), "STRING"), F.col("duplicate_rows")),
+        outcome("row_count", "*", (~in_bounds(F.col("row_count"))).cast("bigint")),
+    )
     return (
-        count_repeats(delivered.records(checked_columns), policy, faults_by_rule(policy))
-        .selectExpr("dataset", "run_id", f"inline({per_dataset(suite)})")
-        .selectExpr("*", "unexpected_count = 0 AS success")
+        inspect_delivered(delivered, Policy.EXPECTATION)
+        .select("dataset", "run_id", F.inline(F.concat(F.transform("rules", of_rule), of_file)))
+        .withColumn("success", F.col("unexpected_count") == 0)
     )
 
 
 def policy_parity(delivered: DeliveredTables) -> DataFrame:
     """Per file: the checks that each policy fails, and whether the two agree."""
-    records = delivered.records(checked_columns)
-    strict, expectation = (
-        count_repeats(records, policy, faults_by_check(policy)).selectExpr(
-            "dataset", "run_id", f"{listed_where(RECORD_FAILURES)} AS {policy.value}_failed"
-        )
-        for policy in (Policy.STRICT, Policy.EXPECTATION)
-    )
-    return strict.join(expectation, ["dataset", "run_id"]).selectExpr(
-        "*",
-        "strict_failed <=> expectation_failed AS same_checks",
-        "(strict_failed IS NULL) = (expectation_failed IS NULL) AS same_verdict",
-    )
 
+    def failures(policy: Policy) -> DataFrame:
+        listed = joined("failed_checks").alias(f"{policy.value}_failed")
+        return inspect_delivered(delivered, policy).select(*FILE, listed)
 
-def malformed_records(landed: LandedFiles) -> DataFrame:
-    """The records that make a file with a readable header unparseable, each with its reason."""
     return (
-        landed.field_counts()
-        .where("malformed")
+        failures(Policy.STRICT)
+        .join(failures(Policy.EXPECTATION), FILE)
         .selectExpr(
-            *FILE,
-            "line_no",
-            "IF(record_fields IS NULL, 'broken_quote', 'too_many_fields') AS reason",
-            "header_fields",
-            "record_fields",
-            "line",
+            "dataset",
+            "run_id",
+            "strict_failed",
+            "expectation_failed",
+            "strict_failed <=> expectation_failed AS same_checks",
+            "(strict_failed IS NULL) = (expectation_failed IS NULL) AS same_verdict",
         )
     )
-
-
-def check_report(landed: LandedFiles, policy: Policy = Policy.STRICT) -> DataFrame:
-    """Per landed file and check: passed, the size of the fault (n_bad) and a text for the sender."""
-    bad_values = (
-        disallowed_values(landed.records(lambda dataset: list(dataset.allowed)), policy)
-        .groupBy(*FILE)
-        .agg(*named(bad_values="count(*)"))
-    )
-    rules = {rule.counter: rule for dataset in DATASETS for rule in row_rules(dataset)}
-    tallies = array(
-        struct(check=f"'{rule.check}'", headers=text_array(header_names(rule.columns)), records=counter)
-        for counter, rule in rules.items()
-    )
-    files = (
-        inspect_landed(landed, policy, faults_by_rule(policy))
-        .where(IS_DECLARED)
-        .join(bad_values, FILE, "left")
-        .selectExpr("*", f"filter({tallies}, t -> t.records > 0 AND NOT arrays_overlap(t.headers, lacking)) AS faults")
-        .select("*", *named(**{check: f"aggregate({_faults_of(check)}.records, 0L, (a, b) -> a + b)" for check in ROW_CHECKS}))
-    )
-    outcomes = [
-        struct(check_name=f"'{check}'", passed=f"NOT ({failed})", n_bad=f"bigint({n_bad})", errors=f"IF({failed}, {text}, NULL)")
-        for check, failed in {"parseability": UNPARSEABLE, **CSV_FAILURES}.items()
-        for n_bad, text in [_SIZE_AND_TEXT[check]]
-    ]
-    return files.selectExpr(*FILE, f"inline(slice({array(outcomes)}, 1, IF({UNPARSEABLE}, 1, {len(outcomes)})))")
-
-
-def _faults_of(check: str) -> str:
-    return f"filter(faults, fault -> fault.check = '{check}')"
-
-
-def _per_column(check: str, complaint: str) -> str:
-    sentence = f"array_join(fault.headers, ', ') || ': ' || fault.records || ' record(s) {complaint}'"
-    return f"transform({_faults_of(check)}, fault -> {sentence})"
-
-
-def _columns(label: str, names: str) -> str:
-    return f"'{label} column(s): ' || {joined(names, ', ')}"
-
-
-def _sentences(*parts: str) -> str:
-    return f"concat_ws('; ', {', '.join(parts)})"
-
-
-_SIZE_AND_TEXT = {
-    "parseability": (UNPARSEABLE, "IF(has_header, malformed_rows || ' malformed record(s)', '0 readable header lines')"),
-    "schema": (
-        f"size({HEADER_FAULTS})",
-        _sentences(*(_columns(kind, kind) for kind in ("lacking", "undeclared", "repeated"))),
-    ),
-    "mandatory_fields": (
-        "mandatory_fields",
-        _sentences(_columns("lacking", LACKING_MANDATORY), _per_column("mandatory_fields", "missing or blank")),
-    ),
-    "id_format": ("id_format", _sentences(_columns("lacking", LACKING_KEY), _per_column("id_format", "without a UUID"))),
-    "allowed_values": (
-        "coalesce(bad_values, 0)",
-        _sentences("bad_values || ' disallowed value(s)'", _per_column("allowed_values", "affected")),
-    ),
-    "chronology": ("chronology", _sentences(_per_column("chronology", "out of order"))),
-    "duplicates": (
-        per_dataset(lambda dataset: "duplicate_keys" if dataset.has_id else "duplicate_rows"),
-        per_dataset(lambda dataset: f"'{', '.join(header_names(dataset.key))}'")
-        + " || ': ' || duplicate_rows || ' record(s) share a key, ' || duplicate_keys || ' key(s) repeat'",
-    ),
-    "row_count_sanity": (f"NOT {IN_BOUNDS}", f"row_count || ' record(s), expected ' || {MIN_ROWS} || ' to ' || {MAX_ROWS}"),
-}

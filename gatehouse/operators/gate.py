@@ -6,39 +6,26 @@ run is rejected, because its rows would point at parents that were never loaded.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
-
-from gatehouse.datasets import DATASETS, FILE, header_names, per_dataset
-from gatehouse.functions.sql import array, named, names_where, struct, text_array
-from gatehouse.operators.checks import ROW_CHECKS, Policy, checked_columns, count_repeats, faults_by_check
-from gatehouse.sources.deliveries import IS_DECLARED, DeliveredTables, Deliveries, LandedFiles
-
-MIN_ROWS = per_dataset(lambda dataset: f"{dataset.min_rows}L")
-MAX_ROWS = per_dataset(lambda dataset: f"{dataset.max_rows}L")
-IN_BOUNDS = f"(row_count >= {MIN_ROWS} AND row_count <= {MAX_ROWS})"
-
-# Conditions and values over the result of `inspect_landed`.
-UNPARSEABLE = "(NOT has_header OR malformed_rows > 0)"
-HEADER_FAULTS = "array_distinct(lacking || undeclared || repeated)"
-
-# When a file fails each check on its records, in the order in which failures are reported.
-RECORD_FAILURES = {
-    **{check: f"{check} > 0" for check in ROW_CHECKS},
-    "duplicates": "duplicate_rows > 0",
-    "row_count_sanity": f"NOT {IN_BOUNDS}",
-}
-
-# A CSV file also answers for its header: a lacking mandatory or key column fails these checks.
-LACKING_MANDATORY = f"array_intersect(lacking, {per_dataset(lambda d: text_array(header_names(d.mandatory)))})"
-LACKING_KEY = f"array_intersect(lacking, {per_dataset(lambda d: text_array(header_names(d.key)))})"
-CSV_FAILURES = {
-    "schema": f"size({HEADER_FAULTS}) > 0",
-    **RECORD_FAILURES,
-    "mandatory_fields": f"mandatory_fields > 0 OR size({LACKING_MANDATORY}) > 0",
-    "id_format": f"id_format > 0 OR size({LACKING_KEY}) > 0",
-}
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gatehouse.datasets import DATASET_NAMES, FILE, header_names
+from gatehouse.functions.columns import declared, names_where, text_array
+from gatehouse.operators.checks import (
+    CHECKED_COLUMNS,
+    ROW_CHECKS,
+    Policy,
+    count_flags,
+    count_repeats,
+    key_parts,
+    rule_flags,
+    with_rules,
+)
+from gatehouse.operators.shaping import union_all
+from gatehouse.sources.deliveries import DeliveredTables, Deliveries, LandedFiles
+
+# All checks, in the order in which failures are reported. The first two concern CSV files only.
+FILE_CHECKS = ("parseability", "schema", *ROW_CHECKS, "duplicates", "row_count_sanity")
 
 
 def judge(deliveries: Deliveries, policy: Policy = Policy.STRICT) -> DataFrame:
@@ -46,67 +33,110 @@ def judge(deliveries: Deliveries, policy: Policy = Policy.STRICT) -> DataFrame:
 
     Columns: run_id, dataset, status, row_count, failed_checks (array), blocked_by (array of the
     rejected upstream datasets) and quarantine_path (the name under which a rejected file is kept).
+    A CSV file that never came fails as file_missing; a table without rows of a run is an empty file.
     """
     if isinstance(deliveries, LandedFiles):
-        return _decide(failures_of_landed(deliveries, policy), when_absent="array('file_missing')")
-    as_empty_file = names_where({"row_count_sanity": f"{MIN_ROWS} > 0"})
-    return _decide(failures_of_delivered(deliveries, policy), when_absent=as_empty_file)
+        files = union_all([inspect_landed(deliveries, policy), deliveries.runs()])
+        return _decide(files, when_absent=text_array(["file_missing"]))
+    as_empty_file = names_where({"row_count_sanity": ~in_bounds(F.lit(0))})
+    return _decide(inspect_delivered(deliveries, policy), when_absent=as_empty_file)
 
 
 def releases(verdicts: DataFrame) -> DataFrame:
-    """The SKIPPED verdicts with released_by, the first later run in which nothing upstream is rejected."""
-    later_runs = "PARTITION BY dataset ORDER BY run_id DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    released_by = f"min(IF(size(blocked_by) = 0, run_id, NULL)) OVER ({later_runs})"
-    return verdicts.selectExpr("*", f"{released_by} AS released_by").where("status = 'SKIPPED'")
+    """The SKIPPED verdicts with released_by, the first later run in which nothing upstream is rejected.
 
+    The window holds one verdict per run, however large the files are.
+    """
+    later_runs = Window.partitionBy("dataset").orderBy(F.desc("run_id")).rowsBetween(Window.unboundedPreceding, -1)
+    unblocked_run = F.when(F.array_size("blocked_by") == 0, F.col("run_id"))
+    return verdicts.withColumn("released_by", F.min(unblocked_run).over(later_runs)).where("status = 'SKIPPED'")
 
-def failures_of_delivered(delivered: DeliveredTables, policy: Policy) -> DataFrame:
-    """Per file that has rows: row_count and failed_checks."""
-    counts = count_repeats(delivered.records(checked_columns), policy, faults_by_check(policy))
-    return counts.selectExpr(*FILE, "row_count", f"{names_where(RECORD_FAILURES)} AS failed_checks")
 
+def inspect_delivered(delivered: DeliveredTables, policy: Policy) -> DataFrame:
+    """Per file that has rows: row_count, rules, duplicate_rows, duplicate_keys and failed_checks.
 
-def failures_of_landed(landed: LandedFiles, policy: Policy) -> DataFrame:
-    """Per landed file: row_count and failed_checks. An unparseable file fails only parseability."""
-    return inspect_landed(landed, policy, faults_by_check(policy)).selectExpr(
-        *FILE,
-        f"IF({UNPARSEABLE}, 0, row_count) AS row_count",
-        f"IF({UNPARSEABLE}, array('parseability'), {names_where(CSV_FAILURES)}) AS failed_checks",
+    The tables are columnar, so the keys get a scan of their own and nothing else rides in their shuffle.
+    """
+    flags = count_flags(delivered.measure(lambda dataset: rule_flags(dataset, policy)))
+    repeats = count_repeats(delivered.measure(lambda dataset: key_parts(dataset, policy)), policy)
+    return with_rules(flags.join(repeats.drop("row_count"), FILE)).withColumn("failed_checks", _failed_checks())
+
+
+def inspect_landed(landed: LandedFiles, policy: Policy) -> DataFrame:
+    """As `inspect_delivered` for each landed file, from one parse, plus its layout and malformed_rows.
+
+    A column that the header lacks fails the mandatory and id checks; the other checks go without it.
+    A file that is not `parseable` fails nothing else and counts as having no rows.
+    """
+    records = landed.measure(lambda dataset: rule_flags(dataset, policy) | key_parts(dataset, policy), CHECKED_COLUMNS)
+    counts = with_rules(landed.layouts().join(count_repeats(records, policy), FILE, "left").fillna(0))
+
+    lacking, key = F.col("lacking"), declared(lambda dataset: header_names(dataset.key))
+    has_key = F.array_size(F.array_except(key, lacking)) > 0
+    parseable = F.col("has_header") & (F.col("malformed_rows") == 0)
+    files = counts.withColumnRenamed("malformed", "malformed_rows").withColumns(
+        {
+            "parseable": parseable,
+            "row_count": F.when(parseable, F.col("row_count")).otherwise(0),
+            "rules": F.filter("rules", lambda rule: ~F.arrays_overlap(rule.headers, lacking)),
+            "duplicate_rows": F.when(has_key, F.col("duplicate_rows")).otherwise(0),
+            "header_faults": F.array_distinct(F.concat(lacking, "undeclared", "repeated")),
+            "lacking_mandatory": F.array_intersect(lacking, declared(lambda dataset: header_names(dataset.mandatory))),
+            "lacking_key": F.array_intersect(lacking, key),
+        }
+    )
+    failed = _failed_checks(
+        schema=F.array_size("header_faults") > 0,
+        mandatory_fields=F.array_size("lacking_mandatory") > 0,
+        id_format=F.array_size("lacking_key") > 0,
     )
+    return files.withColumn("failed_checks", F.when(F.col("parseable"), failed).otherwise(text_array(["parseability"])))
+
+
+def row_bounds() -> tuple[Column, Column]:
+    """The least and the most records that a file of the row's dataset may have."""
+    return declared(lambda dataset: dataset.min_rows, "BIGINT"), declared(lambda dataset: dataset.max_rows, "BIGINT")
+
 
+def in_bounds(row_count: Column) -> Column:
+    return row_count.between(*row_bounds())
 
-def inspect_landed(landed: LandedFiles, policy: Policy, faults: Mapping[str, str]) -> DataFrame:
-    """Per landed file: its header layout and the counts of `count_repeats`, malformed_rows too."""
-    counts = count_repeats(landed.records(checked_columns), policy, {**faults, "malformed_rows": "malformed"})
-    return landed.layouts().join(counts, FILE, "left").fillna(0)
 
+def _failed_checks(**header_failures: Column) -> Column:
+    by_records = F.filter("rules", lambda rule: rule.bad_rows > 0).check
+    by_file = {"duplicates": F.col("duplicate_rows") > 0, "row_count_sanity": ~in_bounds(F.col("row_count"))}
+    return F.array_intersect(text_array(FILE_CHECKS), F.concat(by_records, names_where(by_file | header_failures)))
 
-def _decide(failures: DataFrame, when_absent: str) -> DataFrame:
+
+def _decide(files: DataFrame, when_absent: Column) -> DataFrame:
     """Complete each run to all declared datasets and cascade the rejections through it."""
-    declared = array(struct(dataset=f"'{d.name}'", upstream=text_array(d.upstream)) for d in DATASETS)
-    entries = f"collect_list(struct(dataset, struct(row_count, failed_checks))) FILTER (WHERE {IS_DECLARED})"
-    rejected_in_run = "collect_list(IF(size(failed_checks) > 0, dataset, NULL)) OVER (PARTITION BY run_id)"
-    return (
-        failures.groupBy("run_id")
-        .agg(*named(files=f"map_from_entries({entries})"))
-        .selectExpr("run_id", "files", f"inline({declared})")
-        .selectExpr(
-            *FILE,
-            "upstream",
-            "files[dataset] IS NOT NULL AS delivered",
-            "coalesce(files[dataset].row_count, 0) AS row_count",
-            f"coalesce(files[dataset].failed_checks, {when_absent}) AS failed_checks",
-        )
-        .selectExpr("*", f"array_intersect(upstream, {rejected_in_run}) AS blocked_by")
-        .selectExpr(
-            *FILE,
-            """CASE WHEN size(failed_checks) > 0 THEN 'REJECTED'
-                    WHEN size(blocked_by) > 0 THEN 'SKIPPED'
-                    ELSE 'VALID' END AS status""",
-            "row_count",
-            "failed_checks",
-            "blocked_by",
-            """IF(delivered AND size(failed_checks) > 0,
-                  'quarantine/' || run_id || '/' || dataset || '.csv', NULL) AS quarantine_path""",
+    dataset = F.col("dataset")
+    finding = F.when(F.isnotnull(dataset), F.struct(dataset, F.struct("row_count", "failed_checks")))
+    found = F.col("findings")[dataset]
+    expected = (
+        files.groupBy("run_id")
+        .agg(F.map_from_entries(F.collect_list(finding)).alias("findings"))
+        .withColumn("dataset", F.explode(text_array(DATASET_NAMES)))
+        .withColumns(
+            {
+                "delivered": F.isnotnull(found),
+                "row_count": F.coalesce(found.row_count, F.lit(0)),
+                "failed_checks": F.coalesce(found.failed_checks, when_absent),
+            }
         )
     )
+
+    is_rejected = F.array_size("failed_checks") > 0
+    rejected_in_run = F.collect_list(F.when(is_rejected, dataset)).over(Window.partitionBy("run_id"))
+    status = F.when(is_rejected, "REJECTED").when(F.array_size("blocked_by") > 0, "SKIPPED").otherwise("VALID")
+    path = F.format_string("quarantine/%s/%s.csv", *FILE)
+    return expected.withColumn(
+        "blocked_by", F.array_intersect(declared(lambda dataset: dataset.upstream), rejected_in_run)
+    ).select(
+        *FILE,
+        status.alias("status"),
+        "row_count",
+        "failed_checks",
+        "blocked_by",
+        F.when(F.col("delivered") & is_rejected, path).alias("quarantine_path"),
+    )

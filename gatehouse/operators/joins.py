@@ -10,27 +10,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.functions.sql import literal
-from gatehouse.operators.shaping import estimated_bytes
 from gatehouse.sources.storage import materialize
 
+# Size estimates come from compressed files. One is trusted only if it may be this many times too low.
+_ESTIMATE_MARGIN = 4
+
 # A key outside the thousand most frequent holds less than a thousandth of the rows.
 _HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.01
+
 _MAX_PUSHED_VALUES = 1000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many `rows` to a `lookup` that has few rows per key; `how` is inner or a left join.
+    """Join many `rows` to a `lookup` that has few rows per key; `how` is inner or one of the left joins.
 
-    The lookup is broadcast if it is within `spark.sql.autoBroadcastJoinThreshold`. One that is
-    estimated to be larger is computed first, since it is often a small remnant of a large table.
+    The lookup is broadcast if it is within `spark.sql.autoBroadcastJoinThreshold`. Unless it clearly
+    is, it is computed and measured first, since it is often a small remnant of a large table.
     If it really is larger, both sides are shuffled and the hot keys are salted.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if 0 <= limit < estimated_bytes(lookup):
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if 0 <= limit < _estimated_bytes(lookup) * _ESTIMATE_MARGIN:
         lookup = materialize(lookup)
-    if estimated_bytes(lookup) <= limit:
+    if _estimated_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
@@ -41,21 +43,21 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     A sample only decides which keys are salted; the result is complete either way. The salt is the
     input partition, which also separates identical rows and is the same when a task is retried.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    sampled = rows.selectExpr(f"{key_hash} AS key_hash").sample(_HOT_KEY_SAMPLE, seed=0)
+    key_hash = F.xxhash64(*keys)
+    sampled = rows.select(key_hash.alias("key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
     frequent = sampled.groupBy("key_hash").count().where("count > 1").orderBy(F.desc("count")).take(_HOT_KEYS)
     if not frequent:
         return rows.join(lookup, list(keys), how)
 
-    is_hot = f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in frequent)})"
+    is_hot = key_hash.isin([key.key_hash for key in frequent])
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def key_filter(chosen: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A transformation that keeps the rows whose text or integer `key` occurs in `chosen`.
+    """A transformation that keeps the rows whose `key` occurs in `chosen`.
 
     A short list of keys becomes a filter, which lets the scan skip partitions and row groups.
     A long one is joined.
@@ -64,5 +66,10 @@ def key_filter(chosen: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     listed = [row[key] for row in keys.orderBy(key).take(_MAX_PUSHED_VALUES + 1)]
     if len(listed) > _MAX_PUSHED_VALUES:
         return lambda rows: join_lookup(rows, keys, [key], "left_semi").select(*rows.columns)
-    values = ", ".join(literal(value) if isinstance(value, str) else f"{value}L" for value in listed)
-    return lambda rows: rows.where(f"{key} IN ({values})" if listed else "false")
+    is_listed = F.col(key).isin(listed) if listed else F.lit(False)
+    return lambda rows: rows.where(is_listed)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, which takes no credit for filters or aggregations."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gatehouse.functions.sql import named
+from gatehouse.functions.columns import aliased
 
 
-def latest_rows(rows: DataFrame, key: str, columns: Sequence[str], **aggregates: str) -> DataFrame:
+def latest_rows(rows: DataFrame, key: str, columns: Sequence[str], **aggregates: Column) -> DataFrame:
     """One whole row per key: the one loaded last, then of the greatest run, then greatest in `columns`.
 
     The order is total, so the choice never depends on how rows are laid out. It is an aggregate
     rather than a window: each task sends on one candidate per key, however often the key repeats.
-    `aggregates` are further SQL aggregates over all rows of the key.
+    `aggregates` are further aggregates over all rows of the key.
     """
-    latest = f"max(struct(loaded_at, run_id, {', '.join(columns)}))" if columns else "max(struct(loaded_at, run_id))"
-    return rows.groupBy(key).agg(*named(_latest=latest, **aggregates)).select(key, "_latest.*", *aggregates)
+    latest = F.max(F.struct("loaded_at", "run_id", *columns)).alias("_latest")
+    return rows.groupBy(key).agg(latest, *aliased(aggregates)).select(key, "_latest.*", *aggregates)

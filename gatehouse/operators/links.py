@@ -6,103 +6,91 @@ shuffle, so a placeholder id that fills a third of a table is no larger there th
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gatehouse.datasets import DATASETS, Dataset, ForeignKey, per_dataset
-from gatehouse.functions.sql import array, named, struct
+from gatehouse.datasets import DATASETS, DATASETS_BY_NAME
+from gatehouse.functions.columns import constant
 from gatehouse.functions.text import missing_as_null
 from gatehouse.operators.shaping import union_all
+from gatehouse.sources.deliveries import DeliveredTables
 
-# Every declared foreign key with the dataset that holds it, by the name `<child>.<column>`.
-DECLARED_LINKS: dict[str, tuple[Dataset, ForeignKey]] = {
+# Every declared foreign key, by the name `<child>.<column>`.
+_DECLARED_LINKS = {
     f"{child.name}.{key.column}": (child, key) for child in DATASETS for key in child.foreign_keys
 }
 
+# The only columns that `broken_links` reads.
+LINKED_COLUMNS = sorted({"id", *(key.column for _, key in _DECLARED_LINKS.values())})
 
-def parent_values(rows: DataFrame, links: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
-    """Input to `census`: for each link, the expression that gives a parent row's id."""
-    return rows.selectExpr(*by, f"inline({array(_occurrence(link, id_, True) for link, id_ in links.items())})")
 
+def parent_values(rows: DataFrame, link: str, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Input to `census`: the ids that a link may point at."""
+    return _occurrences(rows, link, column, by, is_parent=True)
 
-def child_values(rows: DataFrame, links: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
-    """Input to `census`: for each link, the expression that gives the id a child row points at."""
-    return rows.selectExpr(*by, f"inline({array(_occurrence(link, id_, False) for link, id_ in links.items())})")
 
+def child_values(rows: DataFrame, link: str, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Input to `census`: the ids that a link does point at."""
+    return _occurrences(rows, link, column, by, is_parent=False)
 
-def census(values: Iterable[DataFrame], by: Sequence[str] = ()) -> DataFrame:
+
+def census(values: Iterable[DataFrame], by: Sequence[str] = (), *, missing_is_null: bool = False) -> DataFrame:
     """Per `by` and link, the counts on which all key checks rest. Null matches nothing.
 
-    parent_rows, child_rows   all rows of that side
-    parent_nulls, child_nulls those with a null value
-    repeated_keys             non-null parent ids that occur more than once
-    repeated_rows             parent rows that share their id, nulls being equal
-    orphan_rows, orphan_keys  child rows, and different values, that are not null and have no parent
+    parent_rows, child_rows     all rows of that side
+    parent_nulls, child_nulls   those with a null value
+    repeated_keys               non-null parent ids that occur more than once
+    repeated_rows               parent rows that share their id, nulls being equal
+    orphan_rows, orphan_keys    child rows, and different values, that are not null and have no parent
     """
-    per_value = (
+    value = missing_as_null(F.col("value")).alias("value") if missing_is_null else "value"
+    return (
         union_all(values)
-        .groupBy(*by, "link", "value")
-        .agg(*named(parents="count_if(is_parent)", children="count_if(NOT is_parent)"))
-    )
-    orphaned = "value IS NOT NULL AND parents = 0"
-    return per_value.groupBy(*by, "link").agg(
-        *named(
-            parent_rows="sum(parents)",
-            parent_nulls="sum(IF(value IS NULL, parents, 0))",
-            repeated_keys="count_if(value IS NOT NULL AND parents > 1)",
-            repeated_rows="sum(IF(parents > 1, parents, 0))",
-            child_rows="sum(children)",
-            child_nulls="sum(IF(value IS NULL, children, 0))",
-            orphan_rows=f"sum(IF({orphaned}, children, 0))",
-            orphan_keys=f"count_if({orphaned})",
+        .groupBy(*by, "link", value)
+        .agg(F.expr("count_if(is_parent) AS parents"), F.expr("count_if(NOT is_parent) AS children"))
+        .groupBy(*by, "link")
+        .agg(
+            F.expr("sum(parents) AS parent_rows"),
+            F.expr("sum(IF(value IS NULL, parents, 0)) AS parent_nulls"),
+            F.expr("count_if(value IS NOT NULL AND parents > 1) AS repeated_keys"),
+            F.expr("sum(IF(parents > 1, parents, 0)) AS repeated_rows"),
+            F.expr("sum(children) AS child_rows"),
+            F.expr("sum(IF(value IS NULL, children, 0)) AS child_nulls"),
+            F.expr("sum(IF(value IS NOT NULL AND parents = 0, children, 0)) AS orphan_rows"),
+            F.expr("count_if(value IS NOT NULL AND parents = 0) AS orphan_keys"),
         )
     )
 
 
-def linked_columns(dataset: Dataset) -> list[str]:
-    """The only columns that `broken_links` reads."""
-    return [*(dataset.key if dataset.has_id else ()), *(key.column for key in dataset.foreign_keys)]
-
-
-def broken_links(records: DataFrame) -> DataFrame:
+def broken_links(delivered: DeliveredTables) -> DataFrame:
     """Per run and declared foreign key: the values that point at no row of that run's parent file.
 
     A missing value is an orphan too, unless the key is optional; then its row is not checked.
     """
-
-    def occurrences(dataset: Dataset) -> str:
-        as_parent = [link for link, (_, key) in DECLARED_LINKS.items() if key.parent == dataset.name]
-        as_child = {link: key.column for link, (child, key) in DECLARED_LINKS.items() if child is dataset}
-        return array(
-            [_occurrence(link, "id", True) for link in as_parent]
-            + [_occurrence(link, column, False) for link, column in as_child.items()]
-        )
-
-    values = records.selectExpr("run_id", f"inline({per_dataset(occurrences)})").selectExpr(
-        "run_id", "link", f"{missing_as_null('value')} AS value", "is_parent"
-    )
-    declarations = ", ".join(
-        f"'{link}', "
-        + struct(child=f"'{child.name}'", column=f"'{key.column}'", parent=f"'{key.parent}'", optional=key.optional)
-        for link, (child, key) in DECLARED_LINKS.items()
-    )
+    values, described = [], {}
+    for link, (child, key) in _DECLARED_LINKS.items():
+        values.append(parent_values(delivered.tables[DATASETS_BY_NAME[key.parent]], link, "id", ["run_id"]))
+        values.append(child_values(delivered.tables[child], link, key.column, ["run_id"]))
+        described[link] = {"child": child.name, "column": key.column, "parent": key.parent, "optional": key.optional}
+    links = constant(described, "MAP<STRING, STRUCT<child STRING, column STRING, parent STRING, optional BOOLEAN>>")
     return (
-        census([values], by=["run_id"])
-        .selectExpr("*", f"map({declarations})[link] AS declared")
+        census(values, ["run_id"], missing_is_null=True)
+        .withColumn("link", links[F.col("link")])
         .selectExpr(
             "run_id",
-            "declared.child",
-            "declared.column AS column_name",
-            "declared.parent",
+            "link.child",
+            "link.column AS column_name",
+            "link.parent",
             "parent_rows",
             "child_rows",
-            "child_rows - IF(declared.optional, child_nulls, 0) AS checked_rows",
-            "orphan_rows + IF(declared.optional, 0, child_nulls) AS orphan_rows",
+            "child_rows - IF(link.optional, child_nulls, 0) AS checked_rows",
+            "orphan_rows + IF(link.optional, 0, child_nulls) AS orphan_rows",
             "orphan_keys",
         )
     )
 
 
-def _occurrence(link: str, value: str, is_parent: bool) -> str:
-    return struct(link=f"'{link}'", value=value, is_parent=is_parent)
+def _occurrences(rows: DataFrame, link: str, column: str, by: Sequence[str], is_parent: bool) -> DataFrame:
+    return rows.select(*by, F.lit(link), column, F.lit(is_parent)).toDF(*by, "link", "value", "is_parent")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gatehouse.datasets import Dataset
-from gatehouse.functions.sql import any_of, listed_where, named
-from gatehouse.functions.text import is_missing
-from gatehouse.operators.checks import ROW_CHECKS, Policy, row_rules
+from gatehouse.functions.columns import any_of, listed_where
+from gatehouse.operators.checks import ROW_CHECKS, Policy, breaks, key_parts, row_rules
 from gatehouse.operators.joins import join_lookup
 from gatehouse.operators.shaping import keep_computed
 
@@ -20,16 +20,16 @@ def duplicate_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
 def failing_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Every row that breaks a check under the strict policy, with failed_checks joined by commas."""
     failures = {
-        **{check: any_of(rule.broken(Policy.STRICT) for rule in row_rules(dataset, check)) for check in ROW_CHECKS},
-        "duplicates": "group_size > 1",
+        check: any_of(breaks(rule, Policy.STRICT) for rule in row_rules(dataset, (check,))) for check in ROW_CHECKS
     }
-    judged = _with_group_size(rows, dataset, "left").selectExpr("*", f"{listed_where(failures)} AS failed_checks")
-    return keep_computed(judged, "failed_checks IS NOT NULL")
+    failures["duplicates"] = F.isnotnull("group_size")
+    judged = _with_group_size(rows, dataset, "left").withColumn("failed_checks", listed_where(failures))
+    return keep_computed(judged, F.col("failed_checks") != "")
 
 
 def _with_group_size(rows: DataFrame, dataset: Dataset, how: str) -> DataFrame:
-    # A window would put all rows of a key into one task, and a broken file often has just one key.
-    key = {f"_{column}": f"IF({is_missing(column)}, '', {column})" for column in dataset.key}
-    keyed = rows.select("*", *named(**key))
-    repeated = keyed.groupBy("run_id", *key).agg(*named(group_size="count(*)")).where("group_size > 1")
+    """Repeated keys are counted and joined back; a window would put all rows of a key into one task."""
+    key = {name: F.coalesce(part, F.lit("")) for name, part in key_parts(dataset, Policy.STRICT).items()}
+    keyed = rows.withColumns(key)
+    repeated = keyed.groupBy("run_id", *key).agg(F.count("*").alias("group_size")).where("group_size > 1")
     return join_lookup(keyed, repeated, ["run_id", *key], how).drop(*key)

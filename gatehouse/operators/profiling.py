@@ -2,101 +2,116 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from gatehouse.datasets import DATASETS, FILE, header_name, per_dataset
-from gatehouse.functions.numbers import amount
-from gatehouse.functions.sql import array, joined, named, struct, text_array
-from gatehouse.functions.text import is_blank, is_marker
-from gatehouse.functions.times import calendar_day, wall_clock
-from gatehouse.models.staging import STAGING_MODELS
-from gatehouse.operators.checks import count_records
-from gatehouse.operators.gate import IN_BOUNDS, UNPARSEABLE
-from gatehouse.operators.links import broken_links, linked_columns
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gatehouse.datasets import DATASETS, FILE, Dataset, header_name
+from gatehouse.functions.columns import any_of, declared, joined
+from gatehouse.functions.text import MISSING_MARKERS, is_blank
+from gatehouse.operators.checks import count_flags
+from gatehouse.operators.gate import in_bounds
+from gatehouse.operators.links import LINKED_COLUMNS, broken_links
 from gatehouse.operators.shaping import union_all
-from gatehouse.sources.deliveries import IS_DECLARED, DeliveredTables, LandedFiles
+from gatehouse.sources.deliveries import DeliveredTables, LandedFiles
+from gatehouse.sources.storage import materialize
 
 
 def missing_values(delivered: DeliveredTables) -> DataFrame:
-    """Per dataset and column: how many values are null, empty, a marker, white space or present."""
+    """Per dataset and column: how many values are null, empty, a marker, white space or present.
+
+    Present values, by far the most, are not aggregated; they are what is left of the row count.
+    """
+    value = F.col("value")
     kinds = {
-        "null_rows": "value IS NULL",
-        "empty_rows": "value = ''",
-        "marker_rows": is_marker("value"),
-        "blank_rows": is_blank("value"),
+        "null_rows": F.isnull(value),
+        "empty_rows": value == "",
+        "marker_rows": value.isin(*MISSING_MARKERS),
+        "blank_rows": is_blank(value),
     }
     values = union_all(
-        rows.selectExpr(f"'{dataset.name}' AS dataset", f"posexplode({array(dataset.columns)}) AS (place, value)")
+        rows.unpivot([], dataset.columns, "column_name", "value").withColumn("dataset", F.lit(dataset.name))
         for dataset, rows in delivered.tables.items()
     )
-    counts = values.groupBy("dataset", "place").agg(
-        *named(row_count="count(*)", **{name: f"count_if({kind})" for name, kind in kinds.items()})
+    absent = (
+        values.where(any_of(kinds.values()))
+        .groupBy("dataset", "column_name")
+        .agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
     )
-    return counts.selectExpr(
-        "dataset",
-        f"get({per_dataset(lambda dataset: text_array(dataset.columns))}, place) AS column_name",
-        "row_count",
-        *kinds,
-        f"row_count - ({' + '.join(kinds)}) AS present_rows",
+    columns = (
+        delivered.measure(lambda _: {})
+        .groupBy("dataset")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("column_name", F.explode(declared(lambda dataset: dataset.columns)))
     )
+    counts = columns.join(absent, ["dataset", "column_name"], "left").fillna(0)
+    return counts.withColumn("present_rows", F.col("row_count") - sum(F.col(name) for name in kinds))
 
 
-def typing_losses(delivered: DeliveredTables) -> DataFrame:
-    """Per file and time or amount column: the values given, and those that staging turns into null."""
-    values = union_all(
-        delivered.tables[model.dataset].selectExpr(
-            f"'{model.dataset.name}' AS dataset",
-            "run_id",
-            "inline({})".format(
-                array(
-                    struct(column_name=f"'{source}'", is_amount=read is amount, value=source)
-                    for read, source in model.fields.values()
-                    if read in (amount, wall_clock, calendar_day)
-                )
-            ),
-        )
-        for model in STAGING_MODELS
-        if model.dataset in delivered.tables
-    )
-    given = "trim(value) <> ''"
-    lost = f"{given} AND IF(is_amount, {amount('value')} IS NULL, {wall_clock('value')} IS NULL)"
+def typing_losses(
+    delivered: DeliveredTables, readers: Mapping[Dataset, Mapping[str, Callable[[Column], Column]]]
+) -> DataFrame:
+    """Per file and column that has a reader: the values given, and those that it turns into null."""
+
+    def losses(dataset: Dataset, name: str, read: Callable[[Column], Column]) -> DataFrame:
+        value = F.col(name)
+        given = F.trim(value) != ""
+        lost = F.when(given & F.isnull(read(value)), value)
+        values = delivered.tables[dataset].select(F.lit(dataset.name), "run_id", F.lit(name), given, lost)
+        return values.toDF("dataset", "run_id", "column_name", "given", "lost")
+
     # Taking the smallest text needs a sort, so the lost values are first counted in a hash table.
     return (
-        values.groupBy("dataset", "run_id", "column_name", *named(lost_value=f"IF({lost}, value, NULL)"))
-        .agg(*named(given=f"count_if({given})"))
+        union_all(losses(dataset, *reader) for dataset in delivered.tables for reader in readers[dataset].items())
+        .groupBy("dataset", "run_id", "column_name", "lost")
+        .agg(F.count_if("given").alias("given"))
         .groupBy("dataset", "run_id", "column_name")
-        .agg(*named(given_rows="sum(given)", lost_rows="sum(nvl2(lost_value, given, 0))", first_lost="min(lost_value)"))
+        .agg(
+            F.sum("given").alias("given_rows"),
+            F.sum(F.when(F.isnotnull("lost"), F.col("given")).otherwise(0)).alias("lost_rows"),
+            F.min("lost").alias("first_lost"),
+        )
     )
 
 
 def export_profile(landed: LandedFiles) -> DataFrame:
     """Per parseable file: header drift, size against the bounds, and values that point nowhere.
 
-    A foreign key counts only if the file has its column and the run has the parent file with ids.
+    The files are parsed once, and only their id columns are kept for the counting.
     """
-    sizes = count_records(landed.field_counts(), {"malformed_rows": "malformed"})
-    files = landed.layouts().where(IS_DECLARED).join(sizes, FILE, "left").fillna(0).where(f"NOT {UNPARSEABLE}")
-    orphans = broken_links(landed.records(linked_columns)).selectExpr(
-        "run_id", "child AS dataset", "column_name", "orphan_rows"
-    )
-    foreign_keys = per_dataset(
-        lambda dataset: array(
-            struct(column_name=f"'{key.column}'", header=f"'{header_name(key.column)}'", parent=f"'{key.parent}'")
-            for key in dataset.foreign_keys
-        ),
-        [dataset for dataset in DATASETS if dataset.foreign_keys],
-    )
-    with_ids = f"collect_set(IF(array_contains(lacking, '{header_name('id')}'), NULL, dataset))"
-    checkable = "key -> array_contains(parents, key.parent) AND NOT array_contains(lacking, key.header)"
+    records = materialize(landed.records(LINKED_COLUMNS).select(*FILE, "malformed", *LINKED_COLUMNS))
+    files = landed.layouts().join(count_flags(records), FILE, "left").fillna(0).where("has_header AND malformed = 0")
+    as_tables = DeliveredTables({dataset: records.where(F.col("dataset") == dataset.name) for dataset in DATASETS})
+    orphans = broken_links(as_tables).selectExpr("run_id", "child AS dataset", "column_name", "orphan_rows")
     return (
-        files.selectExpr("*", f"{with_ids} OVER (PARTITION BY run_id) AS parents")
-        .selectExpr("*", f"inline_outer(filter({foreign_keys}, {checkable}))")
+        _with_checkable_links(files)
         .join(orphans, [*FILE, "column_name"], "left")
+        .fillna(0)
         .groupBy(
             *FILE,
-            *named(missing_columns=joined("lacking"), unexpected_columns=joined("undeclared")),
+            joined("lacking").alias("missing_columns"),
+            joined("undeclared").alias("unexpected_columns"),
             "row_count",
-            *named(in_bounds=IN_BOUNDS),
+            in_bounds(F.col("row_count")).alias("in_bounds"),
         )
-        .agg(*named(orphan_references="sum(nvl2(column_name, coalesce(orphan_rows, 0), NULL))"))
+        .agg(F.sum(F.when(F.isnotnull("column_name"), F.col("orphan_rows"))).alias("orphan_references"))
+    )
+
+
+def _with_checkable_links(files: DataFrame) -> DataFrame:
+    """Each file once per foreign key (column_name) that it has and whose parent file, with ids, is in the run.
+
+    A file without any keeps one row, with a null column_name.
+    """
+
+    def described(dataset: Dataset) -> list[dict]:
+        keys = dataset.foreign_keys
+        return [{"column_name": key.column, "header": header_name(key.column), "parent": key.parent} for key in keys]
+
+    links = declared(described, "ARRAY<STRUCT<column_name STRING, header STRING, parent STRING>>")
+    with_ids = F.collect_set(F.when(~F.array_contains("lacking", header_name("id")), F.col("dataset")))
+    checkable = F.filter(
+        links, lambda link: F.array_contains("parents", link.parent) & ~F.array_contains("lacking", link.header)
     )
+    return files.withColumn("parents", with_ids.over(Window.partitionBy("run_id"))).select("*", F.inline_outer(checkable))

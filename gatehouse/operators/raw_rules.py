@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gatehouse.datasets import ENCOUNTER_CLASSES
+from gatehouse.functions.columns import names_where
 from gatehouse.functions.numbers import exceeds_exactly, is_negative, nearest_double
-from gatehouse.functions.sql import literals, named, names_where
 from gatehouse.functions.text import missing_as_null
 from gatehouse.operators.links import census, child_values, parent_values
 
@@ -21,52 +22,42 @@ _FAILURES = {
 
 def judge_raw_runs(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Per run, from its own rows: five fault counts, failed_rules and passed. Nothing is rounded."""
-    values = [
-        parent_values(patients, {"patient": missing_as_null("id")}, by=["run_id"]),
-        child_values(encounters, {"patient": missing_as_null("patient")}, by=["run_id"]),
-    ]
-    keys = census(values, by=["run_id"]).selectExpr(
+    run = ["run_id"]
+    values = [parent_values(patients, "patient", "id", run), child_values(encounters, "patient", "patient", run)]
+    keys = census(values, run, missing_is_null=True).selectExpr(
         "run_id",
         "IF(parent_rows = 0, 0, orphan_rows + child_nulls) AS orphan_rows",
         "repeated_rows AS duplicate_patient_rows",
     )
     return (
-        keys.join(_value_faults(encounters), "run_id", "left")
+        keys.join(_value_faults(encounters), run, "left")
         .fillna(0)
-        .selectExpr("*", f"{names_where(_FAILURES)} AS failed_rules")
-        .selectExpr("*", "size(failed_rules) = 0 AS passed")
+        .withColumn("failed_rules", names_where({rule: F.expr(failure) for rule, failure in _FAILURES.items()}))
+        .withColumn("passed", F.array_size("failed_rules") == 0)
     )
 
 
 def _value_faults(encounters: DataFrame) -> DataFrame:
     """Doubles settle nearly every comparison; the few that they leave open are grouped and done exactly."""
-    too_close = "covered = claimed AND payer_coverage <> total_claim_cost"
-    known_class = f"encounterclass IN ({literals(ENCOUNTER_CLASSES)})"
+    coverage, claim, kind = F.col("payer_coverage"), F.col("total_claim_cost"), F.col("encounterclass")
+    too_close = (F.col("covered") == F.col("claimed")) & (coverage != claim)
     grouped = (
-        encounters.select(
-            "*", *named(covered=nearest_double("payer_coverage"), claimed=nearest_double("total_claim_cost"))
-        )
+        encounters.withColumns({"covered": nearest_double(coverage), "claimed": nearest_double(claim)})
         .groupBy(
             "run_id",
-            *named(
-                bad_class=f"IF({known_class}, NULL, {missing_as_null('encounterclass')})",
-                close_coverage=f"IF({too_close}, payer_coverage, NULL)",
-                close_claim=f"IF({too_close}, total_claim_cost, NULL)",
-            ),
+            F.when(~kind.isin(*ENCOUNTER_CLASSES), missing_as_null(kind)).alias("bad_class"),
+            F.when(too_close, coverage).alias("close_coverage"),
+            F.when(too_close, claim).alias("close_claim"),
         )
         .agg(
-            *named(
-                visits="count(*)",
-                negatives=" + ".join(f"sum(IF({is_negative(column)}, 1, 0))" for column in _AMOUNTS),
-                clearly_over="count_if(covered > claimed)",
-            )
+            F.count("*").alias("visits"),
+            sum(F.count_if(is_negative(F.col(name))) for name in _AMOUNTS).alias("negatives"),
+            F.count_if(F.col("covered") > F.col("claimed")).alias("clearly_over"),
         )
     )
-    barely_over = f"close_claim IS NOT NULL AND {exceeds_exactly('close_coverage', 'close_claim')}"
+    barely_over = F.isnotnull("close_claim") & exceeds_exactly(F.col("close_coverage"), F.col("close_claim"))
     return grouped.groupBy("run_id").agg(
-        *named(
-            negative_values="sum(negatives)",
-            over_covered=f"sum(IF({barely_over}, visits, clearly_over))",
-            bad_classes="count(DISTINCT bad_class)",
-        )
+        F.sum("negatives").alias("negative_values"),
+        F.sum(F.when(barely_over, F.col("visits")).otherwise(F.col("clearly_over"))).alias("over_covered"),
+        F.count_distinct("bad_class").alias("bad_classes"),
     )

@@ -6,22 +6,26 @@ sample is the rows with the smallest draws of their run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from gatehouse.functions.sql import named
 from gatehouse.operators.joins import join_lookup
 from gatehouse.sources.storage import materialize
 
 _COPIES_PER_BLOCK = 10_000
-_BUCKET = "shiftright(_draw, 48)"
+_BUCKET_BITS = 16
 
 
 def pick_rows(rows: DataFrame, count: int, seed: int) -> DataFrame:
-    """Add `pick`: 0, 1, ... on `count` rows of each run (all if it has fewer), null on the others."""
+    """Add `pick`: 0, 1, ... on `count` rows of each run (all if it has fewer), null on the others.
+
+    Spark applies the rank limit before the shuffle, so a task sends on `count` draws per run.
+    """
     drawn = _with_draws(rows, seed)
+    place = F.row_number().over(Window.partitionBy("run_id").orderBy("_draw"))
     picks = (
-        drawn.selectExpr("run_id", "_draw", "row_number() OVER (PARTITION BY run_id ORDER BY _draw) AS place")
-        .where(f"place <= {count:d}")
+        drawn.select("run_id", "_draw", place.alias("place"))
+        .where(F.col("place") <= count)
         .selectExpr("run_id", "_draw", "place - 1 AS pick")
     )
     return join_lookup(drawn, picks, ["run_id", "_draw"], "left").select(*rows.columns, "pick")
@@ -34,20 +38,19 @@ def pick_share(rows: DataFrame, one_in: int, seed: int) -> DataFrame:
     picked draw, and only that bucket is ranked.
     """
     drawn = _with_draws(rows, seed)
-    draws = drawn.selectExpr("run_id", "_draw", f"{_BUCKET} AS bucket")
+    draws = drawn.select("run_id", "_draw", F.shiftright("_draw", 64 - _BUCKET_BITS).alias("bucket"))
+    run = Window.partitionBy("run_id")
+    wanted = F.greatest(F.floor(F.sum("count").over(run) / one_in), F.lit(1))
+    in_earlier_buckets = F.sum("count").over(run.orderBy("bucket")) - F.col("count")
     boundary = (
         draws.groupBy("run_id", "bucket")
-        .agg(*named(size="count(*)"))
-        .selectExpr(
-            "*",
-            f"""greatest(sum(size) OVER (PARTITION BY run_id) DIV {one_in:d}, 1)
-                - sum(size) OVER (PARTITION BY run_id ORDER BY bucket) + size AS still_needed""",
-        )
-        .where("still_needed BETWEEN 1 AND size")
+        .count()
+        .withColumn("still_needed", wanted - in_earlier_buckets)
+        .where("still_needed BETWEEN 1 AND count")
     )
     cutoffs = (
         join_lookup(draws, boundary, ["run_id", "bucket"])
-        .selectExpr("*", "row_number() OVER (PARTITION BY run_id, bucket ORDER BY _draw) AS place")
+        .withColumn("place", F.row_number().over(Window.partitionBy("run_id", "bucket").orderBy("_draw")))
         .where("place = still_needed")
         .selectExpr("run_id", "_draw AS _cutoff")
     )
@@ -56,17 +59,19 @@ def pick_share(rows: DataFrame, one_in: int, seed: int) -> DataFrame:
 
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
     """Identical rows are counted, then dealt out again with numbers; a huge group by many tasks."""
-    groups = rows.selectExpr("struct(*) AS row").groupBy("row").agg(*named(copies="count(*)"))
-    few = groups.where(f"copies <= {_COPIES_PER_BLOCK}").selectExpr("*", "0L AS first_copy")
+    copies, first, block = F.col("count"), F.col("first_copy"), F.lit(_COPIES_PER_BLOCK)
+    zero = F.lit(0).cast("bigint")
+    groups = rows.groupBy(F.struct(*rows.columns).alias("row")).count()
+    few = groups.where(copies <= block).withColumn("first_copy", zero)
     many = (
-        groups.where(f"copies > {_COPIES_PER_BLOCK}")
-        .selectExpr("*", f"explode(sequence(0L, copies - 1, {_COPIES_PER_BLOCK})) AS first_copy")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "first_copy")
+        groups.where(copies > block)
+        .withColumn("first_copy", F.explode(F.sequence(zero, copies - 1, block)))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, first)
     )
     # The hash skips nulls, so their places are hashed too.
-    nulls = ", ".join(f"row.{name} IS NULL" for name in rows.columns)
+    nulls = (F.isnull(f"row.{name}") for name in rows.columns)
     return materialize(
         few.unionByName(many)
-        .selectExpr("row", f"explode(sequence(first_copy, least(first_copy + {_COPIES_PER_BLOCK}, copies) - 1)) AS copy")
-        .selectExpr("row.*", f"xxhash64({seed:d}L, row, {nulls}, copy) AS _draw")
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + block, copies) - 1)))
+        .select("row.*", F.xxhash64(F.lit(seed), "row", *nulls, "copy").alias("_draw"))
     )

@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
-
-# Inputs in this size range are worth several cores, yet usually sit in one Parquet row group.
-_SINGLE_TASK_BYTES = range(512 * 1024, 128 * 1024 * 1024)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,27 +16,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame], name_column: str, count_column: str) -> DataFrame:
     """The number of rows of each named table, 0 for an empty one, from a single aggregation."""
-    sources = union_all(rows.selectExpr(f"{place} AS source") for place, rows in enumerate(tables.values()))
-    counts = sources.selectExpr(*(f"count_if(source = {place}) AS {name}" for place, name in enumerate(tables)))
+    sources = union_all(rows.select(F.lit(place).alias("source")) for place, rows in enumerate(tables.values()))
+    source = F.col("source")
+    counts = sources.select(*(F.count_if(source == place).alias(name) for place, name in enumerate(tables)))
     return counts.unpivot([], list(tables), name_column, count_column)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, which comes from file sizes and takes no credit for filters."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal a small input out over all cores before costly work. A large one is never shuffled."""
-    if estimated_bytes(rows) not in _SINGLE_TASK_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
-
-
-def keep_computed(rows: DataFrame, condition: str) -> DataFrame:
+def keep_computed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to compute.
 
     A plain filter is pushed below the projection and repeats the parsing for every mention of a
     column. A generator stays where it is written, so each value is computed once.
     """
-    return rows.selectExpr("*", f"explode(IF({condition}, array(true), NULL)) AS _kept").drop("_kept")
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatehouse.datasets import DATASETS, ENCOUNTERS, PATIENTS
-from gatehouse.functions.sql import array, joined, literal, struct, text_array
+from gatehouse.datasets import DATASET_NAMES, ENCOUNTERS, PATIENTS
+from gatehouse.functions.columns import constant, joined
 from gatehouse.models import integrity
 from gatehouse.models.claims import ClaimModel
 from gatehouse.models.marts import (
@@ -18,50 +19,53 @@ from gatehouse.models.marts import (
     Mart,
     Star,
     from_input,
+    raw_inputs,
     write_star,
 )
-from gatehouse.models.staging import STG_ENCOUNTERS
 from gatehouse.operators.raw_rules import judge_raw_runs
 from gatehouse.operators.trust import METRIC_FAULTS, Scope, identity_columns, invalid_rows
 from gatehouse.plans import stages
-from gatehouse.sources.audit_trail import POST_VALIDATION, AuditTrail, entries
 from gatehouse.sources.deliveries import DeliveredTables
 from gatehouse.sources.storage import materialize
-from gatehouse.sources.tables import read_table, single_run, split_newest_runs, stored_input_columns
+from gatehouse.sources.tables import newest_runs, of_run, read_table, single_run, stored_input_columns
 from gatehouse.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
+_JUDGED_COLUMNS = ("encounter_class", "start_ts", "stop_ts", "base_encounter_cost", "total_claim_cost", "payer_coverage")
+
 
 def postvalidate_warehouse(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Build the marts and judge each run by the eight post-build rules over the whole warehouse."""
     warehouse, raw = Warehouse.open(spark, warehouse_dir), DeliveredTables.read(spark, data_dir)
-    star = write_star(warehouse, raw.tables.get)
+    star = write_star(warehouse, raw_inputs(spark, data_dir))
     runs = raw.runs() if run_id is None else single_run(spark, run_id)
     columns = stages.stored_mart_columns(warehouse)
     verdicts = stages.postvalidate(warehouse, runs, star, raw.tables[ENCOUNTERS], columns, Scope.WAREHOUSE)
-    return verdicts.selectExpr("run_id", "inline(rules)", "trusted").drop("place")
+    return verdicts.select("run_id", F.inline("rules"), "trusted")
 
 
 def postvalidate_run_scoped(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Judge each run by its own fact rows, with a count per fault, so that old faults spare new runs."""
-    encounters = read_table(spark, data_dir, ENCOUNTERS.name, run_id)
-    raw = DeliveredTables({ENCOUNTERS: encounters, PATIENTS: read_table(spark, data_dir, PATIENTS.name)})
-    star = {mart: mart.build(raw.tables[mart.dataset]) for mart in (FCT_APPOINTMENTS, DIM_PATIENTS)}
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    raw = DeliveredTables.read(spark, data_dir, [ENCOUNTERS, PATIENTS])
+    star = {
+        FCT_APPOINTMENTS: of_run(from_input(spark, data_dir, FCT_APPOINTMENTS, spread=True), run_id),
+        DIM_PATIENTS: from_input(spark, data_dir, DIM_PATIENTS),
+    }
     runs = raw.runs() if run_id is None else single_run(spark, run_id)
     columns = {mart: rows.columns for mart, rows in star.items()}
-    verdicts = stages.postvalidate(Warehouse.open(spark, warehouse_dir), runs, star, encounters, columns, Scope.RUN)
-    return verdicts.selectExpr(
+    return stages.postvalidate(warehouse, runs, star, of_run(raw.tables[ENCOUNTERS], run_id), columns, Scope.RUN).select(
         "run_id",
         "fact_rows",
         "orphan_rows",
         *METRIC_FAULTS,
-        "bad_class AS bad_class_rows",
-        f"{joined('failed_rules')} AS failed_rules",
+        F.col("bad_class").alias("bad_class_rows"),
+        joined("failed_rules").alias("failed_rules"),
         "trusted",
     )
 
@@ -70,39 +74,38 @@ def postvalidate_raw_files(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Apply the business rules to the delivered text of each run, without building anything."""
-    held = identity_columns(stored_input_columns(spark, data_dir, PATIENTS.name))
-    _log.info("raw patients hold the identity columns %s, which staging leaves behind", ", ".join(held))
+    held = ", ".join(identity_columns(stored_input_columns(spark, data_dir, PATIENTS.name)))
+    _log.info("raw patients hold the identity columns %s, which staging leaves behind", held)
     encounters, patients = (read_table(spark, data_dir, dataset.name, run_id) for dataset in (ENCOUNTERS, PATIENTS))
     verdicts = materialize(judge_raw_runs(encounters, patients))
-    logged = entries(
-        verdicts,
-        POST_VALIDATION,
-        f"map('raw_identity_columns', {literal(', '.join(held))})",
-        status="IF(passed, 'SUCCESS', 'FAILED')",
-        failed_checks="IF(passed, NULL, failed_rules)",
-    )
-    AuditTrail(Warehouse.open(spark, warehouse_dir)).append(logged, raise_alerts=True)
+    notes = F.create_map(F.lit("raw_identity_columns"), F.lit(held))
+    stages.record_trust(Warehouse.open(spark, warehouse_dir), verdicts, notes)
     return verdicts.drop("failed_rules")
 
 
 def phi_column_scan(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Build the marts and scan the stored schemas for identity columns, which only raw tables may have."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    write_star(warehouse, DeliveredTables.read(spark, data_dir).tables.get)
+    write_star(warehouse, raw_inputs(spark, data_dir))
+    return scan_schemas(warehouse, data_dir)
+
+
+def scan_schemas(warehouse: Warehouse, raw_dir: str) -> DataFrame:
+    """The identity columns in the files of each raw table and of each mart, as they are now."""
+    spark = warehouse.spark
     schemas = [
-        *(("raw", dataset.name, stored_input_columns(spark, data_dir, dataset.name)) for dataset in DATASETS),
+        *(("raw", name, stored_input_columns(spark, raw_dir, name)) for name in DATASET_NAMES),
         *(("mart", mart.name, columns) for mart, columns in stages.stored_mart_columns(warehouse).items()),
     ]
-    tables = array(
-        struct(layer=f"'{layer}'", table_name=f"'{name}'", found=text_array(identity_columns(columns)))
-        for layer, name, columns in schemas
+    tables = constant(
+        [{"layer": layer, "table_name": name, "found": identity_columns(columns)} for layer, name, columns in schemas],
+        "ARRAY<STRUCT<layer STRING, table_name STRING, found ARRAY<STRING>>>",
     )
-    return spark.sql(f"SELECT inline({tables})").selectExpr(
-        "layer",
-        "table_name",
-        f"{joined('found')} AS phi_columns",
-        "size(found) AS phi_count",
-        "layer = 'raw' OR size(found) = 0 AS passed",
+    return (
+        spark.range(1, numPartitions=1)
+        .select(F.inline(tables))
+        .select("layer", "table_name", joined("found").alias("phi_columns"), F.array_size("found").alias("phi_count"))
+        .withColumn("passed", F.expr("layer = 'raw' OR phi_count = 0"))
     )
 
 
@@ -118,24 +121,24 @@ def orphan_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fact rows with a negative amount or duration, coverage above the claim or an unknown class."""
-    fact = from_input(
-        spark, data_dir, FCT_APPOINTMENTS,
-        "run_id", "encounter_id", "encounter_class", "start_ts", "stop_ts",
-        "base_encounter_cost", "total_claim_cost", "payer_coverage",
-    )
+    fact = from_input(spark, data_dir, FCT_APPOINTMENTS, "run_id", "encounter_id", *_JUDGED_COLUMNS, spread=True)
     return invalid_rows(fact)
 
 
 def repeated_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the encounters held more than once through re-sends and reloads, and the cost counted twice."""
-    return integrity.repeated_encounters(STG_ENCOUNTERS.build(read_table(spark, data_dir, ENCOUNTERS.name)))
+    return integrity.repeated_encounters(read_table(spark, data_dir, ENCOUNTERS.name))
 
 
 def expected_claim_cost(spark: SparkSession, data_dir: str, *, scored_runs: int = 4) -> DataFrame:
     """Learn the usual claim of a visit from earlier runs and score the newest ones against it."""
-    history, newest = split_newest_runs(from_input(spark, data_dir, FCT_APPOINTMENTS), scored_runs)
-    model = ClaimModel.fit(history)
-    scored = model.score(newest) if model else newest.limit(0).selectExpr("*", "double(NULL) AS expected_claim")
+    fact = from_input(spark, data_dir, FCT_APPOINTMENTS, spread=True)
+    is_new = F.col("run_id").isin(newest_runs(spark, data_dir, ENCOUNTERS.name, scored_runs))
+    model = ClaimModel.fit(fact.where(~is_new))
+    if model is None:
+        scored = fact.limit(0).withColumn("expected_claim", F.lit(None).cast("double"))
+    else:
+        scored = model.score(fact.where(is_new))
     return scored.select("run_id", "encounter_id", "total_claim_cost", "expected_claim")
 
 

@@ -5,26 +5,33 @@ A dirty copy is written to `out_dir` in the layout of the input tables; the sour
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from gatehouse.datasets import CONDITIONS, ENCOUNTERS, FILE, ORGANIZATIONS, PATIENTS, SNAPSHOT_DATASETS, Dataset
+from pyspark.sql import functions as F
+
+from gatehouse.datasets import (
+    CONDITIONS,
+    DATASET_NAMES,
+    ENCOUNTERS,
+    FILE,
+    ORGANIZATIONS,
+    PATIENTS,
+    SNAPSHOT_DATASETS,
+    Dataset,
+)
 from gatehouse.operators import faults, slicing
-from gatehouse.operators.checks import count_records
-from gatehouse.operators.faults import SEED
-from gatehouse.operators.gate import MIN_ROWS
+from gatehouse.operators.checks import count_flags
+from gatehouse.operators.faults import SEED, Fault
+from gatehouse.operators.gate import in_bounds
 from gatehouse.plans import stages
 from gatehouse.session import in_parallel
-from gatehouse.sources.deliveries import IS_DECLARED, DeliveredTables, LandedFiles
+from gatehouse.sources.deliveries import DeliveredTables, LandedFiles
 from gatehouse.sources.storage import materialize, scratch_path
 from gatehouse.sources.tables import read_table, write_table
 from gatehouse.sources.warehouse import Warehouse
 from gatehouse.sources.week_folders import WeekFolders
 
-Fault = Callable[[DataFrame, Dataset, int], DataFrame]
-
 
 def slice_weekly_batches(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, weeks: int | None = None
@@ -105,12 +112,12 @@ def inject_truncation(spark: SparkSession, data_dir: str, *, out_dir: str | None
     tables = {"landing_files": cut.files, "landing_lines": cut.lines}
     files, lines = in_parallel(spark, [partial(write_table, rows, target, name) for name, rows in tables.items()])
     return (
-        files.where(f"{IS_DECLARED} AND header <> ''")
+        files.where(F.col("dataset").isin(*DATASET_NAMES) & (F.col("header") != ""))
         .join(lines, "file_id", "left")
         .selectExpr(
             *FILE, "line AS first_record", "coalesce(rows_before, 0) AS rows_before", "nvl2(line, 1L, 0L) AS rows_after"
         )
-        .selectExpr("*", f"rows_after >= {MIN_ROWS} AS row_count_passes")
+        .withColumn("row_count_passes", in_bounds(F.col("rows_after")))
     )
 
 
@@ -127,7 +134,7 @@ def dirty_batch_drill(
     verdicts = stages.prevalidate(warehouse, batch)
     stages.load(warehouse, batch, verdicts)
 
-    corrupted = count_records(DeliveredTables(dirty).records(lambda _: ["injected"]), {"rows_corrupted": "injected"})
+    corrupted = count_flags(DeliveredTables(dirty).measure(lambda _: {"rows_corrupted": F.col("injected")}))
     return (
         verdicts.join(corrupted.drop("row_count"), FILE, "left")
         .join(stages.raw_holdings(warehouse), FILE, "left")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatehouse.datasets import ENCOUNTERS, FILE, PATIENTS
-from gatehouse.functions.sql import joined
+from gatehouse.functions.columns import joined
 from gatehouse.functions.text import missing_as_null
 from gatehouse.models.marts import write_star
-from gatehouse.operators import findings
+from gatehouse.operators import feedback
 from gatehouse.operators.checks import Policy
 from gatehouse.operators.gate import judge
 from gatehouse.operators.profiling import export_profile
@@ -28,21 +31,22 @@ def read_landing_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the parseable patient files as the checks see them: by header name, markers as null."""
     landed = LandedFiles.read(spark, data_dir)
     rosters = landed.narrowed_to(landed.files.where(f"dataset = '{PATIENTS.name}'"))
-    broken = rosters.field_counts().where("malformed").select(*FILE).distinct()
-    records = LandedFiles(rosters.files.join(broken, FILE, "left_anti"), rosters.lines).records(lambda _: _ROSTER_COLUMNS)
-    return records.selectExpr("run_id", "line_no", *(f"{missing_as_null(name)} AS {name}" for name in _ROSTER_COLUMNS))
+    broken = rosters.records().where("malformed").select(*FILE).distinct()
+    parseable = replace(rosters, files=rosters.files.join(broken, FILE, "left_anti"))
+    values = (missing_as_null(F.col(name)).alias(name) for name in _ROSTER_COLUMNS)
+    return parseable.records(_ROSTER_COLUMNS).select("run_id", "line_no", *values)
 
 
 def malformed_records(spark: SparkSession, data_dir: str, *, run_id: str | None = None) -> DataFrame:
     """Locate the records that make a landed file unparseable, so that the sender can mend them."""
-    return findings.malformed_records(LandedFiles.read(spark, data_dir, run_id))
+    return feedback.malformed_records(LandedFiles.read(spark, data_dir, run_id))
 
 
 def landing_check_report(
     spark: SparkSession, data_dir: str, *, run_id: str | None = None, policy: Policy = Policy.STRICT
 ) -> DataFrame:
     """Report every check on every landed file, with the size of the fault and a text for the sender."""
-    return findings.check_report(LandedFiles.read(spark, data_dir, run_id), policy)
+    return feedback.check_report(LandedFiles.read(spark, data_dir, run_id), policy)
 
 
 def profile_export(spark: SparkSession, data_dir: str, *, run_id: str | None = None) -> DataFrame:
@@ -60,8 +64,8 @@ def prevalidate_landing(
 ) -> DataFrame:
     """Gate every landed file: reject and quarantine the bad ones, skip those that depend on them."""
     landed = LandedFiles.read(spark, data_dir, run_id)
-    return stages.prevalidate(Warehouse.open(spark, warehouse_dir), landed, policy).selectExpr(
-        *FILE, "status", "row_count", f"{joined('failed_checks')} AS failed_checks", "quarantine_path"
+    return stages.prevalidate(Warehouse.open(spark, warehouse_dir), landed, policy).select(
+        *FILE, "status", "row_count", joined("failed_checks").alias("failed_checks"), "quarantine_path"
     )
 
 
@@ -69,8 +73,9 @@ def prevalidate_expectations(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Gate every landed file under the expectation policy."""
-    verdicts = prevalidate_landing(spark, data_dir, warehouse_dir=warehouse_dir, run_id=run_id, policy=Policy.EXPECTATION)
-    return verdicts.drop("quarantine_path")
+    return prevalidate_landing(
+        spark, data_dir, warehouse_dir=warehouse_dir, run_id=run_id, policy=Policy.EXPECTATION
+    ).drop("quarantine_path")
 
 
 def quarantine_rejected_files(
@@ -88,7 +93,7 @@ def load_raw(
     """Write the status manifest, load what it calls valid, and report what the raw tables hold."""
     warehouse, landed = Warehouse.open(spark, warehouse_dir), LandedFiles.read(spark, data_dir, run_id)
     warehouse.manifest.replace_partitions(judge(landed))
-    statuses = materialize(warehouse.statuses(run_id).join(landed.files, "run_id", "left_semi"))
+    statuses = materialize(warehouse.statuses(run_id).join(landed.runs(), "run_id", "left_semi"))
     stages.load(warehouse, landed, statuses)
     return statuses.join(of_run(stages.raw_holdings(warehouse), run_id), FILE, "left").selectExpr(
         *FILE,

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatehouse.functions.sql import literals
 from gatehouse.models import operations
 from gatehouse.operators.alerts import alerts_from, messages
 from gatehouse.operators.cascade import root_causes
@@ -21,8 +21,8 @@ def append_audit_trail(
     """Append audit rows, stage after stage, to a warehouse's log and table, and read the log back."""
     audit, trail = _audit(spark, data_dir, run_id), AuditTrail(Warehouse.open(spark, warehouse_dir))
     for stage in STAGES:
-        trail.append(audit.where(f"stage = '{stage}'"))
-    trail.append(audit.where(f"(stage IN ({literals(STAGES)})) IS NOT TRUE"))
+        trail.append(audit.where(F.col("stage") == stage))
+    trail.append(audit.where(~F.coalesce("stage", F.lit("")).isin(*STAGES)))
     return trail.read_log(run_id)
 
 

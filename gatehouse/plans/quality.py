@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatehouse.datasets import CONDITIONS, DATASETS, ENCOUNTERS, FILE, PATIENTS
-from gatehouse.functions.sql import joined
+from gatehouse.datasets import CONDITIONS, DATASETS, ENCOUNTERS, FILE
+from gatehouse.functions.columns import joined
+from gatehouse.models.staging import STG_CONDITIONS, STG_ENCOUNTERS, STG_PATIENTS
 from gatehouse.operators import findings, offenders, profiling
 from gatehouse.operators.gate import judge, releases
-from gatehouse.operators.links import broken_links, linked_columns
+from gatehouse.operators.links import broken_links
 from gatehouse.plans import stages
 from gatehouse.sources.deliveries import DeliveredTables
 from gatehouse.sources.storage import materialize
@@ -23,17 +25,20 @@ def check_mandatory_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_id_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the ids that are not well-formed UUIDs in every file."""
-    return findings.id_formats(DeliveredTables.read(spark, data_dir, [d for d in DATASETS if d.has_id]))
+    with_ids = [dataset for dataset in DATASETS if dataset.has_id]
+    return findings.id_formats(DeliveredTables.read(spark, data_dir, with_ids))
 
 
 def check_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every disallowed category value in every file, with how often it occurs."""
-    return findings.category_values(DeliveredTables.read(spark, data_dir, [d for d in DATASETS if d.allowed]))
+    with_categories = [dataset for dataset in DATASETS if dataset.allowed]
+    return findings.category_values(DeliveredTables.read(spark, data_dir, with_categories))
 
 
 def check_chronology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that end before they begin in every file, whatever time formats it mixes."""
-    return findings.chronology(DeliveredTables.read(spark, data_dir, [d for d in DATASETS if d.ordered_pair]))
+    timed = [dataset for dataset in DATASETS if dataset.ordered_pair]
+    return findings.chronology(DeliveredTables.read(spark, data_dir, timed, spread=True))
 
 
 def check_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +75,7 @@ def failing_encounter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, within each delivery, the foreign keys that point at no row of the parent file."""
-    links = broken_links(DeliveredTables.read(spark, data_dir).records(linked_columns))
+    links = broken_links(DeliveredTables.read(spark, data_dir))
     return links.where("parent_rows > 0 AND child_rows > 0").drop("parent_rows", "child_rows")
 
 
@@ -81,14 +86,15 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per run how many delivered times and amounts the safe typing silently turns into null."""
-    return profiling.typing_losses(DeliveredTables.read(spark, data_dir, [ENCOUNTERS, CONDITIONS, PATIENTS]))
+    readers = {model.dataset: model.parsed_columns for model in (STG_ENCOUNTERS, STG_CONDITIONS, STG_PATIENTS)}
+    return profiling.typing_losses(DeliveredTables.read(spark, data_dir, readers), readers)
 
 
 def gate_delivered_history(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Put all past deliveries through the gate and write the status manifest of each run."""
     verdicts = materialize(judge(DeliveredTables.read(spark, data_dir)))
     Warehouse.open(spark, warehouse_dir).manifest.replace_partitions(verdicts)
-    return verdicts.selectExpr(*FILE, "row_count", f"{joined('failed_checks')} AS failed_checks", "status")
+    return verdicts.select(*FILE, "row_count", joined("failed_checks").alias("failed_checks"), "status")
 
 
 def backfill_skipped_files(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -97,10 +103,10 @@ def backfill_skipped_files(spark: SparkSession, data_dir: str, *, warehouse_dir:
     skipped = materialize(releases(judge(delivered)))
     released = skipped.where("released_by IS NOT NULL").selectExpr(*FILE, "'VALID' AS status", "row_count")
     stages.load(Warehouse.open(spark, warehouse_dir), delivered, released)
-    return skipped.selectExpr(
+    return skipped.select(
         *FILE,
-        f"{joined('blocked_by')} AS blocked_by",
+        joined("blocked_by").alias("blocked_by"),
         "row_count",
         "released_by",
-        "nvl2(released_by, row_count, 0) AS rows_backfilled",
+        F.nvl2("released_by", "row_count", F.lit(0)).alias("rows_backfilled"),
     )

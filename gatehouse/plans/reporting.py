@@ -6,6 +6,7 @@ To report from a built warehouse instead, give the same `gatehouse.models` funct
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatehouse.datasets import ENCOUNTERS, ORGANIZATIONS
 from gatehouse.models import dashboard, reports
@@ -21,7 +22,7 @@ from gatehouse.models.marts import (
 from gatehouse.operators.gate import judge
 from gatehouse.sources.deliveries import DeliveredTables
 from gatehouse.sources.storage import materialize
-from gatehouse.sources.tables import of_run, split_newest_runs
+from gatehouse.sources.tables import newest_runs
 
 
 def rpt_clinic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +64,14 @@ def gated_clinic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appointments_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer which clinics, by name, have had the most appointments."""
-    clinics = _clinic_names(spark, data_dir)
-    return dashboard.appointments_by_name(_fact(spark, data_dir), clinics, "clinic_key", "clinic_name")
+    fact, clinics = from_input(spark, data_dir, FCT_APPOINTMENTS), _clinic_names(spark, data_dir)
+    return dashboard.appointments_by_name(fact, clinics, "clinic_key", "clinic_name")
 
 
 def provider_appointments_for_run(spark: SparkSession, data_dir: str, *, run_id: str | None = None) -> DataFrame:
     """Answer how many appointments each provider, by name, had in one run, by default the newest."""
-    fact = _fact(spark, data_dir)
-    current = split_newest_runs(fact)[1] if run_id is None else of_run(fact, run_id)
+    runs = newest_runs(spark, data_dir, ENCOUNTERS.name) if run_id is None else [run_id]
+    current = from_input(spark, data_dir, FCT_APPOINTMENTS).where(F.col("run_id").isin(runs))
     providers = from_input(spark, data_dir, DIM_PROVIDERS, "provider_key", "provider_name")
     return dashboard.appointments_by_name(current, providers, "provider_key", "provider_name")
 
@@ -94,8 +95,8 @@ def provider_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_diagnoses_by_clinic(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """Find the most common diagnoses of each clinic, following them through their appointments."""
-    detail = from_input(spark, data_dir, CONDITIONS_DETAIL)
-    return dashboard.top_diagnoses_by_clinic(detail, _fact(spark, data_dir), _clinic_names(spark, data_dir), top)
+    detail, fact = (from_input(spark, data_dir, mart) for mart in (CONDITIONS_DETAIL, FCT_APPOINTMENTS))
+    return dashboard.top_diagnoses_by_clinic(detail, fact, _clinic_names(spark, data_dir), top)
 
 
 def utilization_by_patient_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,8 @@ def approx_diagnosis_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return from_input(spark, data_dir, FCT_APPOINTMENTS)
+    """The fact for a report that parses its times or amounts."""
+    return from_input(spark, data_dir, FCT_APPOINTMENTS, spread=True)
 
 
 def _clinic_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gatehouse.datasets import DATASETS, FILE, Dataset
-from gatehouse.functions.sql import named
-from gatehouse.functions.times import utc_now
 from gatehouse.models.marts import DIM_PATIENTS, FCT_APPOINTMENTS, MARTS, Mart, Star
 from gatehouse.models.operations import run_summaries, summary_alerts
 from gatehouse.models.reports import standard_reports
@@ -33,47 +32,52 @@ def sense(
     warehouse: Warehouse, schedule: DataFrame, manifest: Manifest, listing: DataFrame, sla_minutes: int = SLA_MINUTES
 ) -> DataFrame:
     """Judge the arrival of every expected file. A miss raises an alert and blocks nothing."""
-    looked_at = utc_now()
     arrivals = materialize(against_deadlines(schedule, manifest, newest(candidates(listing, manifest)), sla_minutes))
-    notes = """map('sla_deadline', string(sla_deadline), 'arrived_at', string(arrived_at),
-        'minutes_late', string(minutes_late))"""
-    logged = entries(arrivals, SENSING, notes, dataset="dataset", status="status", recorded_at=looked_at)
-    AuditTrail(warehouse).append(logged, raise_alerts=True)
+    results = arrivals.selectExpr(
+        *FILE,
+        "status",
+        """map('sla_deadline', string(sla_deadline), 'arrived_at', string(arrived_at),
+               'minutes_late', string(minutes_late)) AS notes""",
+    )
+    AuditTrail(warehouse).append(entries(results, SENSING), raise_alerts=True)
     return arrivals
 
 
 def prevalidate(
     warehouse: Warehouse, deliveries: Deliveries, policy: Policy = Policy.STRICT, segment: str | None = None
 ) -> DataFrame:
-    """Gate the files, copy the rejected ones to the quarantine and write the status manifest.
+    """Gate the files and `record_verdicts`. Returns the verdicts of `judge`."""
+    verdicts = materialize(judge(deliveries, policy))
+    record_verdicts(warehouse, deliveries, verdicts, segment)
+    return verdicts
 
-    Returns the verdicts of `judge`. A skipped file is logged as VALID, and just after as SKIPPED.
+
+def record_verdicts(
+    warehouse: Warehouse, deliveries: Deliveries, verdicts: DataFrame, segment: str | None = None
+) -> None:
+    """Copy the rejected files to the quarantine, write the status manifest, and log and announce the verdicts.
+
+    A skipped file is logged as VALID, and just after as SKIPPED.
     """
-    verdicts = materialize(judge(deliveries, policy))
-    steps = "posexplode(IF(status = 'SKIPPED', array('VALID', status), array(status))) AS (step, logged)"
-    logged = entries(
-        verdicts.selectExpr("*", steps),
-        PRE_VALIDATION,
-        dataset="dataset",
-        status="logged",
-        row_count="row_count",
-        failed_checks="CASE logged WHEN 'REJECTED' THEN failed_checks WHEN 'SKIPPED' THEN array('cascade_skip') END",
-        quarantine_path="quarantine_path",
-        recorded_at=f"{utc_now()} + step * INTERVAL '0.000001' SECOND",
+    steps = verdicts.selectExpr(
+        "* EXCEPT (status)",
+        "posexplode(IF(status = 'SKIPPED', array('VALID', status), array(status))) AS (step, status)",
+    )
+    logged = entries(steps, PRE_VALIDATION).withColumns(
+        {
+            "failed_checks": F.expr(
+                "CASE status WHEN 'REJECTED' THEN failed_checks WHEN 'SKIPPED' THEN array('cascade_skip') END"
+            ),
+            "recorded_at": F.expr("recorded_at + step * INTERVAL '0.000001' SECOND"),
+        }
     )
 
     def quarantine() -> None:
         warehouse.quarantine.replace_partitions(deliveries.verbatim(verdicts.where("quarantine_path IS NOT NULL")))
 
-    in_parallel(
-        warehouse.spark,
-        [
-            quarantine,
-            partial(warehouse.manifest.replace_partitions, verdicts),
-            partial(AuditTrail(warehouse).append, logged, segment, raise_alerts=True),
-        ],
-    )
-    return verdicts
+    write_manifest = partial(warehouse.manifest.replace_partitions, verdicts)
+    log = partial(AuditTrail(warehouse).append, logged, segment, raise_alerts=True)
+    in_parallel(warehouse.spark, [quarantine, write_manifest, log])
 
 
 def load(
@@ -82,6 +86,7 @@ def load(
     """Write the VALID files to the raw tables and log every verdict, loaded or not.
 
     A file replaces what its run held before, unless `append` asks for its rows to be added.
+    A rejected re-send leaves the rows of an earlier, accepted delivery where they are.
     """
     valid = verdicts.where("status = 'VALID'")
 
@@ -90,34 +95,31 @@ def load(
         if append:
             table.append(rows)
             return
+        # A file without records brings no partition that would replace the stored one.
         if dataset.min_rows == 0 and table.exists():
-            for emptied in valid.where(f"dataset = '{dataset.name}' AND row_count = 0").toLocalIterator():
-                table.replace_run(rows.limit(0), emptied.run_id)
+            for file in valid.where((F.col("dataset") == dataset.name) & (F.col("row_count") == 0)).toLocalIterator():
+                table.replace_run(rows.limit(0), file.run_id)
         table.replace_partitions(rows)
 
     in_parallel(warehouse.spark, [partial(write, dataset) for dataset in DATASETS])
-    logged = entries(
-        verdicts,
-        LOAD,
-        dataset="dataset",
-        status="IF(status = 'VALID', 'SUCCESS', status)",
-        row_count="IF(status = 'VALID', row_count, 0)",
-        failed_checks="IF(status = 'VALID', NULL, array('not_loaded'))",
+    results = verdicts.selectExpr(
+        *FILE,
+        "IF(status = 'VALID', 'SUCCESS', status) AS status",
+        "IF(status = 'VALID', row_count, 0) AS row_count",
+        "IF(status = 'VALID', NULL, array('not_loaded')) AS failed_checks",
     )
-    AuditTrail(warehouse).append(logged, segment)
+    AuditTrail(warehouse).append(entries(results, LOAD), segment)
 
 
 def raw_holdings(warehouse: Warehouse) -> DataFrame:
     """What the raw tables hold per run and dataset: rows_loaded, and the null_values among them."""
-    rows = union_all(
-        warehouse.raw(dataset).selectExpr(
-            "run_id",
-            f"'{dataset.name}' AS dataset",
-            " + ".join(f"int({name} IS NULL)" for name in dataset.columns) + " AS nulls",
-        )
-        for dataset in DATASETS
-    )
-    return rows.groupBy(*FILE).agg(*named(rows_loaded="count(*)", null_values="sum(nulls)"))
+
+    def nulls_per_row(dataset: Dataset) -> DataFrame:
+        nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in dataset.columns))
+        return warehouse.raw(dataset).select("run_id", F.lit(dataset.name), nulls).toDF(*FILE, "nulls")
+
+    rows = union_all(map(nulls_per_row, DATASETS))
+    return rows.groupBy(*FILE).agg(F.count("*").alias("rows_loaded"), F.sum("nulls").alias("null_values"))
 
 
 def write_reports(warehouse: Warehouse, star: Star) -> None:
@@ -146,18 +148,23 @@ def postvalidate(
     names = [name for columns in mart_columns.values() for name in columns]
     measures = measure_runs(runs, star[FCT_APPOINTMENTS], star[DIM_PATIENTS], raw_encounters, names)
     verdicts = materialize(apply_rules(measures, scope).where("asked > 0"))
-    failures = "transform(filter(rules, r -> NOT r.passed), r -> struct(r.rule, 'observed ' || r.observed))"
-    logged = entries(
-        verdicts,
-        POST_VALIDATION,
-        f"map_from_entries({failures})",
-        status="IF(trusted, 'SUCCESS', 'FAILED')",
-        failed_checks="IF(trusted, NULL, failed_rules)",
-    )
-    AuditTrail(warehouse).append(logged, raise_alerts=True)
+    failures = F.filter("rules", lambda rule: ~rule.passed)
+    observations = F.transform(failures, lambda rule: F.format_string("observed %d", rule.observed))
+    record_trust(warehouse, verdicts, notes=F.map_from_arrays(failures.rule, observations))
     return verdicts
 
 
+def record_trust(warehouse: Warehouse, verdicts: DataFrame, notes: Column) -> None:
+    """Log and announce the post-validation of runs, given their failed_rules and a map of notes."""
+    results = verdicts.withColumn("notes", notes).selectExpr(
+        "run_id",
+        "IF(size(failed_rules) = 0, 'SUCCESS', 'FAILED') AS status",
+        "IF(size(failed_rules) = 0, NULL, failed_rules) AS failed_checks",
+        "notes",
+    )
+    AuditTrail(warehouse).append(entries(results, POST_VALIDATION), raise_alerts=True)
+
+
 def summarise(warehouse: Warehouse, audit: DataFrame) -> DataFrame:
     """Announce one summary for each run of the audit rows, and return the summaries."""
     summaries = materialize(run_summaries(audit))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatehouse.datasets import ENCOUNTERS, FILE, PATIENTS
+from gatehouse.datasets import ENCOUNTERS, FILE, LINEAGE, PATIENTS
 from gatehouse.functions.numbers import total
-from gatehouse.functions.sql import named
 from gatehouse.models.marts import DIM_CLINICS, from_input
-from gatehouse.models.staging import LINEAGE
+from gatehouse.models.staging import STG_ENCOUNTERS, STG_PATIENTS
+from gatehouse.operators.checks import Policy
+from gatehouse.operators.shaping import union_all
 from gatehouse.plans import stages
 from gatehouse.sources.deliveries import LandedFiles
 from gatehouse.sources.manifest import read_manifest
@@ -18,35 +20,35 @@ from gatehouse.sources.storage import materialize
 from gatehouse.sources.tables import read_table
 from gatehouse.sources.warehouse import Warehouse
 from gatehouse.streaming import live_tables
-from gatehouse.streaming.landing_gate import delivery_notices, gate_deliveries
-from gatehouse.streaming.replay import replay, replay_table
+from gatehouse.streaming.landing_gate import gate_deliveries
+from gatehouse.streaming.replay import replay_table
 
 _LIVE_PATIENT_COLUMNS = ("birthdate", "deathdate", "gender", "city", "state", "zip", "healthcare_coverage")
 
 
-def stream_landing_gate(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def stream_landing_gate(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, policy: Policy = Policy.STRICT
+) -> DataFrame:
     """Gate and load deliveries run after run as they land, and report what the raw tables hold."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    notices = replay(warehouse, delivery_notices(read_table(spark, data_dir, "landing_files")), "notices", ["run_id"])
-    gate_deliveries(notices, partial(LandedFiles.read, spark, data_dir), warehouse)
+    files = replay_table(warehouse, data_dir, "landing_files", together=["run_id"])
+    gate_deliveries(files, partial(LandedFiles.read, spark, data_dir), warehouse, policy)
     return warehouse.statuses().join(stages.raw_holdings(warehouse).drop("null_values"), FILE, "left").fillna(0)
 
 
 def stream_delivery_deadlines(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Follow the drop folders and count, for each scheduled run, the files on time, late and absent."""
     warehouse, schedule = Warehouse.open(spark, warehouse_dir), read_table(spark, data_dir, "run_schedule")
-    listing = replay_table(warehouse, data_dir, "drop_listing", ["modified_at"])
+    listing = replay_table(warehouse, data_dir, "drop_listing", together=["modified_at"])
     board = live_tables.arrival_board(listing, schedule, read_manifest(spark, data_dir), warehouse)
     return (
-        board.unionByName(schedule.select("run_id"), allowMissingColumns=True)
+        union_all([board, schedule.select("run_id")])
         .groupBy("run_id")
         .agg(
-            *named(
-                on_time="count_if(status = 'ON_TIME')",
-                late="count_if(arrived_at > sla_deadline)",
-                absent="count(dataset) - count(arrived_at)",
-                last_arrival="max(arrived_at)",
-            )
+            F.expr("count_if(status = 'ON_TIME') AS on_time"),
+            F.expr("count_if(arrived_at > sla_deadline) AS late"),
+            F.expr("count(dataset) - count(arrived_at) AS absent"),
+            F.expr("max(arrived_at) AS last_arrival"),
         )
     )
 
@@ -54,24 +56,26 @@ def stream_delivery_deadlines(spark: SparkSession, data_dir: str, *, warehouse_d
 def stream_fact_append(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Append encounters to the fact as they are loaded, and reconcile it with the source by run."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    fact = live_tables.appointment_fact(replay_table(warehouse, data_dir, ENCOUNTERS.name, LINEAGE), warehouse)
-    written = fact.groupBy("run_id").agg(
-        *named(
-            fact_rows="count(*)",
-            distinct_encounters="count(DISTINCT encounter_id)",
-            first_start="min(start_ts)",
-            last_start="max(start_ts)",
-            total_claim_cost=total("total_claim_cost"),
+    encounters = replay_table(warehouse, data_dir, ENCOUNTERS.name, LINEAGE, STG_ENCOUNTERS.raw_columns)
+    written = (
+        live_tables.appointment_fact(encounters, warehouse)
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            F.count_distinct("encounter_id").alias("distinct_encounters"),
+            F.min("start_ts").alias("first_start"),
+            F.max("start_ts").alias("last_start"),
+            total("total_claim_cost").alias("total_claim_cost"),
         )
     )
-    source = read_table(spark, data_dir, ENCOUNTERS.name).groupBy("run_id").agg(*named(raw_rows="count(*)"))
+    source = read_table(spark, data_dir, ENCOUNTERS.name).groupBy("run_id").agg(F.count("*").alias("raw_rows"))
     return source.join(written, "run_id", "left").fillna(0, ["fact_rows", "distinct_encounters"])
 
 
 def stream_patient_upsert(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Keep the patient dimension current from snapshot rows that may come out of order."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    patients = replay_table(warehouse, data_dir, PATIENTS.name, LINEAGE)
+    patients = replay_table(warehouse, data_dir, PATIENTS.name, LINEAGE, STG_PATIENTS.raw_columns)
     dimension = live_tables.patient_dimension(patients, warehouse, _LIVE_PATIENT_COLUMNS)
     return dimension.select("patient_key", *_LIVE_PATIENT_COLUMNS, *LINEAGE, "rows_seen")
 
@@ -80,10 +84,12 @@ def stream_clinic_activity(spark: SparkSession, data_dir: str, *, warehouse_dir:
     """Keep weekly volume and cost per clinic current as encounters come in, however late."""
     warehouse = Warehouse.open(spark, warehouse_dir)
     clinics = materialize(from_input(spark, data_dir, DIM_CLINICS, "clinic_key", "clinic_name"))
-    return live_tables.clinic_activity(replay_table(warehouse, data_dir, ENCOUNTERS.name, LINEAGE), clinics, warehouse)
+    needed = ["organization", "start_time", "total_claim_cost", *LINEAGE]
+    encounters = replay_table(warehouse, data_dir, ENCOUNTERS.name, LINEAGE, needed)
+    return live_tables.clinic_activity(encounters, clinics, warehouse)
 
 
 def stream_run_status(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Keep a live board of the latest status of every run, stage and dataset from the audit log."""
     warehouse = Warehouse.open(spark, warehouse_dir)
-    return live_tables.status_board(replay_table(warehouse, data_dir, "run_audit", ["recorded_at"]), warehouse)
+    return live_tables.status_board(replay_table(warehouse, data_dir, "run_audit", together=["recorded_at"]), warehouse)

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatehouse.datasets import ENCOUNTERS, PATIENTS
-from gatehouse.functions.sql import literals
+from gatehouse.datasets import ENCOUNTERS, LINEAGE, PATIENTS
+from gatehouse.functions.columns import constant
 from gatehouse.models import incremental, marts, staging
 from gatehouse.models.dashboard import calendar
 from gatehouse.models.reports import standard_reports
 from gatehouse.operators.shaping import row_counts
-from gatehouse.sources.deliveries import DeliveredTables
 from gatehouse.sources.merged_table import MergedTable
-from gatehouse.sources.tables import read_table, split_newest_runs
+from gatehouse.sources.tables import newest_runs, read_table
 from gatehouse.sources.warehouse import Warehouse
 
 _UPSERT_COLUMNS = ("birthdate", "deathdate", "gender", "marital_status", "city", "zip", "healthcare_expenses")
@@ -80,18 +80,17 @@ def dim_payers(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dashboard's calendar, from the first appointment to the last without gaps."""
-    return calendar(marts.FCT_APPOINTMENTS.build(read_table(spark, data_dir, ENCOUNTERS.name), "start_ts"))
+    return calendar(marts.from_input(spark, data_dir, marts.FCT_APPOINTMENTS, "start_ts"))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Build all seventeen models from the raw tables and count the rows of each."""
-    return build_models(Warehouse.open(spark, warehouse_dir), DeliveredTables.read(spark, data_dir))
+    """Build all seventeen models from the raw tables and count the rows of each.
 
-
-def build_models(warehouse: Warehouse, raw: DeliveredTables) -> DataFrame:
-    """Staging views, then mart tables, then report views, all queryable by name in the session."""
-    views = {model.name: model.build(raw.tables[model.dataset]) for model in staging.STAGING_MODELS}
-    star = marts.write_star(warehouse, raw.tables.get)
+    Staging views come first, then mart tables, then report views. All can be queried by name in the session.
+    """
+    raw = marts.raw_inputs(spark, data_dir)
+    views = {model.name: model.build(raw(model.dataset)) for model in staging.STAGING_MODELS}
+    star = marts.write_star(Warehouse.open(spark, warehouse_dir), raw)
     layers = {
         "staging": views,
         "mart": {mart.name: rows for mart, rows in star.items()},
@@ -100,8 +99,9 @@ def build_models(warehouse: Warehouse, raw: DeliveredTables) -> DataFrame:
     models = {name: rows for layer in layers.values() for name, rows in layer.items()}
     for name, rows in models.items():
         rows.createOrReplaceTempView(name)
-    layer_of = " ".join(f"WHEN model IN ({literals(names)}) THEN '{layer}'" for layer, names in layers.items())
-    return row_counts(models, "model", "row_count").selectExpr("model", f"CASE {layer_of} END AS layer", "row_count")
+    layer_of = constant({name: layer for layer, names in layers.items() for name in names}, "MAP<STRING, STRING>")
+    counts = row_counts(models, "model", "row_count")
+    return counts.select("model", layer_of[F.col("model")].alias("layer"), "row_count")
 
 
 def upsert_dim_patients(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -109,17 +109,14 @@ def upsert_dim_patients(spark: SparkSession, data_dir: str, *, warehouse_dir: st
 
     Older snapshots are read only if there is no stored dimension yet.
     """
-    history, batch = split_newest_runs(read_table(spark, data_dir, PATIENTS.name))
+    newest = newest_runs(spark, data_dir, PATIENTS.name)
+    snapshots, is_new = read_table(spark, data_dir, PATIENTS.name, spread=True), F.col("run_id").isin(newest)
     table = MergedTable(Warehouse.open(spark, warehouse_dir), "dim_patients")
     if not table.version():
-        incremental.merge_patients(table, history, _UPSERT_COLUMNS)
-    stored = incremental.merge_patients(table, batch, _UPSERT_COLUMNS)
-    return stored.withColumn("merged_run", batch.select("run_id").limit(1).scalar()).selectExpr(
-        "patient_key",
-        *_UPSERT_COLUMNS,
-        *staging.LINEAGE,
-        "CASE merged_run WHEN first_run_id THEN 'inserted' WHEN run_id THEN 'updated' ELSE 'kept' END AS action",
-    )
+        incremental.merge_patients(table, snapshots.where(~is_new), _UPSERT_COLUMNS)
+    stored = incremental.merge_patients(table, snapshots.where(is_new), _UPSERT_COLUMNS)
+    action = F.when(F.col("first_run_id").isin(newest), "inserted").when(is_new, "updated").otherwise("kept")
+    return stored.select("patient_key", *_UPSERT_COLUMNS, *LINEAGE, action.alias("action"))
 
 
 def refresh_monthly_trends(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -127,11 +124,12 @@ def refresh_monthly_trends(spark: SparkSession, data_dir: str, *, warehouse_dir:
 
     Older runs are read only if there is no stored report yet.
     """
-    history, batch = split_newest_runs(marts.FCT_APPOINTMENTS.build(read_table(spark, data_dir, ENCOUNTERS.name)))
+    fact = marts.from_input(spark, data_dir, marts.FCT_APPOINTMENTS, spread=True)
+    is_new = F.col("run_id").isin(newest_runs(spark, data_dir, ENCOUNTERS.name))
     table = MergedTable(Warehouse.open(spark, warehouse_dir), "monthly_trends")
     if not table.version():
-        incremental.merge_monthly_trends(table, history)
-    return incremental.merge_monthly_trends(table, batch)
+        incremental.merge_monthly_trends(table, fact.where(~is_new))
+    return incremental.merge_monthly_trends(table, fact.where(is_new))
 
 
 def _staged(spark: SparkSession, data_dir: str, model: staging.StagingModel) -> DataFrame:
@@ -139,4 +137,4 @@ def _staged(spark: SparkSession, data_dir: str, model: staging.StagingModel) ->
 
 
 def _written(spark: SparkSession, data_dir: str, warehouse_dir: str | None, mart: marts.Mart) -> DataFrame:
-    return mart.write(Warehouse.open(spark, warehouse_dir), read_table(spark, data_dir, mart.dataset.name))
+    return mart.write(Warehouse.open(spark, warehouse_dir), marts.raw_inputs(spark, data_dir)(mart.dataset))

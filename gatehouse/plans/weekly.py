@@ -11,16 +11,18 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import TypeVar
+from typing import Any, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatehouse.datasets import DATASETS, ENCOUNTERS, PATIENTS
-from gatehouse.functions.sql import joined, literal, named
-from gatehouse.functions.times import calendar_day, wall_clock
+from gatehouse.datasets import ENCOUNTERS, PATIENTS
+from gatehouse.functions.columns import joined
 from gatehouse.models.marts import DIM_PATIENTS, Star, write_star
 from gatehouse.operators.arrivals import SLA_MINUTES
 from gatehouse.operators.checks import Policy
+from gatehouse.operators.gate import judge
+from gatehouse.operators.joins import key_filter
 from gatehouse.operators.trust import Scope, known_since
 from gatehouse.plans import stages
 from gatehouse.session import in_parallel
@@ -33,21 +35,22 @@ from gatehouse.sources.audit_trail import (
     AuditTrail,
     entries,
 )
-from gatehouse.sources.csv_folder import read_drop_listing, read_landing_folder
 from gatehouse.sources.deliveries import LandedFiles
-from gatehouse.sources.manifest import ExpectedFile, Manifest, read_manifest
+from gatehouse.sources.manifest import read_manifest
+from gatehouse.sources.storage import materialize
 from gatehouse.sources.tables import empty_table, read_table
 from gatehouse.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 _Result = TypeVar("_Result")
 
-_DUE_HOUR_UTC = 6
 _JUDGEMENT = "run_id STRING, fact_rows BIGINT, failed_rules STRING, trusted BOOLEAN"
 
 
 @dataclass(frozen=True)
 class RunSettings:
+    """`retries` is per stage. An idle run is one of which nothing was loaded."""
+
     policy: Policy = Policy.STRICT
     scope: Scope = Scope.SO_FAR
     retries: int = 0
@@ -59,109 +62,77 @@ STANDARD = RunSettings()
 PRODUCTION = RunSettings(Policy.EXPECTATION, Scope.RUN, retries=1, judge_idle_runs=False)
 
 
-@dataclass(frozen=True)
-class RunInputs:
-    """What has landed and what was due. `run_id` is set if the inputs are those of a single run."""
-
-    landed: LandedFiles
-    schedule: DataFrame
-    manifest: Manifest
-    listing: DataFrame
-    run_id: str | None = None
-
-    @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str, run_id: str | None = None) -> RunInputs:
-        landed = LandedFiles.read(spark, data_dir, run_id)
-        schedule, listing = (
-            read_table(spark, data_dir, name, run_id).join(landed.files, "run_id", "left_semi")
-            for name in ("run_schedule", "drop_listing")
-        )
-        return cls(landed, schedule, read_manifest(spark, data_dir), listing, run_id)
-
-    @classmethod
-    def from_folder(
-        cls, spark: SparkSession, root: str, run_id: str | None = None, scheduled_at: str | None = None
-    ) -> RunInputs:
-        """CSV files at `<root>/<run_id>/<dataset>.csv`.
-
-        Unless `scheduled_at` (UTC) says otherwise, a run is due at 06:00 on the day it is named after.
-        """
-        landed = read_landing_folder(spark, root, run_id)
-        by_name = f"CAST({calendar_day('left(run_id, 10)')} AS TIMESTAMP_NTZ) + INTERVAL {_DUE_HOUR_UTC} HOURS"
-        due = by_name if scheduled_at is None else wall_clock(literal(scheduled_at))
-        schedule = landed.runs().selectExpr("run_id", f"{due} AS scheduled_at").dropna()
-        manifest = [ExpectedFile(dataset.name, f"{dataset.name}.csv") for dataset in DATASETS]
-        # A folder of part files counts as its file here.
-        listing = read_drop_listing(spark, root, run_id).selectExpr("* EXCEPT (is_dir)", "false AS is_dir")
-        return cls(landed, schedule, manifest, listing, run_id)
-
-
 class WeeklyJob:
-    """One pass of the given runs through a warehouse. After a stop, run it again."""
+    """One pass of all landed runs, or of one, through a warehouse. After a stop, run it again."""
 
-    def __init__(self, warehouse: Warehouse, inputs: RunInputs, settings: RunSettings = STANDARD) -> None:
+    def __init__(
+        self, warehouse: Warehouse, data_dir: str, run_id: str | None = None, settings: RunSettings = STANDARD
+    ) -> None:
         self._warehouse = warehouse
-        self._inputs = inputs
+        self._data_dir = data_dir
         self._settings = settings
         self._trail = AuditTrail(warehouse)
-        self._runs = inputs.landed.runs()
+        self._landed = LandedFiles.read(warehouse.spark, data_dir, run_id)
+        self._of_these_runs = key_filter(self._landed.runs(), "run_id")
 
     def run(self) -> DataFrame:
-        """Process the runs and return one row for each.
+        """Process the runs and return one row for each. The summary is announced even if a stage fails.
 
         Columns: run_id; rejected, skipped and loaded (dataset names); rows_loaded; and fact_rows,
         failed_rules and trusted, which are null for a run that was not judged.
         """
+        warehouse, landed = self._warehouse, self._landed
         try:
-            gate = partial(stages.prevalidate, self._warehouse, self._inputs.landed, self._settings.policy)
-            _, verdicts = in_parallel(
-                self._warehouse.spark,
-                [partial(self._attempt, SENSING, self._sense), partial(self._attempt, PRE_VALIDATION, gate)],
-            )
-            self._attempt(LOAD, partial(stages.load, self._warehouse, self._inputs.landed, verdicts))
+            # Lateness blocks nothing, so the files are checked while their arrival is judged.
+            steps = [partial(self._attempt, SENSING, self._sense), partial(self._attempt, PRE_VALIDATION, self._check)]
+            _, verdicts = in_parallel(warehouse.spark, steps)
+            self._attempt(PRE_VALIDATION, stages.record_verdicts, warehouse, landed, verdicts)
+            self._attempt(LOAD, stages.load, warehouse, landed, verdicts)
             return _per_run(verdicts).join(self._build_and_judge(verdicts), "run_id", "left")
         finally:
-            stages.summarise(self._warehouse, self._trail.read().join(self._runs, "run_id", "left_semi"))
+            stages.summarise(warehouse, self._of_these_runs(self._trail.read()))
 
     def _sense(self) -> None:
-        inputs = self._inputs
-        stages.sense(self._warehouse, inputs.schedule, inputs.manifest, inputs.listing, self._settings.sla_minutes)
+        spark, data_dir = self._warehouse.spark, self._data_dir
+        schedule = self._of_these_runs(read_table(spark, data_dir, "run_schedule"))
+        listing = self._of_these_runs(read_table(spark, data_dir, "drop_listing"))
+        stages.sense(self._warehouse, schedule, read_manifest(spark, data_dir), listing, self._settings.sla_minutes)
+
+    def _check(self) -> DataFrame:
+        return materialize(judge(self._landed, self._settings.policy))
 
     def _build_and_judge(self, verdicts: DataFrame) -> DataFrame:
         due = verdicts if self._settings.judge_idle_runs else verdicts.where("status = 'VALID'")
         if due.isEmpty():
             return empty_table(self._warehouse.spark, _JUDGEMENT)
         runs = due.select("run_id").distinct()
-        star = self._attempt(MODEL_BUILD, partial(self._build, runs))
-        return self._attempt(POST_VALIDATION, partial(self._judge, runs, star))
+        star = self._attempt(MODEL_BUILD, self._build, runs)
+        return self._attempt(POST_VALIDATION, self._judge, runs, star)
 
     def _build(self, runs: DataFrame) -> Star:
-        star = write_star(self._warehouse, self._warehouse.raw, self._inputs.run_id)
+        star = write_star(self._warehouse, self._warehouse.raw, self._landed.run_id)
         stages.write_reports(self._warehouse, star)
-        self._trail.append(entries(runs, MODEL_BUILD, status="'SUCCESS'"))
+        self._trail.append(entries(runs.withColumn("status", F.lit("SUCCESS")), MODEL_BUILD))
         return star
 
     def _judge(self, runs: DataFrame, star: Star) -> DataFrame:
-        warehouse = self._warehouse
+        warehouse, scope = self._warehouse, self._settings.scope
         as_of_each_run = {**star, DIM_PATIENTS: known_since(star[DIM_PATIENTS], warehouse.raw(PATIENTS))}
         columns = stages.stored_mart_columns(warehouse)
-        judged = stages.postvalidate(
-            warehouse, runs, as_of_each_run, warehouse.raw(ENCOUNTERS), columns, self._settings.scope
-        )
-        return judged.selectExpr(
+        return stages.postvalidate(warehouse, runs, as_of_each_run, warehouse.raw(ENCOUNTERS), columns, scope).select(
             "run_id",
-            "filter(rules, outcome -> outcome.rule = 'row_count_bounds')[0].observed AS fact_rows",
-            f"{joined('failed_rules')} AS failed_rules",
+            F.filter("rules", lambda rule: rule.rule == "row_count_bounds")[0].observed.alias("fact_rows"),
+            joined("failed_rules").alias("failed_rules"),
             "trusted",
         )
 
-    def _attempt(self, stage: str, action: Callable[[], _Result]) -> _Result:
+    def _attempt(self, stage: str, step: Callable[..., _Result], *arguments: Any) -> _Result:
         retries_left = self._settings.retries
         while True:
             try:
-                return action()
+                return step(*arguments)
             except Exception as error:
-                self._trail.report_crash(self._runs, stage, error)
+                self._trail.report_crash(self._landed.runs(), stage, error)
                 if retries_left == 0:
                     raise
                 _log.warning("stage %s failed and is tried again", stage, exc_info=True)
@@ -169,11 +140,17 @@ class WeeklyJob:
 
 
 def weekly_run(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_id: str | None = None,
+    sla_minutes: int = SLA_MINUTES,
 ) -> DataFrame:
     """Take weekly CSV deliveries from arrival to a trust verdict, judging everything loaded so far."""
-    job = WeeklyJob(Warehouse.open(spark, warehouse_dir), RunInputs.from_tables(spark, data_dir, run_id), STANDARD)
-    return job.run().selectExpr(
+    settings = replace(STANDARD, sla_minutes=sla_minutes)
+    runs = WeeklyJob(Warehouse.open(spark, warehouse_dir), data_dir, run_id, settings).run()
+    return runs.selectExpr(
         "* EXCEPT (loaded)", "IF(trusted AND rejected IS NULL, 'RUN_SUCCESS', 'POST_VALIDATION_FAILED') AS event"
     )
 
@@ -184,12 +161,13 @@ def weekly_run_expectations(
     *,
     warehouse_dir: str | None = None,
     run_id: str | None = None,
+    sla_minutes: int = SLA_MINUTES,
     policy: Policy = PRODUCTION.policy,
 ) -> DataFrame:
     """Run the production variant of the weekly job: one retry per stage, each run judged by its own rows."""
-    inputs = RunInputs.from_tables(spark, data_dir, run_id)
-    job = WeeklyJob(Warehouse.open(spark, warehouse_dir), inputs, replace(PRODUCTION, policy=policy))
-    return job.run().selectExpr(
+    settings = replace(PRODUCTION, policy=policy, sla_minutes=sla_minutes)
+    runs = WeeklyJob(Warehouse.open(spark, warehouse_dir), data_dir, run_id, settings).run()
+    return runs.selectExpr(
         "run_id",
         "loaded",
         "coalesce(fact_rows, 0) AS fact_rows",
@@ -199,14 +177,12 @@ def weekly_run_expectations(
 
 
 def _per_run(verdicts: DataFrame) -> DataFrame:
-    def datasets(status: str) -> str:
-        return f"nullif(array_join(sort_array(collect_list(dataset) FILTER (WHERE status = '{status}')), ','), '')"
+    def datasets(status: str) -> Column:
+        return joined(F.sort_array(F.collect_list(F.when(F.col("status") == status, F.col("dataset")))))
 
     return verdicts.groupBy("run_id").agg(
-        *named(
-            rejected=datasets("REJECTED"),
-            skipped=datasets("SKIPPED"),
-            loaded=datasets("VALID"),
-            rows_loaded="sum(IF(status = 'VALID', row_count, 0))",
-        )
+        datasets("REJECTED").alias("rejected"),
+        datasets("SKIPPED").alias("skipped"),
+        datasets("VALID").alias("loaded"),
+        F.expr("sum(IF(status = 'VALID', row_count, 0)) AS rows_loaded"),
     )

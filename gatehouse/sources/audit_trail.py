@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gatehouse.functions.times import utc_now
-from gatehouse.operators.alerts import ALERT_COLUMNS, alerts_from
+from gatehouse.operators.alerts import ALERT_COLUMNS, alerts_from, crash_alerts
 from gatehouse.session import in_parallel
 from gatehouse.sources.tables import AUDIT_COLUMNS, SCHEMAS, of_run
 from gatehouse.sources.warehouse import Table, Warehouse
@@ -21,21 +22,12 @@ SENSING, PRE_VALIDATION, LOAD, MODEL_BUILD, POST_VALIDATION = STAGES
 _ALERT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ALERT_COLUMNS.items())
 
 
-def entries(results: DataFrame, stage: str, notes: str | None = None, **values: str) -> DataFrame:
-    """One audit row per row of a stage's results.
-
-    `values` give audit columns as SQL over the results. run_id is taken over, recorded_at is now,
-    and the rest stay empty. `notes` is a map of further details for the alerts that the rows raise.
-    """
-    defaults = {
-        "run_id": "run_id",
-        "stage": f"'{stage}'",
-        "notified_slack": "false",
-        "notified_email": "false",
-        "recorded_at": utc_now(),
-    }
-    columns = _typed(AUDIT_COLUMNS, {**defaults, **values})
-    return results.selectExpr(*columns, *([f"{notes} AS notes"] if notes else []))
+def entries(results: DataFrame, stage: str) -> DataFrame:
+    """Stamp a stage's results, which have run_id, status and any other audit columns, for the trail."""
+    not_yet = F.lit(False)
+    return results.withColumns(
+        {"stage": F.lit(stage), "notified_slack": not_yet, "notified_email": not_yet, "recorded_at": utc_now()}
+    )
 
 
 @dataclass(frozen=True)
@@ -45,32 +37,31 @@ class AuditTrail:
     warehouse: Warehouse
 
     def append(self, rows: DataFrame, segment: str | None = None, raise_alerts: bool = False) -> None:
-        """Append audit rows, and on request the alerts that they raise.
+        """Append audit rows, and on request the alerts that they raise. Columns that they lack stay empty.
 
-        Rows appended under a `segment` name are kept once, however often that append is repeated.
+        A map column `notes` adds details to the alerts. Rows appended under a `segment` name are kept
+        once, however often that append is repeated.
         """
-        audit = rows.selectExpr(*AUDIT_COLUMNS)
+        complete = _completed(rows, AUDIT_COLUMNS)
+        audit = complete.select(*AUDIT_COLUMNS)
         writes = [(self._log, audit), (self._table, audit)]
         if raise_alerts:
-            writes.append((self._alerts, alerts_from(rows)))
+            writes.append((self._alerts, alerts_from(complete)))
         in_parallel(self.warehouse.spark, [partial(table.add_segment, new, segment) for table, new in writes])
 
     def announce(self, alerts: DataFrame) -> None:
         """Append alerts; of the `ALERT_COLUMNS`, those that they lack stay empty."""
-        self._alerts.add_segment(alerts.selectExpr(*_typed(ALERT_COLUMNS, {name: name for name in alerts.columns})))
+        self._alerts.add_segment(_completed(alerts, ALERT_COLUMNS).select(*ALERT_COLUMNS))
 
     def report_crash(self, runs: DataFrame, stage: str, error: Exception) -> None:
         """Raise a TASK_ERROR for each run whose stage broke off.
 
         A FAILED post-validation row would pass for a verdict, so that stage is not logged.
         """
-        failed = entries(runs, stage, status="'FAILED'")
+        failed = entries(runs.withColumn("status", F.lit("FAILED")), stage)
         if stage != POST_VALIDATION:
             self.append(failed)
-        detail = f"map('task', stage, 'error', '{type(error).__name__}')"
-        self.announce(
-            failed.selectExpr("'TASK_ERROR' AS event", "run_id", "recorded_at", "stage AS task", f"{detail} AS detail")
-        )
+        self.announce(crash_alerts(failed, error))
 
     def read(self, run_id: str | None = None) -> DataFrame:
         return of_run(self._table.read(SCHEMAS["run_audit"]), run_id)
@@ -83,16 +74,20 @@ class AuditTrail:
 
     @property
     def _log(self) -> Table:
-        return self.warehouse.table("audit/log", file_format="json")
+        return self.warehouse.table("audit/run_audit.json", file_format="json")
 
     @property
     def _table(self) -> Table:
-        return self.warehouse.table("audit/table")
+        return self.warehouse.table("audit/run_audit.parquet")
 
     @property
     def _alerts(self) -> Table:
         return self.warehouse.table("audit/alerts")
 
 
-def _typed(columns: Mapping[str, str], values: Mapping[str, str]) -> list[str]:
-    return [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in columns.items()]
+def _completed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """The rows with every one of the typed columns, null where they had none."""
+    given = set(rows.columns)
+    return rows.withColumns(
+        {name: F.expr(f"CAST({name if name in given else 'NULL'} AS {kind})") for name, kind in types.items()}
+    )

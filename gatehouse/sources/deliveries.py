@@ -1,29 +1,27 @@
 """Deliveries in their two forms: CSV text that has landed, and rows already split into columns.
 
-Both offer the same three views, so the gate, the quarantine and the loader serve either:
-`records` (the files of all datasets in one frame), `rows` (chosen files of one dataset, shaped
-like its raw table) and `verbatim` (chosen files line by line).
+Both offer `rows` (chosen files of one dataset, shaped like its raw table) and `verbatim` (chosen
+files line by line), so the loader and the quarantine serve either.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gatehouse.datasets import DATASET_NAMES, DATASETS, FILE, Dataset, header_name, per_dataset
+from gatehouse.datasets import DATASET_NAMES, DATASETS, FILE, LINEAGE, Dataset, header_name
 from gatehouse.functions import csv
-from gatehouse.functions.sql import literal, literals, named
+from gatehouse.functions.columns import aliased, declared, switch
 from gatehouse.functions.times import utc_now
 from gatehouse.operators.joins import join_lookup, key_filter
 from gatehouse.operators.shaping import union_all
 from gatehouse.sources.tables import read_table, single_run
 
-ColumnChoice = Callable[[Dataset], Sequence[str]]
-
-IS_DECLARED = f"dataset IN ({literals(DATASET_NAMES)})"
-_DECLARED_HEADER = per_dataset(lambda dataset: literal(",".join(dataset.headers)))
+# Named columns that are computed from a record in a way that depends on its dataset.
+Measures = Callable[[Dataset], Mapping[str, Column]]
 
 
 @dataclass(frozen=True)
@@ -32,86 +30,101 @@ class LandedFiles:
 
     Each line is one whole record, so a file of any size is parsed by many tasks. Several files
     with the same run and dataset are the parts of one delivery and are judged together.
+    `run_id` is set if a single run was asked for; that run counts even if nothing of it has landed.
     """
 
     files: DataFrame
     lines: DataFrame
+    run_id: str | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, run_id: str | None = None) -> LandedFiles:
         files = read_table(spark, data_dir, "landing_files", run_id)
-        landed = cls(files, read_table(spark, data_dir, "landing_lines"))
-        return landed if run_id is None else landed.narrowed_to(files).expecting(run_id)
+        landed = cls(files, read_table(spark, data_dir, "landing_lines", spread=True), run_id)
+        return landed if run_id is None else landed.narrowed_to(files)
 
     def narrowed_to(self, files: DataFrame) -> LandedFiles:
-        """Only the given files, with a scan of the lines that skips the others."""
+        """Only the given rows of `files`, with a scan of the lines that skips the others."""
         keep = key_filter(files, "file_id")
-        return LandedFiles(keep(self.files), keep(self.lines))
+        return replace(self, files=keep(self.files), lines=keep(self.lines))
 
-    def expecting(self, run_id: str) -> LandedFiles:
-        """These files, with `run_id` among the runs even if nothing of it has landed."""
-        due = single_run(self.files.sparkSession, run_id).selectExpr("run_id", "'' AS dataset")
-        return LandedFiles(union_all([self.files, due]), self.lines)
+    def only(self, chosen: DataFrame) -> LandedFiles:
+        """Only the files whose run_id and dataset occur in `chosen`."""
+        return self.narrowed_to(self.files.join(chosen, FILE, "left_semi"))
 
     def runs(self) -> DataFrame:
+        if self.run_id is not None:
+            return single_run(self.files.sparkSession, self.run_id)
         return self.files.select("run_id").distinct()
 
     def layouts(self) -> DataFrame:
-        """Per file: whether its header can be read, and its lacking, undeclared and repeated names."""
-        declared = f"split({_DECLARED_HEADER}, ',')"
+        """Per file of a declared dataset: has_header, and its lacking, undeclared and repeated names."""
+        names, expected = F.col("names"), declared(lambda dataset: dataset.headers)
         drift = {
-            "lacking": f"array_except({declared}, names)",
-            "undeclared": f"array_except(names, {declared})",
-            "repeated": "filter(names, (name, index) -> array_position(names, name) <= index)",
-        }
-        over_parts = {
-            kind: f"sort_array(array_distinct(flatten(collect_set({names}))))" for kind, names in drift.items()
+            "lacking": F.array_except(expected, names),
+            "undeclared": F.array_except(names, expected),
+            "repeated": F.filter(names, lambda name, index: F.array_position(names, name) <= index),
         }
-        return self._headers().groupBy(*FILE).agg(*named(has_header="every(names IS NOT NULL)", **over_parts))
-
-    def field_counts(self) -> DataFrame:
-        """Every record with its own and its header's number of fields, and whether it is malformed."""
+        over_parts = {kind: F.sort_array(F.array_distinct(F.flatten(F.collect_set(kind)))) for kind in drift}
         return (
-            self._records_with()
-            .selectExpr("*", f"{csv.field_count('line')} AS record_fields")
-            .selectExpr("*", "(record_fields <= header_fields) IS NOT TRUE AS malformed")
+            self._headers()
+            .withColumns(drift)
+            .groupBy(*FILE)
+            .agg(F.every(F.isnotnull(names)).alias("has_header"), *aliased(over_parts))
         )
 
-    def records(self, columns_of: ColumnChoice) -> DataFrame:
-        """The chosen columns of every record, found by header name, plus line_no and malformed."""
-        columns = _all_columns(columns_of)
-        positions = [f"int(array_position(names, '{header_name(name)}')) - 1 AS {name}_at" for name in columns]
+    def records(self, columns: Sequence[str] = ()) -> DataFrame:
+        """The records of the files with a readable header, and their `columns` found by header name.
+
+        Each also has run_id, dataset, line_no, line, header_fields, record_fields and malformed.
+        """
+        places = [f"int(array_position(names, '{header_name(name)}')) - 1 AS {name}_at" for name in columns]
+        readable = self._headers().where("names IS NOT NULL")
+        headers = readable.selectExpr("file_id", *FILE, "size(names) AS header_fields", *places)
         return (
-            self._records_with(*positions)
-            .selectExpr("*", f"{csv.fields('line')} AS fields")
+            join_lookup(self.lines.where("line <> ''"), headers, ["file_id"])
+            .withColumn("fields", csv.split_record(F.col("line")))
+            .withColumn("record_fields", csv.field_count(F.col("fields")))
             .selectExpr(
                 *FILE,
                 "line_no",
-                "fields IS NULL OR size(fields) > header_fields AS malformed",
+                "line",
+                "header_fields",
+                "record_fields",
+                "(record_fields <= header_fields) IS NOT TRUE AS malformed",
                 *(f"nullif(get(fields, {name}_at), '') AS {name}" for name in columns),
             )
         )
 
+    def measure(self, measures: Measures, columns: Sequence[str]) -> DataFrame:
+        """Per record: run_id, dataset, malformed and the measures, which may read the given columns."""
+        cases: dict[str, dict[str, Column]] = {}
+        for dataset in DATASETS:
+            for name, value in measures(dataset).items():
+                cases.setdefault(name, {})[dataset.name] = value
+        values = {name: switch(F.col("dataset"), by_dataset) for name, by_dataset in cases.items()}
+        return self.records(columns).select(*FILE, "malformed", *aliased(values))
+
     def rows(self, dataset: Dataset, chosen: DataFrame) -> DataFrame:
         """Raw rows of the chosen files of a dataset, stamped with the present time."""
-        files = self.files.where(f"dataset = '{dataset.name}'").join(chosen, FILE, "left_semi")
-        records = self.narrowed_to(files).records(lambda _: dataset.columns)
-        return records.selectExpr(*dataset.columns, "run_id", f"{utc_now()} AS loaded_at")
+        records = self.only(chosen.where(F.col("dataset") == dataset.name)).records(dataset.columns)
+        return records.withColumn("loaded_at", utc_now()).select(*dataset.columns, *LINEAGE)
 
     def verbatim(self, chosen: DataFrame) -> DataFrame:
         """The chosen files unchanged, as (run_id, dataset, line_no, line); the header has no number."""
-        landed = self.narrowed_to(self.files.join(chosen, FILE, "left_semi"))
+        landed = self.only(chosen)
         headers = landed.files.selectExpr(*FILE, "bigint(NULL) AS line_no", "header AS line")
         lines = join_lookup(landed.lines, landed.files.select("file_id", *FILE), ["file_id"])
         return headers.unionByName(lines.drop("file_id"))
 
     def _headers(self) -> DataFrame:
-        return self.files.selectExpr("*", f"IF(header <> '', {csv.fields('header')}, NULL) AS names")
-
-    def _records_with(self, *header_facts: str) -> DataFrame:
-        readable = self._headers().where(f"{IS_DECLARED} AND names IS NOT NULL")
-        facts = readable.selectExpr("file_id", *FILE, "size(names) AS header_fields", *header_facts)
-        return join_lookup(self.lines.where("line <> ''"), facts, ["file_id"])
+        """The files of declared datasets with their header's `names`; null if it is empty or malformed."""
+        names = F.col("names")
+        return (
+            self.files.where(F.col("dataset").isin(*DATASET_NAMES))
+            .withColumn("names", csv.split_record(F.col("header")))
+            .withColumn("names", F.when((F.col("header") != "") & F.isnotnull(csv.field_count(names)), names))
+        )
 
 
 @dataclass(frozen=True)
@@ -122,26 +135,17 @@ class DeliveredTables:
 
     @classmethod
     def read(
-        cls,
-        spark: SparkSession,
-        data_dir: str,
-        datasets: Iterable[Dataset] = DATASETS,
-        run_id: str | None = None,
+        cls, spark: SparkSession, data_dir: str, datasets: Iterable[Dataset] = DATASETS, *, spread: bool = False
     ) -> DeliveredTables:
-        return cls({dataset: read_table(spark, data_dir, dataset.name, run_id) for dataset in datasets})
+        return cls({dataset: read_table(spark, data_dir, dataset.name, spread=spread) for dataset in datasets})
 
     def runs(self) -> DataFrame:
         return union_all(rows.select("run_id") for rows in self.tables.values()).distinct()
 
-    def records(self, columns_of: ColumnChoice) -> DataFrame:
-        """The chosen columns of every row; null where a column was chosen for other datasets only."""
-        columns = _all_columns(columns_of)
+    def measure(self, measures: Measures) -> DataFrame:
+        """Per row: run_id, dataset and the measures; null for those that only other datasets have."""
         return union_all(
-            rows.selectExpr(
-                "run_id",
-                f"'{dataset.name}' AS dataset",
-                *(name if name in columns_of(dataset) else f"string(NULL) AS {name}" for name in columns),
-            )
+            rows.select("run_id", F.lit(dataset.name).alias("dataset"), *aliased(measures(dataset)))
             for dataset, rows in self.tables.items()
         )
 
@@ -150,18 +154,19 @@ class DeliveredTables:
 
         They keep their load time, so that an old snapshot loaded late does not pass for the latest.
         """
-        rows = self.tables[dataset].selectExpr(*dataset.columns, "run_id", "loaded_at")
-        return rows.transform(key_filter(chosen.where(f"dataset = '{dataset.name}'"), "run_id"))
+        keep = key_filter(chosen.where(F.col("dataset") == dataset.name), "run_id")
+        return keep(self.tables[dataset].select(*dataset.columns, *LINEAGE))
 
     def verbatim(self, chosen: DataFrame) -> DataFrame:
         """The chosen files as CSV lines (run_id, dataset, line_no, line) below their declared header."""
-        headers = chosen.selectExpr(*FILE, "bigint(NULL) AS line_no", f"{_DECLARED_HEADER} AS line")
+        header = declared(lambda dataset: ",".join(dataset.headers), "STRING")
+        headers = chosen.select(*FILE, F.lit(None).cast("bigint").alias("line_no"), header.alias("line"))
         lines = (
-            self.rows(dataset, chosen).selectExpr(
+            self.rows(dataset, chosen).select(
                 "run_id",
-                f"'{dataset.name}' AS dataset",
-                "monotonically_increasing_id() AS line_no",
-                f"{csv.record(dataset.columns)} AS line",
+                F.lit(dataset.name).alias("dataset"),
+                F.monotonically_increasing_id().alias("line_no"),
+                csv.join_record(dataset.columns).alias("line"),
             )
             for dataset in self.tables
         )
@@ -169,7 +174,3 @@ class DeliveredTables:
 
 
 Deliveries = LandedFiles | DeliveredTables
-
-
-def _all_columns(columns_of: ColumnChoice) -> list[str]:
-    return list(dict.fromkeys(name for dataset in DATASETS for name in columns_of(dataset)))

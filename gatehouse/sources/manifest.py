@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
-from gatehouse.sources.tables import SCHEMAS, read_table
+from gatehouse.datasets import DATASETS
+from gatehouse.functions.columns import constant
+from gatehouse.sources.storage import exists
+from gatehouse.sources.tables import SCHEMAS, read_table, table_path
 
-# The manifest is configuration and is compiled into the plans, so its size is checked on reading.
+# The manifest is configuration and becomes part of the plans, so its size is checked on reading.
 MAX_MANIFEST_ENTRIES = 100_000
 
 
@@ -23,8 +24,17 @@ class ExpectedFile:
 
 Manifest = list[ExpectedFile]
 
+# The declared datasets, each sent as `patients.csv` or with a suffix, like `patients_2025-07-07.csv`.
+DEFAULT_MANIFEST: Manifest = [
+    ExpectedFile(dataset.name, f"{dataset.name}*.csv", tuple(parent.name for parent in dataset.depends_on))
+    for dataset in DATASETS
+]
+
 
 def read_manifest(spark: SparkSession, data_dir: str) -> Manifest:
+    """The dataset_manifest table, or `DEFAULT_MANIFEST` where there is none."""
+    if not exists(spark, table_path(data_dir, "dataset_manifest")):
+        return DEFAULT_MANIFEST
     entries = read_table(spark, data_dir, "dataset_manifest").take(MAX_MANIFEST_ENTRIES + 1)
     if len(entries) > MAX_MANIFEST_ENTRIES:
         raise ValueError(f"dataset_manifest declares more than {MAX_MANIFEST_ENTRIES} datasets")
@@ -36,5 +46,4 @@ def read_manifest(spark: SparkSession, data_dir: str) -> Manifest:
 
 def manifest_literal(manifest: Manifest) -> Column:
     """The manifest as a constant array of (dataset, file_pattern, depends_on)."""
-    text = json.dumps([asdict(entry) for entry in manifest])
-    return F.from_json(F.lit(text), f"ARRAY<STRUCT<{SCHEMAS['dataset_manifest']}>>")
+    return constant([asdict(entry) for entry in manifest], f"ARRAY<STRUCT<{SCHEMAS['dataset_manifest']}>>")

@@ -19,13 +19,22 @@ class Entry(NamedTuple):
     modified_millis: int
 
 
+class StoredSize(NamedTuple):
+    is_folder: bool
+    files: int
+    size_bytes: int
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by `spark.checkpoint.dir`."""
+    """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
+
+    Only a local session that names none gets a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gatehouse-"))
     return context.getCheckpointDir()
@@ -58,10 +67,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def count_files(spark: SparkSession, location: str) -> int:
-    """The number of files at or below a location, markers such as _SUCCESS included."""
+def stored_size(spark: SparkSession, location: str) -> StoredSize:
+    """The files at or below a location, markers such as _SUCCESS included, and their bytes."""
     file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getFileCount()
+    summary = file_system.getContentSummary(path)
+    return StoredSize(summary.getDirectoryCount() > 0, summary.getFileCount(), summary.getLength())
 
 
 def list_entries(spark: SparkSession, glob: str) -> list[Entry]:
@@ -96,5 +106,5 @@ def read_note(spark: SparkSession, location: str) -> str:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

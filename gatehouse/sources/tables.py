@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatehouse.datasets import DATASETS
+from gatehouse.sources.storage import stored_size
 
 AUDIT_COLUMNS = {
     "run_id": "STRING",
@@ -27,20 +28,39 @@ SCHEMAS = {
     "landing_lines": "file_id BIGINT, line_no BIGINT, line STRING",
     "dataset_manifest": "dataset STRING, file_pattern STRING, depends_on ARRAY<STRING>",
     "run_schedule": "run_id STRING, scheduled_at TIMESTAMP_NTZ",
-    "drop_listing": (
-        "run_id STRING, file_name STRING, is_dir BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
-    ),
+    "drop_listing": "run_id STRING, file_name STRING, is_dir BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP_NTZ",
     "run_audit": ", ".join(f"{name} {kind}" for name, kind in AUDIT_COLUMNS.items()),
 }
 
+# A single file in this size range is worth several cores, yet it is usually one Parquet row group.
+_ONE_ROW_GROUP_BYTES = range(1024 * 1024, 128 * 1024 * 1024)
+_ROWS_PER_BLOCK = 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, run_id: str | None = None) -> DataFrame:
-    """An input table, or only the rows of one run."""
-    return of_run(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), run_id)
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, run_id: str | None = None, *, spread: bool = False
+) -> DataFrame:
+    """An input table, or only the rows of one run.
+
+    Ask for `spread` ahead of costly work on every row. A small table that one task would read alone
+    is then dealt out over all cores. A large table splits by itself and is never shuffled for this.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if spread:
+        size = stored_size(spark, path)
+        if size.files == 1 and size.size_bytes in _ONE_ROW_GROUP_BYTES:
+            rows = rows.repartition(spark.sparkContext.defaultParallelism, row_block(_ROWS_PER_BLOCK))
+    return of_run(rows, run_id)
+
+
+def row_block(size: int) -> Column:
+    """Numbers the rows of a Parquet file in blocks of neighbours: a key that no value can skew."""
+    return F.floor(F.col("_metadata.row_index") / size)
 
 
 def stored_input_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
@@ -68,11 +88,10 @@ def single_run(spark: SparkSession, run_id: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.lit(run_id).alias("run_id"))
 
 
-def split_newest_runs(rows: DataFrame, runs: int = 1) -> tuple[DataFrame, DataFrame]:
-    """The rows of all but the `runs` greatest run ids, and the rows of those, as scan filters."""
-    newest = rows.select("run_id").distinct().orderBy(F.desc("run_id")).take(runs)
-    is_new = F.col("run_id") >= (newest[-1].run_id if newest else "")
-    return rows.where(~is_new), rows.where(is_new)
+def newest_runs(spark: SparkSession, data_dir: str, name: str, count: int = 1) -> list[str]:
+    """The `count` greatest run ids of an input table. As plain values they make filters that reach the scan."""
+    runs = read_table(spark, data_dir, name).select("run_id").distinct()
+    return [run.run_id for run in runs.orderBy(F.desc("run_id")).take(count)]
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:

@@ -1,15 +1,17 @@
 """The warehouse folder and the ways in which its tables are written.
 
-    raw/<dataset>/run_id=*/          delivered text that passed the gate
-    quarantine/run_id=*/dataset=*/   rejected files, line by line
-    manifest/run_id=*/               gate status of every file, as JSON
-    marts/<model>/                   the star schema
-    reports/<report>/                report tables
-    audit/{log,table,alerts}/        append-only history
-    current/<table>/                 tables that are merged into, see `MergedTable`
-    progress/<stream>/               checkpoints of the streaming jobs
-
-The root itself is never written to or replaced, only these tables below it.
+    raw/<dataset>.parquet/run_id=*/   delivered text that passed the gate
+    quarantine/run_id=*/dataset=*/    rejected files, line by line
+    manifest/run_id=*/                gate status of every file, as JSON
+    marts/<model>/                    the star schema
+    reports/<report>/                 report tables
+    audit/                            append-only history: run_audit.parquet, run_audit.json and alerts
+    current/<table>/                  tables that are merged into, see `MergedTable`
+    inbox/<table>/                    history that is being replayed as a stream
+    progress/<stream>/                checkpoints of the streaming jobs
+
+`raw` and `audit` are laid out like a folder of input tables, so either can be a job's `data_dir`.
+The root itself is never written to or replaced, only the tables below it.
 """
 
 from __future__ import annotations
@@ -18,11 +20,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from gatehouse.datasets import FILE, Dataset
-from gatehouse.functions.sql import literal
 from gatehouse.sources.storage import exists, scratch_path
 from gatehouse.sources.tables import empty_table, of_run
 
@@ -57,9 +59,14 @@ class Table:
 
     def stored_columns(self) -> list[str]:
         """The column names found in any file of the table, whatever was declared."""
-        if not self.exists() or self._scan_names().isEmpty():
+        if not self.exists():
             return []
-        return self.spark.read.option("mergeSchema", "true").load(self.path, self.file_format).columns
+        try:
+            return self.spark.read.option("mergeSchema", "true").load(self.path, self.file_format).columns
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return []
+            raise
 
     def replace(self, rows: DataFrame) -> None:
         self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").save(self.path)
@@ -73,9 +80,9 @@ class Table:
         if of_run(self.read(rows.schema), run_id).isEmpty():
             self.replace_partitions(rows)
             return
-        partition = literal(run_id).replace("{", "{{").replace("}", "}}")
         self.spark.sql(
-            f"INSERT OVERWRITE {{target}} PARTITION (run_id = {partition}) SELECT * FROM {{source}}",
+            "INSERT OVERWRITE {target} PARTITION (run_id = :run_id) SELECT * FROM {source}",
+            args={"run_id": run_id},
             target=self._scan(rows.schema),
             source=rows.drop("run_id"),
         )
@@ -88,7 +95,7 @@ class Table:
 
         A named segment is written at most once: repeating it replaces its earlier attempt.
         """
-        self._writer(rows).mode("overwrite").save(f"{self.path}/segment-{segment or uuid4().hex}")
+        self._writer(rows).mode("overwrite").save(f"{self.path}/segment={segment or uuid4().hex}")
 
     def _scan(self, row_type: StructType) -> DataFrame:
         return self.spark.read.load(
@@ -100,9 +107,6 @@ class Table:
             **_FORMAT_OPTIONS[self.file_format],
         )
 
-    def _scan_names(self) -> DataFrame:
-        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).select("path")
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
@@ -122,7 +126,7 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{name}", partition_by, file_format)
 
     def raw_table(self, dataset: Dataset) -> Table:
-        return self.table(f"raw/{dataset.name}", ["run_id"])
+        return self.table(f"raw/{dataset.name}.parquet", ["run_id"])
 
     def raw(self, dataset: Dataset) -> DataFrame:
         return self.raw_table(dataset).read(dataset.raw_schema)

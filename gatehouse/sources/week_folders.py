@@ -8,11 +8,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from gatehouse.datasets import CONDITIONS, DATASETS, ENCOUNTERS, SNAPSHOT_DATASETS, Dataset
-from gatehouse.functions.sql import literal
+from gatehouse.datasets import CONDITIONS, DATASETS, ENCOUNTERS, LINEAGE, SNAPSHOT_DATASETS, Dataset, header_name
 from gatehouse.functions.times import utc_now
 from gatehouse.sources.deliveries import DeliveredTables
 
@@ -42,18 +43,19 @@ class WeekFolders:
         Rebalancing gives a small week one file and splits a large one over many tasks.
         """
         for dataset, rows, mode in ((ENCOUNTERS, encounters, "overwrite"), (CONDITIONS, conditions, "append")):
-            filed = rows.selectExpr(*self._stored_columns(dataset), "week_start", f"'{dataset.name}' AS dataset")
+            filed = rows.select(*self._stored_columns(dataset), "week_start", F.lit(dataset.name).alias("dataset"))
             writer = self._writer(filed.hint("rebalance", "week_start")).partitionBy(*_FOLDERS)
             writer.mode(mode).save(f"{self.root}/weeks")
 
     def write_header_only(self, dataset: Dataset, weeks: DataFrame) -> None:
         """Give each of the weeks a CSV file without records, which a gate tells from a missing one."""
-        header = literal(",".join(dataset.headers))
-        files = weeks.selectExpr(f"{header} AS line", "week_start", f"'{dataset.name}' AS dataset")
+        header = F.lit(",".join(dataset.headers))
+        files = weeks.select(header.alias("line"), "week_start", F.lit(dataset.name).alias("dataset"))
+        # With another separator the header's commas need no quoting, so the line is written as it is.
         files.write.partitionBy(*_FOLDERS).mode("append").csv(f"{self.root}/weeks", sep="\t")
 
     def write_snapshot(self, dataset: Dataset, rows: DataFrame) -> None:
-        writer = self._writer(rows.selectExpr(*self._stored_columns(dataset)))
+        writer = self._writer(rows.select(*self._stored_columns(dataset)))
         writer.mode("overwrite").save(f"{self.root}/snapshots/{dataset.name}")
 
     def read(self, dataset: Dataset) -> DataFrame:
@@ -64,27 +66,27 @@ class WeekFolders:
         if dataset in SNAPSHOT_DATASETS:
             return reader.schema(schema).load(f"{self.root}/snapshots/{dataset.name}")
         weeks = reader.schema(f"{schema}, week_start DATE, dataset STRING").load(f"{self.root}/weeks")
-        return weeks.where(f"dataset = '{dataset.name}'")
+        return weeks.where(F.col("dataset") == dataset.name)
 
-    def delivery(self, week_start: str) -> DeliveredTables:
+    def delivery(self, monday: date) -> DeliveredTables:
         """All six datasets of one week, as the run named after its Monday, ready for the gate."""
-
-        def delivered(dataset: Dataset) -> DataFrame:
+        lineage = {"run_id": F.lit(monday.isoformat()), "loaded_at": utc_now()}
+        tables = {}
+        for dataset in DATASETS:
             rows = self.read(dataset)
             if dataset not in SNAPSHOT_DATASETS:
-                rows = rows.where(f"week_start = DATE {literal(week_start)}")
-            return rows.selectExpr(*dataset.columns, f"{literal(week_start)} AS run_id", f"{utc_now()} AS loaded_at")
-
-        return DeliveredTables({dataset: delivered(dataset) for dataset in DATASETS})
+                rows = rows.where(F.col("week_start") == monday)
+            tables[dataset] = rows.select(*dataset.columns).withColumns(lineage)
+        return DeliveredTables(tables)
 
     @property
     def _options(self) -> dict[str, str]:
         return _CSV_DIALECT if self.file_format == "csv" else {}
 
-    def _stored_columns(self, dataset: Dataset) -> list[str]:
+    def _stored_columns(self, dataset: Dataset) -> list[Column | str]:
         if self.file_format == "csv":
-            return [f"{name} AS `{header}`" for name, header in zip(dataset.columns, dataset.headers)]
-        return [*dataset.columns, "run_id", "loaded_at"]
+            return [F.col(name).alias(header_name(name)) for name in dataset.columns]
+        return [*dataset.columns, *LINEAGE]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(partitionOverwriteMode="static", **self._options)

@@ -1,7 +1,7 @@
 """Gating and loading deliveries as they land.
 
-The stream carries one small notice per run, sent when all of its files are in the landing store.
-A run thus arrives whole, as the cascade needs, while its lines are still read by many tasks.
+The stream carries only the list of landed files, each run's entries together. A run thus arrives
+whole, as the cascade needs, while its lines are read from the landing store by many tasks.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gatehouse.functions.sql import named
 from gatehouse.operators.checks import Policy
 from gatehouse.plans import stages
 from gatehouse.sources.deliveries import LandedFiles
@@ -18,15 +17,10 @@ from gatehouse.sources.warehouse import Warehouse
 from gatehouse.streaming.sinks import drain
 
 
-def delivery_notices(files: DataFrame) -> DataFrame:
-    """One notice per run of a list of landed files: run_id and how many files it brought."""
-    return files.groupBy("run_id").agg(*named(files="count(*)"))
-
-
 def gate_deliveries(
-    notices: DataFrame, landing_store: Callable[[], LandedFiles], warehouse: Warehouse, policy: Policy = Policy.STRICT
+    files: DataFrame, landing_store: Callable[[], LandedFiles], warehouse: Warehouse, policy: Policy = Policy.STRICT
 ) -> None:
-    """Put the runs of each batch of notices through the ordinary gate and load.
+    """Put the runs that each batch of the `files` stream names through the ordinary gate and load.
 
     `landing_store` is called for every batch, so that it sees the files that have landed since.
     Loads replace their run and audit rows are filed under their batch, so a replay changes nothing.
@@ -38,4 +32,4 @@ def gate_deliveries(
         verdicts = stages.prevalidate(warehouse, landed, policy, segment=f"gate-{batch_id}")
         stages.load(warehouse, landed, verdicts, segment=f"load-{batch_id}")
 
-    drain(notices.writeStream.foreachBatch(process), warehouse, "landing_gate")
+    drain(files.writeStream.foreachBatch(process), warehouse, "landing_gate")

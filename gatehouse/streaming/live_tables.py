@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gatehouse.functions.sql import named
+from gatehouse.functions.columns import aliased, sums
 from gatehouse.functions.times import week_start
 from gatehouse.models.incremental import latest_patients, patient_versions
 from gatehouse.models.marts import FCT_APPOINTMENTS
-from gatehouse.models.operations import LAST_ENTRY
-from gatehouse.models.reports import labelled
+from gatehouse.models.operations import last_entry
 from gatehouse.operators.arrivals import SLA_MINUTES, against_deadlines, candidates, newest
 from gatehouse.sources.manifest import Manifest
 from gatehouse.sources.warehouse import Warehouse
@@ -31,43 +31,48 @@ def appointment_fact(encounters: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def patient_dimension(patients: DataFrame, warehouse: Warehouse, tie_order: Sequence[str] = ()) -> DataFrame:
     """The latest version of each patient, and rows_seen. An older row that comes later changes no value."""
-    versions = patient_versions(patients).selectExpr("*", "1L AS rows_seen")
-    return merge_stream(
-        versions, warehouse, "live_patients", lambda rows: latest_patients(rows, tie_order, rows_seen="sum(rows_seen)")
-    )
+
+    def combine(versions: DataFrame) -> DataFrame:
+        return latest_patients(versions, tie_order, rows_seen=F.sum("rows_seen"))
+
+    return merge_stream(patient_versions(patients).selectExpr("*", "1L AS rows_seen"), warehouse, "live_patients", combine)
 
 
 def clinic_activity(encounters: DataFrame, clinics: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Appointments, claim cost and late rows per known clinic and week."""
-    week = week_start("start_ts")
+    """Appointments, claim cost and late rows per known clinic and week.
+
+    The stored table also keeps the totals of unknown clinics, which count once the clinic is delivered.
+    """
+    group = ["clinic_key", "appointment_week"]
+    is_late = F.datediff(F.col("loaded_at").cast("date"), "appointment_week") >= LATE_AFTER_DAYS
     figures = {
-        "appointment_count": "1L",
-        "total_claim_cost": "CAST(total_claim_cost AS DECIMAL(38, 2))",
-        "late_count": "IF(datediff(date(loaded_at), appointment_week) >= {}, 1L, 0L)".format(LATE_AFTER_DAYS),
+        "appointment_count": F.lit(1).cast("bigint"),
+        "total_claim_cost": F.col("total_claim_cost").cast("decimal(38, 2)"),
+        "late_count": F.when(is_late, 1).otherwise(0).cast("bigint"),
     }
     changes = (
         FCT_APPOINTMENTS.build(encounters, "clinic_key", "start_ts", "total_claim_cost", "loaded_at")
-        .selectExpr("*", f"{week} AS appointment_week")
-        .select("clinic_key", "appointment_week", *named(**figures))
+        .withColumn("appointment_week", week_start(F.col("start_ts")))
+        .select(*group, *aliased(figures))
     )
+    names = clinics.selectExpr("clinic_key", "clinic_name", "true AS is_known")
 
     def combine(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("clinic_key", "appointment_week").agg(*named(**{name: f"sum({name})" for name in figures}))
-        return labelled(totals, clinics, "clinic_key", "clinic_name")
+        return rows.groupBy(*group).agg(*sums(figures)).join(names, "clinic_key", "left")
 
-    return merge_stream(changes, warehouse, "clinic_activity", combine)
+    report = merge_stream(changes, warehouse, "clinic_activity", combine)
+    return report.where("is_known").select("clinic_key", "clinic_name", "appointment_week", *figures)
 
 
 def arrival_board(
     listing: DataFrame, schedule: DataFrame, manifest: Manifest, warehouse: Warehouse, sla_minutes: int = SLA_MINUTES
 ) -> DataFrame:
     """The newest file of every scheduled run and dataset, judged against its deadline."""
-    return merge_stream(
-        candidates(listing, manifest),
-        warehouse,
-        "arrivals",
-        lambda files: against_deadlines(schedule, manifest, newest(files), sla_minutes),
-    )
+
+    def combine(files: DataFrame) -> DataFrame:
+        return against_deadlines(schedule, manifest, newest(files), sla_minutes)
+
+    return merge_stream(candidates(listing, manifest), warehouse, "arrivals", combine)
 
 
 def status_board(audit: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -75,7 +80,8 @@ def status_board(audit: DataFrame, warehouse: Warehouse) -> DataFrame:
     group = ["run_id", "stage", "dataset"]
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*group).agg(*named(last=LAST_ENTRY, entries="sum(entries)")).select(*group, "last.*", "entries")
+        latest = rows.groupBy(*group).agg(last_entry().alias("last"), F.sum("entries").alias("entries"))
+        return latest.select(*group, "last.*", "entries")
 
     changes = audit.selectExpr(*group, "status", "row_count", "recorded_at", "1L AS entries")
     return merge_stream(changes, warehouse, "run_status", combine)

@@ -1,4 +1,4 @@
-"""Reading stored tables as streams, to bring a streaming table up from history."""
+"""Reading stored tables as streams, to bring a streaming table up from history in bounded batches."""
 
 from __future__ import annotations
 
@@ -8,37 +8,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gatehouse.sources.storage import count_files, exists
-from gatehouse.sources.tables import SCHEMAS, read_table, table_path
+from gatehouse.sources.storage import exists, stored_size
+from gatehouse.sources.tables import SCHEMAS, read_table, row_block, table_path
 from gatehouse.sources.warehouse import Warehouse
 
 BATCHES = 3
 
+_BYTES_PER_FILE = 1024 * 1024
+_ROWS_PER_BLOCK = 100_000
+
 
 def follow(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files that are in a folder or come later."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(warehouse: Warehouse, data_dir: str, name: str, together: Sequence[str]) -> DataFrame:
-    """An input table as a stream of a few batches.
+def replay_table(
+    warehouse: Warehouse, data_dir: str, name: str, together: Sequence[str], columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Columns of an input table as a stream of about `BATCHES` batches.
 
-    A table of many files is followed where it lies. Only one of too few files is copied by `replay`.
+    A table that is a folder is followed where it lies, so later calls pick up its new files. A table
+    that is a single file cannot be followed or split into batches, so it goes through the inbox. There,
+    neighbouring rows that agree in the `together` columns share a file.
     """
     spark, path = warehouse.spark, table_path(data_dir, name)
-    files = count_files(spark, path)
-    if files > BATCHES:
-        return follow(spark, path, SCHEMAS[name], math.ceil(files / BATCHES))
-    return replay(warehouse, read_table(spark, data_dir, name), name, together)
-
+    size = stored_size(spark, path)
+    if size.is_folder:
+        return follow(spark, path, SCHEMAS[name], math.ceil(max(size.files, 1) / BATCHES)).select(*columns)
+    tasks = min(math.ceil(size.size_bytes / BATCHES / _BYTES_PER_FILE), spark.sparkContext.defaultParallelism)
+    rows = read_table(spark, data_dir, name).repartition(BATCHES * tasks, *together, row_block(_ROWS_PER_BLOCK))
+    return through_inbox(warehouse, name, rows.select(*columns), files_per_batch=tasks)
 
-def replay(warehouse: Warehouse, rows: DataFrame, name: str, together: Sequence[str]) -> DataFrame:
-    """Deal rows out into the warehouse's inbox, once, and follow it.
 
-    Rows that agree in the `together` columns are dealt to the same drop.
-    """
-    inbox = warehouse.table(f"inbox/{name}", ["drop"])
+def through_inbox(warehouse: Warehouse, name: str, rows: DataFrame, files_per_batch: int) -> DataFrame:
+    """Write the rows to the warehouse's inbox, once, with a file for each partition, and follow it."""
+    inbox = warehouse.table(f"inbox/{name}")
     if not exists(warehouse.spark, f"{inbox.path}/_SUCCESS"):
-        inbox.replace(rows.selectExpr("*", f"pmod(xxhash64({', '.join(together)}), {BATCHES}) AS drop"))
-    data_files = max(count_files(warehouse.spark, inbox.path) - 1, 1)
-    return follow(warehouse.spark, f"{inbox.path}/*", rows.schema, math.ceil(data_files / BATCHES))
+        inbox.replace(rows)
+    return follow(warehouse.spark, inbox.path, rows.schema, files_per_batch)

@@ -52,7 +52,12 @@ def executive_overview(fact: DataFrame) -> DataFrame:
         'providers', provider_key, NULL, NULL,
         'clinics', clinic_key, total_claim_cost, payer_coverage
     ) AS (kind, member, claim, coverage)"""
-    figures = {"visits": F.count("*"), "claims": F.count("claim"), "claimed": total("claim"), "covered": total("coverage")}
+    figures = {
+        "visits": F.count("*"),
+        "claims": F.count("claim"),
+        "claimed": total("claim"),
+        "covered": total("coverage"),
+    }
     monthly = (
         fact.withColumn("month", month_start(F.col("start_ts")))
         .selectExpr("month", members)

@@ -57,7 +57,8 @@ def run_summaries(audit: DataFrame) -> DataFrame:
 def summary_alerts(summaries: DataFrame) -> DataFrame:
     """The closing notification of each of the `run_summaries`."""
     parts = {**{name: f"{name}_summary" for name in DATASET_NAMES}, "post_validation": "post_validation"}
-    detail = F.map_filter(F.map_from_arrays(text_array(parts), F.array(*parts.values())), lambda _, text: text.isNotNull())
+    texts = F.map_from_arrays(text_array(parts), F.array(*parts.values()))
+    detail = F.map_filter(texts, lambda _, text: F.isnotnull(text))
     return summaries.select("event", "run_id", utc_now().alias("recorded_at"), detail.alias("detail"))
 
 

@@ -46,14 +46,18 @@ def root_causes(statuses: DataFrame, manifest: Manifest) -> DataFrame:
         F.collect_set(F.when(status == "SKIPPED", dataset)).alias("skipped"),
     )
 
+    def search_from(root: Column) -> Column:
+        return struct_of(root=root, waves=_waves(F.array(root), F.col("passable")))
+
+    def cause_in(search: Column) -> Column:
+        return struct_of(root_cause=search.root, hops=_wave_of(dataset, search.waves))
+
     passable = F.filter(manifest_literal(manifest), lambda node: F.array_contains("skipped", node.dataset))
-    searches = F.transform("rejected", lambda root: struct_of(root=root, waves=_waves(F.array(root), F.col("passable"))))
-    causes = F.transform("searches", lambda search: struct_of(root_cause=search.root, hops=_wave_of(dataset, search.waves)))
     return (
         runs.withColumn("passable", passable)
-        .withColumn("searches", searches)
+        .withColumn("searches", F.transform("rejected", search_from))
         .withColumn("dataset", F.explode("skipped"))
-        .select(*FILE, F.inline_outer(F.filter(causes, lambda cause: cause.hops > 0)))
+        .select(*FILE, F.inline_outer(F.filter(F.transform("searches", cause_in), lambda cause: cause.hops > 0)))
     )
 
 

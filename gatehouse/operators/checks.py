@@ -1,13 +1,14 @@
 """The quality checks on the records of a file.
 
-Each declared rule becomes a flag on the record, and the flags of all datasets and runs are counted
-together. A batch of any number of files thus costs one pass over the checked columns, and only the
-keys are shuffled.
+The datasets declare the same kinds of rules on different columns. Their records are therefore read
+under the names of roles, such as "first mandatory column", and checked together in one frame. A
+batch of any number of files costs one pass over the checked columns and one shuffle of the keys.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from enum import Enum
 from functools import cache
 
@@ -15,12 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.datasets import DATASETS, FILE, Dataset, header_names
-from gatehouse.functions.columns import declared, sums
+from gatehouse.functions.columns import aliased, declared, sums
 from gatehouse.functions.text import is_blank, is_missing, is_uuid
 from gatehouse.functions.times import ends_before_start
 
 ROW_CHECKS = ("mandatory_fields", "id_format", "allowed_values", "chronology")
 
+_RULE_TYPE = "STRUCT<check STRING, columns ARRAY<STRING>, headers ARRAY<STRING>, counter INT>"
+
 
 class Policy(Enum):
     """Two readings of the same declared rules.
@@ -35,123 +38,136 @@ class Policy(Enum):
 
 @dataclass(frozen=True)
 class RowRule:
-    """One of the `ROW_CHECKS` applied to particular columns."""
+    """The first, second, ... use that a dataset makes of one of the `ROW_CHECKS`.
+
+    Rules of different datasets with the same check and place are evaluated as one, so they compare equal.
+    """
 
     check: str
-    columns: tuple[str, ...]
-    allowed: tuple[str, ...] = ()
+    place: int
+    columns: tuple[str, ...] = field(compare=False)
 
+    @property
+    def name(self) -> str:
+        return f"{self.check}_{self.place}"
 
-def row_rules(dataset: Dataset, checks: tuple[str, ...] = ROW_CHECKS) -> list[RowRule]:
-    """The rules that a dataset declares for the given checks."""
-    rules = [
-        *(RowRule("mandatory_fields", (column,)) for column in dataset.mandatory),
-        *([RowRule("id_format", dataset.key)] if dataset.has_id else []),
-        *(RowRule("allowed_values", (column,), values) for column, values in dataset.allowed.items()),
-        *([RowRule("chronology", dataset.ordered_pair)] if dataset.ordered_pair else []),
-    ]
-    return [rule for rule in rules if rule.check in checks]
+    @property
+    def roles(self) -> dict[str, str]:
+        """The names under which the rule reads its values, each with the dataset's column."""
+        return {f"{self.name}_value_{index}": column for index, column in enumerate(self.columns)}
 
 
-# The only columns that the checks read.
-CHECKED_COLUMNS = sorted(
-    {name for dataset in DATASETS for rule in row_rules(dataset) for name in (*rule.columns, *dataset.key)}
-)
+def row_rules(dataset: Dataset, *checks: str) -> list[RowRule]:
+    """The rules that a dataset declares, or only those of some checks."""
+    uses = {
+        "mandatory_fields": [(column,) for column in dataset.mandatory],
+        "id_format": [dataset.key] if dataset.has_id else [],
+        "allowed_values": [(column,) for column in dataset.allowed],
+        "chronology": [dataset.ordered_pair] if dataset.ordered_pair else [],
+    }
+    return [RowRule(check, *use) for check in checks or ROW_CHECKS for use in enumerate(uses[check])]
 
 
-# Datasets share most rules, and every column operation is a call into the JVM, so conditions are built once.
-@cache
-def is_absent(column: str, policy: Policy) -> Column:
-    """Whether the policy takes the column's value for missing."""
-    if policy is Policy.STRICT:
-        return is_missing(F.col(column))
-    return is_absent(column, Policy.STRICT) | is_blank(F.col(column))
+def rule_roles(dataset: Dataset, *checks: str) -> dict[str, str]:
+    """What `record_faults` reads of a dataset."""
+    return {role: column for rule in row_rules(dataset, *checks) for role, column in rule.roles.items()}
+
+
+def key_roles(dataset: Dataset) -> dict[str, str]:
+    """What `count_repeats` reads of a dataset."""
+    return {f"key_{place}": column for place, column in enumerate(dataset.key)}
+
+
+def record_faults(policy: Policy, *checks: str) -> dict[str, Column]:
+    """By the name of each rule, the condition under which a record breaks it."""
+    return {rule.name: breaks(rule, policy) for dataset in DATASETS for rule in row_rules(dataset, *checks)}
 
 
+# Every column operation is a call into the JVM, so these large conditions are built only once.
 @cache
 def breaks(rule: RowRule, policy: Policy) -> Column:
-    """True for a record that breaks the rule."""
-    name, strict = rule.columns[0], policy is Policy.STRICT
-    value = F.col(name)
+    """True for a record that breaks the rule; meaningless for a dataset that does not declare it."""
+    role, *other_roles = rule.roles
+    value, strict = F.col(role), policy is Policy.STRICT
     if rule.check == "mandatory_fields":
-        return is_absent(name, Policy.EXPECTATION)
+        return is_absent(role, Policy.EXPECTATION)
     if rule.check == "id_format":
-        return ~is_uuid(value) if strict else ~is_uuid(value) & ~is_absent(name, policy)
+        return ~is_uuid(value) if strict else ~is_uuid(value) & ~is_absent(role, policy)
     if rule.check == "allowed_values":
-        return ~value.isin(*rule.allowed) & ~is_absent(name, policy)
-    end = rule.columns[1]
+        allowed = F.get(declared(lambda dataset: list(dataset.allowed.values()), "ARRAY<ARRAY<STRING>>"), rule.place)
+        return ~F.array_contains(allowed, value) & ~is_absent(role, policy)
+    (end,) = other_roles
     if strict:
         return ends_before_start(value, F.col(end))
-    return (F.col(end) < value) & ~is_absent(name, policy) & ~is_absent(end, policy)
+    return (F.col(end) < value) & ~is_absent(role, policy) & ~is_absent(end, policy)
 
 
-def rule_flags(dataset: Dataset, policy: Policy, checks: tuple[str, ...] = ROW_CHECKS) -> dict[str, Column]:
-    """rule_0, rule_1, ...: whether a record breaks the first, second, ... of the `row_rules`."""
-    return {f"rule_{place}": breaks(rule, policy) for place, rule in enumerate(row_rules(dataset, checks))}
-
-
-def key_parts(dataset: Dataset, policy: Policy) -> dict[str, Column]:
-    """key_0, key_1, ...: the values of a record's key, null where they are missing."""
-    return {f"key_{place}": F.when(~is_absent(name, policy), F.col(name)) for place, name in enumerate(dataset.key)}
+@cache
+def is_absent(column: str, policy: Policy) -> Column:
+    """Whether the policy takes the column's value for missing."""
+    if policy is Policy.STRICT:
+        return is_missing(F.col(column))
+    return is_absent(column, Policy.STRICT) | is_blank(F.col(column))
 
 
-def count_flags(records: DataFrame) -> DataFrame:
-    """Per file: row_count, and for every boolean column the number of records in which it is true."""
-    return records.groupBy(*FILE).agg(*_counts(records))
+def count_records(records: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Per file: row_count, and under each name the number of records that meet its condition."""
+    return records.groupBy(*FILE).agg(*_counters(conditions))
 
 
-def count_repeats(records: DataFrame, policy: Policy) -> DataFrame:
-    """As `count_flags`, plus duplicate_rows and duplicate_keys from the records' `key_parts`.
+def count_repeats(records: DataFrame, policy: Policy, conditions: Mapping[str, Column]) -> DataFrame:
+    """As `count_records`, plus duplicate_rows and duplicate_keys, in the same pass.
 
     Records are counted by key before the shuffle, so a key that fills a file moves one row per task.
     A missing id repeats without counting as a key; a composite key counts even with missing parts.
     """
-    key = _numbered(records, "key")
-    per_key = records.groupBy(*FILE, *key).agg(*_counts(records))
-    copies, has_key = F.col("row_count"), F.isnotnull(F.coalesce(*key))
+    roles = [name for name in records.columns if name.startswith("key_")]
+    key = {role: F.when(~is_absent(role, policy), F.col(role)) for role in roles}
+    copies, has_key = F.col("row_count"), F.isnotnull(F.coalesce(*roles))
     repeats = copies > 1 if policy is Policy.STRICT else (copies > 1) & has_key
     is_composite = declared(lambda dataset: not dataset.has_id, "BOOLEAN")
-    return per_key.groupBy(*FILE).agg(
-        *sums(name for name in per_key.columns if name not in (*FILE, *key)),
-        F.sum(F.when(repeats, copies).otherwise(0)).alias("duplicate_rows"),
-        F.count(F.when(repeats & (has_key | is_composite), True)).alias("duplicate_keys"),
+    return (
+        records.groupBy(*FILE, *aliased(key))
+        .agg(*_counters(conditions))
+        .groupBy(*FILE)
+        .agg(
+            *sums(["row_count", *conditions]),
+            F.sum(F.when(repeats, copies).otherwise(0)).alias("duplicate_rows"),
+            F.count(F.when(repeats & (has_key | is_composite), True)).alias("duplicate_keys"),
+        )
     )
 
 
-def with_rules(counts: DataFrame, checks: tuple[str, ...] = ROW_CHECKS) -> DataFrame:
-    """Turn each file's counted `rule_flags` into `rules`, an array of (check, columns, headers, bad_rows)."""
-
-    def described(dataset: Dataset) -> list[dict]:
-        rules = row_rules(dataset, checks)
-        return [{"check": rule.check, "columns": rule.columns, "headers": header_names(rule.columns)} for rule in rules]
+def with_rules(counts: DataFrame, *checks: str) -> DataFrame:
+    """Turn each file's counts of `record_faults` into `rules`.
 
-    flags = _numbered(counts, "rule")
-    rules = declared(described, "ARRAY<STRUCT<check STRING, columns ARRAY<STRING>, headers ARRAY<STRING>>>")
-    counted = F.transform(rules, lambda rule, place: rule.withField("bad_rows", F.get(F.array(*flags), place)))
-    return counts.withColumn("rules", counted).drop(*flags)
+    That is an array with check, columns, headers and bad_rows for each rule that the file's dataset declares.
+    """
+    counters = sorted({rule.name for dataset in DATASETS for rule in row_rules(dataset, *checks)})
 
+    def described(rule: RowRule) -> dict:
+        columns = {"columns": rule.columns, "headers": header_names(rule.columns)}
+        return {"check": rule.check, **columns, "counter": counters.index(rule.name)}
 
-def category_faults(dataset: Dataset, policy: Policy) -> dict[str, Column]:
-    """For each category column, the record's value if it is not allowed."""
-    rules = row_rules(dataset, ("allowed_values",))
-    return {rule.columns[0]: F.when(breaks(rule, policy), F.col(rule.columns[0])) for rule in rules}
+    rules = declared(lambda dataset: [*map(described, row_rules(dataset, *checks))], f"ARRAY<{_RULE_TYPE}>")
+    counted = F.transform(rules, lambda rule: rule.withField("bad_rows", F.get(F.array(*counters), rule.counter)))
+    return counts.select(*(name for name in counts.columns if name not in counters), counted.alias("rules"))
 
 
-def count_category_faults(records: DataFrame) -> DataFrame:
-    """From `category_faults`, per file, column_name and bad_value: the number of records, as bad_rows."""
+def disallowed_values(records: DataFrame, policy: Policy) -> DataFrame:
+    """Per file, column_name and bad_value: the number of records (bad_rows) that hold it."""
+    rules = dict.fromkeys(rule for dataset in DATASETS for rule in row_rules(dataset, "allowed_values"))
+    values = F.array(*(F.when(breaks(rule, policy), F.col(*rule.roles)) for rule in rules))
+    column_name = F.get(declared(lambda dataset: list(dataset.allowed)), "place")
     return (
-        records.unpivot(FILE, None, "column_name", "bad_value")
+        records.select(*FILE, F.posexplode(values).alias("place", "bad_value"))
         .where("bad_value IS NOT NULL")
-        .groupBy(*FILE, "column_name", "bad_value")
+        .groupBy(*FILE, column_name.alias("column_name"), "bad_value")
         .agg(F.count("*").alias("bad_rows"))
     )
 
 
-def _counts(records: DataFrame) -> list[Column]:
-    flags = [name for name, kind in records.dtypes if kind == "boolean"]
-    return [F.count("*").alias("row_count"), *(F.count_if(flag).alias(flag) for flag in flags)]
-
-
-def _numbered(rows: DataFrame, stem: str) -> list[str]:
-    """The columns <stem>_0, <stem>_1, ... that the rows have."""
-    return [name for place in range(len(rows.columns)) if (name := f"{stem}_{place}") in rows.columns]
+def _counters(conditions: Mapping[str, Column]) -> list[Column]:
+    # Unlike count_if, this form mentions a condition once, so a costly one is evaluated once.
+    counts = {name: F.count(F.when(condition, True)) for name, condition in conditions.items()}
+    return aliased({"row_count": F.count("*"), **counts})

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.datasets import DATASETS, FILE, header_names
+from gatehouse.datasets import FILE, header_names
 from gatehouse.functions.columns import declared, joined, switch, text_array
-from gatehouse.operators.checks import Policy, category_faults, count_category_faults
+from gatehouse.operators.checks import Policy, disallowed_values, rule_roles
 from gatehouse.operators.gate import FILE_CHECKS, inspect_landed, row_bounds
 from gatehouse.sources.deliveries import LandedFiles
 from gatehouse.sources.storage import materialize
 
-_CATEGORY_COLUMNS = sorted({name for dataset in DATASETS for name in dataset.allowed})
-
 # What is wrong with the records that fail each check.
 _COMPLAINTS = {
     "mandatory_fields": "missing or blank",
@@ -26,7 +24,8 @@ _COMPLAINTS = {
 def malformed_records(landed: LandedFiles) -> DataFrame:
     """The records that make a file with a readable header unparseable, each with its reason."""
     reason = F.when(F.isnull("record_fields"), "broken_quote").otherwise("too_many_fields").alias("reason")
-    return landed.records().where("malformed").select(*FILE, "line_no", reason, "header_fields", "record_fields", "line")
+    malformed = landed.records().where("malformed")
+    return malformed.select(*FILE, "line_no", reason, "header_fields", "record_fields", "line")
 
 
 def check_report(landed: LandedFiles, policy: Policy = Policy.STRICT) -> DataFrame:
@@ -59,8 +58,8 @@ def check_report(landed: LandedFiles, policy: Policy = Policy.STRICT) -> DataFra
 def _distinct_bad_values(landed: LandedFiles, files: DataFrame, policy: Policy) -> DataFrame:
     """Only the files that are known to hold a disallowed value are parsed again for this."""
     suspects = landed.only(files.where(F.array_contains("failed_checks", "allowed_values")))
-    faults = suspects.measure(lambda dataset: category_faults(dataset, policy), _CATEGORY_COLUMNS)
-    return count_category_faults(faults.drop("malformed")).groupBy(*FILE).agg(F.count("*").alias("bad_values"))
+    records = suspects.records(lambda dataset: rule_roles(dataset, "allowed_values"))
+    return disallowed_values(records, policy).groupBy(*FILE).agg(F.count("*").alias("bad_values"))
 
 
 def _fault_sizes() -> dict[str, Column | int]:

@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.datasets import DATASET_NAMES, FILE, Dataset
+from gatehouse.datasets import DATASET_NAMES, FILE
 from gatehouse.functions.columns import declared, joined, struct_of, switch
 from gatehouse.functions.text import is_uuid
 from gatehouse.functions.times import utc_instant
 from gatehouse.operators.checks import (
     Policy,
-    category_faults,
-    count_category_faults,
-    count_flags,
+    count_records,
     count_repeats,
+    disallowed_values,
     is_absent,
-    key_parts,
-    rule_flags,
+    key_roles,
+    record_faults,
+    rule_roles,
     with_rules,
 )
 from gatehouse.operators.gate import in_bounds, inspect_delivered, row_bounds
-from gatehouse.sources.deliveries import DeliveredTables
+from gatehouse.sources.deliveries import DeliveredTables, own_names
 
 # What the expectation policy calls the checks on single records.
 _EXPECTATION_NAMES = {
@@ -34,10 +34,10 @@ _EXPECTATION_NAMES = {
 
 def mandatory_fields(delivered: DeliveredTables) -> DataFrame:
     """Per file and mandatory column: the values that are missing or blank."""
-    checks = ("mandatory_fields",)
-    counts = count_flags(delivered.measure(lambda dataset: rule_flags(dataset, Policy.STRICT, checks)))
+    check = "mandatory_fields"
+    records = delivered.records(lambda dataset: rule_roles(dataset, check))
     return (
-        with_rules(counts, checks)
+        with_rules(count_records(records, record_faults(Policy.STRICT, check)), check)
         .select(*FILE, "row_count", F.inline("rules"))
         .selectExpr("dataset", "run_id", "columns[0] AS column_name", "row_count", "bad_rows", "bad_rows = 0 AS passed")
     )
@@ -45,26 +45,22 @@ def mandatory_fields(delivered: DeliveredTables) -> DataFrame:
 
 def id_formats(delivered: DeliveredTables) -> DataFrame:
     """Per file: the ids that are not UUIDs, and how many of those are missing."""
-    flags = {"malformed_rows": ~is_uuid(F.col("id")), "missing_rows": is_absent("id", Policy.STRICT)}
-    counts = count_flags(delivered.measure(lambda _: flags))
-    return counts.selectExpr("dataset", "run_id", "row_count", *flags, "malformed_rows = 0 AS passed")
+    faults = {"malformed_rows": ~is_uuid(F.col("id")), "missing_rows": is_absent("id", Policy.STRICT)}
+    counts = count_records(delivered.records(own_names(["id"])), faults)
+    return counts.selectExpr("dataset", "run_id", "row_count", *faults, "malformed_rows = 0 AS passed")
 
 
 def category_values(delivered: DeliveredTables) -> DataFrame:
     """Every disallowed category value of every file, with how often it occurs."""
-    values = count_category_faults(delivered.measure(lambda dataset: category_faults(dataset, Policy.STRICT)))
+    values = disallowed_values(delivered.records(lambda dataset: rule_roles(dataset, "allowed_values")), Policy.STRICT)
     return values.select("dataset", "run_id", "column_name", "bad_value", "bad_rows")
 
 
 def chronology(delivered: DeliveredTables) -> DataFrame:
     """Per file: the rows whose two times are both readable, and those that end before they begin."""
-
-    def comparison(dataset: Dataset) -> dict[str, Column]:
-        start, stop = (utc_instant(F.col(name)) for name in dataset.ordered_pair)
-        return {"reversed": stop < start}
-
     return (
-        delivered.measure(comparison)
+        delivered.records(lambda dataset: dict(zip(("begins", "ends"), dataset.ordered_pair)))
+        .withColumn("reversed", utc_instant(F.col("ends")) < utc_instant(F.col("begins")))
         .groupBy("dataset", "run_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -77,7 +73,7 @@ def chronology(delivered: DeliveredTables) -> DataFrame:
 
 def duplicates(delivered: DeliveredTables) -> DataFrame:
     """Per file: the rows that share a key, and the number of such keys."""
-    counts = count_repeats(delivered.measure(lambda dataset: key_parts(dataset, Policy.STRICT)), Policy.STRICT)
+    counts = count_repeats(delivered.records(key_roles), Policy.STRICT, {})
     return counts.selectExpr("dataset", "run_id", "duplicate_rows", "duplicate_keys", "duplicate_rows = 0 AS passed")
 
 
@@ -86,7 +82,7 @@ def file_sizes(delivered: DeliveredTables) -> DataFrame:
     per_dataset = [F.sum(F.when(F.col("dataset") == name, F.col("row_count"))).alias(name) for name in DATASET_NAMES]
     least, most = row_bounds()
     return (
-        count_flags(delivered.measure(lambda _: {}))
+        count_records(delivered.records(), {})
         .groupBy("run_id")
         .agg(*per_dataset)
         .fillna(0)

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from gatehouse.datasets import DATASET_NAMES, FILE, header_names
 from gatehouse.functions.columns import declared, names_where, text_array
 from gatehouse.operators.checks import (
-    CHECKED_COLUMNS,
     ROW_CHECKS,
     Policy,
-    count_flags,
+    count_records,
     count_repeats,
-    key_parts,
-    rule_flags,
+    key_roles,
+    record_faults,
+    rule_roles,
     with_rules,
 )
 from gatehouse.operators.shaping import union_all
@@ -57,9 +57,9 @@ def inspect_delivered(delivered: DeliveredTables, policy: Policy) -> DataFrame:
 
     The tables are columnar, so the keys get a scan of their own and nothing else rides in their shuffle.
     """
-    flags = count_flags(delivered.measure(lambda dataset: rule_flags(dataset, policy)))
-    repeats = count_repeats(delivered.measure(lambda dataset: key_parts(dataset, policy)), policy)
-    return with_rules(flags.join(repeats.drop("row_count"), FILE)).withColumn("failed_checks", _failed_checks())
+    faults = count_records(delivered.records(rule_roles), record_faults(policy))
+    repeats = count_repeats(delivered.records(key_roles), policy, {})
+    return with_rules(faults.join(repeats.drop("row_count"), FILE)).withColumn("failed_checks", _failed_checks())
 
 
 def inspect_landed(landed: LandedFiles, policy: Policy) -> DataFrame:
@@ -68,13 +68,14 @@ def inspect_landed(landed: LandedFiles, policy: Policy) -> DataFrame:
     A column that the header lacks fails the mandatory and id checks; the other checks go without it.
     A file that is not `parseable` fails nothing else and counts as having no rows.
     """
-    records = landed.measure(lambda dataset: rule_flags(dataset, policy) | key_parts(dataset, policy), CHECKED_COLUMNS)
-    counts = with_rules(landed.layouts().join(count_repeats(records, policy), FILE, "left").fillna(0))
+    records = landed.records(lambda dataset: rule_roles(dataset) | key_roles(dataset))
+    faults = count_repeats(records, policy, {**record_faults(policy), "malformed_rows": F.col("malformed")})
+    counts = with_rules(landed.layouts().join(faults, FILE, "left").fillna(0))
 
     lacking, key = F.col("lacking"), declared(lambda dataset: header_names(dataset.key))
     has_key = F.array_size(F.array_except(key, lacking)) > 0
     parseable = F.col("has_header") & (F.col("malformed_rows") == 0)
-    files = counts.withColumnRenamed("malformed", "malformed_rows").withColumns(
+    files = counts.withColumns(
         {
             "parseable": parseable,
             "row_count": F.when(parseable, F.col("row_count")).otherwise(0),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.datasets import DATASETS, DATASETS_BY_NAME
@@ -18,9 +18,7 @@ from gatehouse.operators.shaping import union_all
 from gatehouse.sources.deliveries import DeliveredTables
 
 # Every declared foreign key, by the name `<child>.<column>`.
-_DECLARED_LINKS = {
-    f"{child.name}.{key.column}": (child, key) for child in DATASETS for key in child.foreign_keys
-}
+_DECLARED_LINKS = {f"{child.name}.{key.column}": (child, key) for child in DATASETS for key in child.foreign_keys}
 
 # The only columns that `broken_links` reads.
 LINKED_COLUMNS = sorted({"id", *(key.column for _, key in _DECLARED_LINKS.values())})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.datasets import Dataset
 from gatehouse.functions.columns import any_of, listed_where
-from gatehouse.operators.checks import ROW_CHECKS, Policy, breaks, key_parts, row_rules
+from gatehouse.operators.checks import ROW_CHECKS, Policy, breaks, is_absent, row_rules, rule_roles
 from gatehouse.operators.joins import join_lookup
 from gatehouse.operators.shaping import keep_computed
 
@@ -20,16 +20,21 @@ def duplicate_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
 def failing_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Every row that breaks a check under the strict policy, with failed_checks joined by commas."""
     failures = {
-        check: any_of(breaks(rule, Policy.STRICT) for rule in row_rules(dataset, (check,))) for check in ROW_CHECKS
+        check: any_of(breaks(rule, Policy.STRICT) for rule in row_rules(dataset, check)) for check in ROW_CHECKS
     }
     failures["duplicates"] = F.isnotnull("group_size")
-    judged = _with_group_size(rows, dataset, "left").withColumn("failed_checks", listed_where(failures))
+    roles = {role: F.col(column) for role, column in rule_roles(dataset).items()}
+    judged = (
+        _with_group_size(rows, dataset, "left")
+        .withColumns({"dataset": F.lit(dataset.name), **roles})
+        .select(*rows.columns, listed_where(failures).alias("failed_checks"))
+    )
     return keep_computed(judged, F.col("failed_checks") != "")
 
 
 def _with_group_size(rows: DataFrame, dataset: Dataset, how: str) -> DataFrame:
     """Repeated keys are counted and joined back; a window would put all rows of a key into one task."""
-    key = {name: F.coalesce(part, F.lit("")) for name, part in key_parts(dataset, Policy.STRICT).items()}
+    key = {f"_{name}": F.when(is_absent(name, Policy.STRICT), "").otherwise(F.col(name)) for name in dataset.key}
     keyed = rows.withColumns(key)
     repeated = keyed.groupBy("run_id", *key).agg(F.count("*").alias("group_size")).where("group_size > 1")
     return join_lookup(keyed, repeated, ["run_id", *key], how).drop(*key)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from gatehouse.datasets import DATASETS, FILE, Dataset, header_name
 from gatehouse.functions.columns import any_of, declared, joined
 from gatehouse.functions.text import MISSING_MARKERS, is_blank
-from gatehouse.operators.checks import count_flags
+from gatehouse.operators.checks import count_records
 from gatehouse.operators.gate import in_bounds
 from gatehouse.operators.links import LINKED_COLUMNS, broken_links
 from gatehouse.operators.shaping import union_all
-from gatehouse.sources.deliveries import DeliveredTables, LandedFiles
+from gatehouse.sources.deliveries import DeliveredTables, LandedFiles, own_names
 from gatehouse.sources.storage import materialize
 
 
@@ -40,7 +40,7 @@ def missing_values(delivered: DeliveredTables) -> DataFrame:
         .agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
     )
     columns = (
-        delivered.measure(lambda _: {})
+        delivered.records()
         .groupBy("dataset")
         .agg(F.count("*").alias("row_count"))
         .withColumn("column_name", F.explode(declared(lambda dataset: dataset.columns)))
@@ -80,8 +80,9 @@ def export_profile(landed: LandedFiles) -> DataFrame:
 
     The files are parsed once, and only their id columns are kept for the counting.
     """
-    records = materialize(landed.records(LINKED_COLUMNS).select(*FILE, "malformed", *LINKED_COLUMNS))
-    files = landed.layouts().join(count_flags(records), FILE, "left").fillna(0).where("has_header AND malformed = 0")
+    records = materialize(landed.records(own_names(LINKED_COLUMNS)).select(*FILE, "malformed", *LINKED_COLUMNS))
+    sizes = count_records(records, {"malformed_rows": F.col("malformed")})
+    files = landed.layouts().join(sizes, FILE, "left").fillna(0).where("has_header AND malformed_rows = 0")
     as_tables = DeliveredTables({dataset: records.where(F.col("dataset") == dataset.name) for dataset in DATASETS})
     orphans = broken_links(as_tables).selectExpr("run_id", "child AS dataset", "column_name", "orphan_rows")
     return (
@@ -114,4 +115,5 @@ def _with_checkable_links(files: DataFrame) -> DataFrame:
     checkable = F.filter(
         links, lambda link: F.array_contains("parents", link.parent) & ~F.array_contains("lacking", link.header)
     )
-    return files.withColumn("parents", with_ids.over(Window.partitionBy("run_id"))).select("*", F.inline_outer(checkable))
+    in_runs = files.withColumn("parents", with_ids.over(Window.partitionBy("run_id")))
+    return in_runs.select("*", F.inline_outer(checkable))

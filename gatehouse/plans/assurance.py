@@ -32,7 +32,9 @@ from gatehouse.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
-_JUDGED_COLUMNS = ("encounter_class", "start_ts", "stop_ts", "base_encounter_cost", "total_claim_cost", "payer_coverage")
+_JUDGED_COLUMNS = (
+    "encounter_class", "start_ts", "stop_ts", "base_encounter_cost", "total_claim_cost", "payer_coverage",
+)
 
 
 def postvalidate_warehouse(
@@ -59,7 +61,8 @@ def postvalidate_run_scoped(
     }
     runs = raw.runs() if run_id is None else single_run(spark, run_id)
     columns = {mart: rows.columns for mart, rows in star.items()}
-    return stages.postvalidate(warehouse, runs, star, of_run(raw.tables[ENCOUNTERS], run_id), columns, Scope.RUN).select(
+    verdicts = stages.postvalidate(warehouse, runs, star, of_run(raw.tables[ENCOUNTERS], run_id), columns, Scope.RUN)
+    return verdicts.select(
         "run_id",
         "fact_rows",
         "orphan_rows",

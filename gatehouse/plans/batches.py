@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from gatehouse.datasets import (
     CONDITIONS,
     DATASET_NAMES,
+    DATASETS_BY_NAME,
     ENCOUNTERS,
     FILE,
     ORGANIZATIONS,
     PATIENTS,
     SNAPSHOT_DATASETS,
-    Dataset,
 )
 from gatehouse.operators import faults, slicing
-from gatehouse.operators.checks import count_flags
-from gatehouse.operators.faults import SEED, Fault
+from gatehouse.operators.checks import count_records
+from gatehouse.operators.faults import SEED
 from gatehouse.operators.gate import in_bounds
 from gatehouse.plans import stages
 from gatehouse.session import in_parallel
@@ -66,19 +66,19 @@ def slice_recent_weeks(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     return encounters.unionByName(conditions)
 
 
-def corrupt(
-    spark: SparkSession, data_dir: str, dataset: Dataset, fault: Fault, out_dir: str | None = None, seed: int = SEED
+def inject_fault(
+    spark: SparkSession, data_dir: str, *, dataset: str, fault: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
-    """Write a copy of one input table with a fault in every run, and return it as read back."""
-    dirty = fault(read_table(spark, data_dir, dataset.name), dataset, seed)
-    return write_table(dirty, out_dir or scratch_path(spark, "dirty"), dataset.name)
+    """Write a copy of any dataset with any of the row faults in every run, and return it as read back."""
+    dirty = faults.ROW_FAULTS[fault](read_table(spark, data_dir, dataset), DATASETS_BY_NAME[dataset], seed)
+    return write_table(dirty, out_dir or scratch_path(spark, "dirty"), dataset)
 
 
 def inject_missing_required(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Blank the birthdate on a random fifth of each patient file."""
-    dirty = corrupt(spark, data_dir, PATIENTS, faults.blank_mandatory, out_dir, seed)
+    dirty = inject_fault(spark, data_dir, dataset="patients", fault="missing_required", out_dir=out_dir, seed=seed)
     return dirty.select("run_id", "id", "original_birthdate", "birthdate", "injected")
 
 
@@ -86,7 +86,7 @@ def inject_malformed_ids(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Replace the ids of three random rows of each clinic file."""
-    dirty = corrupt(spark, data_dir, ORGANIZATIONS, faults.malform_ids, out_dir, seed)
+    dirty = inject_fault(spark, data_dir, dataset="organizations", fault="malformed_ids", out_dir=out_dir, seed=seed)
     return dirty.select("run_id", "original_id", "name", "id", "injected")
 
 
@@ -94,7 +94,7 @@ def inject_duplicate_rows(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Append copies of three random rows to each encounter file."""
-    dirty = corrupt(spark, data_dir, ENCOUNTERS, faults.repeat_rows, out_dir, seed)
+    dirty = inject_fault(spark, data_dir, dataset="encounters", fault="duplicate_rows", out_dir=out_dir, seed=seed)
     return dirty.select("run_id", "injected", "id", "patient", "start_time")
 
 
@@ -102,7 +102,7 @@ def inject_bad_chronology(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Move the end of three random rows of each diagnosis file back to 1900."""
-    dirty = corrupt(spark, data_dir, CONDITIONS, faults.reverse_chronology, out_dir, seed)
+    dirty = inject_fault(spark, data_dir, dataset="conditions", fault="bad_chronology", out_dir=out_dir, seed=seed)
     return dirty.select("run_id", "encounter", "code", "start_time", "original_stop_time", "stop_time", "injected")
 
 
@@ -122,19 +122,26 @@ def inject_truncation(spark: SparkSession, data_dir: str, *, out_dir: str | None
 
 
 def dirty_batch_drill(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, out_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    out_dir: str | None = None,
+    seed: int = SEED,
 ) -> DataFrame:
     """Prove the failure path: corrupt two independent files per run, then gate, quarantine and load."""
     warehouse, target = Warehouse.open(spark, warehouse_dir), out_dir or scratch_path(spark, "dirty")
-    plan = {PATIENTS: faults.blank_mandatory, ORGANIZATIONS: faults.malform_ids}
-    written = in_parallel(spark, [partial(corrupt, spark, data_dir, *step, target, seed) for step in plan.items()])
-    dirty = dict(zip(plan, written))
+    inject = partial(inject_fault, spark, data_dir, out_dir=target, seed=seed)
+    plan = {PATIENTS: "missing_required", ORGANIZATIONS: "malformed_ids"}
+    steps = [partial(inject, dataset=dataset.name, fault=fault) for dataset, fault in plan.items()]
+    dirty = dict(zip(plan, in_parallel(spark, steps)))
     batch = DeliveredTables({**DeliveredTables.read(spark, data_dir).tables, **dirty})
 
     verdicts = stages.prevalidate(warehouse, batch)
     stages.load(warehouse, batch, verdicts)
 
-    corrupted = count_flags(DeliveredTables(dirty).measure(lambda _: {"rows_corrupted": F.col("injected")}))
+    marks = DeliveredTables(dirty).records(lambda _: {"injected": "injected"})
+    corrupted = count_records(marks, {"rows_corrupted": F.col("injected")})
     return (
         verdicts.join(corrupted.drop("row_count"), FILE, "left")
         .join(stages.raw_holdings(warehouse), FILE, "left")

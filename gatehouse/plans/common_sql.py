@@ -119,7 +119,8 @@ FAULTS = {
 
 DECLARED = "declared(dataset, headers, upstream, min_rows, max_rows) AS (VALUES {})".format(
     ", ".join(
-        f"('{d.name}', [{quoted(d.headers)}], [{quoted(d.upstream)}]::VARCHAR[], {d.min_rows}::BIGINT, {d.max_rows}::BIGINT)"
+        f"('{d.name}', [{quoted(d.headers)}], [{quoted(d.upstream)}]::VARCHAR[], "
+        f"{d.min_rows}::BIGINT, {d.max_rows}::BIGINT)"
         for d in DATASETS
     )
 )

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.datasets import ENCOUNTERS, FILE, PATIENTS
+from gatehouse.datasets import DATASETS, ENCOUNTERS, FILE, PATIENTS, Dataset
 from gatehouse.functions.columns import joined
 from gatehouse.functions.text import missing_as_null
 from gatehouse.models.marts import write_star
 from gatehouse.operators import feedback
-from gatehouse.operators.checks import Policy
+from gatehouse.operators.checks import Policy, count_records
 from gatehouse.operators.gate import judge
 from gatehouse.operators.profiling import export_profile
 from gatehouse.operators.shaping import row_counts
 from gatehouse.plans import stages
-from gatehouse.sources.deliveries import LandedFiles
-from gatehouse.sources.storage import materialize
-from gatehouse.sources.tables import of_run
+from gatehouse.session import in_parallel
+from gatehouse.sources.deliveries import LandedFiles, own_names
+from gatehouse.sources.storage import materialize, scratch_path
+from gatehouse.sources.tables import of_run, write_table
 from gatehouse.sources.warehouse import Warehouse
 
 _ROSTER_COLUMNS = (
@@ -34,7 +36,26 @@ def read_landing_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     broken = rosters.records().where("malformed").select(*FILE).distinct()
     parseable = replace(rosters, files=rosters.files.join(broken, FILE, "left_anti"))
     values = (missing_as_null(F.col(name)).alias(name) for name in _ROSTER_COLUMNS)
-    return parseable.records(_ROSTER_COLUMNS).select("run_id", "line_no", *values)
+    return parseable.records(own_names(_ROSTER_COLUMNS)).select("run_id", "line_no", *values)
+
+
+def unpack_export(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Split all parseable CSV files into the six text tables, ungated, for the jobs that read those.
+
+    Returns every file and whether it was unpacked.
+    """
+    landed, target = LandedFiles.read(spark, data_dir, run_id), out_dir or scratch_path(spark, "export")
+    sizes = count_records(landed.records(), {"malformed_rows": F.col("malformed")})
+    counted = landed.layouts().join(sizes, FILE, "left").fillna(0)
+    files = materialize(counted.selectExpr(*FILE, "row_count", "has_header AND malformed_rows = 0 AS unpacked"))
+
+    def unpack(dataset: Dataset) -> None:
+        write_table(landed.rows(dataset, files.where("unpacked")), target, dataset.name)
+
+    in_parallel(spark, [partial(unpack, dataset) for dataset in DATASETS])
+    return files
 
 
 def malformed_records(spark: SparkSession, data_dir: str, *, run_id: str | None = None) -> DataFrame:

@@ -72,7 +72,9 @@ FROM run_audit WHERE status IN ('REJECTED', 'SKIPPED') ORDER BY recorded_at DESC
 
 SLA_ON_TIME_RATE = f"""
 WITH sensing AS (SELECT *, status = 'ON_TIME' AS punctual FROM run_audit WHERE stage = 'SENSING'),
-newest AS (SELECT run_id, true AS recent FROM sensing GROUP BY run_id ORDER BY max(recorded_at) DESC, run_id DESC LIMIT 20)
+newest AS (
+    SELECT run_id, true AS recent FROM sensing GROUP BY run_id ORDER BY max(recorded_at) DESC, run_id DESC LIMIT 20
+)
 SELECT dataset, count(*) AS sensed, {how_many("punctual")} AS on_time, on_time / sensed AS pct_on_time,
     count(recent) AS recent_sensed, {how_many("punctual AND recent")} / nullif(recent_sensed, 0) AS recent_pct_on_time
 FROM sensing LEFT JOIN newest USING (run_id) GROUP BY dataset

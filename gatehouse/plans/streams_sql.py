@@ -36,7 +36,8 @@ QUALIFY row_number() OVER (
 """
 
 STREAM_CLINIC_ACTIVITY = f"""
-SELECT {CLINIC_WEEK}, count(*) FILTER (WHERE v.loaded_at >= date_trunc('week', start_ts) + INTERVAL 14 DAY) AS late_count
+SELECT {CLINIC_WEEK},
+    count(*) FILTER (WHERE v.loaded_at >= date_trunc('week', start_ts) + INTERVAL 14 DAY) AS late_count
 FROM {VISITS} v JOIN {latest(ORGANIZATIONS)} o ON o.id = v.organization GROUP BY ALL
 """
 

@@ -1,7 +1,8 @@
 """Deliveries in their two forms: CSV text that has landed, and rows already split into columns.
 
-Both offer `rows` (chosen files of one dataset, shaped like its raw table) and `verbatim` (chosen
-files line by line), so the loader and the quarantine serve either.
+Both offer the same three views, so the gate, the loader and the quarantine serve either: `records`
+(the files of all datasets in one frame), `rows` (chosen files of one dataset, shaped like its raw
+table) and `verbatim` (chosen files line by line).
 """
 
 from __future__ import annotations
@@ -9,19 +10,28 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.datasets import DATASET_NAMES, DATASETS, FILE, LINEAGE, Dataset, header_name
 from gatehouse.functions import csv
-from gatehouse.functions.columns import aliased, declared, switch
+from gatehouse.functions.columns import aliased, declared
 from gatehouse.functions.times import utc_now
 from gatehouse.operators.joins import join_lookup, key_filter
 from gatehouse.operators.shaping import union_all
 from gatehouse.sources.tables import read_table, single_run
 
-# Named columns that are computed from a record in a way that depends on its dataset.
-Measures = Callable[[Dataset], Mapping[str, Column]]
+# Which columns to read of a dataset, by the name of the role that each plays. A role that it lacks is null.
+Roles = Callable[[Dataset], Mapping[str, str]]
+
+
+def no_roles(_: Dataset) -> dict[str, str]:
+    return {}
+
+
+def own_names(columns: Sequence[str]) -> Roles:
+    """Read these columns under their own names."""
+    return lambda dataset: {name: name for name in columns if name in dataset.columns}
 
 
 @dataclass(frozen=True)
@@ -73,14 +83,23 @@ class LandedFiles:
             .agg(F.every(F.isnotnull(names)).alias("has_header"), *aliased(over_parts))
         )
 
-    def records(self, columns: Sequence[str] = ()) -> DataFrame:
-        """The records of the files with a readable header, and their `columns` found by header name.
+    def records(self, roles_of: Roles = no_roles) -> DataFrame:
+        """The records of the files with a readable header. The column of each role is found by header name.
 
         Each also has run_id, dataset, line_no, line, header_fields, record_fields and malformed.
         """
-        places = [f"int(array_position(names, '{header_name(name)}')) - 1 AS {name}_at" for name in columns]
-        readable = self._headers().where("names IS NOT NULL")
-        headers = readable.selectExpr("file_id", *FILE, "size(names) AS header_fields", *places)
+        roles = _all_roles(roles_of)
+
+        def headers_of(dataset: Dataset) -> list[str | None]:
+            columns = roles_of(dataset)
+            return [header_name(columns[role]) if role in columns else None for role in roles]
+
+        places = F.transform(declared(headers_of), lambda header: F.array_position("names", header).cast("int") - 1)
+        headers = (
+            self._headers()
+            .where("names IS NOT NULL")
+            .select("file_id", *FILE, F.array_size("names").alias("header_fields"), places.alias("places"))
+        )
         return (
             join_lookup(self.lines.where("line <> ''"), headers, ["file_id"])
             .withColumn("fields", csv.split_record(F.col("line")))
@@ -92,22 +111,13 @@ class LandedFiles:
                 "header_fields",
                 "record_fields",
                 "(record_fields <= header_fields) IS NOT TRUE AS malformed",
-                *(f"nullif(get(fields, {name}_at), '') AS {name}" for name in columns),
+                *(f"nullif(get(fields, get(places, {index})), '') AS {role}" for index, role in enumerate(roles)),
             )
         )
 
-    def measure(self, measures: Measures, columns: Sequence[str]) -> DataFrame:
-        """Per record: run_id, dataset, malformed and the measures, which may read the given columns."""
-        cases: dict[str, dict[str, Column]] = {}
-        for dataset in DATASETS:
-            for name, value in measures(dataset).items():
-                cases.setdefault(name, {})[dataset.name] = value
-        values = {name: switch(F.col("dataset"), by_dataset) for name, by_dataset in cases.items()}
-        return self.records(columns).select(*FILE, "malformed", *aliased(values))
-
     def rows(self, dataset: Dataset, chosen: DataFrame) -> DataFrame:
         """Raw rows of the chosen files of a dataset, stamped with the present time."""
-        records = self.only(chosen.where(F.col("dataset") == dataset.name)).records(dataset.columns)
+        records = self.only(chosen.where(F.col("dataset") == dataset.name)).records(own_names(dataset.columns))
         return records.withColumn("loaded_at", utc_now()).select(*dataset.columns, *LINEAGE)
 
     def verbatim(self, chosen: DataFrame) -> DataFrame:
@@ -142,12 +152,16 @@ class DeliveredTables:
     def runs(self) -> DataFrame:
         return union_all(rows.select("run_id") for rows in self.tables.values()).distinct()
 
-    def measure(self, measures: Measures) -> DataFrame:
-        """Per row: run_id, dataset and the measures; null for those that only other datasets have."""
-        return union_all(
-            rows.select("run_id", F.lit(dataset.name).alias("dataset"), *aliased(measures(dataset)))
-            for dataset, rows in self.tables.items()
-        )
+    def records(self, roles_of: Roles = no_roles) -> DataFrame:
+        """The rows of all tables with run_id, dataset and the column of each role."""
+        roles = _all_roles(roles_of)
+
+        def of_table(dataset: Dataset) -> DataFrame:
+            columns = roles_of(dataset)
+            values = (f"{columns.get(role, 'string(NULL)')} AS {role}" for role in roles)
+            return self.tables[dataset].selectExpr("run_id", f"'{dataset.name}' AS dataset", *values)
+
+        return union_all(map(of_table, self.tables))
 
     def rows(self, dataset: Dataset, chosen: DataFrame) -> DataFrame:
         """Raw rows of the chosen files of a dataset.
@@ -174,3 +188,7 @@ class DeliveredTables:
 
 
 Deliveries = LandedFiles | DeliveredTables
+
+
+def _all_roles(roles_of: Roles) -> list[str]:
+    return list(dict.fromkeys(role for dataset in DATASETS for role in roles_of(dataset)))

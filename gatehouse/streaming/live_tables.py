@@ -35,7 +35,8 @@ def patient_dimension(patients: DataFrame, warehouse: Warehouse, tie_order: Sequ
     def combine(versions: DataFrame) -> DataFrame:
         return latest_patients(versions, tie_order, rows_seen=F.sum("rows_seen"))
 
-    return merge_stream(patient_versions(patients).selectExpr("*", "1L AS rows_seen"), warehouse, "live_patients", combine)
+    changes = patient_versions(patients).selectExpr("*", "1L AS rows_seen")
+    return merge_stream(changes, warehouse, "live_patients", combine)
 
 
 def clinic_activity(encounters: DataFrame, clinics: DataFrame, warehouse: Warehouse) -> DataFrame:

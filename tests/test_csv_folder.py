@@ -1,0 +1,88 @@
+"""Real CSV files: what is written comes back record for record. The file contents are made up for the tests."""
+
+import os
+from datetime import datetime, timedelta, timezone
+from random import Random
+
+import pytest
+
+from gatehouse.plans import arrivals, landing
+from gatehouse.sources.csv_folder import land_folder
+from gatehouse.sources.csv_records import read_records
+from gatehouse.sources.tables import read_table
+from tests.support import bag, csv_lines, lookup, row
+
+_FIELDS = ["", "plain", '5" tall', '"a,b"', '"two\nlines"', '"\n\n"', '""""', '"x"",\n""y"', '"a"late', '",\n,"', "é"]
+
+
+@pytest.mark.parametrize("block_bytes", [97, 10**6])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_survive_being_cut_into_blocks_anywhere(spark, configure, tmp_path, block_bytes, line_end):
+    configure("spark.sql.files.maxPartitionBytes", str(block_bytes))
+    random = Random(block_bytes)
+    records = [",".join(random.choices(_FIELDS, k=random.randint(1, 4))) for _ in range(150)]
+    records.insert(70, '"' + "longer than a block\n" * 20 + '"')
+    (tmp_path / "file.csv").write_bytes("".join(record + line_end for record in records).encode())
+    expected, line_no = {}, 1
+    for record in records:
+        expected[line_no] = record
+        line_no += record.count("\n") + 1
+
+    assert lookup(read_records(spark, [str(tmp_path / "file.csv")]), "line_no", "line") == expected
+
+
+def test_a_quote_that_never_closes_does_not_make_one_huge_record(spark, tmp_path):
+    lines = ["A,B", '1,"open', *(f"{number},more" for number in range(50))]
+    (tmp_path / "file.csv").write_text("\n".join(lines))
+
+    records = read_records(spark, [str(tmp_path / "file.csv")], max_record_bytes=100)
+
+    assert lookup(records, "line_no", "line") == dict(enumerate(lines, start=1))
+
+
+@pytest.fixture(scope="module")
+def landed_dir(spark, tmp_path_factory):
+    """A run with a re-sent, a late, an empty and a misnamed file, below a path that needs escaping."""
+    base = tmp_path_factory.mktemp("csv")
+    folder = base / "drop [a+b] 100%" / "2025-01-06"
+    (folder / "encounters.csv").mkdir(parents=True)
+    files = {
+        "payers_old.csv": ("stale", -600),
+        "payers_new+1.csv": ("\ufeff" + "\n".join(csv_lines("payers", [row("payers", name="Two\nLines")])), 60),
+        "organizations.csv": ("\n".join(csv_lines("organizations", [row("organizations")])), 61),
+        "conditions.csv": ("", 0),
+        "Patients.csv": ("Id", 0),
+    }
+    for name, (text, minutes) in files.items():
+        (folder / name).write_text(text)
+        arrived = (datetime(2025, 1, 6, 6, tzinfo=timezone.utc) + timedelta(minutes=minutes)).timestamp()
+        os.utime(folder / name, (arrived, arrived))
+    land_folder(spark, str(folder.parent), str(base / "tables"))
+    return str(base / "tables")
+
+
+def test_arrival_is_the_time_at_which_the_newest_file_was_written(spark, landed_dir):
+    sensed = arrivals.sense_deliveries(spark, landed_dir).where("file_name IS NOT NULL")
+
+    assert lookup(sensed, "file_name", "minutes_late") == {
+        "payers_new+1.csv": 0,
+        "organizations.csv": 1,
+        "conditions.csv": 0,
+    }
+
+
+def test_the_gate_tells_an_empty_file_from_an_absent_one(spark, landed_dir):
+    assert lookup(landing.prevalidate_landing(spark, landed_dir), "dataset", "failed_checks") == {
+        "organizations": None,
+        "payers": None,
+        "conditions": "parseability",
+        **dict.fromkeys(["providers", "patients", "encounters"], "file_missing"),
+    }
+
+
+def test_an_export_is_unpacked_into_text_tables(spark, landed_dir, tmp_path):
+    files = landing.unpack_export(spark, landed_dir, out_dir=str(tmp_path))
+
+    assert lookup(files, "dataset", "unpacked") == {"organizations": True, "payers": True, "conditions": False}
+    assert bag(read_table(spark, str(tmp_path), "payers"), "run_id", "name") == {("2025-01-06", "Two\nLines"): 1}
+    assert read_table(spark, str(tmp_path), "patients").isEmpty()

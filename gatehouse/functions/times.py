@@ -33,10 +33,9 @@ def calendar_day(text: Column) -> Column:
 
 def utc_instant(text: Column) -> Column:
     """The time in UTC: its zone is applied, and no zone means UTC."""
-    tail = F.substring(F.rtrim(text), -6, 6)
-    has_offset = ~text.endswith("Z") & text.contains(":") & (tail.startswith("+") | tail.startswith("-"))
-    no_offset = F.expr("INTERVAL '0:00' HOUR TO MINUTE")
-    return wall_clock(text) - F.when(has_offset, tail.try_cast("interval hour to minute")).otherwise(no_offset)
+    zone = F.when(~text.endswith("Z") & text.contains(":"), F.regexp_substr(text, F.lit(r"[+-]\d\d:\d\d")))
+    offset = F.coalesce(zone.try_cast("interval hour to minute"), F.expr("INTERVAL '0:00' HOUR TO MINUTE"))
+    return wall_clock(text) - offset
 
 
 def ends_before_start(start: Column, stop: Column) -> Column:

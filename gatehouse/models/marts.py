@@ -66,7 +66,7 @@ class Mart:
         rewrite history. Dimensions always take all snapshots into account.
         """
         table = self.table(warehouse)
-        if self.is_dimension or run_id is None or not table.exists():
+        if self.is_dimension or run_id is None or not table.is_whole():
             rows = self.build(raw)
             table.replace(rows)
         else:

@@ -1,4 +1,4 @@
-"""Getting to know delivered data: missing values, losses in typing, drift and broken links."""
+"""Getting to know delivered data: missing values, losses in typing, turnover, drift and broken links."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.datasets import DATASETS, FILE, Dataset, header_name
 from gatehouse.functions.columns import any_of, declared, joined
-from gatehouse.functions.text import MISSING_MARKERS, is_blank
+from gatehouse.functions.text import MISSING_MARKERS, is_blank, is_missing
 from gatehouse.operators.checks import count_records
 from gatehouse.operators.gate import in_bounds
 from gatehouse.operators.links import LINKED_COLUMNS, broken_links
@@ -75,14 +75,52 @@ def typing_losses(
     )
 
 
+def id_turnover(snapshots: DeliveredTables) -> DataFrame:
+    """Per snapshot file: its different ids, and how many are new or dropped since the file before it.
+
+    Repeats are removed first, so the window over an id holds one row per run at most.
+    """
+    of_id = Window.partitionBy("dataset", "id").orderBy("run_id")
+    of_dataset = Window.partitionBy("dataset").orderBy("run_id")
+    # Of a file's ids, only those seen most recently can have been in the file just before it.
+    files = (
+        snapshots.records(own_names(["id"]))
+        .where(~is_missing(F.col("id")))
+        .distinct()
+        .withColumn("last_seen", F.lag("run_id").over(of_id))
+        .groupBy(*FILE, "last_seen")
+        .count()
+        .groupBy(*FILE)
+        .agg(F.sum("count").alias("ids"), F.max(F.struct("last_seen", "count")).alias("recent"))
+        .withColumn("previous_run_id", F.lag("run_id").over(of_dataset))
+    )
+    kept = F.expr("IF(recent.last_seen = previous_run_id, recent.count, 0)")
+    previous_ids = F.lag("ids", 1, 0).over(of_dataset)
+    return files.select(
+        "dataset",
+        "run_id",
+        "previous_run_id",
+        "ids",
+        (F.col("ids") - kept).alias("new_ids"),
+        (previous_ids - kept).alias("dropped_ids"),
+        F.try_divide(previous_ids - kept, previous_ids).alias("dropped_share"),
+    )
+
+
+def parse_outcomes(landed: LandedFiles, records: DataFrame) -> DataFrame:
+    """The layout of each landed file, with its row_count and whether it is parseable, given its `records`."""
+    counts = count_records(records, {"malformed_rows": F.col("malformed")})
+    files = landed.layouts().join(counts, FILE, "left").fillna(0)
+    return files.withColumn("parseable", F.expr("has_header AND malformed_rows = 0"))
+
+
 def export_profile(landed: LandedFiles) -> DataFrame:
     """Per parseable file: header drift, size against the bounds, and values that point nowhere.
 
     The files are parsed once, and only their id columns are kept for the counting.
     """
     records = materialize(landed.records(own_names(LINKED_COLUMNS)).select(*FILE, "malformed", *LINKED_COLUMNS))
-    sizes = count_records(records, {"malformed_rows": F.col("malformed")})
-    files = landed.layouts().join(sizes, FILE, "left").fillna(0).where("has_header AND malformed_rows = 0")
+    files = parse_outcomes(landed, records).where("parseable")
     as_tables = DeliveredTables({dataset: records.where(F.col("dataset") == dataset.name) for dataset in DATASETS})
     orphans = broken_links(as_tables).selectExpr("run_id", "child AS dataset", "column_name", "orphan_rows")
     return (

@@ -13,9 +13,9 @@ from gatehouse.functions.columns import joined
 from gatehouse.functions.text import missing_as_null
 from gatehouse.models.marts import write_star
 from gatehouse.operators import feedback
-from gatehouse.operators.checks import Policy, count_records
+from gatehouse.operators.checks import Policy
 from gatehouse.operators.gate import judge
-from gatehouse.operators.profiling import export_profile
+from gatehouse.operators.profiling import export_profile, parse_outcomes
 from gatehouse.operators.shaping import row_counts
 from gatehouse.plans import stages
 from gatehouse.session import in_parallel
@@ -47,9 +47,8 @@ def unpack_export(
     Returns every file and whether it was unpacked.
     """
     landed, target = LandedFiles.read(spark, data_dir, run_id), out_dir or scratch_path(spark, "export")
-    sizes = count_records(landed.records(), {"malformed_rows": F.col("malformed")})
-    counted = landed.layouts().join(sizes, FILE, "left").fillna(0)
-    files = materialize(counted.selectExpr(*FILE, "row_count", "has_header AND malformed_rows = 0 AS unpacked"))
+    outcomes = parse_outcomes(landed, landed.records())
+    files = materialize(outcomes.selectExpr(*FILE, "row_count", "parseable AS unpacked"))
 
     def unpack(dataset: Dataset) -> None:
         write_table(landed.rows(dataset, files.where("unpacked")), target, dataset.name)
@@ -109,13 +108,19 @@ def quarantine_rejected_files(
 
 
 def load_raw(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_id: str | None = None,
+    policy: Policy = Policy.STRICT,
+    append: bool = False,
 ) -> DataFrame:
     """Write the status manifest, load what it calls valid, and report what the raw tables hold."""
     warehouse, landed = Warehouse.open(spark, warehouse_dir), LandedFiles.read(spark, data_dir, run_id)
-    warehouse.manifest.replace_partitions(judge(landed))
+    warehouse.manifest.replace_partitions(judge(landed, policy))
     statuses = materialize(warehouse.statuses(run_id).join(landed.runs(), "run_id", "left_semi"))
-    stages.load(warehouse, landed, statuses)
+    stages.load(warehouse, landed, statuses, append)
     return statuses.join(of_run(stages.raw_holdings(warehouse), run_id), FILE, "left").selectExpr(
         *FILE,
         "IF(status = 'VALID', 'SUCCESS', status) AS status",

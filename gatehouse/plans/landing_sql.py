@@ -24,6 +24,12 @@ SELECT run_id, line_no, {", ".join(f"IF({missing(name)}, NULL, {name}) AS {name}
 FROM landed_patients
 """
 
+UNPACK_EXPORT = f"""
+WITH {LANDED}
+SELECT run_id, dataset, (SELECT count(*) FROM records WHERE file_id = files.file_id) AS row_count, parseable AS unpacked
+FROM files
+"""
+
 MALFORMED_RECORDS = f"""
 WITH {LANDED}
 SELECT run_id, dataset, line_no, IF(fields IS NULL, 'broken_quote', 'too_many_fields') AS reason,

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.datasets import CONDITIONS, DATASETS, ENCOUNTERS, FILE
+from gatehouse.datasets import CONDITIONS, DATASETS, ENCOUNTERS, FILE, SNAPSHOT_DATASETS
 from gatehouse.functions.columns import joined
 from gatehouse.models.staging import STG_CONDITIONS, STG_ENCOUNTERS, STG_PATIENTS
 from gatehouse.operators import findings, offenders, profiling
+from gatehouse.operators.checks import Policy
 from gatehouse.operators.gate import judge, releases
 from gatehouse.operators.links import broken_links
 from gatehouse.plans import stages
@@ -90,9 +91,16 @@ def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.typing_losses(DeliveredTables.read(spark, data_dir, readers), readers)
 
 
-def gate_delivered_history(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def snapshot_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the ids that each weekly snapshot adds and drops, which exposes cut-off files that pass the gate."""
+    return profiling.id_turnover(DeliveredTables.read(spark, data_dir, SNAPSHOT_DATASETS))
+
+
+def gate_delivered_history(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, policy: Policy = Policy.STRICT
+) -> DataFrame:
     """Put all past deliveries through the gate and write the status manifest of each run."""
-    verdicts = materialize(judge(DeliveredTables.read(spark, data_dir)))
+    verdicts = materialize(judge(DeliveredTables.read(spark, data_dir), policy))
     Warehouse.open(spark, warehouse_dir).manifest.replace_partitions(verdicts)
     return verdicts.select(*FILE, "row_count", joined("failed_checks").alias("failed_checks"), "status")
 

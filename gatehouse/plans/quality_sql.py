@@ -1,6 +1,6 @@
 """What the jobs of `quality` return, in DuckDB SQL."""
 
-from gatehouse.datasets import CONDITIONS, DATASETS, ENCOUNTER_CLASSES, ENCOUNTERS, Dataset
+from gatehouse.datasets import CONDITIONS, DATASETS, ENCOUNTER_CLASSES, ENCOUNTERS, SNAPSHOT_DATASETS, Dataset
 from gatehouse.plans.common_sql import (
     DECLARED,
     all_runs,
@@ -172,6 +172,19 @@ CAST_LOSS_REPORT = union(
     for name in names
 )
 
+SNAPSHOT_TURNOVER = each_dataset(
+    lambda d: f"""SELECT '{d.name}' AS dataset, run_id, previous_run_id, len(these) AS ids,
+        len(list_filter(these, lambda id: NOT list_contains(those, id))) AS new_ids,
+        len(list_filter(those, lambda id: NOT list_contains(these, id))) AS dropped_ids,
+        dropped_ids / nullif(len(those), 0) AS dropped_share
+        FROM (
+            SELECT run_id, list(DISTINCT id) AS these, lag(run_id) OVER (ORDER BY run_id) AS previous_run_id,
+                lag(these, 1, []) OVER (ORDER BY run_id) AS those
+            FROM {d.name} WHERE NOT {missing("id")} GROUP BY run_id
+        )""",
+    SNAPSHOT_DATASETS,
+)
+
 GATE_DELIVERED_HISTORY = f"""
 WITH {table_gate()}
 SELECT run_id, dataset, row_count, failed_checks, status FROM gate

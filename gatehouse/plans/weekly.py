@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.datasets import ENCOUNTERS, PATIENTS
 from gatehouse.functions.columns import joined
-from gatehouse.models.marts import DIM_PATIENTS, Star, write_star
+from gatehouse.models.marts import DIM_PATIENTS, FCT_APPOINTMENTS, Star, write_star
 from gatehouse.operators.arrivals import SLA_MINUTES
 from gatehouse.operators.checks import Policy
 from gatehouse.operators.gate import judge
@@ -117,9 +117,13 @@ class WeeklyJob:
 
     def _judge(self, runs: DataFrame, star: Star) -> DataFrame:
         warehouse, scope = self._warehouse, self._settings.scope
-        as_of_each_run = {**star, DIM_PATIENTS: known_since(star[DIM_PATIENTS], warehouse.raw(PATIENTS))}
+        fact, raw_encounters = star[FCT_APPOINTMENTS], self._of_these_runs(warehouse.raw(ENCOUNTERS))
+        in_scope = {
+            FCT_APPOINTMENTS: self._of_these_runs(fact) if scope is Scope.RUN else fact,
+            DIM_PATIENTS: known_since(star[DIM_PATIENTS], warehouse.raw(PATIENTS)),
+        }
         columns = stages.stored_mart_columns(warehouse)
-        return stages.postvalidate(warehouse, runs, as_of_each_run, warehouse.raw(ENCOUNTERS), columns, scope).select(
+        return stages.postvalidate(warehouse, runs, in_scope, raw_encounters, columns, scope).select(
             "run_id",
             F.filter("rules", lambda rule: rule.rule == "row_count_bounds")[0].observed.alias("fact_rows"),
             joined("failed_rules").alias("failed_rules"),

@@ -31,8 +31,8 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> li
 
     All actions have ended when this returns or raises, which makes it safe to retry the lot.
     """
-    inherit = inheritable_thread_target(spark)
-    targets = [inherit(action) for action in actions]
+    # One call for each action: threads that shared a copy of the local properties would overwrite each other's.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
         futures = [pool.submit(target) for target in targets]
     return [future.result() for future in futures]

@@ -100,10 +100,11 @@ class LandedFiles:
             .where("names IS NOT NULL")
             .select("file_id", *FILE, F.array_size("names").alias("header_fields"), places.alias("places"))
         )
+        picked = F.expr("transform(places, place -> nullif(get(fields, place), ''))")
         return (
             join_lookup(self.lines.where("line <> ''"), headers, ["file_id"])
             .withColumn("fields", csv.split_record(F.col("line")))
-            .withColumn("record_fields", csv.field_count(F.col("fields")))
+            .withColumns({"record_fields": csv.field_count(F.col("fields")), "picked": picked})
             .selectExpr(
                 *FILE,
                 "line_no",
@@ -111,7 +112,7 @@ class LandedFiles:
                 "header_fields",
                 "record_fields",
                 "(record_fields <= header_fields) IS NOT TRUE AS malformed",
-                *(f"nullif(get(fields, get(places, {index})), '') AS {role}" for index, role in enumerate(roles)),
+                *(f"get(picked, {index}) AS {role}" for index, role in enumerate(roles)),
             )
         )
 

@@ -19,12 +19,6 @@ class Entry(NamedTuple):
     modified_millis: int
 
 
-class StoredSize(NamedTuple):
-    is_folder: bool
-    files: int
-    size_bytes: int
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -34,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gatehouse-"))
     return context.getCheckpointDir()
@@ -67,11 +61,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def stored_size(spark: SparkSession, location: str) -> StoredSize:
-    """The files at or below a location, markers such as _SUCCESS included, and their bytes."""
+def file_size(spark: SparkSession, location: str) -> int | None:
+    """The bytes of a single file; None for a folder."""
+    file_system, path = _resolve(spark, location)
+    status = file_system.getFileStatus(path)
+    return None if status.isDirectory() else status.getLen()
+
+
+def count_files(spark: SparkSession, location: str) -> int:
+    """The number of files below a folder, markers such as _SUCCESS included."""
     file_system, path = _resolve(spark, location)
-    summary = file_system.getContentSummary(path)
-    return StoredSize(summary.getDirectoryCount() > 0, summary.getFileCount(), summary.getLength())
+    return file_system.getContentSummary(path).getFileCount()
 
 
 def list_entries(spark: SparkSession, glob: str) -> list[Entry]:

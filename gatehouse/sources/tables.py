@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatehouse.datasets import DATASETS
-from gatehouse.sources.storage import stored_size
+from gatehouse.sources.storage import file_size
 
 AUDIT_COLUMNS = {
     "run_id": "STRING",
@@ -33,8 +33,8 @@ SCHEMAS = {
 }
 
 # A single file in this size range is worth several cores, yet it is usually one Parquet row group.
-_ONE_ROW_GROUP_BYTES = range(1024 * 1024, 128 * 1024 * 1024)
-_ROWS_PER_BLOCK = 1024
+_ONE_ROW_GROUP_BYTES = range(2 * 1024 * 1024, 128 * 1024 * 1024)
+_ROWS_PER_BLOCK = 8192
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -51,10 +51,8 @@ def read_table(
     """
     path = table_path(data_dir, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread:
-        size = stored_size(spark, path)
-        if size.files == 1 and size.size_bytes in _ONE_ROW_GROUP_BYTES:
-            rows = rows.repartition(spark.sparkContext.defaultParallelism, row_block(_ROWS_PER_BLOCK))
+    if spread and (file_size(spark, path) or 0) in _ONE_ROW_GROUP_BYTES:
+        rows = rows.repartition(spark.sparkContext.defaultParallelism, row_block(_ROWS_PER_BLOCK))
     return of_run(rows, run_id)
 
 

@@ -46,6 +46,10 @@ class Table:
     def exists(self) -> bool:
         return exists(self.spark, self.path)
 
+    def is_whole(self) -> bool:
+        """Whether a `replace` has run to its end, and no later one broke off."""
+        return exists(self.spark, f"{self.path}/_SUCCESS")
+
     def read(self, schema: str | StructType) -> DataFrame:
         """The stored rows; none if the table has not been written yet."""
         row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema

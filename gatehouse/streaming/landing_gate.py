@@ -1,7 +1,7 @@
 """Gating and loading deliveries as they land.
 
-The stream carries only the list of landed files, each run's entries together. A run thus arrives
-whole, as the cascade needs, while its lines are read from the landing store by many tasks.
+The stream carries only the list of landed files; their lines are read from the landing store by many
+tasks. The cascade needs a whole run, so a run's files must be added to that list in one write.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gatehouse.operators.checks import Policy
 from gatehouse.plans import stages
@@ -20,15 +21,18 @@ from gatehouse.streaming.sinks import drain
 def gate_deliveries(
     files: DataFrame, landing_store: Callable[[], LandedFiles], warehouse: Warehouse, policy: Policy = Policy.STRICT
 ) -> None:
-    """Put the runs that each batch of the `files` stream names through the ordinary gate and load.
+    """Put each run of the `files` stream through the ordinary gate and load.
 
+    A run's files may fall into several batches. The one with its greatest file_id takes the whole run.
     `landing_store` is called for every batch, so that it sees the files that have landed since.
     Loads replace their run and audit rows are filed under their batch, so a replay changes nothing.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         store = landing_store()
-        landed = store.narrowed_to(store.files.join(batch, "run_id", "left_semi"))
+        last_files = store.files.groupBy("run_id").agg(F.max("file_id").alias("file_id"))
+        runs = last_files.join(batch, "file_id", "left_semi")
+        landed = store.narrowed_to(store.files.join(runs, "run_id", "left_semi"))
         verdicts = stages.prevalidate(warehouse, landed, policy, segment=f"gate-{batch_id}")
         stages.load(warehouse, landed, verdicts, segment=f"load-{batch_id}")
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gatehouse.sources.storage import exists, stored_size
+from gatehouse.sources.storage import count_files, file_size
 from gatehouse.sources.tables import SCHEMAS, read_table, row_block, table_path
 from gatehouse.sources.warehouse import Warehouse
 
@@ -33,17 +33,18 @@ def replay_table(
     neighbouring rows that agree in the `together` columns share a file.
     """
     spark, path = warehouse.spark, table_path(data_dir, name)
-    size = stored_size(spark, path)
-    if size.is_folder:
-        return follow(spark, path, SCHEMAS[name], math.ceil(max(size.files, 1) / BATCHES)).select(*columns)
-    tasks = min(math.ceil(size.size_bytes / BATCHES / _BYTES_PER_FILE), spark.sparkContext.defaultParallelism)
+    size = file_size(spark, path)
+    if size is None:
+        files_per_batch = max(math.ceil(count_files(spark, path) / BATCHES), 1)
+        return follow(spark, path, SCHEMAS[name], files_per_batch).select(*columns)
+    tasks = min(math.ceil(size / BATCHES / _BYTES_PER_FILE), spark.sparkContext.defaultParallelism)
     rows = read_table(spark, data_dir, name).repartition(BATCHES * tasks, *together, row_block(_ROWS_PER_BLOCK))
-    return through_inbox(warehouse, name, rows.select(*columns), files_per_batch=tasks)
+    return _through_inbox(warehouse, name, rows.select(*columns), files_per_batch=tasks)
 
 
-def through_inbox(warehouse: Warehouse, name: str, rows: DataFrame, files_per_batch: int) -> DataFrame:
+def _through_inbox(warehouse: Warehouse, name: str, rows: DataFrame, files_per_batch: int) -> DataFrame:
     """Write the rows to the warehouse's inbox, once, with a file for each partition, and follow it."""
     inbox = warehouse.table(f"inbox/{name}")
-    if not exists(warehouse.spark, f"{inbox.path}/_SUCCESS"):
+    if not inbox.is_whole():
         inbox.replace(rows)
     return follow(warehouse.spark, inbox.path, rows.schema, files_per_batch)

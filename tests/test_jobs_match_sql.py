@@ -55,7 +55,6 @@ def test_only_jobs_with_tests_of_their_own_lack_a_statement():
     assert set(JOBS) - set(STATEMENTS) == {
         "landing_check_report",
         "load_raw_encounters",
-        "unpack_export",
         "approx_diagnosis_patients",
         "approx_row_count_bounds",
         "expected_claim_cost",

@@ -18,6 +18,7 @@ from typing import Any, NoReturn
 from pyspark.sql import DataFrame, SparkSession
 
 from gatehouse.datasets import DATASET_NAMES
+from gatehouse.intake import land_folder
 from gatehouse.operators.checks import Policy
 from gatehouse.operators.faults import ROW_FAULTS
 from gatehouse.plans import (
@@ -32,9 +33,8 @@ from gatehouse.plans import (
     warehouse,
     weekly,
 )
+from gatehouse.scaling.storage import materialize, remove_scratch, scratch_path
 from gatehouse.session import build_session
-from gatehouse.sources.csv_folder import land_folder
-from gatehouse.sources.storage import materialize, remove_scratch, scratch_path
 
 EXIT_RULES_FAILED = 2
 EXIT_USAGE = 64

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from gatehouse.datasets import ENCOUNTER_CLASSES
 from gatehouse.functions.columns import constant, sums
-from gatehouse.operators.joins import join_lookup
-from gatehouse.operators.shaping import keep_computed
-from gatehouse.sources.storage import materialize
+from gatehouse.scaling.joins import join_lookup
+from gatehouse.scaling.shaping import keep_computed
+from gatehouse.scaling.storage import materialize
 
 # How many average rows the overall figure weighs against a group's own rows.
 _CLASS_PRIOR = 10.0

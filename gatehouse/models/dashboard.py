@@ -9,9 +9,9 @@ from gatehouse.functions.columns import aliased, sums
 from gatehouse.functions.numbers import coverage_ratio, mean, total
 from gatehouse.functions.times import month_start, week_start
 from gatehouse.models.reports import labelled
-from gatehouse.operators.joins import join_lookup
-from gatehouse.operators.ranking import with_ranks
-from gatehouse.sources.storage import materialize
+from gatehouse.scaling.joins import join_lookup
+from gatehouse.scaling.ranking import with_ranks
+from gatehouse.scaling.storage import materialize
 
 # 2^14 registers give the patient sketches a standard error of 0.8%.
 _SKETCH_BITS = 14

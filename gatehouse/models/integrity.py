@@ -11,9 +11,9 @@ from gatehouse.functions.columns import constant, switch
 from gatehouse.functions.numbers import total
 from gatehouse.models.marts import CONDITIONS_DETAIL, DIM_PATIENTS, DIMENSION_KEYS, FCT_APPOINTMENTS, Star
 from gatehouse.models.staging import STG_ENCOUNTERS
-from gatehouse.operators.joins import join_lookup
 from gatehouse.operators.links import census, child_values, parent_values
-from gatehouse.operators.shaping import union_all
+from gatehouse.scaling.joins import join_lookup
+from gatehouse.scaling.shaping import union_all
 
 
 class _Test(NamedTuple):

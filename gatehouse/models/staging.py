@@ -27,7 +27,7 @@ from gatehouse.datasets import (
 from gatehouse.functions.numbers import amount, real_number, whole_count
 from gatehouse.functions.text import cleaned, cleaned_lower, cleaned_upper
 from gatehouse.functions.times import calendar_day, wall_clock
-from gatehouse.operators.latest import latest_rows
+from gatehouse.scaling.latest import latest_rows
 
 Reader = Callable[[Column], Column]
 

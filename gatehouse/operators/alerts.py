@@ -9,17 +9,6 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import any_of, constant, joined
 
-ALERT_COLUMNS = {
-    "event": "STRING",
-    "run_id": "STRING",
-    "dataset": "STRING",
-    "recorded_at": "TIMESTAMP_NTZ",
-    "row_count": "BIGINT",
-    "failed_checks": "STRING",
-    "task": "STRING",
-    "detail": "MAP<STRING, STRING>",
-}
-
 
 class _Event(NamedTuple):
     raised_by: str
@@ -42,7 +31,7 @@ _EVENTS = {
 
 
 def alerts_from(audit: DataFrame) -> DataFrame:
-    """One alert, with the `ALERT_COLUMNS`, per audit row that raises an event.
+    """One alert per audit row that raises an event.
 
     If the rows have a map column `notes`, its entries follow the event's own details.
     """

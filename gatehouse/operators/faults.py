@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.datasets import Dataset
-from gatehouse.operators.joins import join_lookup
-from gatehouse.operators.sampling import pick_rows, pick_share
+from gatehouse.scaling.joins import join_lookup
+from gatehouse.scaling.sampling import pick_rows, pick_share
 from gatehouse.sources.deliveries import LandedFiles
 
 Fault = Callable[[DataFrame, Dataset, int], DataFrame]

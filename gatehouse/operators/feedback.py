@@ -9,8 +9,8 @@ from gatehouse.datasets import FILE, header_names
 from gatehouse.functions.columns import declared, joined, switch, text_array
 from gatehouse.operators.checks import Policy, disallowed_values, rule_roles
 from gatehouse.operators.gate import FILE_CHECKS, inspect_landed, row_bounds
+from gatehouse.scaling.storage import materialize
 from gatehouse.sources.deliveries import LandedFiles
-from gatehouse.sources.storage import materialize
 
 # What is wrong with the records that fail each check.
 _COMPLAINTS = {

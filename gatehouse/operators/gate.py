@@ -21,7 +21,7 @@ from gatehouse.operators.checks import (
     rule_roles,
     with_rules,
 )
-from gatehouse.operators.shaping import union_all
+from gatehouse.scaling.shaping import union_all
 from gatehouse.sources.deliveries import DeliveredTables, Deliveries, LandedFiles
 
 # All checks, in the order in which failures are reported. The first two concern CSV files only.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gatehouse.datasets import DATASETS, DATASETS_BY_NAME
 from gatehouse.functions.columns import constant
 from gatehouse.functions.text import missing_as_null
-from gatehouse.operators.shaping import union_all
+from gatehouse.scaling.shaping import union_all
 from gatehouse.sources.deliveries import DeliveredTables
 
 # Every declared foreign key, by the name `<child>.<column>`.

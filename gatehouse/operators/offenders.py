@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gatehouse.datasets import Dataset
 from gatehouse.functions.columns import any_of, listed_where
 from gatehouse.operators.checks import ROW_CHECKS, Policy, breaks, is_absent, row_rules, rule_roles
-from gatehouse.operators.joins import join_lookup
-from gatehouse.operators.shaping import keep_computed
+from gatehouse.scaling.joins import join_lookup
+from gatehouse.scaling.shaping import keep_computed
 
 
 def duplicate_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:

@@ -13,9 +13,9 @@ from gatehouse.functions.text import MISSING_MARKERS, is_blank, is_missing
 from gatehouse.operators.checks import count_records
 from gatehouse.operators.gate import in_bounds
 from gatehouse.operators.links import LINKED_COLUMNS, broken_links
-from gatehouse.operators.shaping import union_all
+from gatehouse.scaling.shaping import union_all
+from gatehouse.scaling.storage import materialize
 from gatehouse.sources.deliveries import DeliveredTables, LandedFiles, own_names
-from gatehouse.sources.storage import materialize
 
 
 def missing_values(delivered: DeliveredTables) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gatehouse import stages
 from gatehouse.datasets import FILE
 from gatehouse.operators.arrivals import SLA_MINUTES, candidates, newest
 from gatehouse.operators.cascade import spread_skips
-from gatehouse.plans import stages
 from gatehouse.sources.manifest import read_manifest
 from gatehouse.sources.tables import read_table
 from gatehouse.sources.warehouse import Warehouse

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse import stages
 from gatehouse.datasets import DATASET_NAMES, ENCOUNTERS, PATIENTS
 from gatehouse.functions.columns import constant, joined
 from gatehouse.models import integrity
@@ -24,9 +25,8 @@ from gatehouse.models.marts import (
 )
 from gatehouse.operators.raw_rules import judge_raw_runs
 from gatehouse.operators.trust import METRIC_FAULTS, Scope, identity_columns, invalid_rows
-from gatehouse.plans import stages
+from gatehouse.scaling.storage import materialize
 from gatehouse.sources.deliveries import DeliveredTables
-from gatehouse.sources.storage import materialize
 from gatehouse.sources.tables import newest_runs, of_run, read_table, single_run, stored_input_columns
 from gatehouse.sources.warehouse import Warehouse
 

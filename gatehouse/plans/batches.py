@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse import stages
 from gatehouse.datasets import (
     CONDITIONS,
     DATASET_NAMES,
@@ -24,10 +25,9 @@ from gatehouse.operators import faults, slicing
 from gatehouse.operators.checks import count_records
 from gatehouse.operators.faults import SEED
 from gatehouse.operators.gate import in_bounds
-from gatehouse.plans import stages
+from gatehouse.scaling.storage import materialize, scratch_path
 from gatehouse.session import in_parallel
 from gatehouse.sources.deliveries import DeliveredTables, LandedFiles
-from gatehouse.sources.storage import materialize, scratch_path
 from gatehouse.sources.tables import read_table, write_table
 from gatehouse.sources.warehouse import Warehouse
 from gatehouse.sources.week_folders import WeekFolders

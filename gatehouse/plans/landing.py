@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse import stages
 from gatehouse.datasets import DATASETS, ENCOUNTERS, FILE, PATIENTS, Dataset
 from gatehouse.functions.columns import joined
 from gatehouse.functions.text import missing_as_null
@@ -16,11 +17,10 @@ from gatehouse.operators import feedback
 from gatehouse.operators.checks import Policy
 from gatehouse.operators.gate import judge
 from gatehouse.operators.profiling import export_profile, parse_outcomes
-from gatehouse.operators.shaping import row_counts
-from gatehouse.plans import stages
+from gatehouse.scaling.shaping import row_counts
+from gatehouse.scaling.storage import materialize, scratch_path
 from gatehouse.session import in_parallel
 from gatehouse.sources.deliveries import LandedFiles, own_names
-from gatehouse.sources.storage import materialize, scratch_path
 from gatehouse.sources.tables import of_run, write_table
 from gatehouse.sources.warehouse import Warehouse
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse import stages
 from gatehouse.models import operations
 from gatehouse.operators.alerts import alerts_from, messages
 from gatehouse.operators.cascade import root_causes
-from gatehouse.plans import stages
 from gatehouse.sources.audit_trail import STAGES, AuditTrail
 from gatehouse.sources.manifest import read_manifest
 from gatehouse.sources.tables import read_table

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse import stages
 from gatehouse.datasets import CONDITIONS, DATASETS, ENCOUNTERS, FILE, SNAPSHOT_DATASETS
 from gatehouse.functions.columns import joined
 from gatehouse.models.staging import STG_CONDITIONS, STG_ENCOUNTERS, STG_PATIENTS
@@ -12,9 +13,8 @@ from gatehouse.operators import findings, offenders, profiling
 from gatehouse.operators.checks import Policy
 from gatehouse.operators.gate import judge, releases
 from gatehouse.operators.links import broken_links
-from gatehouse.plans import stages
+from gatehouse.scaling.storage import materialize
 from gatehouse.sources.deliveries import DeliveredTables
-from gatehouse.sources.storage import materialize
 from gatehouse.sources.tables import read_table
 from gatehouse.sources.warehouse import Warehouse
 

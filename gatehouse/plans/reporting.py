@@ -20,8 +20,8 @@ from gatehouse.models.marts import (
     from_input,
 )
 from gatehouse.operators.gate import judge
+from gatehouse.scaling.storage import materialize
 from gatehouse.sources.deliveries import DeliveredTables
-from gatehouse.sources.storage import materialize
 from gatehouse.sources.tables import newest_runs
 
 

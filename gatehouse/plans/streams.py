@@ -7,16 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse import stages
 from gatehouse.datasets import ENCOUNTERS, FILE, LINEAGE, PATIENTS
 from gatehouse.functions.numbers import total
 from gatehouse.models.marts import DIM_CLINICS, from_input
 from gatehouse.models.staging import STG_ENCOUNTERS, STG_PATIENTS
 from gatehouse.operators.checks import Policy
-from gatehouse.operators.shaping import union_all
-from gatehouse.plans import stages
+from gatehouse.scaling.shaping import union_all
+from gatehouse.scaling.storage import materialize
 from gatehouse.sources.deliveries import LandedFiles
 from gatehouse.sources.manifest import read_manifest
-from gatehouse.sources.storage import materialize
 from gatehouse.sources.tables import read_table
 from gatehouse.sources.warehouse import Warehouse
 from gatehouse.streaming import live_tables

@@ -10,7 +10,7 @@ from gatehouse.functions.columns import constant
 from gatehouse.models import incremental, marts, staging
 from gatehouse.models.dashboard import calendar
 from gatehouse.models.reports import standard_reports
-from gatehouse.operators.shaping import row_counts
+from gatehouse.scaling.shaping import row_counts
 from gatehouse.sources.merged_table import MergedTable
 from gatehouse.sources.tables import newest_runs, read_table
 from gatehouse.sources.warehouse import Warehouse

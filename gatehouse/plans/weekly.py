@@ -16,15 +16,16 @@ from typing import Any, TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse import stages
 from gatehouse.datasets import ENCOUNTERS, PATIENTS
 from gatehouse.functions.columns import joined
 from gatehouse.models.marts import DIM_PATIENTS, FCT_APPOINTMENTS, Star, write_star
 from gatehouse.operators.arrivals import SLA_MINUTES
 from gatehouse.operators.checks import Policy
 from gatehouse.operators.gate import judge
-from gatehouse.operators.joins import key_filter
 from gatehouse.operators.trust import Scope, known_since
-from gatehouse.plans import stages
+from gatehouse.scaling.joins import key_filter
+from gatehouse.scaling.storage import materialize
 from gatehouse.session import in_parallel
 from gatehouse.sources.audit_trail import (
     LOAD,
@@ -37,7 +38,6 @@ from gatehouse.sources.audit_trail import (
 )
 from gatehouse.sources.deliveries import LandedFiles
 from gatehouse.sources.manifest import read_manifest
-from gatehouse.sources.storage import materialize
 from gatehouse.sources.tables import empty_table, read_table
 from gatehouse.sources.warehouse import Warehouse
 

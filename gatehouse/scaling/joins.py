@@ -10,13 +10,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.sources.storage import materialize
+from gatehouse.scaling.storage import materialize
 
 # Size estimates come from compressed files. One is trusted only if it may be this many times too low.
 _ESTIMATE_MARGIN = 4
 
-# A key outside the thousand most frequent holds less than a thousandth of the rows.
-_HOT_KEYS = 1000
+# A key is hot if it alone would fill this part of an average task. One outside the thousand most
+# frequent holds less than a thousandth of the rows, and is left to Spark's adaptive skew handling.
+_HOT_PART_OF_TASK = 0.25
+_MAX_HOT_KEYS = 1000
 _HOT_KEY_SAMPLE = 0.01
 
 _MAX_PUSHED_VALUES = 1000
@@ -43,14 +45,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     A sample only decides which keys are salted; the result is complete either way. The salt is the
     input partition, which also separates identical rows and is the same when a task is retried.
     """
-    key_hash = F.xxhash64(*keys)
-    sampled = rows.select(key_hash.alias("key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
-    frequent = sampled.groupBy("key_hash").count().where("count > 1").orderBy(F.desc("count")).take(_HOT_KEYS)
-    if not frequent:
+    key_hash, salts = F.xxhash64(*keys), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = _frequent_values(rows.select(key_hash.alias("value")), share=_HOT_PART_OF_TASK / salts)
+    if not hot:
         return rows.join(lookup, list(keys), how)
 
-    is_hot = key_hash.isin([key.key_hash for key in frequent])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = key_hash.isin(hot)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -70,6 +70,14 @@ def key_filter(chosen: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: rows.where(is_listed)
 
 
+def _frequent_values(values: DataFrame, share: float) -> list[int]:
+    """The values, never null, that hold more than the share of a sample."""
+    counts = values.sample(_HOT_KEY_SAMPLE, seed=0).rollup("value").agg(F.count("*").alias("rows"))
+    top = counts.where("rows > 1").orderBy(F.desc("rows")).take(_MAX_HOT_KEYS + 1)
+    # The rollup's own row is the greatest, and counts the whole sample.
+    return [found.value for found in top if found.value is not None and found.rows > share * top[0].rows]
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which takes no credit for filters or aggregations."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.operators.joins import join_lookup
+from gatehouse.scaling.joins import join_lookup
 
 
 def with_ranks(rows: DataFrame, count: str, **scopes: Sequence[str]) -> DataFrame:

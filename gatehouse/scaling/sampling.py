@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.operators.joins import join_lookup
-from gatehouse.sources.storage import materialize
+from gatehouse.scaling.joins import join_lookup
+from gatehouse.scaling.storage import materialize
 
 _COPIES_PER_BLOCK = 10_000
 _BUCKET_BITS = 16

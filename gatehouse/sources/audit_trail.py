@@ -6,11 +6,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.functions.columns import aliased
 from gatehouse.functions.times import utc_now
-from gatehouse.operators.alerts import ALERT_COLUMNS, alerts_from, crash_alerts
 from gatehouse.session import in_parallel
 from gatehouse.sources.tables import AUDIT_COLUMNS, SCHEMAS, of_run
 from gatehouse.sources.warehouse import Table, Warehouse
@@ -19,49 +19,43 @@ from gatehouse.sources.warehouse import Table, Warehouse
 STAGES = ("SENSING", "PRE_VALIDATION", "LOAD", "DBT", "POST_VALIDATION")
 SENSING, PRE_VALIDATION, LOAD, MODEL_BUILD, POST_VALIDATION = STAGES
 
-_ALERT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ALERT_COLUMNS.items())
+_ALERT_COLUMNS = {
+    "event": "STRING",
+    "run_id": "STRING",
+    "dataset": "STRING",
+    "recorded_at": "TIMESTAMP_NTZ",
+    "row_count": "BIGINT",
+    "failed_checks": "STRING",
+    "task": "STRING",
+    "detail": "MAP<STRING, STRING>",
+}
+_ALERT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _ALERT_COLUMNS.items())
 
 
 def entries(results: DataFrame, stage: str) -> DataFrame:
-    """Stamp a stage's results, which have run_id, status and any other audit columns, for the trail."""
+    """A stage's results as audit rows, recorded now. Audit columns that they lack stay empty; others stay on."""
     not_yet = F.lit(False)
-    return results.withColumns(
-        {"stage": F.lit(stage), "notified_slack": not_yet, "notified_email": not_yet, "recorded_at": utc_now()}
-    )
+    stamp = {"stage": F.lit(stage), "notified_slack": not_yet, "notified_email": not_yet, "recorded_at": utc_now()}
+    return results.withColumns(_typed(results, AUDIT_COLUMNS) | stamp)
 
 
 @dataclass(frozen=True)
 class AuditTrail:
-    """The trail is kept twice: as JSON lines for log tools and as Parquet for queries."""
+    """The trail is kept twice: as JSON lines for log tools and as Parquet for queries.
+
+    What is appended under a `segment` name is kept once, however often that append is repeated.
+    """
 
     warehouse: Warehouse
 
-    def append(self, rows: DataFrame, segment: str | None = None, raise_alerts: bool = False) -> None:
-        """Append audit rows, and on request the alerts that they raise. Columns that they lack stay empty.
-
-        A map column `notes` adds details to the alerts. Rows appended under a `segment` name are kept
-        once, however often that append is repeated.
-        """
-        complete = _completed(rows, AUDIT_COLUMNS)
-        audit = complete.select(*AUDIT_COLUMNS)
-        writes = [(self._log, audit), (self._table, audit)]
-        if raise_alerts:
-            writes.append((self._alerts, alerts_from(complete)))
-        in_parallel(self.warehouse.spark, [partial(table.add_segment, new, segment) for table, new in writes])
-
-    def announce(self, alerts: DataFrame) -> None:
-        """Append alerts; of the `ALERT_COLUMNS`, those that they lack stay empty."""
-        self._alerts.add_segment(_completed(alerts, ALERT_COLUMNS).select(*ALERT_COLUMNS))
-
-    def report_crash(self, runs: DataFrame, stage: str, error: Exception) -> None:
-        """Raise a TASK_ERROR for each run whose stage broke off.
-
-        A FAILED post-validation row would pass for a verdict, so that stage is not logged.
-        """
-        failed = entries(runs.withColumn("status", F.lit("FAILED")), stage)
-        if stage != POST_VALIDATION:
-            self.append(failed)
-        self.announce(crash_alerts(failed, error))
+    def append(self, rows: DataFrame, segment: str | None = None) -> None:
+        audit = rows.selectExpr(*AUDIT_COLUMNS)
+        writes = [partial(table.add_segment, audit, segment) for table in (self._log, self._table)]
+        in_parallel(self.warehouse.spark, writes)
+
+    def announce(self, alerts: DataFrame, segment: str | None = None) -> None:
+        """Append alerts. Columns of the alert table that they lack stay empty."""
+        self._alerts.add_segment(alerts.select(*aliased(_typed(alerts, _ALERT_COLUMNS))), segment)
 
     def read(self, run_id: str | None = None) -> DataFrame:
         return of_run(self._table.read(SCHEMAS["run_audit"]), run_id)
@@ -85,9 +79,7 @@ class AuditTrail:
         return self.warehouse.table("audit/alerts")
 
 
-def _completed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The rows with every one of the typed columns, null where they had none."""
+def _typed(rows: DataFrame, types: Mapping[str, str]) -> dict[str, Column]:
+    """Each of the typed columns as the rows have it, or else as null."""
     given = set(rows.columns)
-    return rows.withColumns(
-        {name: F.expr(f"CAST({name if name in given else 'NULL'} AS {kind})") for name, kind in types.items()}
-    )
+    return {name: F.expr(f"CAST({name if name in given else 'NULL'} AS {kind})") for name, kind in types.items()}

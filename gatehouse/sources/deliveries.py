@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.datasets import DATASET_NAMES, DATASETS, FILE, LINEAGE, Dataset, header_name
 from gatehouse.functions import csv
 from gatehouse.functions.columns import aliased, declared
 from gatehouse.functions.times import utc_now
-from gatehouse.operators.joins import join_lookup, key_filter
-from gatehouse.operators.shaping import union_all
+from gatehouse.scaling.joins import join_lookup, key_filter
+from gatehouse.scaling.shaping import union_all
 from gatehouse.sources.tables import read_table, single_run
 
 # Which columns to read of a dataset, by the name of the role that each plays. A role that it lacks is null.
@@ -103,7 +104,7 @@ class LandedFiles:
         picked = F.expr("transform(places, place -> nullif(get(fields, place), ''))")
         return (
             join_lookup(self.lines.where("line <> ''"), headers, ["file_id"])
-            .withColumn("fields", csv.split_record(F.col("line")))
+            .withColumn("fields", _fields_of("line"))
             .withColumns({"record_fields": csv.field_count(F.col("fields")), "picked": picked})
             .selectExpr(
                 *FILE,
@@ -133,7 +134,7 @@ class LandedFiles:
         names = F.col("names")
         return (
             self.files.where(F.col("dataset").isin(*DATASET_NAMES))
-            .withColumn("names", csv.split_record(F.col("header")))
+            .withColumn("names", _fields_of("header"))
             .withColumn("names", F.when((F.col("header") != "") & F.isnotnull(csv.field_count(names)), names))
         )
 
@@ -191,5 +192,10 @@ class DeliveredTables:
 Deliveries = LandedFiles | DeliveredTables
 
 
+@cache
+def _fields_of(column: str) -> Column:
+    return csv.split_record(F.col(column))
+
+
 def _all_roles(roles_of: Roles) -> list[str]:
     return list(dict.fromkeys(role for dataset in DATASETS for role in roles_of(dataset)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, SparkSession
 
 from gatehouse.datasets import DATASETS
 from gatehouse.functions.columns import constant
-from gatehouse.sources.storage import exists
+from gatehouse.scaling.storage import exists
 from gatehouse.sources.tables import SCHEMAS, read_table, table_path
 
 # The manifest is configuration and becomes part of the plans, so its size is checked on reading.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatehouse.datasets import DATASETS
-from gatehouse.sources.storage import file_size
+from gatehouse.scaling.storage import file_size
 
 AUDIT_COLUMNS = {
     "run_id": "STRING",

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from gatehouse.datasets import FILE, Dataset
-from gatehouse.sources.storage import exists, scratch_path
+from gatehouse.scaling.storage import exists, scratch_path
 from gatehouse.sources.tables import empty_table, of_run
 
 _FORMAT_OPTIONS = {

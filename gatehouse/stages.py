@@ -15,16 +15,17 @@ from gatehouse.datasets import DATASETS, FILE, Dataset
 from gatehouse.models.marts import DIM_PATIENTS, FCT_APPOINTMENTS, MARTS, Mart, Star
 from gatehouse.models.operations import run_summaries, summary_alerts
 from gatehouse.models.reports import standard_reports
+from gatehouse.operators.alerts import alerts_from, crash_alerts
 from gatehouse.operators.arrivals import SLA_MINUTES, against_deadlines, candidates, newest
 from gatehouse.operators.checks import Policy
 from gatehouse.operators.gate import judge
-from gatehouse.operators.shaping import union_all
 from gatehouse.operators.trust import Scope, apply_rules, measure_runs
+from gatehouse.scaling.shaping import union_all
+from gatehouse.scaling.storage import materialize
 from gatehouse.session import in_parallel
 from gatehouse.sources.audit_trail import LOAD, POST_VALIDATION, PRE_VALIDATION, SENSING, AuditTrail, entries
 from gatehouse.sources.deliveries import Deliveries
 from gatehouse.sources.manifest import Manifest
-from gatehouse.sources.storage import materialize
 from gatehouse.sources.warehouse import Warehouse
 
 
@@ -39,7 +40,7 @@ def sense(
         """map('sla_deadline', string(sla_deadline), 'arrived_at', string(arrived_at),
                'minutes_late', string(minutes_late)) AS notes""",
     )
-    AuditTrail(warehouse).append(entries(results, SENSING), raise_alerts=True)
+    _log_and_announce(warehouse, entries(results, SENSING))
     return arrivals
 
 
@@ -76,7 +77,7 @@ def record_verdicts(
         warehouse.quarantine.replace_partitions(deliveries.verbatim(verdicts.where("quarantine_path IS NOT NULL")))
 
     write_manifest = partial(warehouse.manifest.replace_partitions, verdicts)
-    log = partial(AuditTrail(warehouse).append, logged, segment, raise_alerts=True)
+    log = partial(_log_and_announce, warehouse, logged, segment)
     in_parallel(warehouse.spark, [quarantine, write_manifest, log])
 
 
@@ -162,7 +163,7 @@ def record_trust(warehouse: Warehouse, verdicts: DataFrame, notes: Column) -> No
         "IF(size(failed_rules) = 0, NULL, failed_rules) AS failed_checks",
         "notes",
     )
-    AuditTrail(warehouse).append(entries(results, POST_VALIDATION), raise_alerts=True)
+    _log_and_announce(warehouse, entries(results, POST_VALIDATION))
 
 
 def summarise(warehouse: Warehouse, audit: DataFrame) -> DataFrame:
@@ -170,3 +171,20 @@ def summarise(warehouse: Warehouse, audit: DataFrame) -> DataFrame:
     summaries = materialize(run_summaries(audit))
     AuditTrail(warehouse).announce(summary_alerts(summaries))
     return summaries
+
+
+def report_crash(warehouse: Warehouse, runs: DataFrame, stage: str, error: Exception) -> None:
+    """Log that a stage broke off and raise a TASK_ERROR for each of its runs.
+
+    A FAILED post-validation row would pass for a verdict, so that stage is only announced.
+    """
+    trail, failed = AuditTrail(warehouse), entries(runs.withColumn("status", F.lit("FAILED")), stage)
+    if stage != POST_VALIDATION:
+        trail.append(failed)
+    trail.announce(crash_alerts(failed, error))
+
+
+def _log_and_announce(warehouse: Warehouse, audit: DataFrame, segment: str | None = None) -> None:
+    trail = AuditTrail(warehouse)
+    writes = [lambda: trail.append(audit, segment), lambda: trail.announce(alerts_from(audit), segment)]
+    in_parallel(warehouse.spark, writes)

@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse import stages
 from gatehouse.operators.checks import Policy
-from gatehouse.plans import stages
 from gatehouse.sources.deliveries import LandedFiles
 from gatehouse.sources.warehouse import Warehouse
 from gatehouse.streaming.sinks import drain

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gatehouse.sources.storage import count_files, file_size
+from gatehouse.scaling.storage import count_files, file_size
 from gatehouse.sources.tables import SCHEMAS, read_table, row_block, table_path
 from gatehouse.sources.warehouse import Warehouse
 

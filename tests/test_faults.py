@@ -7,8 +7,8 @@ from pyspark.errors import AnalysisException
 
 from gatehouse.datasets import DATASETS_BY_NAME
 from gatehouse.operators.gate import judge
-from gatehouse.operators.sampling import pick_rows, pick_share
 from gatehouse.plans import batches
+from gatehouse.scaling.sampling import pick_rows, pick_share
 from gatehouse.sources.deliveries import DeliveredTables
 from tests.support import RUNS, bag, history, lookup, run_sql, sound_run, write_tables
 

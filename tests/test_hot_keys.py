@@ -5,8 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gatehouse.cli import JOBS
-from gatehouse.operators.joins import join_lookup, key_filter, salted_join
-from gatehouse.operators.ranking import with_ranks
+from gatehouse.scaling.joins import join_lookup, key_filter, salted_join
+from gatehouse.scaling.ranking import with_ranks
 from tests.support import bag, run_sql
 from tests.test_jobs_match_sql import STATEMENTS
 

@@ -6,8 +6,8 @@ from random import Random
 
 import pytest
 
+from gatehouse.intake import land_folder
 from gatehouse.plans import arrivals, landing
-from gatehouse.sources.csv_folder import land_folder
 from gatehouse.sources.csv_records import read_records
 from gatehouse.sources.tables import read_table
 from tests.support import bag, csv_lines, lookup, row

@@ -1,5 +1,6 @@
 """Every job whose result is fixed against the DuckDB statement that stands beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -24,9 +25,23 @@ ORDERED_BY = {
 }
 
 
+@pytest.fixture(scope="module")
+def started(spark, request):
+    """The selected jobs, running a few at a time. On inputs this small, one alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if "started" in test.fixturenames]
+    calls = [(params["name"], request.getfixturevalue(params["data_dir"])) for params in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {call: pool.submit(run, *call) for call in calls}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name])
+def test_job_matches_its_statement(started, data_dir, name):
+    result, expected = started[name, data_dir].result(), run_sql(data_dir, STATEMENTS[name])
 
     assert result.schema.names == expected.schema.names
     assert result.schema.types == expected.schema.types

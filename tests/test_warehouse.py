@@ -13,9 +13,9 @@ from gatehouse.models.marts import FCT_APPOINTMENTS
 from gatehouse.models.staging import STG_PATIENTS
 from gatehouse.plans import landing, monitoring, quality
 from gatehouse.plans.warehouse import build_warehouse
+from gatehouse.scaling.storage import materialize, shared_folder
 from gatehouse.sources.audit_trail import AuditTrail
 from gatehouse.sources.merged_table import MergedTable
-from gatehouse.sources.storage import materialize, shared_folder
 from tests.support import (
     RUNS,
     bag,

@@ -2,9 +2,10 @@
 
 import pytest
 
+from gatehouse import stages
 from gatehouse.datasets import ENCOUNTERS
 from gatehouse.models.marts import FCT_APPOINTMENTS, read_star
-from gatehouse.plans import monitoring, reporting, stages, weekly
+from gatehouse.plans import monitoring, reporting, weekly
 from gatehouse.sources.audit_trail import STAGES, AuditTrail
 from gatehouse.sources.warehouse import Warehouse
 from tests.support import RUNS, bag, csv_lines, csv_run, landing_tables, lookup, row, uuid, write_tables

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import aliased, sums
@@ -23,7 +23,7 @@ def appointments_by_name(fact: DataFrame, dimension: DataFrame, key: str, name:
         labelled(fact.groupBy(key).count(), dimension, key, name)
         .groupBy(name)
         .agg(F.sum("count").alias("appointments"))
-        .orderBy(F.desc("appointments"))
+        .orderBy(F.desc("appointments"), name)
     )
 
 
@@ -38,7 +38,7 @@ def payer_mix(fact: DataFrame, payers: DataFrame) -> DataFrame:
     mix = materialize(per_payer.groupBy("payer_name").agg(*sums(figures)))
     all_claims = mix.agg(F.sum("total_claimed").cast("double")).scalar()
     share = F.try_divide(F.col("total_claimed").cast("double"), all_claims)
-    return mix.withColumn("claim_share", share).orderBy(F.desc("appointments"))
+    return mix.withColumn("claim_share", share).orderBy(F.desc("appointments"), "payer_name")
 
 
 def executive_overview(fact: DataFrame) -> DataFrame:
@@ -110,20 +110,6 @@ def calendar(fact: DataFrame) -> DataFrame:
     )
 
 
-def top_diagnoses_by_clinic(detail: DataFrame, fact: DataFrame, clinics: DataFrame, top: int = 5) -> DataFrame:
-    """The most frequent diagnosis codes of each known clinic; a re-sent encounter counts once."""
-    seen_at = fact.select("encounter_id", "clinic_key").dropna().distinct()
-    coded = detail.select("encounter_id", "condition_code", "patient_key").where("condition_code IS NOT NULL")
-    most_frequent_first = Window.partitionBy("clinic_key").orderBy(F.desc("diagnosis_count"), "condition_code")
-    ranked = (
-        join_lookup(coded, seen_at, ["encounter_id"])
-        .groupBy("clinic_key", "condition_code")
-        .agg(F.count("*").alias("diagnosis_count"), F.count_distinct("patient_key").alias("distinct_patients"))
-        .select(F.row_number().over(most_frequent_first).alias("diagnosis_rank"), "*")
-    )
-    return labelled(ranked.where(F.col("diagnosis_rank") <= top), clinics, "clinic_key", "clinic_name")
-
-
 def utilization(fact: DataFrame, patients: DataFrame, payers: DataFrame) -> DataFrame:
     """Appointments of known patients by age band at the visit, gender and payer ownership."""
     age = F.col("age")

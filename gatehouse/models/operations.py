@@ -63,12 +63,15 @@ def summary_alerts(summaries: DataFrame) -> DataFrame:
 
 
 def rejected_or_skipped(audit: DataFrame) -> DataFrame:
-    """Every entry, of any stage, in which a dataset was rejected or skipped, newest first."""
+    """Every entry, of any stage, in which a dataset was rejected or skipped, newest first.
+
+    A sort keeps equal keys in one task, so ties go by input partition; a backlog logs many rows at one time.
+    """
     return (
         audit.where("status IN ('REJECTED', 'SKIPPED')")
         .withColumn("failed_checks", joined("failed_checks"))
         .select(*FILE, "stage", "status", "failed_checks", "quarantine_path", "recorded_at")
-        .orderBy(F.desc("recorded_at"))
+        .orderBy(F.desc("recorded_at"), F.spark_partition_id())
     )
 
 

@@ -61,17 +61,14 @@ def monthly_trends(fact: DataFrame) -> DataFrame:
     )
 
 
-def diagnosis_counts(detail: DataFrame) -> DataFrame:
-    """How often each diagnosis was recorded, and for how many different patients."""
-    return detail.groupBy("condition_code", "condition_description").agg(
+def top_diagnoses(detail: DataFrame) -> DataFrame:
+    """How often each diagnosis was recorded and for how many different patients, the most frequent first."""
+    diagnosis = ["condition_code", "condition_description"]
+    counts = detail.groupBy(*diagnosis).agg(
         F.count("*").alias("diagnosis_count"),
         F.count_distinct("patient_key").alias("distinct_patients"),
     )
-
-
-def top_diagnoses(detail: DataFrame) -> DataFrame:
-    """All `diagnosis_counts`, the most frequent first."""
-    return diagnosis_counts(detail).orderBy(F.desc("diagnosis_count"))
+    return counts.orderBy(F.desc("diagnosis_count"), *diagnosis)
 
 
 def standard_reports(star: Star) -> dict[str, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.datasets import ENCOUNTERS, ORGANIZATIONS
-from gatehouse.models import dashboard, reports
+from gatehouse.models import dashboard, diagnoses, reports
 from gatehouse.models.marts import (
     CONDITIONS_DETAIL,
     DIM_CLINICS,
@@ -96,7 +96,7 @@ def provider_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_diagnoses_by_clinic(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """Find the most common diagnoses of each clinic, following them through their appointments."""
     detail, fact = (from_input(spark, data_dir, mart) for mart in (CONDITIONS_DETAIL, FCT_APPOINTMENTS))
-    return dashboard.top_diagnoses_by_clinic(detail, fact, _clinic_names(spark, data_dir), top)
+    return diagnoses.top_by_clinic(detail, fact, _clinic_names(spark, data_dir), top)
 
 
 def utilization_by_patient_group(spark: SparkSession, data_dir: str) -> DataFrame:

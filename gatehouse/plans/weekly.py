@@ -136,7 +136,7 @@ class WeeklyJob:
             try:
                 return step(*arguments)
             except Exception as error:
-                self._trail.report_crash(self._landed.runs(), stage, error)
+                stages.report_crash(self._warehouse, self._landed.runs(), stage, error)
                 if retries_left == 0:
                     raise
                 _log.warning("stage %s failed and is tried again", stage, exc_info=True)

@@ -9,7 +9,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 # Everything that this process puts into the shared folder lies below this one name.
-_OWN_FOLDER = f"gatehouse-{uuid4().hex}"
+_OWN_NAME = f"gatehouse-{uuid4().hex}"
+_own_folders: set[str] = set()
 
 
 class Entry(NamedTuple):
@@ -36,13 +37,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that has never been used."""
-    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{_OWN_NAME}"
+    _own_folders.add(folder)
+    return f"{folder}/{purpose}-{uuid4().hex}"
 
 
 def remove_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Frames that read from it become invalid."""
-    file_system, path = _resolve(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
-    file_system.delete(path, True)
+    """Remove the scratch folder that this process made, if any. Frames that read from it become invalid."""
+    while _own_folders:
+        file_system, path = _resolve(spark, _own_folders.pop())
+        file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """What keeps large and skewed inputs from landing in one task gives the same results as the plain way."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gatehouse.cli import JOBS
+from gatehouse.models import diagnoses
 from gatehouse.scaling.joins import join_lookup, key_filter, salted_join
 from gatehouse.scaling.ranking import with_ranks
-from tests.support import bag, run_sql
+from tests.support import bag, row, run_sql, uuid, write_tables
 from tests.test_jobs_match_sql import STATEMENTS
 
 ROWS = 30_000
@@ -75,6 +78,36 @@ def test_ranks_equal_those_of_a_window(spark):
     assert bag(with_ranks(rows, "visits", overall=[], local=["clinic"])) == bag(expected)
 
 
+def test_placeholder_encounter_ids_are_not_paired_with_every_clinic(spark, tmp_path, monkeypatch):
+    random, clinics = Random(0), range(40)
+    visits = [row("encounters", number, organization=uuid(random.choice(clinics[2:]))) for number in range(3000)]
+    for placeholder, users in (("", clinics[:30]), ("NA", clinics[20:35])):
+        visits += [row("encounters", id=placeholder, organization=uuid(random.choice(users))) for _ in range(2000)]
+    encounters = [*map(uuid, random.choices(range(3000), k=4000)), *[""] * 150, *["NA"] * 50]
+    patients, codes = [None, *map(uuid, range(12))], [str(code) for code in range(60)]
+    data_dir = write_tables(
+        tmp_path,
+        organizations=[row("organizations", number) for number in clinics[1:]],
+        encounters=visits,
+        conditions=[
+            row("conditions", encounter=encounter, patient=random.choice(patients), code=random.choice(codes))
+            for encounter in encounters
+        ],
+    )
+    joined = []
+
+    def recorded_join(*arguments):
+        joined.append(join_lookup(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(diagnoses, "join_lookup", recorded_join)
+
+    result = JOBS["top_diagnoses_by_clinic"](spark, data_dir)
+
+    assert bag(result) == bag(run_sql(data_dir, STATEMENTS["top_diagnoses_by_clinic"]))
+    assert max(pairs.count() for pairs in joined) <= len(encounters)
+
+
 @pytest.mark.parametrize(
     "name",
     [

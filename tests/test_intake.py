@@ -80,6 +80,11 @@ def test_the_gate_tells_an_empty_file_from_an_absent_one(spark, landed_dir):
     }
 
 
+def test_a_mistyped_drop_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        land_folder(spark, str(tmp_path / "nowhere"), str(tmp_path / "tables"))
+
+
 def test_an_export_is_unpacked_into_text_tables(spark, landed_dir, tmp_path):
     files = landing.unpack_export(spark, landed_dir, out_dir=str(tmp_path))
 

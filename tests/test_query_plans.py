@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on large inputs."""
 
 import re
+from random import Random
 
 import pytest
 
@@ -77,7 +78,7 @@ def test_a_filter_on_typed_values_does_not_parse_them_again(spark, sample_dir, e
 
 
 def test_only_a_table_that_one_task_would_read_is_spread(spark, tmp_path, explain):
-    rows = [row("encounters", number, description=str(7**number % 10**60)) for number in range(100, 25_000)]
+    rows = [row("encounters", number, description=Random(number).randbytes(200).hex()) for number in range(10_000)]
     one_file = read_table(spark, write_tables(tmp_path / "one", encounters=rows), "encounters", spread=True)
     for part in (rows[:100], rows[100:]):
         add_part(tmp_path / "many", "encounters", part)

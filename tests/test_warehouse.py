@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ from gatehouse.models.marts import FCT_APPOINTMENTS
 from gatehouse.models.staging import STG_PATIENTS
 from gatehouse.plans import landing, monitoring, quality
 from gatehouse.plans.warehouse import build_warehouse
-from gatehouse.scaling.storage import materialize, shared_folder
+from gatehouse.scaling.storage import materialize, remove_scratch, shared_folder
 from gatehouse.sources.audit_trail import AuditTrail
 from gatehouse.sources.merged_table import MergedTable
 from tests.support import (
@@ -148,6 +149,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert path.removeprefix("file://").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_own_scratch_folder_is_removed(spark):
+    foreign = Path(shared_folder(spark), "gatehouse-of-another-process")
+    foreign.mkdir()
+    materialize(spark.range(1))
+
+    remove_scratch(spark)
+
+    assert list(foreign.parent.glob("gatehouse-*")) == [foreign]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 

@@ -32,7 +32,7 @@ _ROSTER_COLUMNS = (
 def read_landing_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the parseable patient files as the checks see them: by header name, markers as null."""
     landed = LandedFiles.read(spark, data_dir)
-    rosters = landed.narrowed_to(landed.files.where(f"dataset = '{PATIENTS.name}'"))
+    rosters = landed.narrowed_to(landed.files.where(F.col("dataset") == PATIENTS.name))
     broken = rosters.records().where("malformed").select(*FILE).distinct()
     parseable = replace(rosters, files=rosters.files.join(broken, FILE, "left_anti"))
     values = (missing_as_null(F.col(name)).alias(name) for name in _ROSTER_COLUMNS)

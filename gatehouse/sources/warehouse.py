@@ -80,16 +80,20 @@ class Table:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
 
     def replace_run(self, rows: DataFrame, run_id: str) -> None:
-        """Make `rows` all that the table holds for one run, even if there are none."""
-        if of_run(self.read(rows.schema), run_id).isEmpty():
+        """Make `rows` all that the table holds for one run, even if there are none.
+
+        Rows go through `replace_partitions`, which stages each write in a new folder and so never takes
+        in what a killed one left behind. It cannot empty a partition; only an insert that names it can.
+        """
+        if not rows.isEmpty():
             self.replace_partitions(rows)
-            return
-        self.spark.sql(
-            "INSERT OVERWRITE {target} PARTITION (run_id = :run_id) SELECT * FROM {source}",
-            args={"run_id": run_id},
-            target=self._scan(rows.schema),
-            source=rows.drop("run_id"),
-        )
+        elif not of_run(self.read(rows.schema), run_id).isEmpty():
+            self.spark.sql(
+                "INSERT OVERWRITE {target} PARTITION (run_id = :run_id) SELECT * FROM {nothing}",
+                args={"run_id": run_id},
+                target=self._scan(rows.schema),
+                nothing=rows.drop("run_id"),
+            )
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").save(self.path)

@@ -1,5 +1,6 @@
 """Writes that can be repeated, and merges that can break off."""
 
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -53,9 +54,22 @@ def test_any_text_can_name_a_run(spark, warehouse, run_id):
     table.replace(frame(spark, schema, [{"value": "old", "run_id": run_id}, {"value": "kept", "run_id": "7"}]))
 
     table.replace_run(frame(spark, schema, [{"value": "new", "run_id": run_id}]), run_id)
-
     assert lookup(table.read(schema), "run_id", "value") == {run_id: "new", "7": "kept"}
 
+    table.replace_run(frame(spark, schema, []), run_id)
+    assert lookup(table.read(schema), "run_id", "value") == {"7": "kept"}
+
+
+def test_task_output_left_by_a_killed_write_is_not_taken_in(spark, warehouse):
+    rows = frame(spark, "value STRING, run_id STRING", [{"value": "once", "run_id": "7"}])
+    table = warehouse.table("notes", ["run_id"])
+    table.replace(rows)
+    shutil.copytree(f"{table.path}/run_id=7", f"{table.path}/_temporary/0/task_0_0000_m_000000/run_id=7")
+
+    table.replace_run(rows, "7")
+
+    assert table.read(rows.schema).count() == 1
+
 
 def test_gating_twice_leaves_the_same_quarantine_and_manifest(spark, warehouse, tmp_path):
     lines = ["Id,NAME", 'x,"cut off', "", "", "a\r\nb"]

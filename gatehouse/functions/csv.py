@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.text import matches
 
+# Options for Spark's CSV writer, which by default would escape with backslashes and trim values.
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 _QUOTED_TEXT = r'(?>[^"]*)(?:""(?>[^"]*))*+'
 _UP_TO_COMMA = r"(?>[^,]*)"
 
@@ -42,13 +45,8 @@ def ends_inside_quotes(text: Column) -> Column:
 
 
 def join_record(columns: Iterable[str]) -> Column:
-    """A fully quoted record of the columns, in which null is an empty field."""
-    return F.array_join(F.transform(F.array(*columns), _quoted), ",", "")
-
-
-def _quoted(value: Column) -> Column:
-    quote = F.lit('"')
-    return F.concat(quote, F.replace(value, quote, F.lit('""')), quote)
+    """A record of the columns, in which null is an empty field."""
+    return F.to_csv(F.struct(*columns), DIALECT)
 
 
 def _unquoted(piece: Column) -> Column:

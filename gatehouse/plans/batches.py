@@ -25,6 +25,7 @@ from gatehouse.operators import faults, slicing
 from gatehouse.operators.checks import count_records
 from gatehouse.operators.faults import SEED
 from gatehouse.operators.gate import in_bounds
+from gatehouse.scaling.shaping import union_all
 from gatehouse.scaling.storage import materialize, scratch_path
 from gatehouse.session import in_parallel
 from gatehouse.sources.deliveries import DeliveredTables, LandedFiles
@@ -37,17 +38,11 @@ def slice_weekly_batches(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, weeks: int | None = None
 ) -> DataFrame:
     """Split a history, or its latest `weeks`, into weekly CSV deliveries and count the rows of each."""
-    history = DeliveredTables.read(spark, data_dir).tables
+    tables = DeliveredTables.read(spark, data_dir, SNAPSHOT_DATASETS).tables
     folders = WeekFolders(spark, out_dir or scratch_path(spark, "weeks"))
-    encounters, conditions = slicing.by_week(history[ENCOUNTERS], history[CONDITIONS], weeks)
-    sizes, *_ = in_parallel(
-        spark,
-        [
-            partial(materialize, slicing.week_sizes(encounters, conditions)),
-            partial(folders.write_weeks, encounters, conditions),
-            *(partial(folders.write_snapshot, dataset, history[dataset]) for dataset in SNAPSHOT_DATASETS),
-        ],
-    )
+    snapshots = [partial(folders.write_snapshot, dataset, rows) for dataset, rows in tables.items()]
+    sliced, *_ = in_parallel(spark, [partial(_write_weeks, folders, data_dir, weeks), *snapshots])
+    sizes = materialize(slicing.week_sizes(*sliced))
     folders.write_header_only(CONDITIONS, sizes.where("condition_count = 0"))
     return sizes
 
@@ -55,15 +50,13 @@ def slice_weekly_batches(
 def slice_recent_weeks(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, weeks: int = 8) -> DataFrame:
     """Cut the latest weeks out of the history, as Parquet with lineage, and list the rows written."""
     folders = WeekFolders(spark, out_dir or scratch_path(spark, "weeks"), "parquet")
-    encounters, conditions = (read_table(spark, data_dir, dataset.name) for dataset in (ENCOUNTERS, CONDITIONS))
-    folders.write_weeks(*slicing.by_week(encounters, conditions, weeks))
-    encounters, conditions = (
-        folders.read(dataset).selectExpr(
-            "week_start", "dataset", "run_id", f"{column} AS encounter_id", "patient", "code", "start_time"
+    _write_weeks(folders, data_dir, weeks)
+    return union_all(
+        folders.read(dataset).select(
+            "week_start", "dataset", "run_id", F.col(column).alias("encounter_id"), "patient", "code", "start_time"
         )
         for dataset, column in ((ENCOUNTERS, "id"), (CONDITIONS, "encounter"))
     )
-    return encounters.unionByName(conditions)
 
 
 def inject_fault(
@@ -148,3 +141,13 @@ def dirty_batch_drill(
         .select(*FILE, "row_count", "rows_corrupted", "status", "rows_loaded")
         .fillna(0)
     )
+
+
+def _write_weeks(folders: WeekFolders, data_dir: str, weeks: int | None) -> tuple[DataFrame, DataFrame]:
+    """Write the encounters and conditions of each week, and return them with their week_start."""
+    history = DeliveredTables.read(folders.spark, data_dir, [ENCOUNTERS, CONDITIONS]).tables
+    encounters = slicing.encounters_by_week(history[ENCOUNTERS], weeks)
+    date_conditions = partial(slicing.conditions_by_week, history[CONDITIONS], encounters)
+    conditions, _ = in_parallel(folders.spark, [date_conditions, partial(folders.write_encounters, encounters)])
+    folders.add_conditions(conditions)
+    return encounters, conditions

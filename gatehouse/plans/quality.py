@@ -70,7 +70,7 @@ def mark_duplicate_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failing_encounter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the encounters that get their file rejected, with the checks that each one breaks."""
-    rows = offenders.failing_rows(read_table(spark, data_dir, ENCOUNTERS.name), ENCOUNTERS)
+    rows = offenders.failing_rows(read_table(spark, data_dir, ENCOUNTERS.name, spread=True), ENCOUNTERS)
     return rows.select("run_id", "id", "start_time", "stop_time", "patient", "encounterclass", "failed_checks")
 
 

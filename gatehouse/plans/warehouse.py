@@ -80,7 +80,7 @@ def dim_payers(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dashboard's calendar, from the first appointment to the last without gaps."""
-    return calendar(marts.from_input(spark, data_dir, marts.FCT_APPOINTMENTS, "start_ts"))
+    return calendar(marts.from_input(spark, data_dir, marts.FCT_APPOINTMENTS, "start_ts", spread=True))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:

@@ -14,18 +14,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.datasets import CONDITIONS, DATASETS, ENCOUNTERS, LINEAGE, SNAPSHOT_DATASETS, Dataset, header_name
+from gatehouse.functions.csv import DIALECT
 from gatehouse.functions.times import utc_now
 from gatehouse.sources.deliveries import DeliveredTables
 
-# The dialect of the deliveries; by default Spark would escape with backslashes and trim values.
-_CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
-    "lineSep": "\n",
-}
+_CSV_OPTIONS = {**DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n"}
 _FOLDERS = ("week_start", "dataset")
 
 
@@ -37,15 +30,12 @@ class WeekFolders:
     root: str
     file_format: str = "csv"
 
-    def write_weeks(self, encounters: DataFrame, conditions: DataFrame) -> None:
-        """Replace all weeks by rows that carry their week_start.
+    def write_encounters(self, rows: DataFrame) -> None:
+        """Replace the table of weeks by encounters that carry their week_start. This comes first."""
+        self._write_weeks(ENCOUNTERS, rows, "overwrite")
 
-        Rebalancing gives a small week one file and splits a large one over many tasks.
-        """
-        for dataset, rows, mode in ((ENCOUNTERS, encounters, "overwrite"), (CONDITIONS, conditions, "append")):
-            filed = rows.select(*self._stored_columns(dataset), "week_start", F.lit(dataset.name).alias("dataset"))
-            writer = self._writer(filed.hint("rebalance", "week_start")).partitionBy(*_FOLDERS)
-            writer.mode(mode).save(f"{self.root}/weeks")
+    def add_conditions(self, rows: DataFrame) -> None:
+        self._write_weeks(CONDITIONS, rows, "append")
 
     def write_header_only(self, dataset: Dataset, weeks: DataFrame) -> None:
         """Give each of the weeks a CSV file without records, which a gate tells from a missing one."""
@@ -55,8 +45,8 @@ class WeekFolders:
         files.write.partitionBy(*_FOLDERS).mode("append").csv(f"{self.root}/weeks", sep="\t")
 
     def write_snapshot(self, dataset: Dataset, rows: DataFrame) -> None:
-        writer = self._writer(rows.select(*self._stored_columns(dataset)))
-        writer.mode("overwrite").save(f"{self.root}/snapshots/{dataset.name}")
+        stored = rows.select(*self._stored_columns(dataset))
+        self._writer(stored).mode("overwrite").save(f"{self.root}/snapshots/{dataset.name}")
 
     def read(self, dataset: Dataset) -> DataFrame:
         """A dataset under its table column names; encounters and conditions have their week_start."""
@@ -81,12 +71,17 @@ class WeekFolders:
 
     @property
     def _options(self) -> dict[str, str]:
-        return _CSV_DIALECT if self.file_format == "csv" else {}
+        return _CSV_OPTIONS if self.file_format == "csv" else {}
 
     def _stored_columns(self, dataset: Dataset) -> list[Column | str]:
         if self.file_format == "csv":
             return [F.col(name).alias(header_name(name)) for name in dataset.columns]
         return [*dataset.columns, *LINEAGE]
 
+    def _write_weeks(self, dataset: Dataset, rows: DataFrame, mode: str) -> None:
+        """Rebalancing gives a small week one file and splits a large one over many tasks."""
+        filed = rows.select(*self._stored_columns(dataset), "week_start", F.lit(dataset.name).alias("dataset"))
+        self._writer(filed.hint("rebalance", "week_start")).partitionBy(*_FOLDERS).mode(mode).save(f"{self.root}/weeks")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(partitionOverwriteMode="static", **self._options)

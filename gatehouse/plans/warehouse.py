@@ -111,8 +111,8 @@ def upsert_dim_patients(spark: SparkSession, data_dir: str, *, warehouse_dir: st
     """
     newest = newest_runs(spark, data_dir, PATIENTS.name)
     snapshots, is_new = read_table(spark, data_dir, PATIENTS.name, spread=True), F.col("run_id").isin(newest)
-    table = MergedTable(Warehouse.open(spark, warehouse_dir), "dim_patients")
-    if not table.version():
+    table = MergedTable(Warehouse.open(spark, warehouse_dir), "dim_patients", ["patient_key"])
+    if not table.exists():
         incremental.merge_patients(table, snapshots.where(~is_new), _UPSERT_COLUMNS)
     stored = incremental.merge_patients(table, snapshots.where(is_new), _UPSERT_COLUMNS)
     action = F.when(F.col("first_run_id").isin(newest), "inserted").when(is_new, "updated").otherwise("kept")
@@ -127,7 +127,7 @@ def refresh_monthly_trends(spark: SparkSession, data_dir: str, *, warehouse_dir:
     fact = marts.from_input(spark, data_dir, marts.FCT_APPOINTMENTS, spread=True)
     is_new = F.col("run_id").isin(newest_runs(spark, data_dir, ENCOUNTERS.name))
     table = MergedTable(Warehouse.open(spark, warehouse_dir), "monthly_trends")
-    if not table.version():
+    if not table.exists():
         incremental.merge_monthly_trends(table, fact.where(~is_new))
     return incremental.merge_monthly_trends(table, fact.where(is_new))
 

@@ -20,6 +20,11 @@ class Entry(NamedTuple):
     modified_millis: int
 
 
+class FolderSize(NamedTuple):
+    files: int
+    size_bytes: int
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -72,10 +77,11 @@ def file_size(spark: SparkSession, location: str) -> int | None:
     return None if status.isDirectory() else status.getLen()
 
 
-def count_files(spark: SparkSession, location: str) -> int:
-    """The number of files below a folder, markers such as _SUCCESS included."""
+def folder_size(spark: SparkSession, location: str) -> FolderSize:
+    """What lies below a folder, markers such as _SUCCESS included."""
     file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getFileCount()
+    summary = file_system.getContentSummary(path)
+    return FolderSize(summary.getFileCount(), summary.getLength())
 
 
 def list_entries(spark: SparkSession, glob: str) -> list[Entry]:

@@ -12,8 +12,10 @@ from gatehouse.functions.times import week_start
 from gatehouse.models.incremental import latest_patients, patient_versions
 from gatehouse.models.marts import FCT_APPOINTMENTS
 from gatehouse.models.operations import last_entry
+from gatehouse.models.reports import labelled
 from gatehouse.operators.arrivals import SLA_MINUTES, against_deadlines, candidates, newest
 from gatehouse.sources.manifest import Manifest
+from gatehouse.sources.merged_table import MergedTable
 from gatehouse.sources.warehouse import Warehouse
 from gatehouse.streaming.sinks import drain, merge_stream
 
@@ -36,13 +38,14 @@ def patient_dimension(patients: DataFrame, warehouse: Warehouse, tie_order: Sequ
         return latest_patients(versions, tie_order, rows_seen=F.sum("rows_seen"))
 
     changes = patient_versions(patients).selectExpr("*", "1L AS rows_seen")
-    return merge_stream(changes, warehouse, "live_patients", combine)
+    return merge_stream(changes, MergedTable(warehouse, "live_patients", ["patient_key"]), combine)
 
 
 def clinic_activity(encounters: DataFrame, clinics: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Appointments, claim cost and late rows per known clinic and week.
 
     The stored table also keeps the totals of unknown clinics, which count once the clinic is delivered.
+    A stored week has the names that its last merge saw; the result has the present ones.
     """
     group = ["clinic_key", "appointment_week"]
     is_late = F.datediff(F.col("loaded_at").cast("date"), "appointment_week") >= LATE_AFTER_DAYS
@@ -61,19 +64,22 @@ def clinic_activity(encounters: DataFrame, clinics: DataFrame, warehouse: Wareho
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*group).agg(*sums(figures)).join(names, "clinic_key", "left")
 
-    report = merge_stream(changes, warehouse, "clinic_activity", combine)
-    return report.where("is_known").select("clinic_key", "clinic_name", "appointment_week", *figures)
+    report = merge_stream(changes, MergedTable(warehouse, "clinic_activity", ["appointment_week"]), combine)
+    return labelled(report.select(*group, *figures), clinics, "clinic_key", "clinic_name")
 
 
 def arrival_board(
     listing: DataFrame, schedule: DataFrame, manifest: Manifest, warehouse: Warehouse, sla_minutes: int = SLA_MINUTES
 ) -> DataFrame:
-    """The newest file of every scheduled run and dataset, judged against its deadline."""
+    """The newest file of every scheduled run and dataset, judged against its deadline.
+
+    The board also lists what has not come, so every batch renews all of it from the schedule.
+    """
 
     def combine(files: DataFrame) -> DataFrame:
         return against_deadlines(schedule, manifest, newest(files), sla_minutes)
 
-    return merge_stream(candidates(listing, manifest), warehouse, "arrivals", combine)
+    return merge_stream(candidates(listing, manifest), MergedTable(warehouse, "arrivals"), combine)
 
 
 def status_board(audit: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -85,4 +91,4 @@ def status_board(audit: DataFrame, warehouse: Warehouse) -> DataFrame:
         return latest.select(*group, "last.*", "entries")
 
     changes = audit.selectExpr(*group, "status", "row_count", "recorded_at", "1L AS entries")
-    return merge_stream(changes, warehouse, "run_status", combine)
+    return merge_stream(changes, MergedTable(warehouse, "run_status", ["run_id"]), combine)

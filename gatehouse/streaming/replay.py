@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gatehouse.scaling.storage import count_files, file_size
+from gatehouse.scaling.storage import file_size, folder_size
 from gatehouse.sources.tables import SCHEMAS, read_table, row_block, table_path
 from gatehouse.sources.warehouse import Warehouse
 
 BATCHES = 3
 
+_MAX_FILES_PER_BATCH = 20_000
 _BYTES_PER_FILE = 1024 * 1024
 _ROWS_PER_BLOCK = 100_000
 
@@ -26,16 +27,17 @@ def follow(spark: SparkSession, folder: str, schema: str | StructType, files_per
 def replay_table(
     warehouse: Warehouse, data_dir: str, name: str, together: Sequence[str], columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """Columns of an input table as a stream of about `BATCHES` batches.
+    """Columns of an input table as a stream of about `BATCHES` batches, or more if it is very large.
 
-    A table that is a folder is followed where it lies, so later calls pick up its new files. A table
-    that is a single file cannot be followed or split into batches, so it goes through the inbox. There,
-    neighbouring rows that agree in the `together` columns share a file.
+    A table that is a folder is followed where it lies, so later calls pick up its new files. It must be
+    append-only: a rewritten file would count as new. A table that is a single file cannot be followed or
+    split into batches, so it goes through the inbox. There, neighbouring rows that agree in the
+    `together` columns share a file.
     """
     spark, path = warehouse.spark, table_path(data_dir, name)
     size = file_size(spark, path)
     if size is None:
-        files_per_batch = max(math.ceil(count_files(spark, path) / BATCHES), 1)
+        files_per_batch = min(math.ceil(max(folder_size(spark, path).files, 1) / BATCHES), _MAX_FILES_PER_BATCH)
         return follow(spark, path, SCHEMAS[name], files_per_batch).select(*columns)
     tasks = min(math.ceil(size / BATCHES / _BYTES_PER_FILE), spark.sparkContext.defaultParallelism)
     rows = read_table(spark, data_dir, name).repartition(BATCHES * tasks, *together, row_block(_ROWS_PER_BLOCK))

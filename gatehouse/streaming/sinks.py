@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from gatehouse.sources.merged_table import MergedTable
+from gatehouse.sources.merged_table import Combine, MergedTable
 from gatehouse.sources.tables import empty_table
 from gatehouse.sources.warehouse import Warehouse
 
@@ -18,21 +16,17 @@ def drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def merge_stream(
-    changes: DataFrame, warehouse: Warehouse, name: str, combine: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Fold a stream into the `MergedTable` of this name, batch by batch, and return the table.
+def merge_stream(changes: DataFrame, table: MergedTable, combine: Combine) -> DataFrame:
+    """Merge a stream into a table, batch by batch, and return the table.
 
-    `combine` gets the stored rows and a batch together, both with the columns of `changes`, and
-    returns the new table; it may add derived columns. A batch is published under its own number,
-    so one that Spark replays after a stop is recognised and passed over.
+    The table records each batch's number, so one that Spark replays after a stop is passed over.
     """
-    table = MergedTable(warehouse, name)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.version() <= batch_id:
-            table.publish(batch_id + 1, rows=combine(table.read(changes.schema).unionByName(batch)))
+        last_merged = table.progress()
+        if last_merged is None or last_merged < batch_id:
+            table.merge(batch, combine, progress=batch_id)
 
-    drain(changes.writeStream.foreachBatch(merge), warehouse, name)
-    without_rows = combine(empty_table(warehouse.spark, changes.schema))
-    return table.read(without_rows.schema) if table.version() else without_rows
+    drain(changes.writeStream.foreachBatch(merge), table.warehouse, table.name)
+    without_changes = combine(empty_table(changes.sparkSession, changes.schema))
+    return table.read(without_changes.schema) if table.exists() else without_changes

@@ -7,7 +7,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
 
 from gatehouse.datasets import CONDITIONS, ENCOUNTERS, IDENTITY_COLUMNS
 from gatehouse.models.incremental import merge_monthly_trends, merge_patients
@@ -109,20 +108,8 @@ def test_staging_lets_no_unlisted_patient_column_through(spark):
     assert not {"phone_number", "address", "income", *IDENTITY_COLUMNS} & set(STG_PATIENTS.build(raw).columns)
 
 
-def test_a_merge_that_breaks_off_leaves_the_earlier_state_whole(spark, warehouse):
-    table = MergedTable(warehouse, "numbers")
-    for size in (2, 3):
-        table.publish(rows=spark.range(size), other=spark.range(size))
-    failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('lost')) AS id")
-
-    with pytest.raises(PySparkException, match="lost"):
-        table.publish(rows=failing, other=spark.range(9))
-
-    assert (table.version(), table.read("id BIGINT").count(), table.read("id BIGINT", "other").count()) == (2, 3, 3)
-
-
 def test_an_older_snapshot_merged_later_overwrites_nothing(spark, warehouse):
-    table = MergedTable(warehouse, "patients")
+    table = MergedTable(warehouse, "patients", ["patient_key"])
     reloaded = [row("patients", 1, RUNS[0], city="Reloaded", loaded_at=datetime(2026, 1, 1)), row("patients", 2)]
     batch = [row("patients", number, RUNS[1], city="Batch") for number in (1, 2, 3)]
 

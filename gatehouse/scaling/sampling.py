@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatehouse.scaling.joins import join_lookup
+from gatehouse.scaling.joins import join_lookup, key_filter
+from gatehouse.scaling.shaping import union_all
 from gatehouse.scaling.storage import materialize
 
 _COPIES_PER_BLOCK = 10_000
@@ -19,16 +20,18 @@ _BUCKET_BITS = 16
 def pick_rows(rows: DataFrame, count: int, seed: int) -> DataFrame:
     """Add `pick`: 0, 1, ... on `count` rows of each run (all if it has fewer), null on the others.
 
-    Spark applies the rank limit before the shuffle, so a task sends on `count` draws per run.
+    The picks are made among fingerprints, and Spark applies the rank limit before its shuffle. Of the
+    rows themselves, only picked ones that have identical copies are shuffled, to tell them apart.
     """
-    drawn = _with_draws(rows, seed)
+    marked, alike = _with_fingerprints(rows, seed), ["run_id", "_fingerprint"]
     place = F.row_number().over(Window.partitionBy("run_id").orderBy("_draw"))
-    picks = (
-        drawn.select("run_id", "_draw", place.alias("place"))
-        .where(F.col("place") <= count)
-        .selectExpr("run_id", "_draw", "place - 1 AS pick")
-    )
-    return join_lookup(drawn, picks, ["run_id", "_draw"], "left").select(*rows.columns, "pick")
+    picks = materialize(_with_draws(marked.select(alike)).withColumn("_place", place).where(F.col("_place") <= count))
+    unambiguous = join_lookup(marked, picks, alike, "left").where("_copies IS NULL OR _copies = 1")
+
+    repeated = picks.where("_copies > 1")
+    copies = _with_draws(join_lookup(key_filter(repeated, "run_id")(marked), repeated, alike, "left_semi"))
+    placed = union_all([unambiguous, join_lookup(copies, picks, [*alike, "_copies", "_draw"], "left")])
+    return placed.selectExpr(*rows.columns, "_place - 1 AS pick")
 
 
 def pick_share(rows: DataFrame, one_in: int, seed: int) -> DataFrame:
@@ -37,7 +40,7 @@ def pick_share(rows: DataFrame, one_in: int, seed: int) -> DataFrame:
     No run is ever sorted. A histogram of its draws shows which of 65,536 buckets holds the last
     picked draw, and only that bucket is ranked.
     """
-    drawn = _with_draws(rows, seed)
+    drawn = materialize(_with_draws(_with_fingerprints(rows, seed)))
     draws = drawn.select("run_id", "_draw", F.shiftright("_draw", 64 - _BUCKET_BITS).alias("bucket"))
     run = Window.partitionBy("run_id")
     wanted = F.greatest(F.floor(F.sum("count").over(run) / one_in), F.lit(1))
@@ -57,21 +60,24 @@ def pick_share(rows: DataFrame, one_in: int, seed: int) -> DataFrame:
     return join_lookup(drawn, cutoffs, ["run_id"]).selectExpr(*rows.columns, "_draw <= _cutoff AS picked")
 
 
-def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
-    """Identical rows are counted, then dealt out again with numbers; a huge group by many tasks."""
+def _with_fingerprints(rows: DataFrame, seed: int) -> DataFrame:
+    # The hash skips nulls, so their places are hashed too.
+    return rows.withColumn("_fingerprint", F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns)))
+
+
+def _with_draws(marked: DataFrame) -> DataFrame:
+    """Identical rows are counted, then dealt out again with a draw each; a huge group by many tasks."""
     copies, first, block = F.col("count"), F.col("first_copy"), F.lit(_COPIES_PER_BLOCK)
     zero = F.lit(0).cast("bigint")
-    groups = rows.groupBy(F.struct(*rows.columns).alias("row")).count()
+    groups = marked.groupBy(F.struct(*marked.columns).alias("row")).count()
     few = groups.where(copies <= block).withColumn("first_copy", zero)
     many = (
         groups.where(copies > block)
         .withColumn("first_copy", F.explode(F.sequence(zero, copies - 1, block)))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, first)
+        .repartition(marked.sparkSession.sparkContext.defaultParallelism, first)
     )
-    # The hash skips nulls, so their places are hashed too.
-    nulls = (F.isnull(f"row.{name}") for name in rows.columns)
-    return materialize(
+    return (
         few.unionByName(many)
         .withColumn("copy", F.explode(F.sequence(first, F.least(first + block, copies) - 1)))
-        .select("row.*", F.xxhash64(F.lit(seed), "row", *nulls, "copy").alias("_draw"))
+        .selectExpr("row.*", "count AS _copies", "xxhash64(row._fingerprint, copy) AS _draw")
     )

@@ -85,6 +85,7 @@ class _Parser(argparse.ArgumentParser):
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status."""
     arguments = _parser().parse_args(argv)
     spark = build_session()
     try:

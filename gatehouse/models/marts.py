@@ -162,6 +162,7 @@ def write_star(
 
 
 def read_star(warehouse: Warehouse) -> Star:
+    """The stored marts; one that has not been built is empty."""
     return {mart: mart.read(warehouse) for mart in MARTS}
 
 

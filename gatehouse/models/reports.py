@@ -72,6 +72,7 @@ def top_diagnoses(detail: DataFrame) -> DataFrame:
 
 
 def standard_reports(star: Star) -> dict[str, DataFrame]:
+    """All five reports, under the names of their views and tables."""
     fact = star[FCT_APPOINTMENTS]
     return {
         "rpt_clinic_activity": clinic_activity(fact, star[DIM_CLINICS]),

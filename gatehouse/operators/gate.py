@@ -100,6 +100,7 @@ def row_bounds() -> tuple[Column, Column]:
 
 
 def in_bounds(row_count: Column) -> Column:
+    """Whether a file of the row's dataset may have that many records."""
     return row_count.between(*row_bounds())
 
 

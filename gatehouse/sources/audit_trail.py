@@ -49,6 +49,7 @@ class AuditTrail:
     warehouse: Warehouse
 
     def append(self, rows: DataFrame, segment: str | None = None) -> None:
+        """Append rows that have all audit columns to both the log and the table."""
         audit = rows.selectExpr(*AUDIT_COLUMNS)
         writes = [partial(table.add_segment, audit, segment) for table in (self._log, self._table)]
         in_parallel(self.warehouse.spark, writes)

@@ -17,6 +17,8 @@ MAX_MANIFEST_ENTRIES = 100_000
 
 @dataclass(frozen=True)
 class ExpectedFile:
+    """In `file_pattern`, `*` is any text and `?` one character. `depends_on` names direct upstream datasets."""
+
     dataset: str
     file_pattern: str
     depends_on: tuple[str, ...] = ()

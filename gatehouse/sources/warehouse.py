@@ -73,6 +73,7 @@ class Table:
             raise
 
     def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table. Safe to repeat, though readers see a gap while it runs."""
         self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").save(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -96,6 +97,7 @@ class Table:
             )
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows. Repeating this adds them again."""
         self._writer(rows).mode("append").save(self.path)
 
     def add_segment(self, rows: DataFrame, segment: str | None = None) -> None:
@@ -122,6 +124,8 @@ class Table:
 
 @dataclass(frozen=True)
 class Warehouse:
+    """The tables below one root folder, on any Hadoop file system."""
+
     spark: SparkSession
     root: str
 

@@ -66,6 +66,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "run_id": {"help": "work on this run only"},
     "policy": {"type": Policy, "metavar": "{strict,expectation}", "help": "how the file rules are read"},
     "append": {"action": "store_true", "help": "add the rows to what their run holds instead of replacing it"},
+    "as_gated": {"action": "store_true", "help": "trust the stored manifest; the files must not have changed since"},
+    "as_built": {"action": "store_true", "help": "judge the stored marts instead of building them first"},
     "sla_minutes": {"type": int, "help": "minutes after the scheduled time until a file is late"},
     "weeks": {"type": int, "help": "how many of the latest weeks to keep"},
     "recent_runs": {"type": int, "help": "how many runs count as recent"},

@@ -17,10 +17,12 @@ from gatehouse.models.marts import (
     DIM_PATIENTS,
     DIMENSION_KEYS,
     FCT_APPOINTMENTS,
+    MARTS,
     Mart,
     Star,
     from_input,
     raw_inputs,
+    read_star,
     write_star,
 )
 from gatehouse.operators.raw_rules import judge_raw_runs
@@ -38,11 +40,19 @@ _JUDGED_COLUMNS = (
 
 
 def postvalidate_warehouse(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_id: str | None = None,
+    as_built: bool = False,
 ) -> DataFrame:
-    """Build the marts and judge each run by the eight post-build rules over the whole warehouse."""
+    """Judge each run by the eight post-build rules over the whole warehouse.
+
+    The marts are built first, unless the stored ones are to be judged `as_built`.
+    """
     warehouse, raw = Warehouse.open(spark, warehouse_dir), DeliveredTables.read(spark, data_dir)
-    star = write_star(warehouse, raw_inputs(spark, data_dir))
+    star = _stored_star(warehouse, data_dir, as_built)
     runs = raw.runs() if run_id is None else single_run(spark, run_id)
     columns = stages.stored_mart_columns(warehouse)
     verdicts = stages.postvalidate(warehouse, runs, star, raw.tables[ENCOUNTERS], columns, Scope.WAREHOUSE)
@@ -86,18 +96,17 @@ def postvalidate_raw_files(
     return verdicts.drop("failed_rules")
 
 
-def phi_column_scan(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the marts and scan the stored schemas for identity columns, which only raw tables may have."""
-    warehouse = Warehouse.open(spark, warehouse_dir)
-    write_star(warehouse, raw_inputs(spark, data_dir))
-    return scan_schemas(warehouse, data_dir)
-
+def phi_column_scan(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_built: bool = False
+) -> DataFrame:
+    """Scan the stored schemas for identity columns, which only raw tables may have.
 
-def scan_schemas(warehouse: Warehouse, raw_dir: str) -> DataFrame:
-    """The identity columns in the files of each raw table and of each mart, as they are now."""
-    spark = warehouse.spark
+    The marts are built first, unless the stored ones are to be scanned `as_built`.
+    """
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    _stored_star(warehouse, data_dir, as_built)
     schemas = [
-        *(("raw", name, stored_input_columns(spark, raw_dir, name)) for name in DATASET_NAMES),
+        *(("raw", name, stored_input_columns(spark, data_dir, name)) for name in DATASET_NAMES),
         *(("mart", mart.name, columns) for mart, columns in stages.stored_mart_columns(warehouse).items()),
     ]
     tables = constant(
@@ -145,6 +154,15 @@ def expected_claim_cost(spark: SparkSession, data_dir: str, *, scored_runs: int
     return scored.select("run_id", "encounter_id", "total_claim_cost", "expected_claim")
 
 
+def _stored_star(warehouse: Warehouse, data_dir: str, as_built: bool) -> Star:
+    """An absent mart would break no rule, so it is an error."""
+    if not as_built:
+        return write_star(warehouse, raw_inputs(warehouse.spark, data_dir))
+    if unbuilt := [mart.name for mart in MARTS if not mart.table(warehouse).is_whole()]:
+        raise FileNotFoundError(f"not built in {warehouse.root}: {', '.join(unbuilt)}")
+    return read_star(warehouse)
+
+
 def _keyed_star(spark: SparkSession, data_dir: str, *others: Mart) -> Star:
     """The fact, any `others`, and of each dimension only its key."""
     star = {mart: from_input(spark, data_dir, mart) for mart in (FCT_APPOINTMENTS, *others)}

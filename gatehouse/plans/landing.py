@@ -115,10 +115,15 @@ def load_raw(
     run_id: str | None = None,
     policy: Policy = Policy.STRICT,
     append: bool = False,
+    as_gated: bool = False,
 ) -> DataFrame:
-    """Write the status manifest, load what it calls valid, and report what the raw tables hold."""
+    """Load the files that the status manifest calls valid, and report what the raw tables hold.
+
+    The files are gated and the manifest is written first, unless they are to be loaded `as_gated` earlier.
+    """
     warehouse, landed = Warehouse.open(spark, warehouse_dir), LandedFiles.read(spark, data_dir, run_id)
-    warehouse.manifest.replace_partitions(judge(landed, policy))
+    if not as_gated:
+        warehouse.manifest.replace_partitions(judge(landed, policy))
     statuses = materialize(warehouse.statuses(run_id).join(landed.runs(), "run_id", "left_semi"))
     stages.load(warehouse, landed, statuses, append)
     return statuses.join(of_run(stages.raw_holdings(warehouse), run_id), FILE, "left").selectExpr(

@@ -5,7 +5,7 @@ import pytest
 from gatehouse import cli
 from gatehouse.models.marts import FCT_APPOINTMENTS
 from gatehouse.sources.audit_trail import AuditTrail
-from tests.support import RUNS, bag, csv_run, history, row, sound_run, write_tables
+from tests.support import RUNS, bag, csv_run, history, landing_tables, row, sound_run, write_tables
 
 
 def test_a_drop_folder_becomes_a_trusted_warehouse(warehouse, tmp_path, capsys):
@@ -24,6 +24,27 @@ def test_a_drop_folder_becomes_a_trusted_warehouse(warehouse, tmp_path, capsys):
     assert len(list(folder.iterdir())) == 6
 
 
+def test_the_stages_can_be_run_one_by_one(warehouse, tmp_path):
+    def stage(job, data_dir, *options):
+        return cli.main([job, "--data-dir", data_dir, "--warehouse-dir", warehouse.root, *options])
+
+    landed, run = write_tables(tmp_path / "landed", **landing_tables(csv_run())), ["--run-id", RUNS[0]]
+    raw, audit = f"{warehouse.root}/raw", f"{warehouse.root}/audit"
+
+    statuses = [
+        stage("sense_deliveries", landed, *run),
+        stage("prevalidate_landing", landed, *run),
+        stage("load_raw", landed, *run, "--as-gated"),
+        stage("build_warehouse", raw),
+        stage("postvalidate_warehouse", raw, *run, "--as-built"),
+        stage("run_summary", audit, *run),
+    ]
+
+    summary = AuditTrail(warehouse).read_alerts().orderBy("recorded_at").collect()[-1]
+    assert statuses == [0] * 6
+    assert (summary.detail["encounters"], summary.detail["post_validation"]) == ("VALID (3 rows)", "SUCCESS")
+
+
 @pytest.mark.parametrize("run_id, status", [(RUNS[0], 0), (RUNS[1], cli.EXIT_RULES_FAILED)])
 def test_failed_rules_have_an_exit_status_of_their_own(spark, tmp_path, run_id, status):
     data_dir = write_tables(tmp_path, **history(sound_run(RUNS[0]), sound_run(RUNS[1], encounters=[])))

@@ -55,11 +55,16 @@ def test_an_identity_column_in_a_single_stored_file_is_found(spark, warehouse, t
     write_star(warehouse, raw_inputs(spark, data_dir))
     DIM_PATIENTS.table(warehouse).append(spark.sql("SELECT '' AS patient_key, '' AS Last_Name, '' AS first_visit"))
 
-    failed = assurance.scan_schemas(warehouse, data_dir).where("NOT passed")
+    failed = assurance.phi_column_scan(spark, data_dir, warehouse_dir=warehouse.root, as_built=True).where("NOT passed")
 
     assert lookup(failed, "table_name", "phi_columns") == {"dim_patients": "last_name"}
 
 
+def test_a_warehouse_that_was_never_built_does_not_pass_for_clean(spark, warehouse, sample_dir):
+    with pytest.raises(FileNotFoundError, match="dim_patients"):
+        assurance.phi_column_scan(spark, sample_dir, warehouse_dir=warehouse.root, as_built=True)
+
+
 def test_each_verdict_is_logged_and_announced(spark, warehouse, tmp_path):
     refund = [row("encounters", 1, RUNS[1], base_encounter_cost="-1")]
     data_dir = write_tables(tmp_path / "input", **history(sound_run(RUNS[0]), sound_run(RUNS[1], encounters=refund)))

@@ -54,6 +54,14 @@ _NEGATIVES = " + ".join(
     how_many(f"{number(name)} < 0") for name in ("base_encounter_cost", "total_claim_cost", "payer_coverage")
 )
 
+# Decimals tell apart what doubles cannot; doubles take the numbers that are too large for them.
+_OVER_COVERED = "({})".format(
+    " OR ".join(
+        f"{number('payer_coverage', kind)} > {number('total_claim_cost', kind)}"
+        for kind in ("DOUBLE", "DECIMAL(38, 18)")
+    )
+)
+
 POSTVALIDATE_RAW_FILES = f"""
 SELECT *, orphan_rows + duplicate_patient_rows + negative_values + over_covered + bad_classes = 0 AS passed
 FROM (
@@ -67,7 +75,7 @@ FROM (
          WHERE run_id = runs.run_id) AS duplicate_patient_rows,
         (SELECT {_NEGATIVES} FROM encounters WHERE run_id = runs.run_id) AS negative_values,
         (SELECT count(*) FROM encounters
-         WHERE run_id = runs.run_id AND {number("payer_coverage")} > {number("total_claim_cost")}) AS over_covered,
+         WHERE run_id = runs.run_id AND {_OVER_COVERED}) AS over_covered,
         (SELECT count(DISTINCT encounterclass) FROM encounters WHERE run_id = runs.run_id
          AND NOT {missing("encounterclass")} AND encounterclass NOT IN ({quoted(ENCOUNTER_CLASSES)})) AS bad_classes
     FROM {all_runs([ENCOUNTERS, PATIENTS])} runs

@@ -64,6 +64,16 @@ def test_the_coverage_ratio_is_zero_without_claims_and_null_without_figures(run)
     assert lookup(report, "payer_key", "coverage_ratio") == {uuid(1): 0.0, uuid(2): None, uuid(3): 2.0}
 
 
+def test_delivered_amounts_are_compared_beyond_the_precision_of_a_double(run):
+    smaller, greater = "9999999999999999.994", "9999999999999999.995"
+    visits = [
+        row("encounters", 1, total_claim_cost=smaller, payer_coverage=greater),
+        row("encounters", 2, total_claim_cost=greater, payer_coverage=smaller),
+    ]
+
+    assert bag(run("postvalidate_raw_files", **sound_run(encounters=visits)), "over_covered") == {(1,): 1}
+
+
 def test_a_patient_comes_of_age_on_their_birthday(run):
     visits = [row("encounters", start_time=day) for day in ("1980-05-16", "1998-05-16", "1998-05-17", "1998-05-18")]
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Everything that this process puts into the shared folder lies below this one name.
 _OWN_NAME = f"gatehouse-{uuid4().hex}"
 _own_folders: set[str] = set()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 class Entry(NamedTuple):
@@ -42,9 +46,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that has never been used."""
-    folder = f"{shared_folder(spark)}/{_OWN_NAME}"
-    _own_folders.add(folder)
-    return f"{folder}/{purpose}-{uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, everything that it put into the scratch folder.
+
+    The block is given a function that materializes rows so that they outlive it.
+    """
+    outer, folder = _scratch_folder(spark), scratch_path(spark, "stage")
+    entered = _scope_folder.set(folder)
+    try:
+        yield lambda rows: _store(rows, f"{outer}/rows-{uuid4().hex}")
+    finally:
+        _scope_folder.reset(entered)
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
 
 
 def remove_scratch(spark: SparkSession) -> None:
@@ -59,10 +77,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result survives the loss of executors, has no lineage, and its size is known to the planner.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full address of a location, which means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -115,6 +136,17 @@ def read_note(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark)}/{_OWN_NAME}"
+    _own_folders.add(folder)
+    return _scope_folder.get() or folder
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

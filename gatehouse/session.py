@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,5 +35,5 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> li
     # One call for each action: threads that shared a copy of the local properties would overwrite each other's.
     targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(targets), 1)) as pool:
-        futures = [pool.submit(target) for target in targets]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

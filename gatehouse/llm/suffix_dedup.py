@@ -3,8 +3,8 @@
 Sorting every suffix of a corpus would move some sixty bytes for each byte of text, nearly all for
 strings that occur once. Two reductions that lose no match come first:
 
-* Equal strings have the same minimizer, the smallest hash of their shorter substrings. A string whose
-  minimizer occurs in no other text cannot be repeated, and is left out.
+* Every string has an anchor, a somewhat shorter substring that its own bytes pick and that it mostly has
+  in common with its neighbours. A string whose anchor occurs in no other text is not repeated, and is left out.
 * What remains is cut into segments at places that the content decides. Equal texts and equal
   segments are sorted once, for the earliest document that has them.
 
@@ -29,9 +29,11 @@ from gatehouse.llm.tasks import workspace
 from gatehouse.scaling.joins import join_lookup
 from gatehouse.scaling.storage import materialize, scratch_scope
 
-_MINIMIZERS_PER_SEGMENT = 32
+_ANCHORS_PER_SEGMENT = 64
 _MAX_STRINGS_PER_SEGMENT = 4096
-# The hashes of this many strings fit into a processor's cache.
+_GRAM_BYTES = 7
+_GRAMS_PER_CHOICE = 4
+# The grams of this many strings fit into a processor's cache, and their positions into 16 bits.
 _STRINGS_PER_CHUNK = 1 << 15
 
 _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
@@ -47,8 +49,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     Null, empty and shorter texts lose nothing, and texts of any length are treated whole. Rows that
     share an id each get their own result and do not count as earlier than each other.
     """
-    if min_length <= SEED_BYTES:
-        raise ValueError(f"min_length must be more than {SEED_BYTES}")
+    if not SEED_BYTES < min_length <= _STRINGS_PER_CHUNK:
+        raise ValueError(f"min_length must be more than {SEED_BYTES} and at most {_STRINGS_PER_CHUNK}")
     spark, text = docs.sparkSession, F.col("text")
     texts, digest = texts_of(docs).withColumn("text", text.cast("binary")), F.unhex(F.sha2(text, 256))
 
@@ -87,23 +89,23 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
 def _shared_segments(originals: DataFrame, length: int) -> DataFrame:
     """Pieces of the texts, as `bytes` from `start`, that hold every string that might occur in another text."""
     n_bytes = originals.agg(F.sum("n_bytes")).first()[0] or 0
-    n_minimizers = 2 * n_bytes // (length - _anchor_length(length) + 2)
-    counters = key_owners.hash_counters(originals.sparkSession, n_minimizers, lambda counts: counts > 1)
+    n_anchors = n_bytes // _anchor_choices(length)
+    counters = key_owners.hash_counters(originals.sparkSession, n_anchors, lambda counts: counts > 1)
 
     def inquire(rows: pa.Table) -> key_owners.Inquiry:
         texts = Ragged.of_bytes(rows["text"])
         runs = _Runs.of(texts, length)
-        minimizers = runs.minimizers.distinct()
+        hashes = runs.hashes.distinct()
 
         def conclude(is_shared: np.ndarray) -> pa.Table:
-            starts, ends = runs.segments(minimizers.values[is_shared.view(bool)])
+            starts, ends = runs.segments(hashes.values[is_shared.view(bool)], length)
             pieces = [texts.values[start : end + length - 1].tobytes() for start, end in zip(starts, ends)]
             text_of_piece = texts.row_of(starts)
             found = rows.select(["digest", "doc_id"]).take(text_of_piece)
             found = found.append_column("start", pa.array(starts - texts.offsets[text_of_piece]))
             return found.append_column("bytes", pa.array(pieces, pa.binary()))
 
-        return key_owners.counting(minimizers.values, counters, conclude)
+        return key_owners.counting(hashes.values, counters, conclude)
 
     texts = originals.select("digest", "doc_id", "text")
     blocks = key_owners.in_blocks(texts, "digest", n_bytes, key_owners.TEXT_BYTES_PER_BLOCK)
@@ -138,53 +140,71 @@ def _without(data: Column, spans: Column) -> Column:
 
 
 class _Runs(NamedTuple):
-    """For each text, the runs of neighbouring strings that have one minimizer. A string goes by its first position."""
+    """For each text, the runs of neighbouring strings that have one anchor. A string goes by its first position."""
 
-    minimizers: Ragged
+    hashes: Ragged
+    anchors: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
     @classmethod
     def of(cls, texts: Ragged, length: int) -> _Runs:
-        minima = np.zeros(len(texts.values), np.uint64)
-        for start in range(0, len(minima) - length + 1, _STRINGS_PER_CHUNK):
-            found = _minimizers(texts.values[start : start + _STRINGS_PER_CHUNK + length - 1], length)
-            minima[start : start + len(found)] = found
-        past_last_string = texts.offsets[1:] - length + 1
-        changes = texts.holding(minima).changes()
-        changes[past_last_string] = True
+        contents, past_last_string = eight_bytes_at(texts.values), texts.offsets[1:] - length + 1
+        distances = np.zeros(len(contents), np.uint16)
+        for start in range(0, len(contents) - length + 1, _STRINGS_PER_CHUNK):
+            found = _anchor_distances(contents[start : start + _STRINGS_PER_CHUNK + length - 1], length)
+            distances[start : start + len(found)] = found
+
+        changes = np.concatenate(([True], distances[1:] + 1 != distances[:-1]))
+        changes[texts.offsets[:-1]] = changes[past_last_string] = True
         edges = np.flatnonzero(changes)
         within_text = np.flatnonzero(edges < past_last_string[texts.row_of(edges)])
         starts = edges[within_text]
-        return cls(Ragged(mix(minima[starts]), np.searchsorted(starts, texts.offsets)), starts, edges[within_text + 1])
 
-    def segments(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and ends of ranges that cover the runs of the `shared` minimizers."""
-        wanted = pc.is_in(self.minimizers.values, pa.array(shared)).to_numpy(zero_copy_only=False)
-        minimizers, starts, ends = self.minimizers.values[wanted], self.starts[wanted], self.ends[wanted]
-        is_first = (starts != np.roll(ends, 1)) | (minimizers % _MINIMIZERS_PER_SEGMENT == 0)
-        starts, ends = starts[is_first], ends[np.roll(is_first, -1)]
+        anchors, hashes = starts + distances[starts], np.zeros(len(starts), np.uint64)
+        last_word = length - _anchor_choices(length) + 1 - 8
+        for offset in (*range(0, last_word, 8), last_word):
+            hashes = (hashes ^ hashes >> 29) * GOLDEN + contents[anchors + offset]
+        return cls(Ragged(mix(hashes), np.searchsorted(starts, texts.offsets)), anchors, starts, edges[within_text + 1])
+
+    def segments(self, shared: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of ranges of strings that together cover the runs whose hash is `shared`."""
+        wanted = pc.is_in(self.hashes.values, pa.array(shared)).to_numpy(zero_copy_only=False)
+        hashes, anchors, starts, ends = (values[wanted] for values in (self.hashes.values, *self[1:]))
+        is_first = starts != np.roll(ends, 1)
+        is_last = np.roll(is_first, -1)
+        starts, ends = starts[is_first], ends[is_last]
+
+        # The strings that reach beyond the outer anchors of a stretch are cut off, for they differ from copy to copy.
+        inner = np.stack((anchors[is_first], anchors[is_last] + 2 - _anchor_choices(length)))
+        inner = inner[:, inner[1] > inner[0] + length]
+        marked = anchors[hashes % _ANCHORS_PER_SEGMENT == 0]
+        cuts = np.unique(np.concatenate((starts, ends, *inner, marked[np.diff(marked, prepend=0) > length])))
+        is_inside = np.searchsorted(starts, cuts, "right") > np.searchsorted(ends, cuts, "right")
+        starts, ends = cuts[is_inside], np.roll(cuts, -1)[is_inside]
 
         pieces = count_up(-((starts - ends) // _MAX_STRINGS_PER_SEGMENT))
         starts = pieces.per_item(starts) + pieces.values * _MAX_STRINGS_PER_SEGMENT
         return starts, np.minimum(starts + _MAX_STRINGS_PER_SEGMENT, pieces.per_item(ends))
 
 
-def _anchor_length(length: int) -> int:
-    """The length of the hashed substrings: the greatest power of two within two thirds of a string."""
-    return max(1 << (2 * length // 3).bit_length() - 1, SEED_BYTES)
+def _anchor_choices(length: int) -> int:
+    """At how many places within a string its anchor can start. The last choice ends with the string."""
+    return max((length - _GRAM_BYTES + 1) // _GRAMS_PER_CHOICE, 1)
 
 
-def _minimizers(data: np.ndarray, length: int) -> np.ndarray:
-    """The minimizer of every string of `length` bytes. Both the hashes and their minima grow by doubling."""
-    hashes, covered = eight_bytes_at(data)[: 1 - SEED_BYTES] * GOLDEN, SEED_BYTES
-    while covered < _anchor_length(length):
-        left = hashes[:-covered]
-        hashes = (left ^ left >> 29) * GOLDEN + hashes[covered:]
-        covered *= 2
-    anchors, compared = length - covered + 1, 1
-    while compared < anchors:
-        step = min(compared, anchors - compared)
-        hashes = np.minimum(hashes[:-step], hashes[step:])
+def _anchor_distances(contents: np.ndarray, length: int) -> np.ndarray:
+    """How far into each string its anchor starts, by mod-sampling (Groot Koerkamp and Pibiri, 2024).
+
+    That is the place of the string's gram with the smallest hash, modulo the number of choices.
+    """
+    choices, positions = _anchor_choices(length), np.arange(len(contents), dtype=np.uint32)
+    hashes = (contents << 64 - 8 * _GRAM_BYTES) * GOLDEN >> 48
+    least, compared = hashes.astype(np.uint32) << 16 | positions, 1
+    while compared < choices * _GRAMS_PER_CHOICE:
+        step = min(compared, choices * _GRAMS_PER_CHOICE - compared)
+        least = np.minimum(least[:-step], least[step:])
         compared += step
-    return hashes
+    n_strings = len(contents) - length + 1
+    places = (least[:n_strings] - positions[:n_strings]).astype(np.uint16)
+    return places - places // choices * choices

@@ -25,7 +25,7 @@ from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.llm.arrays import Ragged, leading_bytes, run_offsets
+from gatehouse.llm.arrays import Ragged, eight_bytes_at, leading_bytes, run_offsets
 from gatehouse.llm.tasks import make_importable, part_count
 
 TEXT_BYTES_PER_BLOCK = 3 << 20
@@ -128,12 +128,10 @@ class _Groups(NamedTuple):
 
     @classmethod
     def of(cls, keys: np.ndarray) -> _Groups:
-        # NumPy sorts numbers several times as fast as byte strings.
-        words = math.ceil(keys.itemsize / 8)
-        numbers = keys.astype(f"S{8 * words}").view(">u8").reshape(-1, words).T.astype(np.uint64, order="C")
-        order = np.argsort(numbers[0]) if words == 1 else np.lexsort(numbers[::-1])
-        offsets = run_offsets(numbers[0][order] if words == 1 else keys[order])
-        return cls(keys[order[offsets[:-1]]], Ragged(order, offsets))
+        order = _sort_order(keys)
+        ordered = keys[order]
+        offsets = run_offsets(ordered)
+        return cls(ordered[offsets[:-1]], Ragged(order, offsets))
 
     def combined(self, values: np.ndarray, combine: np.ufunc) -> np.ndarray:
         return combine.reduceat(values[self.places.values], self.places.offsets[:-1], dtype=np.int64)
@@ -142,3 +140,20 @@ class _Groups(NamedTuple):
         per_place = np.empty(len(self.places.values), per_key.dtype)
         per_place[self.places.values] = self.places.per_item(per_key)
         return per_place
+
+
+def _sort_order(keys: np.ndarray) -> np.ndarray:
+    """The positions of byte strings in sorted order.
+
+    NumPy sorts plain numbers many times as fast as it sorts strings or positions. So this is a radix sort,
+    last bytes first, whose every pass sorts numbers made of a few bytes of the key above a position.
+    """
+    position_bytes = max(math.ceil(len(keys).bit_length() / 8), 1)
+    positions, step = np.arange(len(keys), dtype=np.uint64), 8 - position_bytes
+    data, order = eight_bytes_at(keys.view(np.uint8)).view(">u8"), positions.view(np.int64)
+    for start in reversed(range(0, keys.itemsize, step)):
+        unused_bits = 64 - 8 * min(step, keys.itemsize - start)
+        numbers = (data[start :: keys.itemsize] & 2**64 - 2**unused_bits)[order] | positions
+        numbers.sort()
+        order = order[(numbers & 256**position_bytes - 1).view(np.int64)]
+    return order

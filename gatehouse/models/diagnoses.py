@@ -1,86 +1,39 @@
 """The most frequent diagnoses of each clinic.
 
-A diagnosis counts once for every clinic that has an appointment with its encounter id. Normally
-that is one clinic. But a placeholder id, such as an empty one, may occur in every clinic and on a
-large share of the diagnoses, and a plain join would pair them all. So the clinics that have the
-same placeholder ids form a cohort, for which those diagnoses are totalled once.
+A diagnosis counts once for every clinic that has an appointment with its encounter id. Normally that
+is one clinic. But a placeholder id, such as an empty one, may occur in every clinic and on a large share
+of the diagnoses, and a plain join would pair them all. So diagnoses are counted by encounter and code
+before they meet the clinics, and patients are followed up only for the codes that lead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import sums
 from gatehouse.models.reports import labelled
 from gatehouse.scaling.joins import join_lookup
-from gatehouse.scaling.shaping import union_all
-from gatehouse.scaling.storage import materialize
-
-# An id is taken for a placeholder if a sample of this share of the appointments shows it in several clinics.
-_SAMPLE = 0.01
-_SEVERAL_CLINICS = 4
-_MAX_PLACEHOLDERS = 1000
-
-_FIGURES = ("diagnosis_count", "distinct_patients")
+from gatehouse.scaling.storage import materialize, scratch_scope
 
 
 def top_by_clinic(detail: DataFrame, fact: DataFrame, clinics: DataFrame, top: int = 5) -> DataFrame:
     """The `top` diagnosis codes of each known clinic with their rank, count and different patients."""
-    visits = fact.select("encounter_id", "clinic_key").dropna()
-    coded = detail.select("encounter_id", "condition_code", "patient_key").where("condition_code IS NOT NULL")
-    if placeholders := _placeholder_ids(visits):
-        totals = _totals_by_cohort(coded, visits, F.col("encounter_id").isin(placeholders), top)
-    else:
-        totals = _totals(join_lookup(coded, visits.distinct(), ["encounter_id"]), "clinic_key")
-    return labelled(_leaders(totals, "clinic_key", top), clinics, "clinic_key", "clinic_name")
-
-
-def _placeholder_ids(visits: DataFrame) -> list[str]:
-    """The sample decides only which way an id is counted; both ways are exact."""
-    clinics = visits.sample(_SAMPLE, seed=0).distinct().groupBy("encounter_id").count()
-    widespread = clinics.where(F.col("count") >= _SEVERAL_CLINICS).orderBy(F.desc("count"))
-    return [found.encounter_id for found in widespread.take(_MAX_PLACEHOLDERS)]
-
-
-def _totals(diagnoses: DataFrame, *by: str) -> DataFrame:
-    return diagnoses.groupBy(*by, "condition_code").agg(
-        F.count("*").alias("diagnosis_count"),
-        F.count_distinct("patient_key").alias("distinct_patients"),
-    )
-
-
-def _leaders(totals: DataFrame, by: str, top: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(by).orderBy(F.desc("diagnosis_count"), "condition_code"))
-    ranked = totals.select(by, rank.alias("diagnosis_rank"), "condition_code", *_FIGURES)
-    return ranked.where(F.col("diagnosis_rank") <= top)
-
-
-def _totals_by_cohort(coded: DataFrame, visits: DataFrame, is_placeholder: Column, top: int) -> DataFrame:
-    """Own plus cohort totals, for every code that can lead in a clinic: its own and its cohort's leaders."""
-    cohorts = materialize(
-        visits.where(is_placeholder)
-        .groupBy("clinic_key")
-        .agg(F.sort_array(F.collect_set("encounter_id")).alias("ids"))
-        .withColumn("cohort", F.sha2(F.to_json("ids"), 256))
-    )
-    members, ids = cohorts.drop("ids"), cohorts.select("cohort", F.explode("ids").alias("encounter_id")).distinct()
-    shared = join_lookup(coded.where(is_placeholder), ids, ["encounter_id"])
-    shared_totals = materialize(_totals(shared, "cohort"))
-
-    # A patient whom the cohort already has for a code must not be counted again by the clinic.
-    patient = ["cohort", "condition_code", "patient_key"]
-    own = join_lookup(coded.where(~is_placeholder), visits.where(~is_placeholder).distinct(), ["encounter_id"])
-    own = join_lookup(own, members, ["clinic_key"], "left")
-    own = join_lookup(own, shared.selectExpr(*patient, "true AS counted").distinct(), patient, "left")
-    own = own.withColumn("patient_key", F.when(F.isnull("counted"), F.col("patient_key")))
-
-    code = ["cohort", "condition_code"]
-    inherited = join_lookup(members, _leaders(shared_totals, "cohort", top).select(*code), ["cohort"])
-    own_totals = union_all([_totals(own, "clinic_key", "cohort"), inherited])
-    candidates = own_totals.groupBy("clinic_key", *code).agg(*sums(_FIGURES))
-    return (
-        join_lookup(candidates, shared_totals.toDF(*code, *(f"shared_{name}" for name in _FIGURES)), code, "left")
-        .fillna(0)
-        .withColumns({name: F.col(name) + F.col(f"shared_{name}") for name in _FIGURES})
-    )
+    diagnosis, of_clinic = ["encounter_id", "condition_code"], ["clinic_key", "condition_code"]
+    visits = fact.select("encounter_id", "clinic_key").dropna().distinct()
+    coded = detail.select(*diagnosis, "patient_key").dropna(subset=diagnosis)
+    rank = F.row_number().over(Window.partitionBy("clinic_key").orderBy(F.desc("diagnosis_count"), "condition_code"))
+
+    with scratch_scope(detail.sparkSession) as keep:
+        counts = coded.groupBy(*diagnosis).agg(F.count("*").alias("diagnosis_count"))
+        placed = materialize(join_lookup(counts, visits, ["encounter_id"]))
+        totals = placed.groupBy(*of_clinic).agg(*sums(["diagnosis_count"]))
+        leaders = materialize(totals.withColumn("diagnosis_rank", rank).where(F.col("diagnosis_rank") <= top))
+
+        leading = join_lookup(placed.drop("diagnosis_count"), leaders, of_clinic)
+        report = keep(
+            join_lookup(coded.distinct(), leading, diagnosis)
+            .groupBy("clinic_key", "diagnosis_rank", "condition_code", "diagnosis_count")
+            .agg(F.count_distinct("patient_key").alias("distinct_patients"))
+        )
+    return labelled(report, clinics, "clinic_key", "clinic_name")

@@ -79,12 +79,12 @@ def test_ranks_equal_those_of_a_window(spark):
 
 
 def test_placeholder_encounter_ids_are_not_paired_with_every_clinic(spark, tmp_path, monkeypatch):
-    random, clinics = Random(0), range(40)
+    random, clinics, placeholders = Random(0), range(100), ["", *(f"unknown-{number}" for number in range(11))]
     visits = [row("encounters", number, organization=uuid(random.choice(clinics[2:]))) for number in range(3000)]
-    for placeholder, users in (("", clinics[:30]), ("NA", clinics[20:35])):
-        visits += [row("encounters", id=placeholder, organization=uuid(random.choice(users))) for _ in range(2000)]
-    encounters = [*map(uuid, random.choices(range(3000), k=4000)), *[""] * 150, *["NA"] * 50]
-    patients, codes = [None, *map(uuid, range(12))], [str(code) for code in range(60)]
+    for placeholder in placeholders:
+        visits += [row("encounters", id=placeholder, organization=uuid(user)) for user in random.sample(clinics, 45)]
+    encounters = [*map(uuid, random.choices(range(3000), k=4000)), *placeholders * 2000]
+    patients, codes = [None, *map(uuid, range(4))], [str(code) for code in range(20)]
     data_dir = write_tables(
         tmp_path,
         organizations=[row("organizations", number) for number in clinics[1:]],
@@ -97,15 +97,16 @@ def test_placeholder_encounter_ids_are_not_paired_with_every_clinic(spark, tmp_p
     joined = []
 
     def recorded_join(*arguments):
-        joined.append(join_lookup(*arguments))
-        return joined[-1]
+        pairs = join_lookup(*arguments)
+        joined.append(pairs.count())
+        return pairs
 
     monkeypatch.setattr(diagnoses, "join_lookup", recorded_join)
 
     result = JOBS["top_diagnoses_by_clinic"](spark, data_dir)
 
     assert bag(result) == bag(run_sql(data_dir, STATEMENTS["top_diagnoses_by_clinic"]))
-    assert max(pairs.count() for pairs in joined) <= len(encounters)
+    assert max(joined) <= len(encounters)
 
 
 @pytest.mark.parametrize(

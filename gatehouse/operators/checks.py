@@ -138,6 +138,25 @@ def count_repeats(records: DataFrame, policy: Policy, conditions: Mapping[str, C
     )
 
 
+def count_repeats_by_policy(records: DataFrame) -> DataFrame:
+    """Per file: strict_duplicate_rows and expectation_duplicate_rows, from one scan.
+
+    The policies differ only on keys with a blank part. Such a record is counted under both its keys, once
+    for each policy; any other counts for both at once.
+    """
+    roles, key = [name for name in records.columns if name.startswith("key_")], F.col("key")
+    strict, lenient = (F.array(*(F.when(~is_absent(role, policy), F.col(role)) for role in roles)) for policy in Policy)
+    copies = {"strict": key == strict, "expectation": (key == lenient) & F.exists(key, F.isnotnull)}
+    repeats = {f"{name}_duplicate_rows": F.sum(F.when(F.col(name) > 1, F.col(name)).otherwise(0)) for name in copies}
+    return (
+        records.withColumn("key", F.explode(F.array_distinct(F.array(strict, lenient))))
+        .groupBy(*FILE, key)
+        .agg(*_counters(copies))
+        .groupBy(*FILE)
+        .agg(*aliased(repeats))
+    )
+
+
 def with_rules(counts: DataFrame, *checks: str) -> DataFrame:
     """Turn each file's counts of `record_faults` into `rules`.
 

@@ -20,7 +20,7 @@ from gatehouse.operators.checks import (
     rule_roles,
     with_rules,
 )
-from gatehouse.operators.gate import in_bounds, inspect_delivered, row_bounds
+from gatehouse.operators.gate import in_bounds, inspect_by_policy, inspect_delivered, row_bounds
 from gatehouse.sources.deliveries import DeliveredTables, own_names
 
 # What the expectation policy calls the checks on single records.
@@ -122,13 +122,13 @@ def expectations(delivered: DeliveredTables) -> DataFrame:
 def policy_parity(delivered: DeliveredTables) -> DataFrame:
     """Per file: the checks that each policy fails, and whether the two agree."""
 
-    def failures(policy: Policy) -> DataFrame:
-        listed = joined("failed_checks").alias(f"{policy.value}_failed")
-        return inspect_delivered(delivered, policy).select(*FILE, listed)
+    def failures(policy: Policy) -> Column:
+        return F.max(F.when(F.col("policy") == policy.value, joined("failed_checks"))).alias(f"{policy.value}_failed")
 
     return (
-        failures(Policy.STRICT)
-        .join(failures(Policy.EXPECTATION), FILE)
+        inspect_by_policy(delivered)
+        .groupBy(*FILE)
+        .agg(*map(failures, Policy))
         .selectExpr(
             "dataset",
             "run_id",

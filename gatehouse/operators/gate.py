@@ -6,16 +6,17 @@ run is rejected, because its rows would point at parents that were never loaded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatehouse.datasets import DATASET_NAMES, FILE, header_names
-from gatehouse.functions.columns import declared, names_where, text_array
+from gatehouse.datasets import DATASET_NAMES, FILE, Dataset, header_names
+from gatehouse.functions.columns import declared, names_where, struct_of, text_array
 from gatehouse.operators.checks import (
     ROW_CHECKS,
     Policy,
     count_records,
     count_repeats,
+    count_repeats_by_policy,
     key_roles,
     record_faults,
     rule_roles,
@@ -62,6 +63,21 @@ def inspect_delivered(delivered: DeliveredTables, policy: Policy) -> DataFrame:
     return with_rules(faults.join(repeats.drop("row_count"), FILE)).withColumn("failed_checks", _failed_checks())
 
 
+def inspect_by_policy(delivered: DeliveredTables) -> DataFrame:
+    """Per file and `policy`: failed_checks. Both policies share the two scans of `inspect_delivered`."""
+    faults = {policy: record_faults(policy) for policy in Policy}
+    conditions = {f"{policy.value}_{rule}": breaks for policy in Policy for rule, breaks in faults[policy].items()}
+    counts = count_records(delivered.records(rule_roles), conditions)
+    counts = counts.join(count_repeats_by_policy(delivered.records(key_roles)), FILE)
+
+    def of_policy(policy: Policy) -> Column:
+        figures = {name: F.col(f"{policy.value}_{name}") for name in (*faults[policy], "duplicate_rows")}
+        return struct_of(policy=policy.value, **figures)
+
+    by_policy = counts.select(*FILE, "row_count", F.inline(F.array(*map(of_policy, Policy))))
+    return with_rules(by_policy).withColumn("failed_checks", _failed_checks())
+
+
 def inspect_landed(landed: LandedFiles, policy: Policy) -> DataFrame:
     """As `inspect_delivered` for each landed file, from one parse, plus its layout and malformed_rows.
 
@@ -95,8 +111,16 @@ def inspect_landed(landed: LandedFiles, policy: Policy) -> DataFrame:
 
 
 def row_bounds() -> tuple[Column, Column]:
-    """The least and the most records that a file of the row's dataset may have."""
-    return declared(lambda dataset: dataset.min_rows, "BIGINT"), declared(lambda dataset: dataset.max_rows, "BIGINT")
+    """The least and the most records that a file of the row's dataset may have.
+
+    The session's setting `spark.gatehouse.maxRows.<dataset>` takes the place of the declared most.
+    """
+    settings = SparkSession.active().conf
+
+    def most(dataset: Dataset) -> int:
+        return int(settings.get(f"spark.gatehouse.maxRows.{dataset.name}", str(dataset.max_rows)))
+
+    return declared(lambda dataset: dataset.min_rows, "BIGINT"), declared(most, "BIGINT")
 
 
 def in_bounds(row_count: Column) -> Column:

@@ -12,7 +12,8 @@ from gatehouse.scaling.storage import exists
 from gatehouse.sources.tables import SCHEMAS, read_table, table_path
 
 # The manifest is configuration and becomes part of the plans, so its size is checked on reading.
-MAX_MANIFEST_ENTRIES = 100_000
+MAX_ENTRIES_SETTING = "spark.gatehouse.maxManifestEntries"
+_DEFAULT_MAX_ENTRIES = "100000"
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,10 @@ def read_manifest(spark: SparkSession, data_dir: str) -> Manifest:
     """The dataset_manifest table, or `DEFAULT_MANIFEST` where there is none."""
     if not exists(spark, table_path(data_dir, "dataset_manifest")):
         return DEFAULT_MANIFEST
-    entries = read_table(spark, data_dir, "dataset_manifest").take(MAX_MANIFEST_ENTRIES + 1)
-    if len(entries) > MAX_MANIFEST_ENTRIES:
-        raise ValueError(f"dataset_manifest declares more than {MAX_MANIFEST_ENTRIES} datasets")
+    most = int(spark.conf.get(MAX_ENTRIES_SETTING, _DEFAULT_MAX_ENTRIES))
+    entries = read_table(spark, data_dir, "dataset_manifest").take(most + 1)
+    if len(entries) > most:
+        raise ValueError(f"dataset_manifest declares more than {most} datasets; see {MAX_ENTRIES_SETTING}")
     return [
         ExpectedFile(dataset, pattern, tuple(name for name in depends_on if name is not None))
         for dataset, pattern, depends_on in entries

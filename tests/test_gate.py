@@ -146,6 +146,17 @@ def test_the_upper_size_bound_is_inclusive(spark):
     assert lookup(verdicts, "run_id", "failed_checks") == {"2025-01-06": [], "2025-01-13": ["row_count_sanity"]}
 
 
+def test_a_session_can_set_its_own_size_bounds(spark):
+    payers = DeliveredTables({PAYERS: frame(spark, "payers", [row("payers", 1), row("payers", 2)])})
+    spark.conf.set("spark.gatehouse.maxRows.payers", "1")
+    try:
+        verdict = judge(payers).where("dataset = 'payers'").first()
+    finally:
+        spark.conf.unset("spark.gatehouse.maxRows.payers")
+
+    assert verdict.failed_checks == ["row_count_sanity"]
+
+
 def test_the_awkward_tables_reach_every_verdict_and_check(spark, awkward_dir):
     for form, checks in ((LandedFiles, {*FILE_CHECKS, "file_missing"}), (DeliveredTables, set(FILE_CHECKS[2:]))):
         verdicts = judge(form.read(spark, awkward_dir)).collect()

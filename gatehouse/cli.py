@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatehouse.datasets import DATASET_NAMES
 from gatehouse.intake import land_folder
 from gatehouse.operators.checks import Policy
-from gatehouse.operators.faults import ROW_FAULTS
+from gatehouse.operators.faults import ROW_FAULTS, STRATEGIES
 from gatehouse.plans import (
     arrivals,
     assurance,
@@ -58,16 +58,20 @@ _FAILED_ROWS = {
     "postvalidate_raw_files": "NOT passed",
     "model_tests": "NOT passed",
     "phi_column_scan": "NOT passed",
+    "audit_stored_warehouse": "NOT passed",
 }
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "warehouse_dir": {"help": "the warehouse folder; without it, nothing that the job writes is kept"},
-    "out_dir": {"help": "where the batch is written; without it, it is not kept"},
+    "out_dir": {"help": "where the batch or the findings are written; without it, they are not kept"},
+    "drop_dir": {"help": "a drop folder of CSV files, which are landed in the data folder"},
     "run_id": {"help": "work on this run only"},
+    "new_run_id": {"help": "the run id of the copy"},
     "policy": {"type": Policy, "metavar": "{strict,expectation}", "help": "how the file rules are read"},
     "append": {"action": "store_true", "help": "add the rows to what their run holds instead of replacing it"},
     "as_gated": {"action": "store_true", "help": "trust the stored manifest; the files must not have changed since"},
     "as_built": {"action": "store_true", "help": "judge the stored marts instead of building them first"},
+    "all_published": {"action": "store_true", "help": "scan reports and merged tables too"},
     "sla_minutes": {"type": int, "help": "minutes after the scheduled time until a file is late"},
     "weeks": {"type": int, "help": "how many of the latest weeks to keep"},
     "recent_runs": {"type": int, "help": "how many runs count as recent"},
@@ -76,6 +80,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "seed": {"type": int, "help": "decides which rows are picked"},
     "dataset": {"choices": DATASET_NAMES, "help": "the dataset to corrupt"},
     "fault": {"choices": list(ROW_FAULTS), "help": "the fault to inject"},
+    "strategy": {"choices": list(STRATEGIES), "help": "what to do to the file"},
 }
 
 
@@ -100,8 +105,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
     data_dir = arguments.data_dir
     if arguments.csv_dir:
-        data_dir = scratch_path(spark, "landed")
-        land_folder(spark, arguments.csv_dir, data_dir, options.get("run_id"), arguments.scheduled_at)
+        data_dir, run_id = scratch_path(spark, "landed"), options.get("run_id")
+        land_folder(spark, arguments.csv_dir, data_dir, None if run_id is None else [run_id], arguments.scheduled_at)
 
     result = JOBS[arguments.job](spark, data_dir, **options)
     failed_rows = _FAILED_ROWS.get(arguments.job)
@@ -120,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _add_input(command, reads_drop_folder=inspect.getmodule(job) in (weekly, arrivals, landing))
+        _add_input(command, reads_drop_folder=_reads_landed_files(job))
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:
                 flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
@@ -130,6 +135,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _reads_landed_files(job: Callable[..., DataFrame]) -> bool:
+    if job in (batches.make_dirty_delivery, batches.rehearse_dirty_deliveries):
+        return True
+    return inspect.getmodule(job) in (weekly, arrivals, landing) and job is not landing.land_drop_folder
+
+
 def _add_input(command: argparse.ArgumentParser, reads_drop_folder: bool) -> None:
     command.set_defaults(csv_dir=None)
     source = command.add_mutually_exclusive_group(required=True)

@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.functions.columns import constant, switch
+from gatehouse.functions.columns import constant, sums, switch
 from gatehouse.functions.numbers import total
-from gatehouse.models.marts import CONDITIONS_DETAIL, DIM_PATIENTS, DIMENSION_KEYS, FCT_APPOINTMENTS, Star
+from gatehouse.models.marts import CONDITIONS_DETAIL, DIM_PATIENTS, DIMENSION_KEYS, FCT_APPOINTMENTS, Mart, Star
 from gatehouse.models.staging import STG_ENCOUNTERS
 from gatehouse.operators.links import census, child_values, parent_values
 from gatehouse.scaling.joins import join_lookup
@@ -61,6 +61,30 @@ def key_tests(star: Star) -> DataFrame:
     )
 
 
+def reconcile(stored: Star, due: Star) -> DataFrame:
+    """Per mart, and per run of those that have runs: the rows stored, expected, missing and surplus.
+
+    Whole rows are compared, nulls being equal, and every copy counts. An altered row is both missing and surplus.
+    """
+
+    def differences(mart: Mart) -> DataFrame:
+        is_stored, has, needs = F.col("is_stored"), F.col("stored_rows"), F.col("expected_rows")
+        sides = stored[mart].withColumn("is_stored", F.lit(True)), due[mart].withColumn("is_stored", F.lit(False))
+        return (
+            union_all(sides)
+            .groupBy(*mart.columns)
+            .agg(F.count_if(is_stored).alias("stored_rows"), F.count_if(~is_stored).alias("expected_rows"))
+            .groupBy(F.lit(mart.name).alias("mart"), *([] if mart.is_dimension else ["run_id"]))
+            .agg(
+                *sums(["stored_rows", "expected_rows"]),
+                F.sum(needs - F.least(has, needs)).alias("missing_rows"),
+                F.sum(has - F.least(has, needs)).alias("surplus_rows"),
+            )
+        )
+
+    return union_all(map(differences, stored))
+
+
 def orphan_rows(star: Star) -> DataFrame:
     """One row per fact row and dimension that lacks its key. Only a patient may not be null.
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gatehouse.datasets import LINEAGE, SNAPSHOT_DATASETS, Dataset
 from gatehouse.models.staging import (
@@ -19,7 +19,7 @@ from gatehouse.models.staging import (
     StagingModel,
 )
 from gatehouse.session import in_parallel
-from gatehouse.sources.tables import empty_table, of_run, read_table
+from gatehouse.sources.tables import empty_table, read_table
 from gatehouse.sources.warehouse import Table, Warehouse
 
 # Mart columns that have another name in staging.
@@ -48,30 +48,21 @@ class Mart:
     def is_dimension(self) -> bool:
         return self.dataset in SNAPSHOT_DATASETS
 
-    def build(self, raw: DataFrame, *columns: str) -> DataFrame:
+    def build(self, raw: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
         """The mart from its raw table. Naming the columns needed keeps a dimension's shuffle narrow."""
         columns = columns or self.columns
         staged = [_STAGED_AS.get(name, name) for name in columns if name not in LINEAGE]
-        return self.staging.build(raw, staged).selectExpr(
-            *(f"{_STAGED_AS.get(name, name)} AS {name}" for name in columns)
+        return self.staging.build(raw, staged, **aggregates).selectExpr(
+            *(f"{_STAGED_AS.get(name, name)} AS {name}" for name in columns), *aggregates
         )
 
     def table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(f"marts/{self.name}", [] if self.is_dimension else ["run_id"])
 
-    def write(self, warehouse: Warehouse, raw: DataFrame, run_id: str | None = None) -> DataFrame:
-        """Replace the stored mart and return it as read back.
-
-        Given a run, the fact and the detail replace that run only, so a weekly build does not
-        rewrite history. Dimensions always take all snapshots into account.
-        """
-        table = self.table(warehouse)
-        if self.is_dimension or run_id is None or not table.is_whole():
-            rows = self.build(raw)
-            table.replace(rows)
-        else:
-            rows = self.build(of_run(raw, run_id))
-            table.replace_run(rows, run_id)
+    def write(self, warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+        """Replace the stored mart and return it as read back."""
+        table, rows = self.table(warehouse), self.build(raw)
+        table.replace(rows)
         return table.read(rows.schema)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
@@ -147,18 +138,13 @@ DIMENSION_KEYS = {
 Star = Mapping[Mart, DataFrame]
 
 
-def write_star(
-    warehouse: Warehouse,
-    raw: Callable[[Dataset], DataFrame],
-    run_id: str | None = None,
-    marts: Sequence[Mart] = MARTS,
-) -> Star:
+def write_star(warehouse: Warehouse, raw: Callable[[Dataset], DataFrame]) -> Star:
     """Write the marts side by side from the raw tables that `raw` gives, and return them as read back."""
 
     def write(mart: Mart) -> DataFrame:
-        return mart.write(warehouse, raw(mart.dataset), run_id)
+        return mart.write(warehouse, raw(mart.dataset))
 
-    return dict(zip(marts, in_parallel(warehouse.spark, [partial(write, mart) for mart in marts])))
+    return dict(zip(MARTS, in_parallel(warehouse.spark, [partial(write, mart) for mart in MARTS])))
 
 
 def read_star(warehouse: Warehouse) -> Star:

@@ -6,13 +6,29 @@ sees a few rows per key, so one busy clinic or payer cannot skew it and nothing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatehouse.functions.columns import aliased, sums
 from gatehouse.functions.numbers import coverage_ratio, mean, total
 from gatehouse.functions.times import month_start, week_start
 from gatehouse.models.marts import CONDITIONS_DETAIL, DIM_CLINICS, DIM_PAYERS, DIM_PROVIDERS, FCT_APPOINTMENTS, Star
 
+# The columns by which `appointment_totals` are kept for each report on the fact.
+_GRAINS = {
+    "clinic": ("clinic_key", "appointment_week"),
+    "provider": ("provider_key",),
+    "payer": ("payer_key",),
+    "month": ("appointment_month", "encounter_class"),
+}
+_GRAIN_OF = {column: grain for grain, columns in _GRAINS.items() for column in columns}
+
+# The key and the labels by which the reports name things.
+_CLINIC = ("clinic_key", "clinic_name")
+_PROVIDER = ("provider_key", "provider_name", "speciality")
+_PAYER = ("payer_key", "payer_name", "ownership")
+_DIAGNOSIS = ("condition_code", "condition_description")
+
 
 def labelled(totals: DataFrame, dimension: DataFrame, key: str, *labels: str) -> DataFrame:
     """Totals of known keys only, with the key and its labels from the dimension in front."""
@@ -26,7 +42,7 @@ def clinic_activity(fact: DataFrame, clinics: DataFrame) -> DataFrame:
         F.count("*").alias("appointment_count"),
         total("total_claim_cost").alias("total_claim_cost"),
     )
-    return labelled(weekly, clinics, "clinic_key", "clinic_name")
+    return labelled(weekly, clinics, *_CLINIC)
 
 
 def provider_workload(fact: DataFrame, providers: DataFrame) -> DataFrame:
@@ -37,7 +53,7 @@ def provider_workload(fact: DataFrame, providers: DataFrame) -> DataFrame:
         F.min("start_ts").alias("first_appointment"),
         F.max("start_ts").alias("last_appointment"),
     )
-    return labelled(workload, providers, "provider_key", "provider_name", "speciality")
+    return labelled(workload, providers, *_PROVIDER)
 
 
 def payer_coverage(fact: DataFrame, payers: DataFrame) -> DataFrame:
@@ -49,7 +65,7 @@ def payer_coverage(fact: DataFrame, payers: DataFrame) -> DataFrame:
         covered.alias("total_payer_coverage"),
         coverage_ratio(covered, claimed).alias("coverage_ratio"),
     )
-    return labelled(totals, payers, "payer_key", "payer_name", "ownership")
+    return labelled(totals, payers, *_PAYER)
 
 
 def monthly_trends(fact: DataFrame) -> DataFrame:
@@ -63,12 +79,11 @@ def monthly_trends(fact: DataFrame) -> DataFrame:
 
 def top_diagnoses(detail: DataFrame) -> DataFrame:
     """How often each diagnosis was recorded and for how many different patients, the most frequent first."""
-    diagnosis = ["condition_code", "condition_description"]
-    counts = detail.groupBy(*diagnosis).agg(
+    counts = detail.groupBy(*_DIAGNOSIS).agg(
         F.count("*").alias("diagnosis_count"),
         F.count_distinct("patient_key").alias("distinct_patients"),
     )
-    return counts.orderBy(F.desc("diagnosis_count"), *diagnosis)
+    return counts.orderBy(F.desc("diagnosis_count"), *_DIAGNOSIS)
 
 
 def standard_reports(star: Star) -> dict[str, DataFrame]:
@@ -81,3 +96,60 @@ def standard_reports(star: Star) -> dict[str, DataFrame]:
         "rpt_monthly_trends": monthly_trends(fact),
         "rpt_top_diagnoses": top_diagnoses(star[CONDITIONS_DETAIL]),
     }
+
+
+def appointment_totals(fact: DataFrame) -> DataFrame:
+    """What the four reports need of some fact rows, from one pass, in figures that can be added to those of others."""
+    start, grain = F.col("start_ts"), F.col("grain")
+    return (
+        fact.withColumns({"appointment_week": week_start(start), "appointment_month": month_start(start)})
+        .withColumn("grain", F.explode(F.lit(list(_GRAINS))))
+        .groupBy(grain, *aliased({column: F.when(grain == name, F.col(column)) for column, name in _GRAIN_OF.items()}))
+        .agg(
+            F.count("*").alias("appointment_count"),
+            F.count("total_claim_cost").alias("claims"),
+            total("total_claim_cost").alias("total_claim_cost"),
+            total("payer_coverage").alias("total_payer_coverage"),
+            F.min(start).alias("first_appointment"),
+            F.max(start).alias("last_appointment"),
+        )
+    )
+
+
+def add_up_appointments(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("grain", *_GRAIN_OF).agg(
+        *sums(["appointment_count", "claims", "total_claim_cost", "total_payer_coverage"]),
+        F.min("first_appointment").alias("first_appointment"),
+        F.max("last_appointment").alias("last_appointment"),
+    )
+
+
+def diagnosis_totals(detail: DataFrame) -> DataFrame:
+    """Counts by diagnosis and patient, the least from which different patients can be counted exactly."""
+    return detail.groupBy(*_DIAGNOSIS, "patient_key").agg(F.count("*").alias("diagnosis_count"))
+
+
+def add_up_diagnoses(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_DIAGNOSIS, "patient_key").agg(*sums(["diagnosis_count"]))
+
+
+def reports_from_totals(appointments: DataFrame, diagnoses: DataFrame, dimensions: Star) -> dict[str, DataFrame]:
+    """The `standard_reports` from totals that are added up, without the fact or the detail."""
+
+    def by(grain: str, *figures: Column | str) -> DataFrame:
+        return appointments.where(F.col("grain") == grain).select(*_GRAINS[grain], "appointment_count", *figures)
+
+    claimed, covered = F.col("total_claim_cost"), F.col("total_payer_coverage")
+    average = F.try_divide(claimed.cast("double"), "claims").alias("avg_claim_cost")
+    providers = by("provider", average, "first_appointment", "last_appointment")
+    payers = by("payer", claimed, covered, coverage_ratio(covered, claimed).alias("coverage_ratio"))
+    counts = diagnoses.groupBy(*_DIAGNOSIS).agg(
+        *sums(["diagnosis_count"]), F.count("patient_key").alias("distinct_patients")
+    )
+    return {
+        "rpt_clinic_activity": labelled(by("clinic", claimed), dimensions[DIM_CLINICS], *_CLINIC),
+        "rpt_provider_workload": labelled(providers, dimensions[DIM_PROVIDERS], *_PROVIDER),
+        "rpt_payer_coverage": labelled(payers, dimensions[DIM_PAYERS], *_PAYER),
+        "rpt_monthly_trends": by("month", claimed, average),
+        "rpt_top_diagnoses": counts.orderBy(F.desc("diagnosis_count"), *_DIAGNOSIS),
+    }

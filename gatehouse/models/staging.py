@@ -58,17 +58,20 @@ class StagingModel:
         parsers = (wall_clock, calendar_day, amount, whole_count, real_number)
         return {source: read for read, source in self.fields.values() if read in parsers}
 
-    def build(self, raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """The model, or some of its columns, with lineage. Snapshots keep the latest row of each id."""
+    def build(self, raw: DataFrame, columns: Sequence[str] | None = None, **aggregates: Column) -> DataFrame:
+        """The model, or some of its columns, with lineage.
+
+        Snapshots keep the latest row of each id, and can add `aggregates` over all its raw rows.
+        """
         columns = list(self.fields if columns is None else columns)
         if self.dataset in SNAPSHOT_DATASETS:
-            raw = latest_rows(raw, "id", self._deciding_columns(columns))
-        return self.typed(raw, columns)
+            raw = latest_rows(raw, "id", self.deciding_columns(columns), **aggregates)
+        return self.typed(raw, columns, *aggregates)
 
-    def typed(self, raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    def typed(self, raw: DataFrame, columns: Sequence[str] | None = None, *carried: str) -> DataFrame:
         """Every raw row typed, none merged. `raw` may be a stream."""
         names = self.fields if columns is None else columns
-        return raw.select(*(_typed_column(name, *self.fields[name]) for name in names), *LINEAGE)
+        return raw.select(*(_typed_column(name, *self.fields[name]) for name in names), *LINEAGE, *carried)
 
     def expose(self, raw: DataFrame) -> DataFrame:
         """Register the model as a view of the session, under its name, and return it."""
@@ -76,7 +79,7 @@ class StagingModel:
         view.createOrReplaceTempView(self.name)
         return view
 
-    def _deciding_columns(self, columns: Sequence[str]) -> Sequence[str]:
+    def deciding_columns(self, columns: Sequence[str]) -> Sequence[str]:
         """Ties go by raw values in column order, so columns after the last needed one need no reading."""
         order = self.dataset.columns
         last = max(order.index(self.fields[name][1]) for name in columns)

@@ -6,16 +6,23 @@ Each function corrupts every run of one dataset's rows. The result has all input
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.datasets import Dataset
+from gatehouse.datasets import DATASET_NAMES, FILE, Dataset
+from gatehouse.functions.columns import text_array
+from gatehouse.operators.checks import Policy
+from gatehouse.operators.gate import inspect_landed
 from gatehouse.scaling.joins import join_lookup
 from gatehouse.scaling.sampling import pick_rows, pick_share
-from gatehouse.sources.deliveries import LandedFiles
+from gatehouse.scaling.shaping import union_all
+from gatehouse.scaling.storage import materialize
+from gatehouse.session import in_parallel
+from gatehouse.sources.deliveries import LandedFiles, as_lines, declared_headers, own_names
 
 Fault = Callable[[DataFrame, Dataset, int], DataFrame]
 
@@ -53,6 +60,12 @@ def repeat_rows(rows: DataFrame, _: Dataset, seed: int = SEED) -> DataFrame:
     return pick_rows(rows, _FEW_ROWS, seed).withColumn("injected", F.explode(is_copy)).drop("pick")
 
 
+def keep_first(rows: DataFrame, *_: object) -> DataFrame:
+    """Leave only the first record of rows that have a line_no."""
+    firsts = rows.groupBy("run_id").agg(F.min_by(F.struct(*rows.columns), "line_no").alias("row"))
+    return firsts.select("row.*", F.lit(False).alias("injected"))
+
+
 ROW_FAULTS: dict[str, Fault] = {
     "missing_required": blank_mandatory,
     "malformed_ids": malform_ids,
@@ -60,6 +73,36 @@ ROW_FAULTS: dict[str, Fault] = {
     "bad_chronology": reverse_chronology,
 }
 
+# What can be done to one file of a whole delivery.
+STRATEGIES: dict[str, Fault] = {
+    "missing_required": blank_mandatory,
+    "bad_id_format": malform_ids,
+    "duplicate_ids": repeat_rows,
+    "bad_chronology": reverse_chronology,
+    "truncated": keep_first,
+}
+
+
+def dirty_copies(landed: LandedFiles, dataset: Dataset, strategies: Sequence[str], seed: int = SEED) -> DataFrame:
+    """The lines of whole deliveries, once for each `strategy`, which is applied to the file of one dataset.
+
+    That file gets the declared header. One that has no records, is unparseable or has other columns than
+    the declared stays as it is, like the files of the other datasets.
+    """
+    files = landed.files.where(F.col("dataset").isin(*DATASET_NAMES))
+    inspected = inspect_landed(landed.narrowed_to(files.where(F.col("dataset") == dataset.name)), Policy.STRICT)
+    targets = materialize(inspected.where("row_count > 0 AND array_size(header_faults) = 0").select(*FILE))
+    records = landed.only(targets).records(own_names(dataset.columns))
+    rows = materialize(records.select("run_id", "line_no", *dataset.columns))
+
+    def corrupted(strategy: str) -> DataFrame:
+        lines = as_lines(STRATEGIES[strategy](rows, dataset, seed), dataset, F.col("line_no"))
+        return lines.withColumn("strategy", F.lit(strategy))
+
+    common = landed.verbatim(files.join(targets, FILE, "left_anti")).unionByName(declared_headers(targets))
+    changed = in_parallel(rows.sparkSession, [partial(corrupted, strategy) for strategy in strategies])
+    return union_all([common.withColumn("strategy", F.explode(text_array(strategies))), *changed])
+
 
 def truncate(landed: LandedFiles) -> LandedFiles:
     """Cut every file off after its first record. That line also says how many records there were."""

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse import stages
 from gatehouse.datasets import DATASET_NAMES, ENCOUNTERS, PATIENTS
-from gatehouse.functions.columns import constant, joined
+from gatehouse.functions.columns import constant, joined, sums
 from gatehouse.models import integrity
 from gatehouse.models.claims import ClaimModel
 from gatehouse.models.marts import (
@@ -26,10 +29,12 @@ from gatehouse.models.marts import (
     write_star,
 )
 from gatehouse.operators.raw_rules import judge_raw_runs
-from gatehouse.operators.trust import METRIC_FAULTS, Scope, identity_columns, invalid_rows
-from gatehouse.scaling.storage import materialize
+from gatehouse.operators.trust import METRIC_FAULTS, FactSummary, Scope, identity_columns, invalid_rows, measure_runs
+from gatehouse.scaling.shaping import union_all
+from gatehouse.scaling.storage import materialize, scratch_path
+from gatehouse.session import in_parallel
 from gatehouse.sources.deliveries import DeliveredTables
-from gatehouse.sources.tables import newest_runs, of_run, read_table, single_run, stored_input_columns
+from gatehouse.sources.tables import newest_runs, of_run, read_table, single_run, stored_input_columns, write_table
 from gatehouse.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -54,24 +59,37 @@ def postvalidate_warehouse(
     warehouse, raw = Warehouse.open(spark, warehouse_dir), DeliveredTables.read(spark, data_dir)
     star = _stored_star(warehouse, data_dir, as_built)
     runs = raw.runs() if run_id is None else single_run(spark, run_id)
-    columns = stages.stored_mart_columns(warehouse)
-    verdicts = stages.postvalidate(warehouse, runs, star, raw.tables[ENCOUNTERS], columns, Scope.WAREHOUSE)
+    columns = chain.from_iterable(stages.stored_mart_columns(warehouse).values())
+    verdicts = _judge(warehouse, runs, star, raw.tables[ENCOUNTERS], columns, Scope.WAREHOUSE)
     return verdicts.select("run_id", F.inline("rules"), "trusted")
 
 
 def postvalidate_run_scoped(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    run_id: str | None = None,
+    as_built: bool = False,
 ) -> DataFrame:
-    """Judge each run by its own fact rows, with a count per fault, so that old faults spare new runs."""
+    """Judge each run by its own fact rows, with a count per fault, so that old faults spare new runs.
+
+    The rows are typed on the way, unless the stored marts are to be judged `as_built`.
+    """
     warehouse = Warehouse.open(spark, warehouse_dir)
     raw = DeliveredTables.read(spark, data_dir, [ENCOUNTERS, PATIENTS])
-    star = {
-        FCT_APPOINTMENTS: of_run(from_input(spark, data_dir, FCT_APPOINTMENTS, spread=True), run_id),
-        DIM_PATIENTS: from_input(spark, data_dir, DIM_PATIENTS),
-    }
+    if as_built:
+        star = dict(_built_star(warehouse))
+        columns = stages.stored_mart_columns(warehouse, None if run_id is None else [run_id]).values()
+    else:
+        star = {
+            FCT_APPOINTMENTS: from_input(spark, data_dir, FCT_APPOINTMENTS, spread=True),
+            DIM_PATIENTS: from_input(spark, data_dir, DIM_PATIENTS),
+        }
+        columns = [rows.columns for rows in star.values()]
+    star[FCT_APPOINTMENTS] = of_run(star[FCT_APPOINTMENTS], run_id)
     runs = raw.runs() if run_id is None else single_run(spark, run_id)
-    columns = {mart: rows.columns for mart, rows in star.items()}
-    verdicts = stages.postvalidate(warehouse, runs, star, of_run(raw.tables[ENCOUNTERS], run_id), columns, Scope.RUN)
+    verdicts = _judge(warehouse, runs, star, of_run(raw.tables[ENCOUNTERS], run_id), chain(*columns), Scope.RUN)
     return verdicts.select(
         "run_id",
         "fact_rows",
@@ -97,35 +115,68 @@ def postvalidate_raw_files(
 
 
 def phi_column_scan(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_built: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    as_built: bool = False,
+    all_published: bool = False,
 ) -> DataFrame:
     """Scan the stored schemas for identity columns, which only raw tables may have.
 
-    The marts are built first, unless the stored ones are to be scanned `as_built`.
+    The marts are built first, unless the stored ones are to be scanned `as_built`. With `all_published`,
+    reports and merged tables are scanned too.
     """
     warehouse = Warehouse.open(spark, warehouse_dir)
     _stored_star(warehouse, data_dir, as_built)
-    schemas = [
-        *(("raw", name, stored_input_columns(spark, data_dir, name)) for name in DATASET_NAMES),
-        *(("mart", mart.name, columns) for mart, columns in stages.stored_mart_columns(warehouse).items()),
-    ]
-    tables = constant(
-        [{"layer": layer, "table_name": name, "found": identity_columns(columns)} for layer, name, columns in schemas],
-        "ARRAY<STRUCT<layer STRING, table_name STRING, found ARRAY<STRING>>>",
-    )
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.inline(tables))
-        .select("layer", "table_name", joined("found").alias("phi_columns"), F.array_size("found").alias("phi_count"))
-        .withColumn("passed", F.expr("layer = 'raw' OR phi_count = 0"))
-    )
+    if all_published:
+        built = _published_schemas(warehouse)
+    else:
+        built = [("mart", mart.name, columns) for mart, columns in stages.stored_mart_columns(warehouse).items()]
+    raw = [("raw", name, stored_input_columns(spark, data_dir, name)) for name in DATASET_NAMES]
+    return _identity_findings(spark, raw + built)
 
 
-def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the eighteen unique, not-null and relationship tests on the star schema."""
+def model_tests(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, as_built: bool = False
+) -> DataFrame:
+    """Run the eighteen unique, not-null and relationship tests on the star schema.
+
+    They cover the marts that the raw tables give, or with `as_built` the stored ones.
+    """
+    if as_built:
+        return integrity.key_tests(_built_star(Warehouse.open(spark, warehouse_dir)))
     return integrity.key_tests(_keyed_star(spark, data_dir, CONDITIONS_DETAIL))
 
 
+def audit_stored_warehouse(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Audit a warehouse as it is stored against the raw tables in the data folder, changing nothing in it.
+
+    Every mart is reconciled row by row and put through the model tests; one that is absent counts as
+    empty. All that is published is scanned for identity columns. The findings are written to `out_dir` as
+    the tables reconciliation, model_tests and identity_columns. The result has one row per mart.
+    """
+    warehouse, target = Warehouse(spark, warehouse_dir), out_dir or scratch_path(spark, "findings")
+    stored, raw = read_star(warehouse), raw_inputs(spark, data_dir)
+    findings = {
+        "reconciliation": integrity.reconcile(stored, {mart: mart.build(raw(mart.dataset)) for mart in MARTS}),
+        "model_tests": integrity.key_tests(stored),
+        "identity_columns": _identity_findings(spark, _published_schemas(warehouse)),
+    }
+    writes = [partial(write_table, rows, target, name) for name, rows in findings.items()]
+    differences, tests, _ = in_parallel(spark, writes)
+    counts = ["stored_rows", "expected_rows", "missing_rows", "surplus_rows", "test_failures"]
+    return (
+        union_all([differences, tests.selectExpr("model AS mart", "failures AS test_failures")])
+        .groupBy("mart")
+        .agg(*sums(counts))
+        .fillna(0)
+        .withColumn("passed", F.expr("missing_rows + surplus_rows + test_failures = 0"))
+    )
+
+
 def orphan_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fact rows that point at no patient, provider, clinic or payer, and that reports drop."""
     return integrity.orphan_rows(_keyed_star(spark, data_dir))
@@ -154,10 +205,40 @@ def expected_claim_cost(spark: SparkSession, data_dir: str, *, scored_runs: int
     return scored.select("run_id", "encounter_id", "total_claim_cost", "expected_claim")
 
 
+def _judge(
+    warehouse: Warehouse, runs: DataFrame, star: Star, raw_encounters: DataFrame, columns: Iterable[str], scope: Scope
+) -> DataFrame:
+    measures = measure_runs(runs, FactSummary.of(star[FCT_APPOINTMENTS]), star[DIM_PATIENTS], raw_encounters, columns)
+    return stages.postvalidate(warehouse, measures, scope)
+
+
+def _published_schemas(warehouse: Warehouse) -> list[tuple[str, str, list[str]]]:
+    tables = warehouse.published()
+    found = in_parallel(warehouse.spark, [table.stored_columns for table in tables.values()])
+    places = (path.split("/") for path in tables)
+    return [(folder.removesuffix("s"), name, columns) for (folder, name), columns in zip(places, found)]
+
+
+def _identity_findings(spark: SparkSession, schemas: Iterable[tuple[str, str, list[str]]]) -> DataFrame:
+    """A row for each layer, table and its columns."""
+    tables = constant(
+        [{"layer": layer, "table_name": name, "found": identity_columns(columns)} for layer, name, columns in schemas],
+        "ARRAY<STRUCT<layer STRING, table_name STRING, found ARRAY<STRING>>>",
+    )
+    return (
+        spark.range(1, numPartitions=1)
+        .select(F.inline(tables))
+        .select("layer", "table_name", joined("found").alias("phi_columns"), F.array_size("found").alias("phi_count"))
+        .withColumn("passed", F.expr("layer = 'raw' OR phi_count = 0"))
+    )
+
+
 def _stored_star(warehouse: Warehouse, data_dir: str, as_built: bool) -> Star:
+    return _built_star(warehouse) if as_built else write_star(warehouse, raw_inputs(warehouse.spark, data_dir))
+
+
+def _built_star(warehouse: Warehouse) -> Star:
     """An absent mart would break no rule, so it is an error."""
-    if not as_built:
-        return write_star(warehouse, raw_inputs(warehouse.spark, data_dir))
     if unbuilt := [mart.name for mart in MARTS if not mart.table(warehouse).is_whole()]:
         raise FileNotFoundError(f"not built in {warehouse.root}: {', '.join(unbuilt)}")
     return read_star(warehouse)

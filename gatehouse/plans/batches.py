@@ -1,6 +1,6 @@
 """Jobs that make batches: weekly slices of a history, and dirty copies for drilling the gate.
 
-A dirty copy is written to `out_dir` in the layout of the input tables; the source never changes.
+A dirty copy is written to `out_dir`, as input tables or as a drop folder; the source never changes.
 """
 
 from __future__ import annotations
@@ -21,13 +21,17 @@ from gatehouse.datasets import (
     PATIENTS,
     SNAPSHOT_DATASETS,
 )
+from gatehouse.functions.columns import joined
+from gatehouse.intake import land_folder
 from gatehouse.operators import faults, slicing
 from gatehouse.operators.checks import count_records
 from gatehouse.operators.faults import SEED
 from gatehouse.operators.gate import in_bounds
+from gatehouse.plans.weekly import weekly_run
 from gatehouse.scaling.shaping import union_all
-from gatehouse.scaling.storage import materialize, scratch_path
+from gatehouse.scaling.storage import materialize, scratch_path, scratch_scope
 from gatehouse.session import in_parallel
+from gatehouse.sources.csv_deliveries import write_deliveries
 from gatehouse.sources.deliveries import DeliveredTables, LandedFiles
 from gatehouse.sources.tables import read_table, write_table
 from gatehouse.sources.warehouse import Warehouse
@@ -37,16 +41,48 @@ from gatehouse.sources.week_folders import WeekFolders
 def slice_weekly_batches(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, weeks: int | None = None
 ) -> DataFrame:
-    """Split a history, or its latest `weeks`, into weekly CSV deliveries and count the rows of each."""
-    tables = DeliveredTables.read(spark, data_dir, SNAPSHOT_DATASETS).tables
+    """Split a history, or its latest `weeks`, into weekly CSV folders and count the rows written for each.
+
+    All weeks share four snapshots, which hold the latest row of every id.
+    """
+    tables = DeliveredTables.read(spark, data_dir, SNAPSHOT_DATASETS).tables.items()
     folders = WeekFolders(spark, out_dir or scratch_path(spark, "weeks"))
-    snapshots = [partial(folders.write_snapshot, dataset, rows) for dataset, rows in tables.items()]
-    sliced, *_ = in_parallel(spark, [partial(_write_weeks, folders, data_dir, weeks), *snapshots])
-    sizes = materialize(slicing.week_sizes(*sliced))
+    latest = {dataset: slicing.latest_by_id(rows, dataset) for dataset, rows in tables}
+    snapshots = [partial(folders.write_snapshot, *snapshot) for snapshot in latest.items()]
+    in_parallel(spark, [partial(_write_weeks, folders, data_dir, weeks), *snapshots])
+    sizes = materialize(slicing.week_sizes(folders.read(ENCOUNTERS), folders.read(CONDITIONS)))
     folders.write_header_only(CONDITIONS, sizes.where("condition_count = 0"))
     return sizes
 
 
+def replay_sliced_weeks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    out_dir: str | None = None,
+    weeks: int | None = None,
+) -> DataFrame:
+    """Backfill a warehouse from history: cut its sound files into weekly deliveries, and take them in like any other.
+
+    The deliveries are written to `out_dir` as a drop folder, then landed, gated, loaded and built.
+    """
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    with scratch_scope(spark) as keep:
+        drop_dir, landing_dir = out_dir or scratch_path(spark, "drops"), scratch_path(spark, "landed")
+        export = slicing.sound_export(DeliveredTables.read(spark, data_dir))
+        write_deliveries(slicing.weekly_deliveries(export, weeks), drop_dir)
+        land_folder(spark, drop_dir, landing_dir, deadlines=False)
+
+        landed = LandedFiles.read(spark, landing_dir)
+        verdicts = stages.prevalidate(warehouse, landed)
+        stages.load(warehouse, landed, verdicts)
+        stages.build(warehouse, landed.runs())
+        held = verdicts.join(stages.raw_holdings(warehouse), FILE, "left").fillna(0)
+        failed_checks = joined("failed_checks").alias("failed_checks")
+        return keep(held.select(*FILE, "row_count", failed_checks, "status", "rows_loaded"))
+
+
 def slice_recent_weeks(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, weeks: int = 8) -> DataFrame:
     """Cut the latest weeks out of the history, as Parquet with lineage, and list the rows written."""
     folders = WeekFolders(spark, out_dir or scratch_path(spark, "weeks"), "parquet")
@@ -63,8 +99,10 @@ def inject_fault(
     spark: SparkSession, data_dir: str, *, dataset: str, fault: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Write a copy of any dataset with any of the row faults in every run, and return it as read back."""
-    dirty = faults.ROW_FAULTS[fault](read_table(spark, data_dir, dataset), DATASETS_BY_NAME[dataset], seed)
-    return write_table(dirty, out_dir or scratch_path(spark, "dirty"), dataset)
+    target = out_dir or scratch_path(spark, "dirty")
+    with scratch_scope(spark):
+        dirty = faults.ROW_FAULTS[fault](read_table(spark, data_dir, dataset), DATASETS_BY_NAME[dataset], seed)
+        return write_table(dirty, target, dataset)
 
 
 def inject_missing_required(
@@ -143,11 +181,60 @@ def dirty_batch_drill(
     )
 
 
-def _write_weeks(folders: WeekFolders, data_dir: str, weeks: int | None) -> tuple[DataFrame, DataFrame]:
-    """Write the encounters and conditions of each week, and return them with their week_start."""
+def make_dirty_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_id: str,
+    new_run_id: str,
+    dataset: str,
+    strategy: str,
+    out_dir: str,
+    seed: int = SEED,
+) -> DataFrame:
+    """Copy a landed run into a drop folder under a new id, with a fault in one file, and count the records of each."""
+    landed = LandedFiles.read(spark, data_dir, run_id)
+    with scratch_scope(spark) as keep:
+        copy = faults.dirty_copies(landed, DATASETS_BY_NAME[dataset], [strategy], seed)
+        lines = materialize(copy.withColumn("run_id", F.lit(new_run_id)))
+        write_deliveries(lines, out_dir)
+        return keep(lines.groupBy(*FILE).agg(F.expr("count_if(line_no IS NOT NULL AND line <> '') AS records")))
+
+
+def rehearse_dirty_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    out_dir: str | None = None,
+    run_id: str | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Show where each fault is caught, by the weekly job on copies of every run with that fault in the roster.
+
+    The copies are written to `out_dir` as a drop folder, as `<run_id>-<strategy>`, and have no deadline.
+    """
+    warehouse, copy_id = Warehouse.open(spark, warehouse_dir), F.col("run_id")
+    with scratch_scope(spark) as keep:
+        drop_dir, landing_dir = out_dir or scratch_path(spark, "drops"), scratch_path(spark, "landed")
+        copies = faults.dirty_copies(LandedFiles.read(spark, data_dir, run_id), PATIENTS, list(faults.STRATEGIES), seed)
+        write_deliveries(copies.withColumn("run_id", F.concat_ws("-", "run_id", "strategy")), drop_dir)
+        land_folder(spark, drop_dir, landing_dir, deadlines=False)
+
+        outcomes = weekly_run(spark, landing_dir, warehouse_dir=warehouse.root)
+        rosters = warehouse.statuses().where(F.col("dataset") == PATIENTS.name).select(
+            copy_id,
+            F.regexp_replace(copy_id, r"-[^-]*\z", "").alias("source_run_id"),
+            F.substring_index(copy_id, "-", -1).alias("strategy"),
+            F.col("row_count").alias("patient_records"),
+        )
+        return keep(rosters.join(outcomes, "run_id"))
+
+
+def _write_weeks(folders: WeekFolders, data_dir: str, weeks: int | None) -> None:
+    """Write the encounters and conditions of each week."""
     history = DeliveredTables.read(folders.spark, data_dir, [ENCOUNTERS, CONDITIONS]).tables
     encounters = slicing.encounters_by_week(history[ENCOUNTERS], weeks)
     date_conditions = partial(slicing.conditions_by_week, history[CONDITIONS], encounters)
     conditions, _ = in_parallel(folders.spark, [date_conditions, partial(folders.write_encounters, encounters)])
     folders.add_conditions(conditions)
-    return encounters, conditions

@@ -1,6 +1,7 @@
 """What the jobs of `batches` return, in DuckDB SQL, where no random pick decides it."""
 
-from gatehouse.plans.common_sql import DECLARED, VISITS, table_gate
+from gatehouse.datasets import CONDITIONS, ENCOUNTERS, SNAPSHOT_DATASETS, Dataset
+from gatehouse.plans.common_sql import DECLARED, VISITS, latest, table_gate, time
 
 _WEEKLY_ROWS = f"""dated AS (
     SELECT *, date_trunc('week', start_ts)::DATE AS week_start FROM {VISITS} WHERE start_ts IS NOT NULL
@@ -44,3 +45,32 @@ SELECT *, IF(status = 'VALID', row_count, 0) AS rows_loaded FROM (
     FROM gate
 )
 """
+
+
+def _sound(dataset: Dataset) -> str:
+    return f"(FROM {dataset.name} WHERE run_id IN (SELECT run_id FROM sound WHERE dataset = '{dataset.name}'))"
+
+
+_WEEKLY_SNAPSHOTS = ", ".join(
+    f"""{dataset.name} AS MATERIALIZED (
+        SELECT * REPLACE (unnest((SELECT list(DISTINCT run_id) FROM dated)) AS run_id)
+        FROM {latest(dataset, _sound(dataset))})"""
+    for dataset in SNAPSHOT_DATASETS
+)
+
+# The weekly deliveries take the names of the six tables and go through the gate a second time.
+REPLAY_SLICED_WEEKS = f"""
+WITH sound AS MATERIALIZED (WITH {table_gate()} FROM gate WHERE failed_checks IS NULL),
+dated AS MATERIALIZED (
+    FROM (SELECT * REPLACE (date_trunc('week', {time("start_time")})::DATE::VARCHAR AS run_id)
+          FROM {latest(ENCOUNTERS, _sound(ENCOUNTERS))})
+    WHERE run_id IS NOT NULL
+),
+{_WEEKLY_SNAPSHOTS},
+conditions AS MATERIALIZED (
+    SELECT c.* REPLACE (dated.run_id AS run_id) FROM {_sound(CONDITIONS)} c JOIN dated ON dated.id = c.encounter
+),
+encounters AS (FROM dated),
+{table_gate()}
+SELECT run_id, dataset, row_count, failed_checks, status, IF(status = 'VALID', row_count, 0) AS rows_loaded FROM gate
+"""

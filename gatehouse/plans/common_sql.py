@@ -95,9 +95,9 @@ def whole_count(text: str) -> str:
     return number(text, "DECIMAL(38, 0)")
 
 
-def latest(dataset: Dataset, source: str | None = None) -> str:
+def latest(dataset: Dataset, source: str | None = None, within: str = "id") -> str:
     order = ", ".join(f"{name} DESC NULLS LAST" for name in ("loaded_at", "run_id", *dataset.columns))
-    return f"(SELECT * FROM {source or dataset.name} QUALIFY row_number() OVER (PARTITION BY id ORDER BY {order}) = 1)"
+    return f"(FROM {source or dataset.name} QUALIFY row_number() OVER (PARTITION BY {within} ORDER BY {order}) = 1)"
 
 
 def typed_encounters(source: str = "encounters") -> str:

@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse import stages
-from gatehouse.datasets import DATASETS, ENCOUNTERS, FILE, PATIENTS, Dataset
+from gatehouse.datasets import ENCOUNTERS, FILE, PATIENTS
 from gatehouse.functions.columns import joined
 from gatehouse.functions.text import missing_as_null
+from gatehouse.intake import land_folder, landed_files
 from gatehouse.models.marts import write_star
 from gatehouse.operators import feedback
 from gatehouse.operators.checks import Policy
 from gatehouse.operators.gate import judge
 from gatehouse.operators.profiling import export_profile, parse_outcomes
+from gatehouse.scaling.joins import join_lookup
 from gatehouse.scaling.shaping import row_counts
-from gatehouse.scaling.storage import materialize, scratch_path
+from gatehouse.scaling.storage import materialize, scratch_path, scratch_scope
 from gatehouse.session import in_parallel
 from gatehouse.sources.deliveries import LandedFiles, own_names
 from gatehouse.sources.tables import of_run, write_table
@@ -29,6 +31,18 @@ _ROSTER_COLUMNS = (
 )
 
 
+def land_drop_folder(spark: SparkSession, data_dir: str, *, drop_dir: str, run_id: str | None = None) -> DataFrame:
+    """Read a drop folder of CSV files into the landing tables in the data folder, and list every landed line.
+
+    Landing again adds new files, replaces superseded ones and repeats nothing. Line 0 is the header.
+    """
+    land_folder(spark, drop_dir, data_dir, None if run_id is None else [run_id])
+    files = of_run(landed_files(spark, data_dir), run_id)
+    described = [*FILE, "file_name", "modified_at", "size_bytes", "decodable"]
+    lines = join_lookup(LandedFiles.read(spark, data_dir, run_id).lines, files.drop("header"), ["file_id"])
+    return files.selectExpr(*described, "0L AS line_no", "header AS line").unionByName(lines.drop("file_id"))
+
+
 def read_landing_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the parseable patient files as the checks see them: by header name, markers as null."""
     landed = LandedFiles.read(spark, data_dir)
@@ -49,11 +63,9 @@ def unpack_export(
     landed, target = LandedFiles.read(spark, data_dir, run_id), out_dir or scratch_path(spark, "export")
     outcomes = parse_outcomes(landed, landed.records())
     files = materialize(outcomes.selectExpr(*FILE, "row_count", "parseable AS unpacked"))
-
-    def unpack(dataset: Dataset) -> None:
-        write_table(landed.rows(dataset, files.where("unpacked")), target, dataset.name)
-
-    in_parallel(spark, [partial(unpack, dataset) for dataset in DATASETS])
+    with scratch_scope(spark):
+        tables = landed.raw_rows(files.where("unpacked")).items()
+        in_parallel(spark, [partial(write_table, rows, target, dataset.name) for dataset, rows in tables])
     return files
 
 
@@ -139,8 +151,8 @@ def load_raw_encounters(
 ) -> DataFrame:
     """Load the encounter files that pass the gate with all their upstream files, and return the raw table."""
     warehouse, landed = Warehouse.open(spark, warehouse_dir), LandedFiles.read(spark, data_dir, run_id)
-    valid = materialize(judge(landed)).where("status = 'VALID'")
-    warehouse.raw_table(ENCOUNTERS).replace_partitions(landed.rows(ENCOUNTERS, valid))
+    verdicts = materialize(judge(landed))
+    stages.replace_raw(warehouse, ENCOUNTERS, landed.rows(ENCOUNTERS, verdicts.where("status = 'VALID'")), verdicts)
     return warehouse.raw(ENCOUNTERS).select("run_id", *ENCOUNTERS.columns, "loaded_at")
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from gatehouse import stages
 from gatehouse.datasets import ENCOUNTERS, FILE, LINEAGE, PATIENTS
+from gatehouse.functions.columns import joined
 from gatehouse.functions.numbers import total
+from gatehouse.intake import landed_files
 from gatehouse.models.marts import DIM_CLINICS, from_input
 from gatehouse.models.staging import STG_ENCOUNTERS, STG_PATIENTS
 from gatehouse.operators.checks import Policy
@@ -20,7 +22,7 @@ from gatehouse.sources.manifest import read_manifest
 from gatehouse.sources.tables import read_table
 from gatehouse.sources.warehouse import Warehouse
 from gatehouse.streaming import live_tables
-from gatehouse.streaming.landing_gate import gate_deliveries
+from gatehouse.streaming.landing_gate import follow_drop_folder, gate_deliveries
 from gatehouse.streaming.replay import replay_table
 
 _LIVE_PATIENT_COLUMNS = ("birthdate", "deathdate", "gender", "city", "state", "zip", "healthcare_coverage")
@@ -33,7 +35,32 @@ def stream_landing_gate(
     warehouse = Warehouse.open(spark, warehouse_dir)
     files = replay_table(warehouse, data_dir, "landing_files", together=["run_id"])
     gate_deliveries(files, partial(LandedFiles.read, spark, data_dir), warehouse, policy)
-    return warehouse.statuses().join(stages.raw_holdings(warehouse).drop("null_values"), FILE, "left").fillna(0)
+    held = warehouse.statuses().join(stages.raw_holdings(warehouse), FILE, "left")
+    return held.select(*FILE, "status", "row_count", "rows_loaded").fillna(0)
+
+
+def stream_drop_folder(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    drop_dir: str,
+    warehouse_dir: str | None = None,
+    policy: Policy = Policy.STRICT,
+) -> DataFrame:
+    """Follow a drop folder of CSV files and keep the raw tables right as late files and re-sends mend or break a run.
+
+    The files are landed in the data folder, which must be kept with the warehouse.
+    """
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    follow_drop_folder(drop_dir, data_dir, warehouse, policy)
+    return (
+        warehouse.statuses()
+        .withColumn("failed_checks", joined("failed_checks"))
+        .join(landed_files(spark, data_dir), FILE, "left")
+        .join(stages.raw_holdings(warehouse), FILE, "left")
+        .select(*FILE, "file_name", "status", "failed_checks", "rows_loaded", "chars_loaded")
+        .fillna(0)
+    )
 
 
 def stream_delivery_deadlines(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:

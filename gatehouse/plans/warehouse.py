@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.datasets import ENCOUNTERS, LINEAGE, PATIENTS
 from gatehouse.functions.columns import constant
-from gatehouse.models import incremental, marts, staging
+from gatehouse.models import history, incremental, marts, staging
 from gatehouse.models.dashboard import calendar
 from gatehouse.models.reports import standard_reports
 from gatehouse.scaling.shaping import row_counts
@@ -107,14 +107,12 @@ def build_warehouse(spark: SparkSession, data_dir: str, *, warehouse_dir: str |
 def upsert_dim_patients(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the newest roster into the stored patient dimension and say what it did to each row.
 
-    Older snapshots are read only if there is no stored dimension yet.
+    Older snapshots that the dimension lacks are merged first; those that it has are not merged again.
     """
     newest = newest_runs(spark, data_dir, PATIENTS.name)
     snapshots, is_new = read_table(spark, data_dir, PATIENTS.name, spread=True), F.col("run_id").isin(newest)
     table = MergedTable(Warehouse.open(spark, warehouse_dir), "dim_patients", ["patient_key"])
-    if not table.exists():
-        incremental.merge_patients(table, snapshots.where(~is_new), _UPSERT_COLUMNS)
-    stored = incremental.merge_patients(table, snapshots.where(is_new), _UPSERT_COLUMNS)
+    stored = incremental.merge_patients(table, snapshots, _UPSERT_COLUMNS)
     action = F.when(F.col("first_run_id").isin(newest), "inserted").when(is_new, "updated").otherwise("kept")
     return stored.select("patient_key", *_UPSERT_COLUMNS, *LINEAGE, action.alias("action"))
 
@@ -122,14 +120,18 @@ def upsert_dim_patients(spark: SparkSession, data_dir: str, *, warehouse_dir: st
 def refresh_monthly_trends(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Add the newest run to the stored monthly report, revising the months that its late rows touch.
 
-    Older runs are read only if there is no stored report yet.
+    Older runs that the report lacks are added first; those that it has are not added again.
     """
-    fact = marts.from_input(spark, data_dir, marts.FCT_APPOINTMENTS, spread=True)
-    is_new = F.col("run_id").isin(newest_runs(spark, data_dir, ENCOUNTERS.name))
     table = MergedTable(Warehouse.open(spark, warehouse_dir), "monthly_trends")
-    if not table.exists():
-        incremental.merge_monthly_trends(table, fact.where(~is_new))
-    return incremental.merge_monthly_trends(table, fact.where(is_new))
+    return incremental.merge_monthly_trends(table, read_table(spark, data_dir, ENCOUNTERS.name, spread=True))
+
+
+def patient_history(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Write the versions of each patient, so that past runs can be reported with the attributes that held then."""
+    table = Warehouse.open(spark, warehouse_dir).table("marts/patient_history")
+    versions = history.patient_history(read_table(spark, data_dir, PATIENTS.name))
+    table.replace(versions)
+    return table.read(versions.schema)
 
 
 def _staged(spark: SparkSession, data_dir: str, model: staging.StagingModel) -> DataFrame:

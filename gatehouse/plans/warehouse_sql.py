@@ -1,6 +1,7 @@
 """What the jobs of `warehouse` return, in DuckDB SQL."""
 
 from gatehouse.datasets import ORGANIZATIONS, PATIENTS, PAYERS, PROVIDERS
+from gatehouse.models.history import TRACKED
 from gatehouse.plans import reporting_sql
 from gatehouse.plans.common_sql import VISITS, amount, cleaned, day, latest, number, time, union, whole_count
 
@@ -149,3 +150,16 @@ SELECT date_trunc('month', start_ts)::DATE AS appointment_month, encounter_class
     count(*) FILTER (WHERE run_id = (SELECT max(run_id) FROM encounters)) AS new_appointments
 FROM {VISITS} GROUP BY ALL
 """
+
+PATIENT_HISTORY = f"""
+WITH snapshots AS (SELECT id AS patient_key, {_PATIENT_ATTRIBUTES} FROM {latest(PATIENTS, within="id, run_id")}),
+versions AS (
+    SELECT * FROM snapshots WHERE patient_key IS NOT NULL
+    WINDOW runs AS (PARTITION BY patient_key ORDER BY run_id)
+    QUALIFY row_number() OVER runs = 1
+        OR {" OR ".join(f"{name} IS DISTINCT FROM lag({name}) OVER runs" for name in TRACKED)}
+)
+SELECT patient_key, (row_number() OVER runs)::INT AS version_no, run_id AS valid_from_run,
+    lead(run_id) OVER runs AS valid_to_run, valid_to_run IS NULL AS is_current, {", ".join(TRACKED)}
+FROM versions WINDOW runs AS (PARTITION BY patient_key ORDER BY run_id)
+"""

@@ -3,6 +3,9 @@
 It takes one run or a backlog of many. A backlog goes through each stage together and every run is
 then judged as the warehouse stood right after it. The verdicts are those of processing the runs
 one by one in order, at the cost of a single build.
+
+A new week reads its own files and the stored summaries of earlier weeks, not their rows. Whatever else
+has reached the raw tables since the last build is built and counted too.
 """
 
 from __future__ import annotations
@@ -11,34 +14,26 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse import stages
-from gatehouse.datasets import ENCOUNTERS, PATIENTS
+from gatehouse.datasets import ENCOUNTERS
 from gatehouse.functions.columns import joined
-from gatehouse.models.marts import DIM_PATIENTS, FCT_APPOINTMENTS, Star, write_star
+from gatehouse.models.refresh import Refreshed
 from gatehouse.operators.arrivals import SLA_MINUTES
 from gatehouse.operators.checks import Policy
 from gatehouse.operators.gate import judge
-from gatehouse.operators.trust import Scope, known_since
-from gatehouse.scaling.joins import key_filter
-from gatehouse.scaling.storage import materialize
+from gatehouse.operators.trust import Scope, measure_runs
+from gatehouse.scaling.storage import materialize, scratch_scope
 from gatehouse.session import in_parallel
-from gatehouse.sources.audit_trail import (
-    LOAD,
-    MODEL_BUILD,
-    POST_VALIDATION,
-    PRE_VALIDATION,
-    SENSING,
-    AuditTrail,
-    entries,
-)
+from gatehouse.sources.audit_trail import LOAD, MODEL_BUILD, POST_VALIDATION, PRE_VALIDATION, SENSING, AuditTrail
 from gatehouse.sources.deliveries import LandedFiles
 from gatehouse.sources.manifest import read_manifest
-from gatehouse.sources.tables import empty_table, read_table
+from gatehouse.sources.tables import empty_table, of_runs, read_table
 from gatehouse.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -73,7 +68,7 @@ class WeeklyJob:
         self._settings = settings
         self._trail = AuditTrail(warehouse)
         self._landed = LandedFiles.read(warehouse.spark, data_dir, run_id)
-        self._of_these_runs = key_filter(self._landed.runs(), "run_id")
+        self._run_ids = {run_id for (run_id,) in self._landed.runs().collect()}
 
     def run(self) -> DataFrame:
         """Process the runs and return one row for each. The summary is announced even if a stage fails.
@@ -81,21 +76,29 @@ class WeeklyJob:
         Columns: run_id; rejected, skipped and loaded (dataset names); rows_loaded; and fact_rows,
         failed_rules and trusted, which are null for a run that was not judged.
         """
+        broke_off = True
+        with scratch_scope(self._warehouse.spark) as keep:
+            try:
+                outcomes = keep(self._process())
+                broke_off = False
+            finally:
+                audit = of_runs(self._trail.read(self._landed.run_id), self._run_ids)
+                stages.summarise(self._warehouse, audit, broke_off)
+        return outcomes
+
+    def _process(self) -> DataFrame:
         warehouse, landed = self._warehouse, self._landed
-        try:
-            # Lateness blocks nothing, so the files are checked while their arrival is judged.
-            steps = [partial(self._attempt, SENSING, self._sense), partial(self._attempt, PRE_VALIDATION, self._check)]
-            _, verdicts = in_parallel(warehouse.spark, steps)
-            self._attempt(PRE_VALIDATION, stages.record_verdicts, warehouse, landed, verdicts)
-            self._attempt(LOAD, stages.load, warehouse, landed, verdicts)
-            return _per_run(verdicts).join(self._build_and_judge(verdicts), "run_id", "left")
-        finally:
-            stages.summarise(warehouse, self._of_these_runs(self._trail.read()))
+        # Lateness blocks nothing, so the files are checked while their arrival is judged.
+        steps = [partial(self._attempt, SENSING, self._sense), partial(self._attempt, PRE_VALIDATION, self._check)]
+        _, verdicts = in_parallel(warehouse.spark, steps)
+        self._attempt(PRE_VALIDATION, stages.record_verdicts, warehouse, landed, verdicts)
+        self._attempt(LOAD, stages.load, warehouse, landed, verdicts)
+        return _per_run(verdicts).join(self._build_and_judge(verdicts), "run_id", "left")
 
     def _sense(self) -> None:
         spark, data_dir = self._warehouse.spark, self._data_dir
-        schedule = self._of_these_runs(read_table(spark, data_dir, "run_schedule"))
-        listing = self._of_these_runs(read_table(spark, data_dir, "drop_listing"))
+        schedule = of_runs(read_table(spark, data_dir, "run_schedule"), self._run_ids)
+        listing = of_runs(read_table(spark, data_dir, "drop_listing"), self._run_ids)
         stages.sense(self._warehouse, schedule, read_manifest(spark, data_dir), listing, self._settings.sla_minutes)
 
     def _check(self) -> DataFrame:
@@ -106,24 +109,15 @@ class WeeklyJob:
         if due.isEmpty():
             return empty_table(self._warehouse.spark, _JUDGEMENT)
         runs = due.select("run_id").distinct()
-        star = self._attempt(MODEL_BUILD, self._build, runs)
-        return self._attempt(POST_VALIDATION, self._judge, runs, star)
-
-    def _build(self, runs: DataFrame) -> Star:
-        star = write_star(self._warehouse, self._warehouse.raw, self._landed.run_id)
-        stages.write_reports(self._warehouse, star)
-        self._trail.append(entries(runs.withColumn("status", F.lit("SUCCESS")), MODEL_BUILD))
-        return star
-
-    def _judge(self, runs: DataFrame, star: Star) -> DataFrame:
-        warehouse, scope = self._warehouse, self._settings.scope
-        fact, raw_encounters = star[FCT_APPOINTMENTS], self._of_these_runs(warehouse.raw(ENCOUNTERS))
-        in_scope = {
-            FCT_APPOINTMENTS: self._of_these_runs(fact) if scope is Scope.RUN else fact,
-            DIM_PATIENTS: known_since(star[DIM_PATIENTS], warehouse.raw(PATIENTS)),
-        }
-        columns = stages.stored_mart_columns(warehouse)
-        return stages.postvalidate(warehouse, runs, in_scope, raw_encounters, columns, scope).select(
+        built = self._attempt(MODEL_BUILD, stages.build, self._warehouse, runs)
+        return self._attempt(POST_VALIDATION, self._judge, runs, built)
+
+    def _judge(self, runs: DataFrame, built: Refreshed) -> DataFrame:
+        warehouse = self._warehouse
+        raw_encounters = of_runs(warehouse.raw(ENCOUNTERS), self._run_ids)
+        columns = chain.from_iterable(stages.stored_mart_columns(warehouse, self._run_ids).values())
+        measures = measure_runs(runs, built.fact, built.patients, raw_encounters, columns)
+        return stages.postvalidate(warehouse, measures, self._settings.scope).select(
             "run_id",
             F.filter("rules", lambda rule: rule.rule == "row_count_bounds")[0].observed.alias("fact_rows"),
             joined("failed_rules").alias("failed_rules"),

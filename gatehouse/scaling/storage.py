@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -29,6 +32,29 @@ class FolderSize(NamedTuple):
     size_bytes: int
 
 
+@dataclass(frozen=True)
+class Ledger:
+    """A small JSON value in a folder, which a stop in the middle of a write leaves as it was.
+
+    Two notes take turns, and one that was cut off lacks its final line break.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def read(self) -> Any:
+        """The value written last; None if there is none."""
+        return self._latest()[1]
+
+    def write(self, value: Any) -> None:
+        turn = self._latest()[0] + 1
+        write_note(self.spark, f"{self.folder}/_state-{turn % 2}", json.dumps([turn, value]) + "\n")
+
+    def _latest(self) -> list[Any]:
+        notes = (read_note(self.spark, f"{self.folder}/_state-{side}") for side in (0, 1))
+        return max((json.loads(note) for note in notes if note.endswith("\n")), default=[0, None])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -55,12 +81,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
     The block is given a function that materializes rows so that they outlive it.
     """
-    outer, folder = _scratch_folder(spark), scratch_path(spark, "stage")
-    entered = _scope_folder.set(folder)
+    outer = _scratch_folder(spark)
+    with staging_folder(spark, outer, "stage") as folder:
+        entered = _scope_folder.set(folder)
+        try:
+            yield lambda rows: _store(rows, f"{outer}/rows-{uuid4().hex}")
+        finally:
+            _scope_folder.reset(entered)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str, purpose: str = "_staging") -> Iterator[str]:
+    """A path below `parent` that has never been used. What the block makes there is removed when it ends."""
+    folder = f"{parent}/{purpose}-{uuid4().hex}"
     try:
-        yield lambda rows: _store(rows, f"{outer}/rows-{uuid4().hex}")
+        yield folder
     finally:
-        _scope_folder.reset(entered)
         file_system, path = _resolve(spark, folder)
         file_system.delete(path, True)
 
@@ -72,12 +108,12 @@ def remove_scratch(spark: SparkSession) -> None:
         file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into the shared folder.
 
     The result survives the loss of executors, has no lineage, and its size is known to the planner.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+    return _store(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -91,11 +127,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def describe(spark: SparkSession, location: str) -> Entry:
+    file_system, path = _resolve(spark, location)
+    return _entry(file_system.getFileStatus(path))
+
+
 def file_size(spark: SparkSession, location: str) -> int | None:
     """The bytes of a single file; None for a folder."""
-    file_system, path = _resolve(spark, location)
-    status = file_system.getFileStatus(path)
-    return None if status.isDirectory() else status.getLen()
+    entry = describe(spark, location)
+    return None if entry.is_dir else entry.size_bytes
 
 
 def folder_size(spark: SparkSession, location: str) -> FolderSize:
@@ -105,13 +145,25 @@ def folder_size(spark: SparkSession, location: str) -> FolderSize:
     return FolderSize(summary.getFileCount(), summary.getLength())
 
 
-def list_entries(spark: SparkSession, glob: str) -> list[Entry]:
-    """What a path pattern matches. Unlike Spark's file sources, this also sees files of zero bytes."""
-    file_system, path = _resolve(spark, glob)
-    return [
-        Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
-        for status in file_system.globStatus(path) or ()
-    ]
+def as_pattern(path: str) -> str:
+    """A path as a pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def list_entries(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
+    """What a pattern matches below a folder. Unlike Spark's file sources, this sees folders and empty files too."""
+    file_system, path = _resolve(spark, f"{as_pattern(folder)}/{pattern}")
+    return [_entry(status) for status in file_system.globStatus(path) or ()]
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file that was just written its final name, which must be free."""
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path):
+        raise FileExistsError(target)
+    if not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
@@ -142,8 +194,12 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _scope_folder.get() or folder
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _entry(status: Any) -> Entry:
+    return Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
+
+
+def _store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

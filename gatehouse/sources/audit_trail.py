@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.functions.columns import aliased
+from gatehouse.functions.columns import aliased, text_array
 from gatehouse.functions.times import utc_now
 from gatehouse.session import in_parallel
-from gatehouse.sources.tables import AUDIT_COLUMNS, SCHEMAS, of_run
-from gatehouse.sources.warehouse import Table, Warehouse
+from gatehouse.sources.tables import AUDIT_COLUMNS, SCHEMAS, day_of_run, of_run, run_day
+from gatehouse.sources.warehouse import Warehouse
 
 # The stages of a run in order, under the names that the trail uses; the fourth is the model build.
 STAGES = ("SENSING", "PRE_VALIDATION", "LOAD", "DBT", "POST_VALIDATION")
@@ -31,6 +32,9 @@ _ALERT_COLUMNS = {
 }
 _ALERT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _ALERT_COLUMNS.items())
 
+# The name and file format of each table.
+_LOG, _TABLE, _ALERTS = ("run_audit.json", "json"), ("run_audit.parquet", "parquet"), ("alerts", "parquet")
+
 
 def entries(results: DataFrame, stage: str) -> DataFrame:
     """A stage's results as audit rows, recorded now. Audit columns that they lack stay empty; others stay on."""
@@ -43,41 +47,44 @@ def entries(results: DataFrame, stage: str) -> DataFrame:
 class AuditTrail:
     """The trail is kept twice: as JSON lines for log tools and as Parquet for queries.
 
-    What is appended under a `segment` name is kept once, however often that append is repeated.
+    Rows are filed by the day in their run id, so reading one run lists and opens only its own week.
+    Below that, every append is a folder of its own. What is appended under a `segment` name is kept
+    once, however often that append is repeated.
     """
 
     warehouse: Warehouse
 
     def append(self, rows: DataFrame, segment: str | None = None) -> None:
-        """Append rows that have all audit columns to both the log and the table."""
-        audit = rows.selectExpr(*AUDIT_COLUMNS)
-        writes = [partial(table.add_segment, audit, segment) for table in (self._log, self._table)]
+        """Append rows that have all audit columns to both the log and the table, a folder for each stage."""
+        stage_no = F.array_position(text_array(STAGES), F.coalesce("stage", F.lit("")))
+        folder = F.format_string("%s-stage-%d", F.lit(segment or _new_segment()), stage_no)
+        writes = [partial(self._file, *table, rows.select(*AUDIT_COLUMNS), folder) for table in (_LOG, _TABLE)]
         in_parallel(self.warehouse.spark, writes)
 
     def announce(self, alerts: DataFrame, segment: str | None = None) -> None:
         """Append alerts. Columns of the alert table that they lack stay empty."""
-        self._alerts.add_segment(alerts.select(*aliased(_typed(alerts, _ALERT_COLUMNS))), segment)
+        self._file(*_ALERTS, alerts.select(*aliased(_typed(alerts, _ALERT_COLUMNS))), F.lit(segment or _new_segment()))
 
     def read(self, run_id: str | None = None) -> DataFrame:
-        return of_run(self._table.read(SCHEMAS["run_audit"]), run_id)
+        return self._read(*_TABLE, SCHEMAS["run_audit"], run_id)
 
     def read_log(self, run_id: str | None = None) -> DataFrame:
-        return of_run(self._log.read(SCHEMAS["run_audit"]), run_id)
+        return self._read(*_LOG, SCHEMAS["run_audit"], run_id)
 
     def read_alerts(self, run_id: str | None = None) -> DataFrame:
-        return of_run(self._alerts.read(_ALERT_SCHEMA), run_id)
+        return self._read(*_ALERTS, _ALERT_SCHEMA, run_id)
+
+    def _file(self, name: str, file_format: str, rows: DataFrame, segment: Column) -> None:
+        folders = {"run_day": run_day(), "segment": segment}
+        self.warehouse.table(f"audit/{name}", list(folders), file_format).replace_partitions(rows.withColumns(folders))
 
-    @property
-    def _log(self) -> Table:
-        return self.warehouse.table("audit/run_audit.json", file_format="json")
+    def _read(self, name: str, file_format: str, schema: str, run_id: str | None) -> DataFrame:
+        folder = f"audit/{name}" if run_id is None else f"audit/{name}/run_day={day_of_run(run_id)}"
+        return of_run(self.warehouse.table(folder, file_format=file_format).read(schema), run_id)
 
-    @property
-    def _table(self) -> Table:
-        return self.warehouse.table("audit/run_audit.parquet")
 
-    @property
-    def _alerts(self) -> Table:
-        return self.warehouse.table("audit/alerts")
+def _new_segment() -> str:
+    return f"append-{uuid4().hex}"
 
 
 def _typed(rows: DataFrame, types: Mapping[str, str]) -> dict[str, Column]:

@@ -1,8 +1,8 @@
 """Deliveries in their two forms: CSV text that has landed, and rows already split into columns.
 
 Both offer the same three views, so the gate, the loader and the quarantine serve either: `records`
-(the files of all datasets in one frame), `rows` (chosen files of one dataset, shaped like its raw
-table) and `verbatim` (chosen files line by line).
+(the files of all datasets in one frame), `raw_rows` (chosen files, shaped like the raw tables)
+and `verbatim` (chosen files line by line).
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from gatehouse.functions.columns import aliased, declared
 from gatehouse.functions.times import utc_now
 from gatehouse.scaling.joins import join_lookup, key_filter
 from gatehouse.scaling.shaping import union_all
-from gatehouse.sources.tables import read_table, single_run
+from gatehouse.scaling.storage import materialize
+from gatehouse.sources.tables import SCHEMAS, read_table, single_run
 
 # Which columns to read of a dataset, by the name of the role that each plays. A role that it lacks is null.
 Roles = Callable[[Dataset], Mapping[str, str]]
@@ -51,7 +52,12 @@ class LandedFiles:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, run_id: str | None = None) -> LandedFiles:
         files = read_table(spark, data_dir, "landing_files", run_id)
-        landed = cls(files, read_table(spark, data_dir, "landing_lines", spread=True), run_id)
+        # A store that `land_folder` wrote is partitioned by run, so other runs need not even be opened.
+        schema = f"{SCHEMAS['landing_lines']}, run_id STRING"
+        lines = read_table(spark, data_dir, "landing_lines", spread=True, schema=schema)
+        if run_id is not None:
+            lines = lines.where(F.isnull("run_id") | (F.col("run_id") == run_id))
+        landed = cls(files, lines.select("file_id", "line_no", "line"), run_id)
         return landed if run_id is None else landed.narrowed_to(files)
 
     def narrowed_to(self, files: DataFrame) -> LandedFiles:
@@ -122,6 +128,17 @@ class LandedFiles:
         records = self.only(chosen.where(F.col("dataset") == dataset.name)).records(own_names(dataset.columns))
         return records.withColumn("loaded_at", utc_now()).select(*dataset.columns, *LINEAGE)
 
+    def raw_rows(self, chosen: DataFrame) -> dict[Dataset, DataFrame]:
+        """The `rows` of every dataset, from one pass over the lines that files them by dataset as scratch."""
+        records = self.only(chosen).records(_by_place).select(*FILE, *_all_roles(_by_place))
+        filed = materialize(records, partition_by=["dataset"]).withColumn("loaded_at", utc_now())
+        return {
+            dataset: filed.where(F.col("dataset") == dataset.name).selectExpr(
+                *(f"{role} AS {column}" for role, column in _by_place(dataset).items()), *LINEAGE
+            )
+            for dataset in DATASETS
+        }
+
     def verbatim(self, chosen: DataFrame) -> DataFrame:
         """The chosen files unchanged, as (run_id, dataset, line_no, line); the header has no number."""
         landed = self.only(chosen)
@@ -173,25 +190,35 @@ class DeliveredTables:
         keep = key_filter(chosen.where(F.col("dataset") == dataset.name), "run_id")
         return keep(self.tables[dataset].select(*dataset.columns, *LINEAGE))
 
+    def raw_rows(self, chosen: DataFrame) -> dict[Dataset, DataFrame]:
+        return {dataset: self.rows(dataset, chosen) for dataset in self.tables}
+
     def verbatim(self, chosen: DataFrame) -> DataFrame:
         """The chosen files as CSV lines (run_id, dataset, line_no, line) below their declared header."""
-        header = declared(lambda dataset: ",".join(dataset.headers), "STRING")
-        headers = chosen.select(*FILE, F.lit(None).cast("bigint").alias("line_no"), header.alias("line"))
-        lines = (
-            self.rows(dataset, chosen).select(
-                "run_id",
-                F.lit(dataset.name).alias("dataset"),
-                F.monotonically_increasing_id().alias("line_no"),
-                csv.join_record(dataset.columns).alias("line"),
-            )
-            for dataset in self.tables
-        )
-        return union_all([headers, *lines])
+        tables = self.raw_rows(chosen).items()
+        lines = (as_lines(rows, dataset, F.monotonically_increasing_id()) for dataset, rows in tables)
+        return union_all([declared_headers(chosen), *lines])
 
 
 Deliveries = LandedFiles | DeliveredTables
 
 
+def declared_headers(files: DataFrame) -> DataFrame:
+    """The header line, which has no line_no, for each run_id and dataset."""
+    header = declared(lambda dataset: ",".join(dataset.headers), "STRING")
+    return files.select(*FILE, F.lit(None).cast("bigint").alias("line_no"), header.alias("line"))
+
+
+def as_lines(rows: DataFrame, dataset: Dataset, line_no: Column) -> DataFrame:
+    """Rows of a dataset as the CSV lines that follow its declared header."""
+    line = csv.join_record(dataset.columns).alias("line")
+    return rows.select("run_id", F.lit(dataset.name).alias("dataset"), line_no.alias("line_no"), line)
+
+
+def _by_place(dataset: Dataset) -> dict[str, str]:
+    return {f"field_{place}": column for place, column in enumerate(dataset.columns)}
+
+
 @cache
 def _fields_of(column: str) -> Column:
     return csv.split_record(F.col(column))

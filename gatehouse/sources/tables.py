@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatehouse.datasets import DATASETS
+from gatehouse.functions.columns import text_array
 from gatehouse.scaling.storage import file_size
 
 AUDIT_COLUMNS = {
@@ -36,21 +40,30 @@ SCHEMAS = {
 _ONE_ROW_GROUP_BYTES = range(2 * 1024 * 1024, 128 * 1024 * 1024)
 _ROWS_PER_BLOCK = 8192
 
+_LEADING_DAY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_UNDATED = "undated"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, run_id: str | None = None, *, spread: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    run_id: str | None = None,
+    *,
+    spread: bool = False,
+    schema: str | None = None,
 ) -> DataFrame:
-    """An input table, or only the rows of one run.
+    """An input table, or only the rows of one run, by its declared schema unless another is given.
 
     Ask for `spread` ahead of costly work on every row. A small table that one task would read alone
     is then dealt out over all cores. A large table splits by itself and is never shuffled for this.
     """
     path = table_path(data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = spark.read.schema(schema or SCHEMAS[name]).parquet(path)
     if spread and (file_size(spark, path) or 0) in _ONE_ROW_GROUP_BYTES:
         rows = rows.repartition(spark.sparkContext.defaultParallelism, row_block(_ROWS_PER_BLOCK))
     return of_run(rows, run_id)
@@ -81,9 +94,28 @@ def of_run(rows: DataFrame, run_id: str | None) -> DataFrame:
     return rows if run_id is None else rows.where(F.col("run_id") == run_id)
 
 
+def of_runs(rows: DataFrame, run_ids: Iterable[str]) -> DataFrame:
+    return rows.where(F.col("run_id").isin(sorted(run_ids)))
+
+
+def run_list(spark: SparkSession, run_ids: Iterable[str]) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.explode(text_array(run_ids)).alias("run_id"))
+
+
 def single_run(spark: SparkSession, run_id: str) -> DataFrame:
     """A list of runs that holds just this one."""
-    return spark.range(1, numPartitions=1).select(F.lit(run_id).alias("run_id"))
+    return run_list(spark, [run_id])
+
+
+def run_day() -> Column:
+    """The day with which a row's run id begins. The runs of all feeds in one week share it."""
+    return F.coalesce(F.regexp_substr("run_id", F.lit(_LEADING_DAY)), F.lit(_UNDATED))
+
+
+def day_of_run(run_id: str) -> str:
+    """The `run_day` of one run."""
+    found = re.match(_LEADING_DAY, run_id)
+    return found[0] if found else _UNDATED
 
 
 def newest_runs(spark: SparkSession, data_dir: str, name: str, count: int = 1) -> list[str]:

@@ -1,14 +1,15 @@
 """The warehouse folder and the ways in which its tables are written.
 
     raw/<dataset>.parquet/run_id=*/   delivered text that passed the gate
-    quarantine/run_id=*/dataset=*/    rejected files, line by line
+    quarantine/run_id=*/dataset=*/    the files that now stand rejected, line by line
+    superseded/run_id=*/dataset=*/    rejected files that were sent again, a folder for each version
     manifest/run_id=*/                gate status of every file, as JSON
     marts/<model>/                    the star schema
     reports/<report>/                 report tables
     audit/                            append-only history: run_audit.parquet, run_audit.json and alerts
     current/<table>/                  tables that are merged into, see `MergedTable`
     inbox/<table>/                    history that is being replayed as a stream
-    progress/<stream>/                checkpoints of the streaming jobs
+    progress/<name>/                  how far the streaming jobs and the build have come
 
 `raw` and `audit` are laid out like a folder of input tables, so either can be a job's `data_dir`.
 The root itself is never written to or replaced, only the tables below it.
@@ -16,18 +17,34 @@ The root itself is never written to or replaced, only the tables below it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
+from hashlib import blake2b
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatehouse.datasets import FILE, Dataset
-from gatehouse.scaling.storage import exists, scratch_path
+from gatehouse.functions.columns import constant
+from gatehouse.scaling.storage import (
+    as_pattern,
+    exists,
+    list_entries,
+    materialize,
+    scratch_path,
+    scratch_scope,
+    write_note,
+)
 from gatehouse.sources.tables import empty_table, of_run
 
+_EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_LINES = "run_id STRING, dataset STRING, line_no BIGINT, line STRING"
+_STATUSES = "run_id STRING, dataset STRING, status STRING, row_count BIGINT, failed_checks ARRAY<STRING>"
+
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"},
@@ -47,9 +64,12 @@ class Table:
         return exists(self.spark, self.path)
 
     def is_whole(self) -> bool:
-        """Whether a `replace` has run to its end, and no later one broke off."""
+        """Whether a `replace` has run to its end and no later one broke off, or the table was marked so."""
         return exists(self.spark, f"{self.path}/_SUCCESS")
 
+    def mark_whole(self) -> None:
+        write_note(self.spark, f"{self.path}/_SUCCESS", "")
+
     def read(self, schema: str | StructType) -> DataFrame:
         """The stored rows; none if the table has not been written yet."""
         row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -61,51 +81,84 @@ class Table:
         ]
         return self._scan(row_type).selectExpr(*columns)
 
-    def stored_columns(self) -> list[str]:
-        """The column names found in any file of the table, whatever was declared."""
-        if not self.exists():
-            return []
+    def versions(self) -> dict[str, str]:
+        """For each run of a table partitioned by run, a digest of its file names, which any write to it changes."""
+        names = {run: sorted(path.rpartition("/")[2] for path in paths) for (run,), paths in self._files().items()}
+        return {run: blake2b(" ".join(files).encode(), digest_size=8).hexdigest() for run, files in names.items()}
+
+    def check_layout(self) -> None:
+        """Refuse a table that something else wrote without these partitions: adding to it would hide its rows."""
+        self._files()
+
+    def stored_columns(self, run_ids: Collection[str] | None = None) -> list[str]:
+        """The column names found in any file of the table, whatever was declared.
+
+        With `run_ids`, a table that is partitioned by run has only the files of those runs opened.
+        """
+        if run_ids is not None and self.partition_by:
+            paths = [as_pattern(path) for (run,), paths in self._files().items() if run in run_ids for path in paths]
+        else:
+            paths = [self.path] if self.exists() else []
         try:
-            return self.spark.read.option("mergeSchema", "true").load(self.path, self.file_format).columns
+            return self.spark.read.option("mergeSchema", "true").load(paths, self.file_format).columns if paths else []
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return []
             raise
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table. Safe to repeat, though readers see a gap while it runs."""
-        self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").save(self.path)
+        """Make `rows` the whole table. Safe to repeat.
+
+        The old rows stay until the new ones are all computed, so a job that fails leaves them readable.
+        Readers see a gap only while the finished rows are copied in.
+        """
+        with scratch_scope(self.spark):
+            finished = materialize(rows) if self.is_whole() else rows
+            self._writer(finished).option("partitionOverwriteMode", "static").mode("overwrite").save(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows` and leave the others. Safe to repeat."""
+        """Replace the partitions that occur in `rows` and leave the others. Safe to repeat.
+
+        Each write is staged in a new folder, so writers never collide or take in what a killed one left behind.
+        """
         self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
 
-    def replace_run(self, rows: DataFrame, run_id: str) -> None:
-        """Make `rows` all that the table holds for one run, even if there are none.
+    def clear(self, partitions: DataFrame) -> None:
+        """Replace the partitions that the rows name by no rows, which `replace_partitions` cannot do.
 
-        Rows go through `replace_partitions`, which stages each write in a new folder and so never takes
-        in what a killed one left behind. It cannot empty a partition; only an insert that names it can.
+        Only those that hold any cost a statement, so the work is that of the deliveries being withdrawn.
         """
-        if not rows.isEmpty():
-            self.replace_partitions(rows)
-        elif not of_run(self.read(rows.schema), run_id).isEmpty():
+        if not (stored := [dict(zip(self.partition_by, values)) for values in self._files()]):
+            return
+        columns = ", ".join(f"{name} STRING" for name in self.partition_by)
+        held = self.spark.range(1, numPartitions=1).select(F.inline(constant(stored, f"ARRAY<STRUCT<{columns}>>")))
+        named = ", ".join(f"{name} = :{name}" for name in self.partition_by)
+        for partition in held.join(partitions, list(self.partition_by), "left_semi").collect():
             self.spark.sql(
-                "INSERT OVERWRITE {target} PARTITION (run_id = :run_id) SELECT * FROM {nothing}",
-                args={"run_id": run_id},
-                target=self._scan(rows.schema),
-                nothing=rows.drop("run_id"),
+                f"INSERT OVERWRITE {{target}} PARTITION ({named}) SELECT '' WHERE false",
+                args=partition.asDict(),
+                target=self._scan(StructType.fromDDL(f"unused STRING, {columns}")),
             )
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Repeating this adds them again."""
         self._writer(rows).mode("append").save(self.path)
 
-    def add_segment(self, rows: DataFrame, segment: str | None = None) -> None:
-        """Append to an unpartitioned table as a folder of its own, so that writers never collide.
-
-        A named segment is written at most once: repeating it replaces its earlier attempt.
-        """
-        self._writer(rows).mode("overwrite").save(f"{self.path}/segment={segment or uuid4().hex}")
+    def _files(self) -> dict[tuple[str, ...], list[str]]:
+        """The data files by partition values, from the listing that Spark makes to plan any scan. None is opened."""
+        if not self.exists():
+            return {}
+        scan = self.spark.read.load(self.path, self.file_format, "unused STRING", recursiveFileLookup=True)
+        # One call fetches all addresses, where `inputFiles` would make one for each.
+        addresses = self.spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+        files = defaultdict(list)
+        for path in map(unquote, filter(None, addresses.mkString(" ").split(" "))):
+            folders = path.split("/")[-1 - len(self.partition_by) : -1]
+            names, _, values = zip(*(folder.partition("=") for folder in folders))
+            if names != tuple(self.partition_by):
+                raise ValueError(f"{self.path} is not partitioned by {', '.join(self.partition_by)}")
+            files[tuple("" if value == _EMPTY_PARTITION_VALUE else unquote(value) for value in values)].append(path)
+        return files
 
     def _scan(self, row_type: StructType) -> DataFrame:
         return self.spark.read.load(
@@ -149,7 +202,15 @@ class Warehouse:
 
     def quarantined(self, run_id: str | None = None) -> DataFrame:
         """The lines of rejected files; a header has no line_no."""
-        return of_run(self.quarantine.read("run_id STRING, dataset STRING, line_no BIGINT, line STRING"), run_id)
+        return of_run(self.quarantine.read(_LINES), run_id)
+
+    @property
+    def superseded(self) -> Table:
+        return self.table("superseded", [*FILE, "version"])
+
+    def superseded_lines(self, run_id: str | None = None) -> DataFrame:
+        """The lines of rejected files that a re-send has replaced, with a `version` that tells them apart."""
+        return of_run(self.superseded.read(f"{_LINES}, version STRING"), run_id)
 
     @property
     def manifest(self) -> Table:
@@ -157,7 +218,13 @@ class Warehouse:
 
     def statuses(self, run_id: str | None = None) -> DataFrame:
         """The latest gate verdict of each file, from the status manifest."""
-        return of_run(self.manifest.read("run_id STRING, dataset STRING, status STRING, row_count BIGINT"), run_id)
+        return of_run(self.manifest.read(_STATUSES), run_id)
+
+    def published(self) -> dict[str, Table]:
+        """Every table that is built for others to read, by its path below the root."""
+        entries = list_entries(self.spark, self.root, "{marts,reports,current}/*")
+        names = sorted("/".join(entry.path.split("/")[-2:]) for entry in entries if entry.is_dir)
+        return {name: self.table(name) for name in names}
 
-    def progress_path(self, stream: str) -> str:
-        return f"{self.root}/progress/{stream}"
+    def progress_path(self, name: str) -> str:
+        return f"{self.root}/progress/{name}"

@@ -5,25 +5,35 @@ A stage takes any number of runs at once and is safe to repeat after a stop at a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.datasets import DATASETS, FILE, Dataset
-from gatehouse.models.marts import DIM_PATIENTS, FCT_APPOINTMENTS, MARTS, Mart, Star
+from gatehouse.functions.columns import sums
+from gatehouse.models.marts import MARTS, Mart
 from gatehouse.models.operations import run_summaries, summary_alerts
-from gatehouse.models.reports import standard_reports
+from gatehouse.models.refresh import Refreshed, refresh_marts
 from gatehouse.operators.alerts import alerts_from, crash_alerts
 from gatehouse.operators.arrivals import SLA_MINUTES, against_deadlines, candidates, newest
 from gatehouse.operators.checks import Policy
 from gatehouse.operators.gate import judge
-from gatehouse.operators.trust import Scope, apply_rules, measure_runs
+from gatehouse.operators.trust import Scope, apply_rules
+from gatehouse.scaling.joins import join_lookup, key_filter
 from gatehouse.scaling.shaping import union_all
-from gatehouse.scaling.storage import materialize
+from gatehouse.scaling.storage import materialize, scratch_scope
 from gatehouse.session import in_parallel
-from gatehouse.sources.audit_trail import LOAD, POST_VALIDATION, PRE_VALIDATION, SENSING, AuditTrail, entries
+from gatehouse.sources.audit_trail import (
+    LOAD,
+    MODEL_BUILD,
+    POST_VALIDATION,
+    PRE_VALIDATION,
+    SENSING,
+    AuditTrail,
+    entries,
+)
 from gatehouse.sources.deliveries import Deliveries
 from gatehouse.sources.manifest import Manifest
 from gatehouse.sources.warehouse import Warehouse
@@ -72,10 +82,7 @@ def record_verdicts(
             "recorded_at": F.expr("recorded_at + step * INTERVAL '0.000001' SECOND"),
         }
     )
-
-    def quarantine() -> None:
-        warehouse.quarantine.replace_partitions(deliveries.verbatim(verdicts.where("quarantine_path IS NOT NULL")))
-
+    quarantine = partial(_quarantine, warehouse, deliveries, verdicts)
     write_manifest = partial(warehouse.manifest.replace_partitions, verdicts)
     log = partial(_log_and_announce, warehouse, logged, segment)
     in_parallel(warehouse.spark, [quarantine, write_manifest, log])
@@ -86,23 +93,18 @@ def load(
 ) -> None:
     """Write the VALID files to the raw tables and log every verdict, loaded or not.
 
-    A file replaces what its run held before, unless `append` asks for its rows to be added.
-    A rejected re-send leaves the rows of an earlier, accepted delivery where they are.
+    See `replace_raw`; with `append`, the rows are added to what their run holds instead.
     """
-    valid = verdicts.where("status = 'VALID'")
 
-    def write(dataset: Dataset) -> None:
-        table, rows = warehouse.raw_table(dataset), deliveries.rows(dataset, valid)
+    def write(dataset: Dataset, rows: DataFrame) -> None:
         if append:
-            table.append(rows)
-            return
-        # A file without records brings no partition that would replace the stored one.
-        if dataset.min_rows == 0 and table.exists():
-            for file in valid.where((F.col("dataset") == dataset.name) & (F.col("row_count") == 0)).toLocalIterator():
-                table.replace_run(rows.limit(0), file.run_id)
-        table.replace_partitions(rows)
-
-    in_parallel(warehouse.spark, [partial(write, dataset) for dataset in DATASETS])
+            warehouse.raw_table(dataset).append(rows)
+        else:
+            replace_raw(warehouse, dataset, rows, verdicts)
+
+    with scratch_scope(warehouse.spark):
+        tables = deliveries.raw_rows(verdicts.where("status = 'VALID'"))
+        in_parallel(warehouse.spark, [partial(write, *table) for table in tables.items()])
     results = verdicts.selectExpr(
         *FILE,
         "IF(status = 'VALID', 'SUCCESS', status) AS status",
@@ -112,42 +114,53 @@ def load(
     AuditTrail(warehouse).append(entries(results, LOAD), segment)
 
 
+def replace_raw(warehouse: Warehouse, dataset: Dataset, rows: DataFrame, verdicts: DataFrame) -> None:
+    """Make `rows`, those of the VALID files, all that a raw table holds for the runs of its verdicts.
+
+    A re-send that is rejected, skipped or without records thus withdraws what the earlier file had loaded.
+    """
+    table = warehouse.raw_table(dataset)
+    table.clear(verdicts.where(F.col("dataset") == dataset.name).where("status <> 'VALID' OR row_count = 0"))
+    table.replace_partitions(rows)
+
+
 def raw_holdings(warehouse: Warehouse) -> DataFrame:
-    """What the raw tables hold per run and dataset: rows_loaded, and the null_values among them."""
+    """What the raw tables hold per run and dataset: rows_loaded, and the null_values and chars_loaded in them."""
 
-    def nulls_per_row(dataset: Dataset) -> DataFrame:
+    def sizes(dataset: Dataset) -> DataFrame:
         nulls = F.expr(" + ".join(f"int({name} IS NULL)" for name in dataset.columns))
-        return warehouse.raw(dataset).select("run_id", F.lit(dataset.name), nulls).toDF(*FILE, "nulls")
+        characters = F.length(F.concat_ws("", *dataset.columns))
+        return warehouse.raw(dataset).select("run_id", F.lit(dataset.name), nulls, characters).toDF(*FILE, *figures)
 
-    rows = union_all(map(nulls_per_row, DATASETS))
-    return rows.groupBy(*FILE).agg(F.count("*").alias("rows_loaded"), F.sum("nulls").alias("null_values"))
+    figures = ["null_values", "chars_loaded"]
+    return union_all(map(sizes, DATASETS)).groupBy(*FILE).agg(F.count("*").alias("rows_loaded"), *sums(figures))
 
 
-def write_reports(warehouse: Warehouse, star: Star) -> None:
-    """Store the five reports as tables, for dashboards outside this session."""
-    reports = standard_reports(star).items()
-    in_parallel(warehouse.spark, [partial(warehouse.table(f"reports/{name}").replace, rows) for name, rows in reports])
+def build(warehouse: Warehouse, runs: DataFrame) -> Refreshed:
+    """Bring marts and reports up to date with everything in the raw tables, and log that for the `runs`."""
+    refreshed = refresh_marts(warehouse)
+    write_reports(warehouse, refreshed.reports)
+    AuditTrail(warehouse).append(entries(runs.withColumn("status", F.lit("SUCCESS")), MODEL_BUILD))
+    return refreshed
 
 
-def stored_mart_columns(warehouse: Warehouse) -> dict[Mart, list[str]]:
-    """The column names found in the files of each mart."""
-    return dict(zip(MARTS, in_parallel(warehouse.spark, [mart.table(warehouse).stored_columns for mart in MARTS])))
+def write_reports(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> None:
+    """Store reports as tables, for dashboards outside this session."""
+    writes = [partial(warehouse.table(f"reports/{name}").replace, rows) for name, rows in reports.items()]
+    in_parallel(warehouse.spark, writes)
 
 
-def postvalidate(
-    warehouse: Warehouse,
-    runs: DataFrame,
-    star: Star,
-    raw_encounters: DataFrame,
-    mart_columns: Mapping[Mart, list[str]],
-    scope: Scope,
-) -> DataFrame:
-    """Apply the post-build rules to the `runs`, and log and announce each verdict.
+def stored_mart_columns(warehouse: Warehouse, run_ids: Collection[str] | None = None) -> dict[Mart, list[str]]:
+    """The column names found in the files of each mart: of the fact and the detail, in all runs or in some."""
+    scans = [partial(mart.table(warehouse).stored_columns, run_ids) for mart in MARTS]
+    return dict(zip(MARTS, in_parallel(warehouse.spark, scans)))
+
+
+def postvalidate(warehouse: Warehouse, measures: DataFrame, scope: Scope) -> DataFrame:
+    """Apply the post-build rules to the runs for which `measure_runs` was asked, and log and announce each verdict.
 
     Returns their rows of `apply_rules`.
     """
-    names = [name for columns in mart_columns.values() for name in columns]
-    measures = measure_runs(runs, star[FCT_APPOINTMENTS], star[DIM_PATIENTS], raw_encounters, names)
     verdicts = materialize(apply_rules(measures, scope).where("asked > 0"))
     failures = F.filter("rules", lambda rule: ~rule.passed)
     observations = F.transform(failures, lambda rule: F.format_string("observed %d", rule.observed))
@@ -166,9 +179,13 @@ def record_trust(warehouse: Warehouse, verdicts: DataFrame, notes: Column) -> No
     _log_and_announce(warehouse, entries(results, POST_VALIDATION))
 
 
-def summarise(warehouse: Warehouse, audit: DataFrame) -> DataFrame:
-    """Announce one summary for each run of the audit rows, and return the summaries."""
-    summaries = materialize(run_summaries(audit))
+def summarise(warehouse: Warehouse, audit: DataFrame, broke_off: bool = False) -> DataFrame:
+    """Announce one summary for each run of the audit rows, and return the summaries.
+
+    If the job `broke_off`, none announces success, however well the stages before had gone.
+    """
+    summaries = run_summaries(audit)
+    summaries = materialize(summaries.withColumn("event", F.lit("POST_VALIDATION_FAILED")) if broke_off else summaries)
     AuditTrail(warehouse).announce(summary_alerts(summaries))
     return summaries
 
@@ -184,6 +201,19 @@ def report_crash(warehouse: Warehouse, runs: DataFrame, stage: str, error: Excep
     trail.announce(crash_alerts(failed, error))
 
 
+def _quarantine(warehouse: Warehouse, deliveries: Deliveries, verdicts: DataFrame) -> None:
+    """Leave in the quarantine, of the judged runs, just the files now rejected; set aside those sent again."""
+    rejected = deliveries.verbatim(verdicts.where("quarantine_path IS NOT NULL"))
+    if warehouse.quarantine.exists():
+        earlier = key_filter(verdicts.select("run_id").distinct(), "run_id")(warehouse.quarantined())
+        if not earlier.isEmpty():
+            version = F.hex(F.bit_xor(F.xxhash64("line_no", "line"))).alias("version")
+            outdated = earlier.groupBy(*FILE).agg(version).subtract(rejected.groupBy(*FILE).agg(version))
+            warehouse.superseded.replace_partitions(join_lookup(earlier, outdated, FILE))
+            warehouse.quarantine.clear(verdicts.where("quarantine_path IS NULL"))
+    warehouse.quarantine.replace_partitions(rejected)
+
+
 def _log_and_announce(warehouse: Warehouse, audit: DataFrame, segment: str | None = None) -> None:
     trail = AuditTrail(warehouse)
     writes = [lambda: trail.append(audit, segment), lambda: trail.announce(alerts_from(audit), segment)]

@@ -1,7 +1,7 @@
 """Gating and loading deliveries as they land.
 
-The stream carries only the list of landed files; their lines are read from the landing store by many
-tasks. The cascade needs a whole run, so a run's files must be added to that list in one write.
+The streams carry only the names of new files; their lines are read from the landing store by many tasks.
+The cascade needs a whole run, so a run is judged again, with all that it has, whenever a file joins it.
 """
 
 from __future__ import annotations
@@ -12,28 +12,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse import stages
+from gatehouse.intake import land_folder
 from gatehouse.operators.checks import Policy
+from gatehouse.scaling.joins import key_filter
+from gatehouse.scaling.storage import as_pattern, exists, materialize, scratch_scope
 from gatehouse.sources.deliveries import LandedFiles
 from gatehouse.sources.warehouse import Warehouse
+from gatehouse.streaming.replay import batch_size, file_stream
 from gatehouse.streaming.sinks import drain
 
+_FILE_ENTRY = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def gate_deliveries(
     files: DataFrame, landing_store: Callable[[], LandedFiles], warehouse: Warehouse, policy: Policy = Policy.STRICT
 ) -> None:
     """Put each run of the `files` stream through the ordinary gate and load.
 
-    A run's files may fall into several batches. The one with its greatest file_id takes the whole run.
     `landing_store` is called for every batch, so that it sees the files that have landed since.
-    Loads replace their run and audit rows are filed under their batch, so a replay changes nothing.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        store = landing_store()
-        last_files = store.files.groupBy("run_id").agg(F.max("file_id").alias("file_id"))
-        runs = last_files.join(batch, "file_id", "left_semi")
-        landed = store.narrowed_to(store.files.join(runs, "run_id", "left_semi"))
-        verdicts = stages.prevalidate(warehouse, landed, policy, segment=f"gate-{batch_id}")
-        stages.load(warehouse, landed, verdicts, segment=f"load-{batch_id}")
+    def process(batch: DataFrame, _: int) -> None:
+        _gate_changed_runs(landing_store(), key_filter(batch.select("run_id").distinct(), "run_id"), warehouse, policy)
 
     drain(files.writeStream.foreachBatch(process), warehouse, "landing_gate")
+
+
+def follow_drop_folder(root: str, data_dir: str, warehouse: Warehouse, policy: Policy = Policy.STRICT) -> None:
+    """Land the files of a drop folder in `data_dir` as they come, and gate and load the runs that they change.
+
+    Spark's file stream reports neither a file of zero bytes nor one that is rewritten under its old name,
+    though either can break a run. So the folder is compared with the landing store once more at the end.
+    """
+    spark = warehouse.spark
+    if not exists(spark, root):
+        raise FileNotFoundError(f"there is no drop folder at {root}")
+
+    def process(batch: DataFrame, _: int) -> None:
+        # A batch has a bounded number of files.
+        land_folder(spark, root, data_dir, [run_id for (run_id,) in batch.distinct().collect()])
+        _gate_changed_runs(LandedFiles.read(spark, data_dir), key_filter(batch.distinct(), "run_id"), warehouse, policy)
+
+    entries = file_stream(spark, _FILE_ENTRY, batch_size(spark, root)).load(f"{as_pattern(root)}/*", "binaryFile")
+    runs = entries.select(F.split_part("path", F.lit("/"), F.lit(-2)).alias("run_id"))
+    drain(runs.writeStream.foreachBatch(process), warehouse, "drop_folder")
+
+    land_folder(spark, root, data_dir)
+    _gate_changed_runs(LandedFiles.read(spark, data_dir), lambda rows: rows, warehouse, policy)
+
+
+def _gate_changed_runs(
+    store: LandedFiles, of_runs: Callable[[DataFrame], DataFrame], warehouse: Warehouse, policy: Policy
+) -> None:
+    """Gate and load those of the runs whose files are not the ones that were last gated.
+
+    The files are recorded last. Loads replace their run and audit rows are filed under a digest of the
+    change, so doing it again after a stop adds nothing.
+    """
+    record = warehouse.table("progress/gated_files", ["run_id"])
+    files = of_runs(store.files).select("file_id", "run_id")
+    with scratch_scope(warehouse.spark):
+        sightings = files.distinct().union(of_runs(record.read(files.schema)))
+        changes = materialize(sightings.groupBy(*files.columns).count().where("count = 1"))
+        (digest,) = changes.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()
+        if digest is None:
+            return
+        landed = store.narrowed_to(store.files.join(changes, "run_id", "left_semi"))
+        verdicts = stages.prevalidate(warehouse, landed, policy, segment=f"gate-{digest}")
+        stages.load(warehouse, landed, verdicts, segment=f"load-{digest}")
+        record.replace_partitions(landed.files.select(*files.columns).distinct())

@@ -16,6 +16,7 @@ from gatehouse.models.reports import labelled
 from gatehouse.operators.arrivals import SLA_MINUTES, against_deadlines, candidates, newest
 from gatehouse.sources.manifest import Manifest
 from gatehouse.sources.merged_table import MergedTable
+from gatehouse.sources.tables import run_day
 from gatehouse.sources.warehouse import Warehouse
 from gatehouse.streaming.sinks import drain, merge_stream
 
@@ -38,7 +39,7 @@ def patient_dimension(patients: DataFrame, warehouse: Warehouse, tie_order: Sequ
         return latest_patients(versions, tie_order, rows_seen=F.sum("rows_seen"))
 
     changes = patient_versions(patients).selectExpr("*", "1L AS rows_seen")
-    return merge_stream(changes, MergedTable(warehouse, "live_patients", ["patient_key"]), combine)
+    return merge_stream(changes, MergedTable(warehouse, "live_patients", ["patient_key"]), combine, as_deltas=True)
 
 
 def clinic_activity(encounters: DataFrame, clinics: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -73,17 +74,20 @@ def arrival_board(
 ) -> DataFrame:
     """The newest file of every scheduled run and dataset, judged against its deadline.
 
-    The board also lists what has not come, so every batch renews all of it from the schedule.
+    The stored board has the runs of which anything has come, with their absent files, and a batch rewrites
+    only the weeks of its own runs. The result also lists the runs of which nothing has come.
     """
 
     def combine(files: DataFrame) -> DataFrame:
-        return against_deadlines(schedule, manifest, newest(files), sla_minutes)
+        return against_deadlines(schedule.join(files, "run_id", "left_semi"), manifest, newest(files), sla_minutes)
 
-    return merge_stream(candidates(listing, manifest), MergedTable(warehouse, "arrivals"), combine)
+    board = merge_stream(candidates(listing, manifest), MergedTable(warehouse, "arrivals", period=run_day()), combine)
+    silent_runs = schedule.join(board, "run_id", "left_anti")
+    return board.unionByName(against_deadlines(silent_runs, manifest, newest(board.limit(0)), sla_minutes))
 
 
 def status_board(audit: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The last audit entry of every run, stage and dataset, and the number of its entries."""
+    """The last audit entry of every run, stage and dataset, and the number of its entries, stored by week."""
     group = ["run_id", "stage", "dataset"]
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -91,4 +95,4 @@ def status_board(audit: DataFrame, warehouse: Warehouse) -> DataFrame:
         return latest.select(*group, "last.*", "entries")
 
     changes = audit.selectExpr(*group, "status", "row_count", "recorded_at", "1L AS entries")
-    return merge_stream(changes, MergedTable(warehouse, "run_status", ["run_id"]), combine)
+    return merge_stream(changes, MergedTable(warehouse, "run_status", period=run_day()), combine)

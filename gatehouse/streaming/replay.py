@@ -6,11 +6,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from gatehouse.scaling.storage import file_size, folder_size
+from gatehouse.scaling.storage import Entry, Ledger, describe, folder_size, materialize, scratch_scope
 from gatehouse.sources.tables import SCHEMAS, read_table, row_block, table_path
-from gatehouse.sources.warehouse import Warehouse
+from gatehouse.sources.warehouse import Table, Warehouse
 
 BATCHES = 3
 
@@ -18,35 +19,51 @@ _MAX_FILES_PER_BATCH = 20_000
 _BYTES_PER_FILE = 1024 * 1024
 _ROWS_PER_BLOCK = 100_000
 
+# By default Spark passes over a new file that is dated a week before the newest that it has seen.
+_ANY_AGE = "100000d"
 
-def follow(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int) -> DataFrame:
-    """A stream of the Parquet files that are in a folder or come later."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+def file_stream(spark: SparkSession, schema: str | StructType, files_per_batch: int) -> DataStreamReader:
+    """A reader for the files that are in a folder or come later, however they are dated."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+
+
+def batch_size(spark: SparkSession, folder: str) -> int:
+    """The files per batch that take a folder in about `BATCHES` batches, or more if it is very large."""
+    return min(math.ceil(max(folder_size(spark, folder).files, 1) / BATCHES), _MAX_FILES_PER_BATCH)
 
 
 def replay_table(
     warehouse: Warehouse, data_dir: str, name: str, together: Sequence[str], columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """Columns of an input table as a stream of about `BATCHES` batches, or more if it is very large.
+    """Columns of an input table as a stream. The table may only grow; later calls take in what it has gained.
 
-    A table that is a folder is followed where it lies, so later calls pick up its new files. It must be
-    append-only: a rewritten file would count as new. A table that is a single file cannot be followed or
-    split into batches, so it goes through the inbox. There, neighbouring rows that agree in the
-    `together` columns share a file.
+    A table that is a folder is followed where it lies, and a rewritten file would count as new. A table
+    that is a single file cannot be followed or split into batches, so it goes through the warehouse's inbox.
+    There, neighbouring rows that agree in the `together` columns share a file.
     """
     spark, path = warehouse.spark, table_path(data_dir, name)
-    size = file_size(spark, path)
-    if size is None:
-        files_per_batch = min(math.ceil(max(folder_size(spark, path).files, 1) / BATCHES), _MAX_FILES_PER_BATCH)
-        return follow(spark, path, SCHEMAS[name], files_per_batch).select(*columns)
-    tasks = min(math.ceil(size / BATCHES / _BYTES_PER_FILE), spark.sparkContext.defaultParallelism)
+    source = describe(spark, path)
+    if source.is_dir:
+        return file_stream(spark, SCHEMAS[name], batch_size(spark, path)).parquet(path).select(*columns)
+    tasks = min(math.ceil(source.size_bytes / BATCHES / _BYTES_PER_FILE), spark.sparkContext.defaultParallelism)
     rows = read_table(spark, data_dir, name).repartition(BATCHES * tasks, *together, row_block(_ROWS_PER_BLOCK))
-    return _through_inbox(warehouse, name, rows.select(*columns), files_per_batch=tasks)
+    rows, inbox = rows.select(*columns), warehouse.table(f"inbox/{name}")
+    _fill_inbox(inbox, rows, source)
+    return file_stream(spark, rows.schema, tasks).parquet(inbox.path)
 
 
-def _through_inbox(warehouse: Warehouse, name: str, rows: DataFrame, files_per_batch: int) -> DataFrame:
-    """Write the rows to the warehouse's inbox, once, with a file for each partition, and follow it."""
-    inbox = warehouse.table(f"inbox/{name}")
+def _fill_inbox(inbox: Table, rows: DataFrame, source: Entry) -> None:
+    """Add the rows that the inbox lacks, unless their file has the size and time that it had at the last call."""
+    ledger = Ledger(inbox.spark, inbox.path)
     if not inbox.is_whole():
         inbox.replace(rows)
-    return follow(warehouse.spark, inbox.path, rows.schema, files_per_batch)
+    elif ledger.read() == list(source):
+        return
+    else:
+        taken = inbox.read(rows.schema)
+        if not taken.exceptAll(rows).isEmpty():
+            raise ValueError(f"{source.path} has lost or changed rows that a stream of this warehouse has taken in")
+        with scratch_scope(inbox.spark):
+            inbox.append(materialize(rows.exceptAll(taken)))
+    ledger.write(source)

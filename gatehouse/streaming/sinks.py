@@ -16,17 +16,17 @@ def drain(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def merge_stream(changes: DataFrame, table: MergedTable, combine: Combine) -> DataFrame:
-    """Merge a stream into a table, batch by batch, and return the table.
+def merge_stream(changes: DataFrame, table: MergedTable, combine: Combine, as_deltas: bool = False) -> DataFrame:
+    """Merge a stream into a table, batch by batch, and return the table. For `as_deltas`, see `MergedTable.add`.
 
     The table records each batch's number, so one that Spark replays after a stop is passed over.
     """
+    write = table.add if as_deltas else table.merge
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         last_merged = table.progress()
         if last_merged is None or last_merged < batch_id:
-            table.merge(batch, combine, progress=batch_id)
+            write(batch, combine, progress=batch_id)
 
     drain(changes.writeStream.foreachBatch(merge), table.warehouse, table.name)
-    without_changes = combine(empty_table(changes.sparkSession, changes.schema))
-    return table.read(without_changes.schema) if table.exists() else without_changes
+    return table.read(combine(empty_table(changes.sparkSession, changes.schema)).schema, combine)

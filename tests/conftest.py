@@ -32,14 +32,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
     """The smallest of the generated data sets."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def larger_sample_dir(samples):
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results. All people, clinics and numbers here are made up for the tests."""
 
+import os
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -99,6 +100,16 @@ def landing_tables(files):
     return tables
 
 
+def drop_files(root, files, minute=0, suffix=""):
+    """Put CSV files, given as lines by run and dataset, into a drop folder, dated some minutes into the year 2025."""
+    for (run_id, dataset), lines in files.items():
+        path = Path(root, run_id, f"{dataset}{suffix}.csv")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(lines if isinstance(lines, bytes) else "\n".join(lines).encode())
+        os.utime(path, (datetime(2025, 1, 1).timestamp() + 60 * minute,) * 2)
+    return str(root)
+
+
 def arrow_table(schema, rows):
     fields = [column.split() for column in SCHEMAS.get(schema, schema).split(", ")]
     return pa.Table.from_pylist(rows, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields))

@@ -1,7 +1,10 @@
 """Real CSV files: what is written comes back record for record. The file contents are made up for the tests."""
 
 import os
+from collections import Counter
 from datetime import datetime, timedelta, timezone
+from itertools import groupby
+from operator import attrgetter
 from random import Random
 
 import pytest
@@ -10,7 +13,7 @@ from gatehouse.intake import land_folder
 from gatehouse.plans import arrivals, landing
 from gatehouse.sources.csv_records import read_records
 from gatehouse.sources.tables import read_table
-from tests.support import bag, csv_lines, lookup, row
+from tests.support import RUNS, add_part, bag, csv_lines, drop_files, lookup, row
 
 _FIELDS = ["", "plain", '5" tall', '"a,b"', '"two\nlines"', '"\n\n"', '""""', '"x"",\n""y"', '"a"late', '",\n,"', "é"]
 
@@ -23,26 +26,47 @@ def test_records_survive_being_cut_into_blocks_anywhere(spark, configure, tmp_pa
     records = [",".join(random.choices(_FIELDS, k=random.randint(1, 4))) for _ in range(150)]
     records.insert(70, '"' + "longer than a block\n" * 20 + '"')
     (tmp_path / "file.csv").write_bytes("".join(record + line_end for record in records).encode())
-    expected, line_no = {}, 1
-    for record in records:
-        expected[line_no] = record
-        line_no += record.count("\n") + 1
 
-    assert lookup(read_records(spark, [str(tmp_path / "file.csv")]), "line_no", "line") == expected
+    assert lookup(read_records(spark, [str(tmp_path / "file.csv")]), "line_no", "line") == dict(enumerate(records))
 
 
-def test_a_quote_that_never_closes_does_not_make_one_huge_record(spark, tmp_path):
-    lines = ["A,B", '1,"open', *(f"{number},more" for number in range(50))]
-    (tmp_path / "file.csv").write_text("\n".join(lines))
+@pytest.mark.parametrize("block_bytes", [5, 10**6])
+def test_odd_endings_open_quotes_and_undecodable_bytes(spark, configure, tmp_path, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", str(block_bytes))
+    mark = "\ufeff".encode()
+    files = {
+        b'A\r\n"x\r\ny"\r\n1,"open\r\n2\n\n3\r': ["A", '"x\r\ny"', '1,"open', "2", "", "3\r"],
+        b'"A\nB\n': ['"A', "B"],
+        mark + mark + b"A\r\r\n\r\n": ["\ufeffA\r", ""],
+        mark + b"A\rB\r": ["A\rB\r"],
+        "A\n\ufffd".encode(): ["A", "\ufffd"],
+        "A\nfine\nCafé\n".encode("latin-1"): [None],
+        "A\né".encode()[:-1]: [None],
+        b"A\n\xed\xa0\x80": [None],
+        mark: [],
+    }
+    paths = [tmp_path / f"{number}.csv" for number in range(len(files))]
+    for path, content in zip(paths, files):
+        path.write_bytes(content)
+
+    records = read_records(spark, list(map(str, paths))).orderBy("source", "line_no").collect()
 
-    records = read_records(spark, [str(tmp_path / "file.csv")], max_record_bytes=100)
+    found = [tuple((line.line_no, line.line) for line in file) for _, file in groupby(records, attrgetter("source"))]
+    assert Counter(found) == Counter(tuple(enumerate(lines)) for lines in files.values() if lines)
 
-    assert lookup(records, "line_no", "line") == dict(enumerate(lines, start=1))
+
+def test_a_record_of_any_size_stays_one(spark, tmp_path):
+    note = '"' + ("x" * 1_000_000 + "\n") * 70 + '"'
+    (tmp_path / "file.csv").write_text(f"A\n{note}\nlast\n")
+
+    sizes = read_records(spark, [str(tmp_path / "file.csv")]).selectExpr("line_no", "octet_length(line) AS size")
+
+    assert lookup(sizes, "line_no", "size") == {0: 1, 1: len(note), 2: 4}
 
 
 @pytest.fixture(scope="module")
 def landed_dir(spark, tmp_path_factory):
-    """A run with a re-sent, a late, an empty and a misnamed file, below a path that needs escaping."""
+    """A run with a re-sent, a late, an empty, a Latin-1 and a misnamed file, below a path that needs escaping."""
     base = tmp_path_factory.mktemp("csv")
     folder = base / "drop [a+b] 100%" / "2025-01-06"
     (folder / "encounters.csv").mkdir(parents=True)
@@ -57,6 +81,8 @@ def landed_dir(spark, tmp_path_factory):
         (folder / name).write_text(text)
         arrived = (datetime(2025, 1, 6, 6, tzinfo=timezone.utc) + timedelta(minutes=minutes)).timestamp()
         os.utime(folder / name, (arrived, arrived))
+    (folder / "providers.csv").write_text("\n".join(csv_lines("providers", [row("providers", name="Café")])), "latin-1")
+    os.utime(folder / "providers.csv", (0, 0))
     land_folder(spark, str(folder.parent), str(base / "tables"))
     return str(base / "tables")
 
@@ -68,15 +94,17 @@ def test_arrival_is_the_time_at_which_the_newest_file_was_written(spark, landed_
         "payers_new+1.csv": 0,
         "organizations.csv": 1,
         "conditions.csv": 0,
+        "providers.csv": 0,
     }
 
 
-def test_the_gate_tells_an_empty_file_from_an_absent_one(spark, landed_dir):
+def test_the_gate_tells_an_empty_or_undecodable_file_from_an_absent_one(spark, landed_dir):
     assert lookup(landing.prevalidate_landing(spark, landed_dir), "dataset", "failed_checks") == {
         "organizations": None,
         "payers": None,
         "conditions": "parseability",
-        **dict.fromkeys(["providers", "patients", "encounters"], "file_missing"),
+        "providers": "parseability",
+        **dict.fromkeys(["patients", "encounters"], "file_missing"),
     }
 
 
@@ -88,6 +116,39 @@ def test_a_mistyped_drop_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
 def test_an_export_is_unpacked_into_text_tables(spark, landed_dir, tmp_path):
     files = landing.unpack_export(spark, landed_dir, out_dir=str(tmp_path))
 
-    assert lookup(files, "dataset", "unpacked") == {"organizations": True, "payers": True, "conditions": False}
+    assert lookup(files, "dataset", "unpacked") == {
+        "organizations": True,
+        "payers": True,
+        "conditions": False,
+        "providers": False,
+    }
     assert bag(read_table(spark, str(tmp_path), "payers"), "run_id", "name") == {("2025-01-06", "Two\nLines"): 1}
     assert read_table(spark, str(tmp_path), "patients").isEmpty()
+
+
+def test_landing_again_adds_and_replaces_but_repeats_nothing(spark, tmp_path):
+    def land(files, **arrival):
+        drop_dir = drop_files(tmp_path / "drops", files, **arrival)
+        landed = landing.land_drop_folder(spark, str(tmp_path / "tables"), drop_dir=drop_dir)
+        return sorted(bag(landed, "run_id", "file_name", "line_no", "line").elements())
+
+    land({(RUNS[0], "payers"): ["A", "kept"], (RUNS[1], "payers"): ["A", "old"], (RUNS[1], "patients"): ["B", "old"]})
+    untouched = set(tmp_path.rglob(f"run_id={RUNS[0]}/**/part-*"))
+    resent = {(RUNS[1], "payers"): ["A", "new"], (RUNS[1], "patients"): [], (RUNS[2], "payers"): ["C"]}
+
+    assert land(resent, minute=1, suffix="_2") == [
+        (RUNS[0], "payers.csv", 0, "A"),
+        (RUNS[0], "payers.csv", 1, "kept"),
+        (RUNS[1], "patients_2.csv", 0, None),
+        (RUNS[1], "payers_2.csv", 0, "A"),
+        (RUNS[1], "payers_2.csv", 1, "new"),
+        (RUNS[2], "payers_2.csv", 0, "C"),
+    ]
+    assert set(tmp_path.rglob(f"run_id={RUNS[0]}/**/part-*")) == untouched
+
+
+def test_tables_that_something_else_wrote_are_not_landed_into(spark, tmp_path):
+    data_dir = add_part(tmp_path / "tables", "landing_files", [{"file_id": 1}])
+
+    with pytest.raises(ValueError, match="not partitioned"):
+        land_folder(spark, drop_files(tmp_path / "drops", {(RUNS[0], "payers"): ["A"]}), data_dir)

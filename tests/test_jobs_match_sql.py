@@ -78,4 +78,9 @@ def test_only_jobs_with_tests_of_their_own_lack_a_statement():
         "inject_malformed_ids",
         "inject_duplicate_rows",
         "inject_bad_chronology",
+        "make_dirty_delivery",
+        "rehearse_dirty_deliveries",
+        "audit_stored_warehouse",
+        "land_drop_folder",
+        "stream_drop_folder",
     }

@@ -8,9 +8,10 @@ import pytest
 
 from gatehouse.datasets import CONDITIONS, DATASET_NAMES, ENCOUNTERS
 from gatehouse.operators.gate import judge
-from gatehouse.plans.batches import slice_weekly_batches
+from gatehouse.plans.batches import replay_sliced_weeks, slice_weekly_batches
+from gatehouse.sources.audit_trail import AuditTrail
 from gatehouse.sources.week_folders import WeekFolders
-from tests.support import bag, lookup, row, sound_run, write_tables
+from tests.support import RUNS, bag, history, lookup, row, sound_run, write_tables
 
 DESCRIPTIONS = [" padded ", 'a "b", c', "two\nlines", "back\\slash", "NA", "carriage\rreturn", "é"]
 
@@ -20,7 +21,8 @@ def export_dir(tmp_path_factory):
     """Visits in the week of 30 December, which have the diagnoses, and one in the week after."""
     visits = [row("encounters", number, description=text) for number, text in enumerate(DESCRIPTIONS, start=1)]
     visits += [row("encounters", 20, start_time="01/06/2025", stop_time=None), row("encounters", 21, start_time="?")]
-    return write_tables(tmp_path_factory.mktemp("export"), **sound_run(encounters=visits))
+    runs = sound_run(encounters=visits), sound_run(RUNS[1], encounters=[], conditions=[])
+    return write_tables(tmp_path_factory.mktemp("export"), **history(*runs))
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +65,13 @@ def test_slicing_again_replaces_the_weeks_and_nothing_else(spark, export_dir, tm
     assert bag(sizes) == {(date(2025, 1, 6), 1, 0): 1}
     assert [path.name for path in tmp_path.glob("weeks/week_start=*")] == ["week_start=2025-01-06"]
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_replayed_weeks_are_real_deliveries_that_reach_the_reports(spark, export_dir, warehouse, tmp_path):
+    result = replay_sliced_weeks(spark, export_dir, warehouse_dir=warehouse.root, out_dir=str(tmp_path / "drops"))
+
+    assert bag(result, "status") == {("VALID",): 12}
+    assert (tmp_path / "drops/2025-01-06/conditions.csv").read_text() == ",".join(CONDITIONS.headers) + "\n"
+    assert bag(warehouse.raw(ENCOUNTERS), "description") == Counter((text,) for text in [*DESCRIPTIONS, None])
+    assert bag(spark.read.parquet(f"{warehouse.root}/reports/rpt_payer_coverage"), "appointment_count") == {(8,): 1}
+    assert bag(AuditTrail(warehouse).read("2024-12-30"), "stage") == {("PRE_VALIDATION",): 6, ("LOAD",): 6, ("DBT",): 1}

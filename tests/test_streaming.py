@@ -1,15 +1,17 @@
 """Streams that get their rows out of order, stop, and are started again."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from gatehouse.datasets import IDENTITY_COLUMNS
 from gatehouse.plans import streams
 from gatehouse.sources.audit_trail import AuditTrail
-from tests.support import RUNS, add_part, bag, csv_run, landing_tables, row, uuid, write_tables
+from tests.support import RUNS, add_part, bag, csv_run, drop_files, landing_tables, lookup, row, uuid, write_tables
 
 
 def forget_last_commit(warehouse):
@@ -108,3 +110,62 @@ def test_a_redone_batch_loads_and_logs_nothing_twice(spark, warehouse, tmp_path)
     assert bag(result, "run_id", "rows_loaded") == {(RUNS[0], 3): 4, (RUNS[0], 0): 2, (RUNS[1], 3): 6}
     assert bag(AuditTrail(warehouse).read(RUNS[1]), "stage") == {("PRE_VALIDATION",): 6, ("LOAD",): 6}
     assert bag(warehouse.quarantined(), "run_id", "line") == {(RUNS[0], "broken"): 1}
+
+
+def test_a_single_file_that_has_grown_is_taken_in_and_one_that_has_shrunk_is_refused(spark, warehouse, tmp_path):
+    def follow(*visits):
+        data_dir = write_tables(tmp_path, encounters=visits)
+        result = streams.stream_fact_append(spark, data_dir, warehouse_dir=warehouse.root)
+        return sorted(bag(result, "run_id", "raw_rows", "fact_rows"))
+
+    first, second = row("encounters", 1, RUNS[0]), row("encounters", 2, RUNS[1])
+
+    assert follow(first) == [(RUNS[0], 1, 1)]
+    assert follow(second, first, first) == [(RUNS[0], 2, 2), (RUNS[1], 1, 1)]
+    with pytest.raises(ValueError, match="lost or changed rows"):
+        follow(second)
+
+
+def test_a_new_file_with_an_old_date_is_taken_in(spark, warehouse, tmp_path):
+    feed(spark, warehouse, streams.stream_fact_append, tmp_path, {"encounters": [row("encounters")]})
+    add_part(tmp_path, "encounters", [row("encounters", 2)])
+    os.utime(tmp_path / "encounters.parquet" / "part-1.parquet", (10**9, 10**9))
+
+    assert streams.stream_fact_append(spark, str(tmp_path), warehouse_dir=warehouse.root).first().fact_rows == 2
+
+
+def test_a_late_file_with_a_smaller_id_mends_its_run(spark, warehouse, tmp_path):
+    tables = landing_tables(csv_run())
+    late, *punctual = tables["landing_files"]
+    drops = {"landing_lines": tables["landing_lines"], "landing_files": punctual}, {"landing_files": [late]}
+
+    result = feed(spark, warehouse, streams.stream_landing_gate, tmp_path, *drops)
+
+    assert bag(result, "status", "rows_loaded") == {("VALID", 3): 6}
+
+
+def test_a_batch_rewrites_only_the_weeks_of_its_runs(spark, warehouse, tmp_path):
+    def written_after(*run_ids):
+        entry = {"stage": "LOAD", "status": "SUCCESS", "recorded_at": datetime(2025, 2, 1)}
+        rows = [{"run_id": run_id, **entry} for run_id in run_ids]
+        streams.stream_run_status(spark, add_part(tmp_path, "run_audit", rows), warehouse_dir=warehouse.root)
+        return set(Path(warehouse.root).glob("current/*/*/part-*"))
+
+    before = written_after(*RUNS, "unnamed")
+
+    assert {path.parent.name for path in written_after(f"{RUNS[1]}-east") - before} == {f"bucket={RUNS[1]}-green"}
+
+
+def test_a_drop_folder_is_followed_as_files_mend_and_break_a_run(spark, warehouse, tmp_path):
+    def follow(files, **arrival):
+        data_dir, drop_dir = str(tmp_path / "landed"), drop_files(tmp_path / "drops", files, **arrival)
+        result = streams.stream_drop_folder(spark, data_dir, drop_dir=drop_dir, warehouse_dir=warehouse.root)
+        return lookup(result.where("rows_loaded <> 3"), "dataset", "failed_checks")
+
+    payers, held_up = (RUNS[1], "payers"), {"encounters": None, "conditions": None}
+
+    assert follow(csv_run(RUNS[0]) | csv_run(RUNS[1], payers=None)) == {"payers": "file_missing", **held_up}
+    assert follow({payers: csv_run(RUNS[1])[payers]}, minute=-60_000) == {}
+    assert follow({payers: b""}, minute=5, suffix="_again") == {"payers": "parseability", **held_up}
+    assert follow({}) == {"payers": "parseability", **held_up}
+    assert bag(AuditTrail(warehouse).read().where("stage = 'LOAD'"), "run_id") == {(RUNS[0],): 6, (RUNS[1],): 18}

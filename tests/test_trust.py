@@ -1,16 +1,21 @@
 """The post-build rules on warehouses that were damaged on purpose for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from gatehouse.models.marts import DIM_PATIENTS, FCT_APPOINTMENTS, raw_inputs, write_star
-from gatehouse.operators.trust import Scope, apply_rules, known_since, measure_runs
+from gatehouse.models.refresh import dimension_with_lineage
+from gatehouse.operators.trust import FactSummary, Scope, apply_rules, measure_runs
 from gatehouse.plans import assurance
 from gatehouse.sources.audit_trail import AuditTrail
+from gatehouse.sources.tables import single_run
+from gatehouse.sources.warehouse import Warehouse
 from tests.support import RUNS, bag, frame, history, lookup, row, sound_run, uuid, write_tables
 
 
 def failed_rules(encounters, fact, patients, scope, mart_columns=()):
-    measures = measure_runs(encounters.select("run_id"), fact, patients, encounters, mart_columns)
+    measures = measure_runs(encounters.select("run_id"), FactSummary.of(fact), patients, encounters, mart_columns)
     return list(dict(sorted(lookup(apply_rules(measures, scope), "run_id", "failed_rules").items())).values())
 
 
@@ -33,7 +38,7 @@ def test_an_orphan_stops_counting_once_its_patient_is_delivered(spark):
     visits = [row("encounters", 1, RUNS[0], patient=uuid(2)), *(row("encounters", 2, run) for run in RUNS[1:])]
     encounters = frame(spark, "encounters", visits)
     roster = frame(spark, "patients", [row("patients", 1, RUNS[0]), row("patients", 2, RUNS[2])])
-    patients = known_since(DIM_PATIENTS.build(roster), roster)
+    patients = dimension_with_lineage(DIM_PATIENTS, roster)
 
     found = failed_rules(encounters, FCT_APPOINTMENTS.build(encounters), patients, Scope.SO_FAR)
 
@@ -78,3 +83,59 @@ def test_each_verdict_is_logged_and_announced(spark, warehouse, tmp_path):
         "failed_rules": "metric_validity",
         "metric_validity": "observed 1",
     }
+
+
+@pytest.fixture(scope="module")
+def damaged(spark, tmp_path_factory):
+    """Two runs of three rows. The fact has lost the second, a patient is stored twice, and a report has names."""
+    folder = tmp_path_factory.mktemp("damaged")
+    data_dir = write_tables(folder / "input", **history(sound_run(RUNS[0]), sound_run(RUNS[1])))
+    warehouse = Warehouse(spark, str(folder / "warehouse"))
+    write_star(warehouse, raw_inputs(spark, data_dir))
+    FCT_APPOINTMENTS.table(warehouse).clear(single_run(spark, RUNS[1]))
+    DIM_PATIENTS.table(warehouse).append(DIM_PATIENTS.build(frame(spark, "patients", [row("patients", city="Stale")])))
+    warehouse.table("reports/mailing").replace(spark.sql("SELECT '' AS first_name, '' AS city"))
+    return {"data_dir": data_dir, "warehouse_dir": warehouse.root}
+
+
+def test_model_tests_find_a_repeated_key_in_a_stored_dimension(spark, damaged):
+    failed = assurance.model_tests(spark, **damaged, as_built=True).where("NOT passed")
+
+    assert bag(failed) == {("dim_patients", "patient_key", "unique", 1, False): 1}
+
+
+def test_a_lost_fact_partition_counts_against_its_run_alone(spark, damaged):
+    verdicts = assurance.postvalidate_run_scoped(spark, **damaged, as_built=True)
+
+    assert lookup(verdicts, "run_id", "failed_rules") == {
+        RUNS[0]: "no_duplicate_natural_keys",
+        RUNS[1]: "no_duplicate_natural_keys,reconciliation,freshness",
+    }
+
+
+def test_the_identity_scan_can_cover_everything_published(spark, damaged):
+    failed = assurance.phi_column_scan(spark, **damaged, as_built=True, all_published=True).where("NOT passed")
+
+    assert bag(failed) == {("report", "mailing", "first_name", 1, False): 1}
+
+
+def test_the_audit_finds_all_of_it_and_changes_nothing(spark, damaged, tmp_path):
+    def finding(name):
+        return spark.read.parquet(f"{tmp_path}/{name}.parquet")
+
+    before = sorted(Path(damaged["warehouse_dir"]).rglob("*"))
+
+    audited = assurance.audit_stored_warehouse(spark, **damaged, out_dir=str(tmp_path))
+
+    assert sorted(bag(audited)) == [
+        ("conditions_detail", 6, 6, 0, 0, 0, True),
+        ("dim_clinics", 3, 3, 0, 0, 0, True),
+        ("dim_patients", 4, 3, 0, 1, 1, False),
+        ("dim_payers", 3, 3, 0, 0, 0, True),
+        ("dim_providers", 3, 3, 0, 0, 0, True),
+        ("fct_appointments", 3, 6, 3, 0, 0, False),
+    ]
+    assert bag(finding("reconciliation").where("missing_rows > 0"), "run_id") == {(RUNS[1],): 1}
+    assert finding("model_tests").count() == 18
+    assert bag(finding("identity_columns").where("NOT passed"), "table_name") == {("mailing",): 1}
+    assert sorted(Path(damaged["warehouse_dir"]).rglob("*")) == before

@@ -7,16 +7,20 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from gatehouse.datasets import CONDITIONS, ENCOUNTERS, IDENTITY_COLUMNS
 from gatehouse.models.incremental import merge_monthly_trends, merge_patients
-from gatehouse.models.marts import FCT_APPOINTMENTS
+from gatehouse.models.marts import DIM_PAYERS
 from gatehouse.models.staging import STG_PATIENTS
 from gatehouse.plans import landing, monitoring, quality
-from gatehouse.plans.warehouse import build_warehouse
-from gatehouse.scaling.storage import materialize, remove_scratch, shared_folder
+from gatehouse.plans.warehouse import build_warehouse, refresh_monthly_trends, upsert_dim_patients
+from gatehouse.scaling.storage import materialize, remove_scratch, scratch_scope, shared_folder
+from gatehouse.session import in_parallel
 from gatehouse.sources.audit_trail import AuditTrail
 from gatehouse.sources.merged_table import MergedTable
+from gatehouse.sources.tables import single_run
 from tests.support import (
     RUNS,
     bag,
@@ -52,10 +56,12 @@ def test_any_text_can_name_a_run(spark, warehouse, run_id):
     table = warehouse.table("notes", ["run_id"])
     table.replace(frame(spark, schema, [{"value": "old", "run_id": run_id}, {"value": "kept", "run_id": "7"}]))
 
-    table.replace_run(frame(spark, schema, [{"value": "new", "run_id": run_id}]), run_id)
+    table.replace_partitions(frame(spark, schema, [{"value": "new", "run_id": run_id}]))
     assert lookup(table.read(schema), "run_id", "value") == {run_id: "new", "7": "kept"}
 
-    table.replace_run(frame(spark, schema, []), run_id)
+    assert table.versions().keys() == {run_id, "7"}
+
+    table.clear(single_run(spark, run_id))
     assert lookup(table.read(schema), "run_id", "value") == {"7": "kept"}
 
 
@@ -65,7 +71,7 @@ def test_task_output_left_by_a_killed_write_is_not_taken_in(spark, warehouse):
     table.replace(rows)
     shutil.copytree(f"{table.path}/run_id=7", f"{table.path}/_temporary/0/task_0_0000_m_000000/run_id=7")
 
-    table.replace_run(rows, "7")
+    table.replace_partitions(rows)
 
     assert table.read(rows.schema).count() == 1
 
@@ -81,6 +87,42 @@ def test_gating_twice_leaves_the_same_quarantine_and_manifest(spark, warehouse,
     assert bag(warehouse.statuses(), "status") == {("VALID",): 3, ("REJECTED",): 1, ("SKIPPED",): 2}
 
 
+def test_a_broken_resend_withdraws_what_the_sound_file_had_loaded(spark, warehouse, tmp_path):
+    sound = write_tables(tmp_path / "sound", **landing_tables(csv_run(RUNS[0]) | csv_run(RUNS[1])))
+    broken = write_tables(tmp_path / "broken", **landing_tables(csv_run(RUNS[1], patients=["Id", "x,y"])))
+
+    landing.load_raw(spark, sound, warehouse_dir=warehouse.root)
+    result = landing.load_raw(spark, broken, warehouse_dir=warehouse.root)
+
+    assert sorted(bag(result.where("status <> 'SUCCESS'").drop("run_id"))) == [
+        ("conditions", "SKIPPED", 0, 0),
+        ("encounters", "SKIPPED", 0, 0),
+        ("patients", "REJECTED", 0, 0),
+    ]
+    assert bag(warehouse.raw(ENCOUNTERS), "run_id") == {(RUNS[0],): 3}
+
+
+def test_the_quarantine_holds_what_is_rejected_now_and_superseded_files_lie_apart(spark, warehouse, tmp_path):
+    def quarantined(name, **files):
+        data_dir = write_tables(tmp_path / name, **landing_tables(csv_run(**files)))
+        return sorted(bag(landing.quarantine_rejected_files(spark, data_dir, warehouse_dir=warehouse.root), "line"))
+
+    assert quarantined("first", payers=["bad"], conditions=["still bad"]) == [("bad",), ("still bad",)]
+    assert quarantined("second", payers=["worse"], conditions=["still bad"]) == [("still bad",), ("worse",)]
+    assert quarantined("third", conditions=["still bad"]) == [("still bad",)]
+    assert bag(warehouse.superseded_lines(), "dataset", "line") == {("payers", "bad"): 1, ("payers", "worse"): 1}
+
+
+def test_a_build_that_fails_leaves_the_old_mart_readable(spark, warehouse):
+    payers = frame(spark, "payers", [row("payers")])
+    DIM_PAYERS.write(warehouse, payers)
+
+    with pytest.raises(PySparkException, match="lost"):
+        DIM_PAYERS.write(warehouse, payers.repartition(2).withColumn("name", F.raise_error("lost").cast("string")))
+
+    assert bag(DIM_PAYERS.read(warehouse), "payer_name") == {("Test Payer",): 1}
+
+
 def test_a_backfill_loads_released_files_once_under_their_own_run(spark, warehouse, tmp_path):
     runs = [sound_run(RUNS[0], payers=[]), sound_run(RUNS[1]), sound_run(RUNS[2], payers=[])]
     data_dir = write_tables(tmp_path / "input", **history(*runs))
@@ -125,7 +167,7 @@ def test_a_late_row_revises_its_month_and_no_run_counts_twice(spark, warehouse):
     late = [row("encounters", 3, RUNS[1], start_time="2024-06-30", total_claim_cost="50")]
 
     for rows in (early, late, late, early + late):
-        report = merge_monthly_trends(table, FCT_APPOINTMENTS.build(frame(spark, "encounters", rows)))
+        report = merge_monthly_trends(table, frame(spark, "encounters", rows))
 
     assert sorted(bag(report)) == [
         (date(2024, 6, 1), "wellness", 2, Decimal(150), 75.0, 1),
@@ -133,6 +175,24 @@ def test_a_late_row_revises_its_month_and_no_run_counts_twice(spark, warehouse):
     ]
 
 
+def test_merging_jobs_pass_over_no_run(spark, warehouse, tmp_path):
+    def call(name, numbers, more_visits=()):
+        patients, visits = ([row(table, n, RUNS[n]) for n in numbers] for table in ("patients", "encounters"))
+        data_dir = write_tables(tmp_path / name, patients=patients, encounters=[*visits, *more_visits])
+        trends, roster = (job(spark, data_dir, warehouse_dir=warehouse.root) for job in jobs)
+        actions = sorted(lookup(roster, "patient_key", "action").values())
+        return *bag(trends, "appointment_count", "new_appointments"), actions
+
+    jobs = refresh_monthly_trends, upsert_dim_patients
+
+    assert call("one run", [1]) == ((1, 1), ["inserted"])
+    assert call("two more", [1, 2, 3]) == ((3, 1), ["inserted", "kept", "kept"])
+    assert call("an older one alone", [0])[0] == (4, 1)
+    assert call("one has grown", [0, 1, 2, 3], [row("encounters", 9, RUNS[2])]) == ((5, 1), ["inserted", *["kept"] * 3])
+    with pytest.raises(ValueError, match="all of its runs"):
+        call("it shrinks and the others are gone", [2])
+
+
 def test_the_audit_log_and_table_agree_and_only_grow(spark, warehouse, awkward_dir):
     trail = AuditTrail(warehouse)
     logged = bag(monitoring.append_audit_trail(spark, awkward_dir, warehouse_dir=warehouse.root))
@@ -141,6 +201,7 @@ def test_the_audit_log_and_table_agree_and_only_grow(spark, warehouse, awkward_d
     trail.append(materialize(trail.read(RUNS[1])))
 
     assert {line[0] for line in of_one_run} == {RUNS[1]}
+    assert all(f"/run_day={RUNS[1]}/" in path for path in trail.read(RUNS[1]).inputFiles())
     assert bag(trail.read()) == bag(trail.read_log()) == logged + of_one_run
 
 
@@ -150,6 +211,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert path.removeprefix("file://").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_releases_what_it_and_its_threads_wrote_but_not_what_it_keeps(spark):
+    with scratch_scope(spark) as keep:
+        (passing,) = in_parallel(spark, [lambda: materialize(spark.range(3, numPartitions=1))])
+        (path,), kept = passing.inputFiles(), keep(passing)
+
+    assert not Path(path.removeprefix("file://")).exists()
+    assert kept.count() == 3
+
+
 def test_only_the_own_scratch_folder_is_removed(spark):
     foreign = Path(shared_folder(spark), "gatehouse-of-another-process")
     foreign.mkdir()

@@ -1,14 +1,30 @@
 """The weekly job from end to end, with stops and retries. The deliveries and failures are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from gatehouse import stages
-from gatehouse.datasets import ENCOUNTERS
-from gatehouse.models.marts import FCT_APPOINTMENTS, read_star
-from gatehouse.plans import monitoring, reporting, weekly
+from gatehouse.datasets import DATASETS, ENCOUNTERS
+from gatehouse.models.marts import FCT_APPOINTMENTS, MARTS, read_star
+from gatehouse.models.reports import standard_reports
+from gatehouse.plans import landing, monitoring, quality, reporting, weekly
 from gatehouse.sources.audit_trail import STAGES, AuditTrail
+from gatehouse.sources.tables import of_run, read_table, single_run
 from gatehouse.sources.warehouse import Warehouse
-from tests.support import RUNS, bag, csv_lines, csv_run, landing_tables, lookup, row, uuid, write_tables
+from tests.support import (
+    RUNS,
+    bag,
+    csv_lines,
+    csv_run,
+    history,
+    landing_tables,
+    lookup,
+    row,
+    sound_run,
+    uuid,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +59,15 @@ def fail_after(monkeypatch, stage, times):
     monkeypatch.setattr(stages, stage, failing)
 
 
+def assert_equals_a_rebuild(warehouse):
+    rebuilt = {mart: mart.build(warehouse.raw(mart.dataset)) for mart in MARTS}
+    for mart, stored in read_star(warehouse).items():
+        assert bag(stored) == bag(rebuilt[mart]), mart.name
+    for name, report in standard_reports(rebuilt).items():
+        stored = warehouse.spark.read.parquet(f"{warehouse.root}/reports/{name}")
+        assert (stored.dtypes, bag(stored)) == (report.dtypes, bag(report)), name
+
+
 def test_each_run_is_judged_as_the_warehouse_stood_after_it(backlog):
     failed = "POST_VALIDATION_FAILED"
 
@@ -113,6 +138,7 @@ def test_the_summary_is_announced_even_if_the_retry_fails_too(spark, warehouse,
     *crashes, summary = AuditTrail(warehouse).read_alerts().orderBy("recorded_at").collect()
     assert [alert.detail for alert in crashes] == [{"task": "LOAD", "error": "ConnectionError"}] * 2
     assert (summary.detail["patients"], summary.detail["post_validation"]) == ("VALID (3 rows)", "not run")
+    assert summary.event == "POST_VALIDATION_FAILED"
 
 
 def test_nothing_is_built_for_a_run_that_loaded_nothing(spark, warehouse, deliveries):
@@ -120,3 +146,61 @@ def test_nothing_is_built_for_a_run_that_loaded_nothing(spark, warehouse, delive
 
     assert bag(result) == {(RUNS[3], None, 0, None, "not run"): 1}
     assert not FCT_APPOINTMENTS.table(warehouse).exists()
+
+
+def test_runs_that_other_jobs_loaded_are_built_and_judged_too(spark, warehouse, tmp_path):
+    refunds = csv_lines("encounters", [row("encounters", number, total_claim_cost="-1") for number in (1, 2, 3)])
+    files = csv_run(RUNS[1], encounters=refunds) | csv_run(RUNS[3])
+    landed = write_tables(tmp_path / "landed", **landing_tables(files))
+    skipped = write_tables(tmp_path / "skipped", **history(sound_run(RUNS[0], payers=[]), sound_run(RUNS[2])))
+    kept = {"warehouse_dir": warehouse.root}
+
+    before = weekly.weekly_run(spark, landed, run_id=RUNS[3], **kept)
+    landing.load_raw(spark, landed, run_id=RUNS[1], **kept)
+    quality.backfill_skipped_files(spark, skipped, **kept)
+    after = weekly.weekly_run(spark, landed, run_id=RUNS[3], **kept)
+
+    assert bag(before, "fact_rows", "failed_rules") == {(3, None): 1}
+    assert bag(after, "fact_rows", "failed_rules") == {(9, "metric_validity"): 1}
+    assert_equals_a_rebuild(warehouse)
+
+
+def test_a_new_week_reads_no_row_of_the_earlier_ones(spark, warehouse, deliveries, backlog):
+    results = bag(weekly.weekly_run(spark, deliveries, warehouse_dir=warehouse.root, run_id=RUNS[0]))
+    # The files of the first week are overwritten for the test, so that reading any of them would fail.
+    for path in Path(warehouse.root).rglob(f"run_*={RUNS[0]}/**/part-*"):
+        path.write_bytes(b"unreadable")
+
+    results += bag(weekly.weekly_run(spark, deliveries, warehouse_dir=warehouse.root, run_id=RUNS[2]))
+
+    assert sorted(results) == [line for line in sorted(backlog[1]) if line[0] != RUNS[1]]
+
+
+def test_resends_that_break_and_mend_a_run_reach_marts_reports_and_verdicts(spark, warehouse, tmp_path):
+    def run(name, files):
+        data_dir = write_tables(tmp_path / name, **landing_tables(files))
+        result = weekly.weekly_run(spark, data_dir, warehouse_dir=warehouse.root)
+        return sorted(bag(result, "fact_rows", "failed_rules"))
+
+    visit_of_seven = csv_lines("encounters", [row("encounters", patient=uuid(7))])
+    roster = csv_lines("patients", [row("patients", 1, city="Moved"), row("patients", 7)])
+    second = csv_run(RUNS[1], patients=roster)
+
+    assert run("sound", csv_run(RUNS[0], encounters=visit_of_seven) | second) == [(1, "no_orphan_keys"), (4, None)]
+    assert run("broken", csv_run(RUNS[1], patients=["broken"])) == [(1, "no_orphan_keys,freshness")]
+    assert_equals_a_rebuild(warehouse)
+    assert run("mended", second) == [(4, None)]
+    assert warehouse.quarantined().isEmpty()
+
+
+def test_building_run_by_run_equals_a_rebuild_and_mends_a_lost_partition(spark, warehouse, awkward_dir):
+    for run_id in (RUNS[1], RUNS[0]):
+        for dataset in DATASETS:
+            warehouse.raw_table(dataset).append(read_table(spark, awkward_dir, dataset.name, run_id))
+        stages.build(warehouse, single_run(spark, run_id))
+    assert_equals_a_rebuild(warehouse)
+
+    FCT_APPOINTMENTS.table(warehouse).clear(single_run(spark, RUNS[1]))
+    stages.build(warehouse, single_run(spark, RUNS[0]))
+
+    assert not of_run(FCT_APPOINTMENTS.read(warehouse), RUNS[1]).isEmpty()

@@ -6,7 +6,22 @@ from decimal import Decimal
 import pytest
 
 from gatehouse.cli import JOBS
-from tests.support import RUNS, bag, lookup, row, sound_run, uuid, write_tables
+from gatehouse.datasets import PAYERS
+from gatehouse.sources.audit_trail import AuditTrail
+from gatehouse.sources.tables import read_table
+from tests.support import (
+    RUNS,
+    bag,
+    csv_lines,
+    csv_run,
+    history,
+    landing_tables,
+    lookup,
+    row,
+    sound_run,
+    uuid,
+    write_tables,
+)
 
 NOON = datetime(2025, 1, 6, 12)
 
@@ -142,3 +157,225 @@ def test_the_texts_of_a_rejection(run):
         "*row_count:* unknown",
         "*failed_checks:* schema, duplicates",
     ]
+
+
+def test_model_tests_count_values_for_unique_and_rows_for_the_others(run):
+    visits = [*[row("encounters", 1, payer="")] * 3, row("encounters", id=None, patient=None, provider=None)]
+    diagnoses = [row("conditions", 1), row("conditions", 9, patient=None)]
+
+    tests = run("model_tests", **sound_run(encounters=visits, conditions=diagnoses, payers=[row("payers")] * 2))
+
+    assert tests.count() == 18
+    assert sorted(bag(tests.where("NOT passed").drop("passed"))) == [
+        ("conditions_detail", "encounter_id", "relationships", 1),
+        ("conditions_detail", "patient_key", "not_null", 1),
+        ("fct_appointments", "encounter_id", "not_null", 1),
+        ("fct_appointments", "encounter_id", "unique", 1),
+        ("fct_appointments", "patient_key", "not_null", 1),
+        ("fct_appointments", "payer_key", "relationships", 3),
+    ]
+
+
+def test_a_profile_leaves_out_unparseable_files_and_the_references_to_them(run):
+    visits = [row("encounters", 1, patient="NA", payer=None, provider=uuid(9)), row("encounters", 2, payer=uuid(9))]
+    files = csv_run(
+        encounters=csv_lines("encounters", visits),
+        providers=["Id", '"cut off'],
+        payers=[",".join(["Id", "name", "EXTRA", *PAYERS.headers[2:]])],
+        organizations=None,
+    )
+
+    assert sorted(bag(run("profile_export", **landing_tables(files)).drop("run_id"))) == [
+        ("conditions", None, None, 3, True, 1),
+        ("encounters", None, None, 2, True, 2),
+        ("patients", None, None, 3, True, None),
+        ("payers", "NAME", "EXTRA,name", 0, False, None),
+    ]
+
+
+def test_references_are_checked_within_their_run_and_a_missing_payer_is_not(run):
+    visits = [*[row("encounters", 1, patient=uuid(4))] * 2, row("encounters", 2, patient="NA", payer="NULL")]
+    tables = history(sound_run(RUNS[0], encounters=visits, providers=[], conditions=[]), sound_run(RUNS[1], size=4))
+
+    report = run("referential_integrity_report", **tables).where(f"run_id = '{RUNS[0]}'")
+
+    assert sorted(bag(report, "parent", "checked_rows", "orphan_rows", "orphan_keys")) == [
+        ("organizations", 3, 0, 0),
+        ("patients", 3, 3, 1),
+        ("payers", 2, 0, 0),
+    ]
+
+
+def test_only_a_null_patient_is_an_orphan_and_case_matters(run):
+    strays = [*[row("encounters", 1, organization=uuid(1).upper())] * 2, row("encounters", 2, patient=None, payer=None)]
+    roster = [row("patients"), row("patients", id=None)]
+
+    orphans = run("orphan_appointments", **sound_run(encounters=strays, patients=roster)).drop("run_id")
+
+    assert bag(orphans) == {(uuid(1), "dim_clinics", uuid(1).upper()): 2, (uuid(2), "dim_patients", None): 1}
+
+
+def test_the_excess_of_a_repeated_encounter_is_all_but_its_latest_claim(run):
+    visits = [*[row("encounters", 1)] * 2, row("encounters", 1, RUNS[2], total_claim_cost="30"), row("encounters", 2)]
+
+    repeated = run("repeated_encounters", encounters=visits + [row("encounters", id=None)] * 2)
+
+    assert bag(repeated) == {(uuid(1), 3, 2, RUNS[0], RUNS[2], Decimal(30), Decimal(200)): 1}
+
+
+def test_the_overview_has_a_row_for_each_month_for_unknown_starts_and_for_all(run):
+    visits = [
+        row("encounters", 1),
+        row("encounters", 2, patient=uuid(2), total_claim_cost="300", payer_coverage=None),
+        row("encounters", 3, start_time="soon", provider=None, total_claim_cost="0", payer_coverage="20"),
+    ]
+
+    assert sorted(bag(run("executive_overview", encounters=visits))) == [
+        ("2025-01", 2, 2, 1, 1, Decimal(400), Decimal(80), 200.0, 0.2),
+        ("all", 3, 2, 1, 1, Decimal(400), Decimal(100), pytest.approx(400 / 3), 0.25),
+        ("unknown", 1, 1, 0, 1, Decimal(0), Decimal(20), 0.0, 0.0),
+    ]
+
+
+def test_payers_of_one_name_are_added_and_unknown_ones_left_out(run):
+    payers = [row("payers", 1, name="Alpha"), row("payers", 2, name=" Alpha "), row("payers", 3, name="alpha")]
+    visits = [row("encounters", payer=uuid(number), total_claim_cost=str(50 * number)) for number in (1, 2, 3, 4)]
+
+    assert list(map(tuple, run("payer_mix", payers=payers, encounters=visits).collect())) == [
+        ("Alpha", 2, Decimal(160), Decimal(150), 0.5),
+        ("alpha", 1, Decimal(80), Decimal(150), 0.5),
+    ]
+
+
+def test_the_calendar_has_no_gaps_across_the_new_year(run):
+    starts = ["12/31/2024", "2025-01-02T23:59:59-10:00", "2025-01-02", "2025-02-30"]
+
+    assert sorted(bag(run("dim_date", encounters=[row("encounters", start_time=start) for start in starts]))) == [
+        (date(2024, 12, 31), 2024, 4, 12, date(2024, 12, 30), date(2024, 12, 1), 2, 1),
+        (date(2025, 1, 1), 2025, 1, 1, date(2024, 12, 30), date(2025, 1, 1), 3, 0),
+        (date(2025, 1, 2), 2025, 1, 1, date(2024, 12, 30), date(2025, 1, 1), 4, 2),
+    ]
+
+
+def test_the_recent_runs_are_those_sensed_last(spark, tmp_path):
+    audit = [
+        logged("SENSING", "ON_TIME", 0, RUNS[2], dataset="payers"),
+        logged("SENSING", "ON_TIME", 0, RUNS[2], dataset="patients"),
+        logged("SENSING", "SLA_MISSED", 5, RUNS[0], dataset="payers"),
+        logged("LOAD", "SUCCESS", 9, RUNS[2], dataset="payers"),
+    ]
+
+    rates = JOBS["sla_on_time_rate"](spark, write_tables(tmp_path, run_audit=audit), recent_runs=1)
+
+    assert sorted(bag(rates)) == [("patients", 1, 1, 1.0, 0, None), ("payers", 2, 1, 0.5, 1, 0.0)]
+
+
+def test_health_counts_a_rejection_once_and_tells_crashes_from_failed_rules(run):
+    audit = [
+        logged("SENSING", "SLA_MISSED", dataset="payers"),
+        logged("PRE_VALIDATION", "REJECTED", dataset="payers", row_count=9),
+        logged("LOAD", "REJECTED", dataset="payers"),
+        logged("LOAD", "SUCCESS", run_id=RUNS[1], dataset="payers", row_count=7),
+        logged("DBT", "FAILED"),
+        *[logged("POST_VALIDATION", "FAILED")] * 2,
+    ]
+
+    assert bag(run("run_health", run_audit=audit)) == {
+        (NOON.date(), "payers", 2, 1, 1, 0, 1, 7, 0, 0): 1,
+        (NOON.date(), None, 1, 0, 0, 0, 0, 0, 2, 1): 1,
+    }
+
+
+def test_a_check_counts_once_per_entry_and_an_empty_list_as_unknown(run):
+    audit = [
+        logged("PRE_VALIDATION", "REJECTED", 0, dataset="payers", failed_checks=["schema", "schema", None]),
+        logged("PRE_VALIDATION", "REJECTED", 5, dataset="payers", failed_checks=["schema"]),
+        logged("PRE_VALIDATION", "SKIPPED", 6, dataset="payers", failed_checks=["cascade_skip"]),
+        logged("POST_VALIDATION", "FAILED", failed_checks=[]),
+    ]
+
+    assert bag(run("failed_check_counts", run_audit=audit)) == {
+        ("PRE_VALIDATION", "payers", "schema", 2, 1, NOON + timedelta(minutes=5)): 1,
+        ("POST_VALIDATION", None, "unknown", 1, 1, NOON): 1,
+    }
+
+
+def test_rounding_is_no_cast_loss_but_markers_and_overflow_are(run):
+    claims = ["1.005", " NA", "1e16", "  ", None]
+    visits = [row("encounters", total_claim_cost=claim) for claim in claims]
+
+    report = run("cast_loss_report", encounters=visits, conditions=[], patients=[])
+
+    assert report.count() == 5
+    assert bag(report.where("lost_rows > 0")) == {("encounters", RUNS[0], "total_claim_cost", 3, 2, " NA"): 1}
+
+
+def test_gated_activity_takes_a_sound_clinic_file_even_from_a_run_that_is_held_up(run):
+    held_up = sound_run(RUNS[1], payers=[], organizations=[row("organizations", 1, RUNS[1], name="Renamed")])
+    rejected = sound_run(RUNS[2], organizations=[row("organizations", 1, RUNS[2], name="Sent twice")] * 2)
+
+    report = run("gated_clinic_activity", **history(sound_run(RUNS[0]), held_up, rejected))
+
+    assert bag(report) == {(uuid(1), "Renamed", date(2024, 12, 30), 3, Decimal(300)): 1}
+
+
+def test_a_reload_doubles_facts_but_not_dimensions_and_is_logged_twice(spark, warehouse, tmp_path):
+    files = csv_run(RUNS[0]) | csv_run(RUNS[1], organizations=None)
+    data_dir = write_tables(tmp_path / "input", **landing_tables(files))
+
+    assert sorted(bag(JOBS["reload_runs_append"](spark, data_dir, warehouse_dir=warehouse.root))) == [
+        ("conditions_detail", 3, 3, 6, 6),
+        ("dim_clinics", 3, 3, 6, 3),
+        ("dim_patients", 6, 3, 12, 3),
+        ("dim_payers", 6, 3, 12, 3),
+        ("dim_providers", 3, 3, 6, 3),
+        ("fct_appointments", 3, 3, 6, 6),
+    ]
+    assert bag(AuditTrail(warehouse).read(), "stage") == {("LOAD",): 24}
+
+
+def test_a_truncated_copy_keeps_the_first_record_and_the_source_all(spark, tmp_path):
+    files = {(RUNS[0], "payers"): ["Id", "", '"cut', "last"], (RUNS[0], "patients"): ["Id"], (RUNS[0], "providers"): []}
+    data_dir, out_dir = write_tables(tmp_path / "input", **landing_tables(files)), str(tmp_path / "dirty")
+
+    cut = JOBS["inject_truncation"](spark, data_dir, out_dir=out_dir)
+
+    assert sorted(bag(cut.drop("run_id"))) == [("patients", None, 0, 0, False), ("payers", '"cut', 2, 1, True)]
+    assert [read_table(spark, folder, "landing_lines").count() for folder in (data_dir, out_dir)] == [3, 1]
+
+
+def test_a_drill_rejects_quarantines_and_announces_both_corrupted_files(spark, warehouse, tmp_path):
+    data_dir, out_dir = write_tables(tmp_path / "input", **sound_run(size=11)), str(tmp_path / "dirty")
+
+    drilled = JOBS["dirty_batch_drill"](spark, data_dir, warehouse_dir=warehouse.root, out_dir=out_dir)
+
+    assert sorted(bag(drilled, "dataset", "rows_corrupted", "status", "rows_loaded")) == [
+        ("conditions", 0, "SKIPPED", 0),
+        ("encounters", 0, "SKIPPED", 0),
+        ("organizations", 3, "REJECTED", 0),
+        ("patients", 2, "REJECTED", 0),
+        ("payers", 0, "VALID", 11),
+        ("providers", 0, "SKIPPED", 0),
+    ]
+    assert bag(warehouse.quarantined(), "dataset") == {("organizations",): 12, ("patients",): 12}
+    assert bag(AuditTrail(warehouse).read_alerts(), "failed_checks") == {("id_format",): 1, ("mandatory_fields",): 1}
+    rosters = (read_table(spark, folder, "patients") for folder in (data_dir, out_dir))
+    assert [roster.where("birthdate IS NULL").count() for roster in rosters] == [0, 2]
+
+
+def test_a_return_to_an_old_address_is_a_new_version_and_absence_ends_nothing(run):
+    snapshots = [
+        *(row("patients", 1, run_id, city=city) for run_id, city in zip(RUNS, ["Here", " Here ", "There", "Here"])),
+        row("patients", 1, RUNS[1], city="Corrected since", loaded_at=datetime(2025, 1, 1)),
+        *(row("patients", 2, run_id, city=None, income=run_id) for run_id in RUNS[::2]),
+        row("patients", id=None),
+    ]
+
+    versions = run("patient_history", patients=snapshots)
+
+    assert sorted(bag(versions, *versions.columns[:5], "city")) == [
+        (uuid(1), 1, RUNS[0], RUNS[2], False, "Here"),
+        (uuid(1), 2, RUNS[2], RUNS[3], False, "There"),
+        (uuid(1), 3, RUNS[3], None, True, "Here"),
+        (uuid(2), 1, RUNS[0], None, True, None),
+    ]

@@ -34,9 +34,10 @@ _MIN_WORDS_IN_STEP = 12
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """`doc_id` and the `ids` of every whole text. A line of the file is a token in base64 and its rank, which is its id.
+    """`doc_id` and the `ids` of every whole text, without special tokens.
 
-    There are no special tokens. A null or empty text has no ids, and each row is encoded alone, repeated or not.
+    A line of the file is a token in base64 and its rank, which is its id. A null or empty text has no ids,
+    and each row is encoded alone, repeated or not.
     """
 
     def encode_slice(rows: pa.RecordBatch) -> pa.RecordBatch:

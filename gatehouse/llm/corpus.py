@@ -42,6 +42,6 @@ def lower_ascii(text: Column | str) -> Column:
 
 
 def only_documents(docs: DataFrame, listed: DataFrame, present: bool = True) -> DataFrame:
-    """The rows of `docs`, with all their columns in order, whose `doc_id` is `present` in `listed`, or absent from it."""
+    """The rows of `docs`, with all their columns, whose `doc_id` is `present` in `listed`, or absent from it."""
     doc_id, ids = F.col("doc_id"), listed.select(F.col("doc_id").alias("listed_id"))
     return docs.where(doc_id.isNotNull()).join(ids, doc_id == ids["listed_id"], "left_semi" if present else "left_anti")

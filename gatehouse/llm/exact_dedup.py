@@ -82,8 +82,8 @@ class HashIndex:
         return join_lookup(keyed.withColumn("slot", F.pmod("key", directory.count())), directory, ["slot"])
 
     def _entries(self) -> DataFrame:
-        entries = join_lookup(self._table("entries"), self._table("overflow"), ["key", "head_id", "text_sha256"], "left")
-        return entries.withColumns(
+        head = ["key", "head_id", "text_sha256"]
+        return join_lookup(self._table("entries"), self._table("overflow"), head, "left").withColumns(
             {"keep_id": F.coalesce("keep_id", "head_id"), "group_size": F.coalesce("group_size", "rows_on_page")}
         )
 

@@ -71,7 +71,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, shingle_word
             components = connected_components(links.union(components))
 
         grouped = join_lookup(corpus.members, components.withColumnRenamed("doc_id", "class_id"), ["class_id"], "left")
-        return keep(grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id")))
+        return keep(grouped.selectExpr("doc_id", "n_shingles", "coalesce(component_id, class_id) AS component_id"))
 
 
 def similar_pairs(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> SimilarPairs:

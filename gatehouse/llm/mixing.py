@@ -33,7 +33,7 @@ _MIN_TOPIC_WORD_BYTES = 6
 
 @dataclass(frozen=True)
 class Tempered:
-    """Targets that flatten the natural shares: each is raised to `exponent`, and boosted about `max_boost` times at most."""
+    """Targets that flatten the natural shares: each is raised to `exponent`, up to about `max_boost` times itself."""
 
     exponent: float = 0.5
     max_boost: float = 1.5

@@ -157,8 +157,9 @@ def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key, which leads their sort order, is also that of another."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda item, i: (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
-        )
+        def has_one(item: Column, i: Column) -> Column:
+            return (key(item) == key(F.get(ordered, i - 1))) | (key(item) == key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_one)
 
     return _let(F.sort_array(items), with_equal_neighbour)

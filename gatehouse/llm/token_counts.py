@@ -8,7 +8,6 @@ per block therefore tells each block how many documents came before it and where
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +44,8 @@ def count_tokens(
                     raise ValueError(f"{block['path']} ends within an id of {width} bytes")
                 first, n_ids = block["block"] * block_tokens, block["length"] // width
                 with open_file(block["path"]) as file:
-                    ids = np.frombuffer(read_range(file, first * width, min(block_tokens, n_ids - first) * width), id_type)
+                    data = read_range(file, first * width, min(block_tokens, n_ids - first) * width)
+                ids = np.frombuffer(data, id_type)
                 ends = first + np.flatnonzero(ids == end_id)
                 if first + len(ids) == n_ids and ids[-1] != end_id:
                     ends = np.append(ends, n_ids)

@@ -117,7 +117,8 @@ class TokenStore:
                     table = np.frombuffer(read_range(file, slots_start, file.size() - slots_start), _SLOT)
                 slots = table[function.slots(fingerprints.view(np.uint64))]
                 is_stored = slots["fingerprint"] == fingerprints
-            return pa.table({"doc_id": wanted["doc_id"]} | {name: slots[name] for name in _SLOT.names[1:]}).filter(is_stored)
+            places = {name: slots[name] for name in _SLOT.names[1:]}
+            return pa.table({"doc_id": wanted["doc_id"], **places}).filter(is_stored)
 
         make_importable(keys.sparkSession)
         wanted = keys.select(F.col("doc_id").cast("bigint")).dropna().distinct()

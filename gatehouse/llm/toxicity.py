@@ -164,7 +164,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[Da
     labelled = materialize(only_documents(labelled, texts_of(docs)))
 
     per_class = max_examples // 2
-    clean, harmful = (labelled.where(wanted).orderBy(F.xxhash64("doc_id")).limit(per_class) for wanted in (~toxic, toxic))
+    clean, harmful = (labelled.where(kind).orderBy(F.xxhash64("doc_id")).limit(per_class) for kind in (~toxic, toxic))
     n_clean, n_harmful = labelled.agg(F.count_if(~toxic), F.count_if(toxic)).first()
     examples = materialize(encodable_texts(docs).join(F.broadcast(clean.union(harmful)), "doc_id"))
     return examples, math.log(max(n_harmful, per_class) / max(n_clean, per_class))

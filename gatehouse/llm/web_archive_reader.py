@@ -79,9 +79,10 @@ def read_records(spark: SparkSession, location: str, where: Column | None = None
                 for _, stretch in groupby(in_package, itemgetter("stretch")):
                     yield pa.RecordBatch.from_pylist(_read_stretch(file, list(stretch)), schema)
 
+    tasks = part_count(spark, wanted.agg(F.sum("length")).first()[0] or 0, _BYTES_PER_TASK)
     places = (
         wanted.withColumn("stretch", F.floor(F.col("position") / _STRETCH_BYTES))
-        .repartition(part_count(spark, wanted.agg(F.sum("length")).first()[0] or 0, _BYTES_PER_TASK), "package", "stretch")
+        .repartition(tasks, "package", "stretch")
         .distinct()
         .sortWithinPartitions("package", "position")
     )

@@ -20,13 +20,12 @@ from gatehouse.llm.tasks import workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the `labels` in `sf_dir`, takes for toxic.
+    """Drop the documents that a classifier, trained on the labelled `documents` in `sf_dir`, takes for toxic.
 
     Without labels none is dropped. Rows that share an id all go if one of them is toxic.
     """
     with workspace(spark) as keep:
-        scored = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")).score(docs)
-        toxic = keep(scored.where("predicted = 1").select("doc_id"))
+        toxic = keep(fit_toxicity(spark, sf_dir).score(docs).where("predicted = 1").select("doc_id"))
     return only_documents(docs, toxic, present=False)
 
 

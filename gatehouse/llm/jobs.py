@@ -44,8 +44,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document. Those that are `held_out` took no part in training and measure the model."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    scored = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels")).score(docs)
+    scored = fit_toxicity(spark, data_dir).score(read_corpus_table(spark, data_dir, "documents"))
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -112,8 +111,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model from four fifths of the labels."""
+def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model from four fifths of the labelled documents."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     return ToxicityModel.fit(docs, labels.where(~_is_held_out()))
 
 

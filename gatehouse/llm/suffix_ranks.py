@@ -2,14 +2,16 @@
 
 The first eight bytes of a suffix are their own rank. A round pairs the rank at every position with
 the rank some offset further on, sorts all pairs across the cluster and numbers them in order, which
-ranks prefixes up to twice as long. A suffix whose rank is unique is settled and takes no further
-part. The rounds end when all are settled or the prefixes have the wanted length.
+ranks prefixes up to twice as long. A suffix is settled as soon as any part of its wanted prefix has a
+unique rank, and only the positions that open suffixes still need take part in the next round. The rounds
+end when all are settled or the prefixes have the wanted length.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -64,28 +66,43 @@ class _Round:
     def is_last(self) -> bool:
         return 2 * self.span >= self.length
 
+    @property
+    def offsets(self) -> list[int]:
+        """The distance between the two ranks of a pair, in this round and in each later one."""
+        spans = takewhile(lambda span: span < self.length, (self.span << doublings for doublings in count()))
+        return [min(span, self.length - span) for span in spans]
+
     def pairs(self, rows: pa.Table | pa.RecordBatch) -> tuple[Ragged, np.ndarray, np.ndarray]:
         """The segments, the positions that take part, and the pair of ranks at each as one key."""
-        segments, offset = Ragged.of_bytes(rows["bytes"]), min(self.span, self.length - self.span)
-        takes_part = segments.remaining() >= self.span + offset
+        segments, offset = Ragged.of_bytes(rows["bytes"]), self.offsets[0]
         if self.span == SEED_BYTES:
-            ranks = eight_bytes_at(segments.values)
+            ranks, is_open = eight_bytes_at(segments.values), np.ones(len(segments.values), bool)
         else:
             ranks = Ragged.of_bytes(rows["ranks"], f"S{self.rank_width}").values
             is_open = ranks != _SETTLED
-            takes_part &= is_open & np.roll(is_open, -offset)
-        positions = np.flatnonzero(takes_part)
+        positions = np.flatnonzero(self._needed(segments, is_open & np.roll(is_open, -offset)))
         pairs = np.stack((ranks[positions], ranks[positions + offset]), axis=1)
         return segments, positions, pairs.ravel().view(f"S{2 * self.rank_width}")
 
+    def _needed(self, segments: Ragged, is_open: np.ndarray) -> np.ndarray:
+        """Of this round's open pairs, those that are part of a string of the full length whose parts are all open."""
+        for offset in self.offsets[1:]:
+            is_open = is_open & np.roll(is_open, -offset)
+        needed = is_open & (segments.remaining() >= self.length)
+        for offset in self.offsets[1:]:
+            needed |= np.roll(needed, offset)
+        return needed
+
     def ask_for_ranks(self, rows: pa.Table) -> Inquiry:
         segments, positions, pairs = self.pairs(rows)
 
         def conclude(answers: np.ndarray) -> pa.Table:
             ranks = segments.holding(np.zeros(len(segments.values), answers.dtype))
             ranks.values[positions] = answers
+            needed = self._needed(segments, ranks.values != _SETTLED)
+            ranks.values[~needed] = _SETTLED
             ranked = rows.select(["block", "bytes", "doc_id"]).append_column("ranks", ranks.to_binary())
-            return ranked.append_column("n_open", pa.array(ranks.where(ranks.values != _SETTLED).lengths()))
+            return ranked.append_column("n_open", pa.array(ranks.where(needed).lengths()))
 
         return Inquiry(pairs, np.ones(len(pairs), np.uint32), conclude)
 
@@ -103,8 +120,8 @@ class _Round:
 
 def _range_bounds(state: DataFrame, step: _Round, n_open: int) -> np.ndarray:
     """Pairs that cut the sorted pairs into even ranges. As in Spark's own sort, a bounded sample finds them."""
-    count = owner_count(state.sparkSession, n_open)
-    share = min(count * _SAMPLES_PER_OWNER, _MAX_SAMPLES) / max(n_open, 1)
+    n_owners = owner_count(state.sparkSession, n_open)
+    share = min(n_owners * _SAMPLES_PER_OWNER, _MAX_SAMPLES) / max(n_open, 1)
 
     def draw(rows: pa.RecordBatch) -> pa.RecordBatch:
         *_, pairs = step.pairs(rows)
@@ -113,7 +130,7 @@ def _range_bounds(state: DataFrame, step: _Round, n_open: int) -> np.ndarray:
 
     drawn = map_slices(state, draw, "pairs BINARY", sized_by="bytes").where(F.octet_length("pairs") > 0).toArrow()
     sample = np.unique(Ragged.of_bytes(drawn["pairs"], f"S{2 * step.rank_width}").values)
-    stride = max(math.ceil(len(sample) / count), 1)
+    stride = max(math.ceil(len(sample) / n_owners), 1)
     return sample[stride::stride].copy()
 
 

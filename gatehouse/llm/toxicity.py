@@ -34,6 +34,8 @@ _PAIR_DISTANCES = (1, 2)
 _FILTER_BITS = 20
 _PRIOR_DOCUMENTS = 20
 _INTERCEPT_VALUE = 2.0
+# Lowers every logit a little, so that a text about which the model knows nothing is not rejected.
+_BENEFIT_OF_THE_DOUBT = -1e-9
 
 
 @dataclass(frozen=True)
@@ -65,15 +67,15 @@ class ToxicityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
         """Learn from the documents that have a row in `labels` (doc_id, toxic as 0 or 1).
 
-        A null label is no label, and of conflicting ones toxic wins. With no examples every score is
-        just below one half, so nothing is rejected.
+        A null label is no label, and of conflicting ones toxic wins. With too few examples to learn
+        from, every score is just below one half, so nothing is rejected.
         """
         spark = docs.sparkSession
         with workspace(spark):
             examples, prior_shift = _examples(docs, labels, training.max_examples)
             n_bytes = examples.agg(F.sum(F.octet_length("text") + 1)).first()[0]
             if not n_bytes:
-                return cls(np.empty(0, np.uint64), np.empty(0), -1e-9)
+                return cls(np.empty(0, np.uint64), np.empty(0), _BENEFIT_OF_THE_DOUBT)
 
             def train(shard: pa.Table) -> pa.Table:
                 return _train_shard(shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]), training)
@@ -85,8 +87,8 @@ class ToxicityModel:
             averaged = trained.dropna().groupBy("feature").agg(F.round(F.sum("weight") / n_shards, 9).alias("weight"))
             largest = averaged.orderBy(F.abs("weight").desc(), "feature").limit(training.max_weights).toArrow()
         features = largest["feature"].to_numpy().view(np.uint64)
-        order = np.argsort(features)
-        return cls(features[order], largest["weight"].to_numpy()[order], round(intercept, 9) + prior_shift)
+        order, intercept = np.argsort(features), round(intercept, 9) + prior_shift + _BENEFIT_OF_THE_DOUBT
+        return cls(features[order], largest["weight"].to_numpy()[order], intercept)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, the probability `score` that the whole text is toxic, and `predicted`, 1 from one half on.

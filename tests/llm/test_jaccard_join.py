@@ -112,8 +112,9 @@ def test_a_large_group_is_not_expanded_into_pairs(spark, monkeypatch):
     assert len(verified) == len(set(verified)) <= len(rows)
 
 
-def test_no_rows_give_no_rows(spark):
-    assert near_duplicate_groups(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " ")]], ids=["no rows", "no words"])
+def test_nothing_to_compare(spark, rows):
+    assert bag(near_duplicate_groups(documents(spark, rows))) == groups(rows)
 
 
 @settings(deadline=None, database=None)

@@ -73,8 +73,9 @@ def test_odd_rows_are_scored_and_left_alone(spark, model):
     assert scored.where("doc_id = 1000").first().score == pytest.approx(1 / (1 + math.exp(-model.intercept)))
 
 
-def test_without_labels_nothing_is_rejected_and_no_rows_give_no_rows(spark):
-    model = ToxicityModel.fit(documents(spark, []), labels_of(spark, []))
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 1)]], ids=["no labels", "one of each"])
+def test_with_nothing_to_learn_nothing_is_rejected_and_no_rows_give_no_rows(spark, labels):
+    model = ToxicityModel.fit(documents(spark, [(1, "one"), (2, "two")]), labels_of(spark, labels))
 
     assert bag(model.score(documents(spark, [(1, "grobnik")])), "predicted") == {(0,): 1}
     assert model.score(documents(spark, [])).isEmpty()

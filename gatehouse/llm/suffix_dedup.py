@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     spark, text = docs.sparkSession, F.col("text")
     texts, digest = texts_of(docs).withColumn("text", text.cast("binary")), F.unhex(F.sha2(text, 256))
 
-    with workspace(spark) as keep:
+    with workspace(spark, codec="zstd") as keep:
         with scratch_scope(spark) as keep_for_sorting:
             originals = materialize(
                 texts.where(F.octet_length(text) >= min_length)
@@ -173,12 +173,12 @@ class _Runs(NamedTuple):
         hashes, anchors, starts, ends = (values[wanted] for values in (self.hashes.values, *self[1:]))
         is_first = starts != np.roll(ends, 1)
         is_last = np.roll(is_first, -1)
+        marked = starts[hashes % _ANCHORS_PER_SEGMENT == 0]
         starts, ends = starts[is_first], ends[is_last]
 
         # The strings that reach beyond the outer anchors of a stretch are cut off, for they differ from copy to copy.
         inner = np.stack((anchors[is_first], anchors[is_last] + 2 - _anchor_choices(length)))
         inner = inner[:, inner[1] > inner[0] + length]
-        marked = anchors[hashes % _ANCHORS_PER_SEGMENT == 0]
         cuts = np.unique(np.concatenate((starts, ends, *inner, marked[np.diff(marked, prepend=0) > length])))
         is_inside = np.searchsorted(starts, cuts, "right") > np.searchsorted(ends, cuts, "right")
         starts, ends = cuts[is_inside], np.roll(cuts, -1)[is_inside]

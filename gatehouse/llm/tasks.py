@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,23 +19,23 @@ from gatehouse.scaling.storage import scratch_scope
 Batches = Iterator[pa.RecordBatch]
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TABLE_CODEC = "spark.sql.parquet.compression.codec"
 _ITEMS_PER_SLICE = 2 << 20
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `scratch_scope` for a job of many steps, each of which ends in a table.
+def workspace(spark: SparkSession, codec: str | None = None) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `scratch_scope` for a job of many steps, each of which ends in a table, compressed by `codec` if given.
 
     No later step needs the shuffle files of an earlier one, so Spark drops them as soon as its table
     is written. The disk in use is then that of the largest step and not the sum of all.
     """
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        with scratch_scope(spark) as keep:
-            yield keep
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    settings = {_DROP_SHUFFLE_FILES: "true"} | ({_TABLE_CODEC: codec} if codec else {})
+    with ExitStack() as restored:
+        for name, value in settings.items():
+            restored.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield restored.enter_context(scratch_scope(spark))
 
 
 def part_count(spark: SparkSession, size: int, size_per_part: int) -> int:

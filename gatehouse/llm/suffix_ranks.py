@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from gatehouse.llm.arrays import Ragged, eight_bytes_at, leading_bytes
 from gatehouse.llm.key_owners import Inquiry, Owners, ask_owners, in_blocks, owner_count
 from gatehouse.llm.tasks import map_slices
+from gatehouse.scaling.shaping import union_all
 from gatehouse.scaling.storage import materialize
 
 SEED_BYTES = 8
@@ -32,6 +33,7 @@ _SETTLED = b""
 
 _RANKED = "block BIGINT, bytes BINARY, doc_id BIGINT, ranks BINARY, n_open BIGINT"
 _RUNS = "bytes BINARY, runs ARRAY<STRUCT<start: BIGINT, end: BIGINT, earliest: BIGINT>>"
+_OWN_RUN = "struct(0L AS start, bigint(octet_length(bytes)) AS end, doc_id AS earliest)"
 
 
 def earliest_occurrences(segments: DataFrame, length: int) -> DataFrame:
@@ -42,16 +44,17 @@ def earliest_occurrences(segments: DataFrame, length: int) -> DataFrame:
     """
     n_open = segments.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     state = in_blocks(segments.select("bytes", "doc_id"), "bytes", n_open, POSITIONS_PER_BLOCK)
-    step = _Round(span=SEED_BYTES, rank_width=SEED_BYTES, length=length)
+    step, settled = _Round(span=SEED_BYTES, rank_width=SEED_BYTES, length=length), []
     while n_open and not step.is_last:
         rankers = _rankers(_range_bounds(state, step, n_open), n_open)
-        state = materialize(ask_owners(state, step.ask_for_ranks, rankers, _RANKED))
+        ranked = materialize(ask_owners(state, step.ask_for_ranks, rankers, _RANKED))
         step = _Round(span=2 * step.span, rank_width=np.dtype(rankers.answer_type).itemsize, length=length)
-        n_open = state.agg(F.sum("n_open")).first()[0]
+        state, n_open = ranked.where("n_open > 0"), ranked.agg(F.sum("n_open")).first()[0]
+        settled.append(ranked.where("n_open = 0").selectExpr("bytes", f"array({_OWN_RUN}) AS runs"))
 
     # Equal pairs of the last round are equal strings, so their owner can name the earliest at once.
     finders = Owners(_range_bounds(state, step, n_open), np.minimum, np.int64, lambda _, ids: ids, np.int64)
-    return ask_owners(state, step.ask_for_earliest, finders, _RUNS)
+    return union_all([ask_owners(state, step.ask_for_earliest, finders, _RUNS), *settled])
 
 
 @dataclass(frozen=True)
@@ -121,14 +124,15 @@ class _Round:
 def _range_bounds(state: DataFrame, step: _Round, n_open: int) -> np.ndarray:
     """Pairs that cut the sorted pairs into even ranges. As in Spark's own sort, a bounded sample finds them."""
     n_owners = owner_count(state.sparkSession, n_open)
-    share = min(n_owners * _SAMPLES_PER_OWNER, _MAX_SAMPLES) / max(n_open, 1)
+    # The segments are thinned out first and then their pairs, each by the root of the wanted share.
+    share = min(math.sqrt(min(n_owners * _SAMPLES_PER_OWNER, _MAX_SAMPLES) / max(n_open, 1)), 1.0)
 
     def draw(rows: pa.RecordBatch) -> pa.RecordBatch:
         *_, pairs = step.pairs(rows)
         drawn = pairs[np.random.default_rng(len(pairs)).random(len(pairs)) < share]
         return pa.record_batch({"pairs": [drawn.tobytes()]})
 
-    drawn = map_slices(state, draw, "pairs BINARY", sized_by="bytes").where(F.octet_length("pairs") > 0).toArrow()
+    drawn = map_slices(state.sample(share, seed=0), draw, "pairs BINARY", sized_by="bytes").toArrow()
     sample = np.unique(Ragged.of_bytes(drawn["pairs"], f"S{2 * step.rank_width}").values)
     stride = max(math.ceil(len(sample) / n_owners), 1)
     return sample[stride::stride].copy()

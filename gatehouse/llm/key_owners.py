@@ -128,7 +128,7 @@ class _Groups(NamedTuple):
 
     @classmethod
     def of(cls, keys: np.ndarray) -> _Groups:
-        order = _sort_order(keys)
+        order = sort_order(keys)
         ordered = keys[order]
         offsets = run_offsets(ordered)
         return cls(ordered[offsets[:-1]], Ragged(order, offsets))
@@ -142,18 +142,22 @@ class _Groups(NamedTuple):
         return per_place
 
 
-def _sort_order(keys: np.ndarray) -> np.ndarray:
+def sort_order(keys: np.ndarray) -> np.ndarray:
     """The positions of byte strings in sorted order.
 
     NumPy sorts plain numbers many times as fast as it sorts strings or positions. So this is a radix sort,
-    last bytes first, whose every pass sorts numbers made of a few bytes of the key above a position.
+    last bits first, whose every pass sorts numbers made of some bits of the key above a position.
     """
-    position_bytes = max(math.ceil(len(keys).bit_length() / 8), 1)
-    positions, step = np.arange(len(keys), dtype=np.uint64), 8 - position_bytes
-    data, order = eight_bytes_at(keys.view(np.uint8)).view(">u8"), positions.view(np.int64)
-    for start in reversed(range(0, keys.itemsize, step)):
-        unused_bits = 64 - 8 * min(step, keys.itemsize - start)
-        numbers = (data[start :: keys.itemsize] & 2**64 - 2**unused_bits)[order] | positions
+    position_bits, key_bits = max(len(keys).bit_length(), 8), 8 * keys.itemsize
+    data, positions = eight_bytes_at(keys.view(np.uint8)).view(">u8"), np.arange(len(keys), dtype=np.uint64)
+    order = None
+    for first_bit in reversed(range(0, key_bits, 64 - position_bits)):
+        numbers = data[first_bit // 8 :: keys.itemsize] << first_bit % 8
+        numbers &= 2**64 - 2 ** max(position_bits, 64 - key_bits + first_bit)
+        if order is not None:
+            numbers = numbers.take(order)
+        numbers |= positions
         numbers.sort()
-        order = order[(numbers & 256**position_bytes - 1).view(np.int64)]
+        numbers &= 2**position_bits - 1
+        order = numbers.view(np.int64) if order is None else order.take(numbers.view(np.int64))
     return order

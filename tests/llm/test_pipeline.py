@@ -8,7 +8,7 @@ import corpus_pipeline
 from gatehouse.llm import byte_bpe, jobs
 from gatehouse.llm.pieces import vocabulary_path
 from tests.llm.support import documents, edited, named, odd_rows, prose, with_clashing_columns
-from tests.support import lookup
+from tests.support import bag, lookup
 
 TOXIC = set(range(0, 300, 5))
 EXACT_COPIES = {301, 302, 1000}
@@ -63,10 +63,11 @@ def test_each_filter_drops_what_was_planted_for_it_and_nothing_else(outputs):
 
 
 def test_filters_pass_all_columns_through(spark, outputs, corpus_dir):
-    given = {row["doc_id"]: row for row in spark.read.parquet(f"{corpus_dir}/documents.parquet").toArrow().to_pylist()}
+    given = spark.read.parquet(f"{corpus_dir}/documents.parquet").toArrow()
 
     for name, _ in corpus_pipeline.STAGES[:-1]:
-        assert all(list(row.items()) == list(given[row["doc_id"]].items()) for row in outputs[0][name].to_pylist())
+        assert outputs[0][name].column_names == given.column_names
+        assert bag(outputs[0][name]) <= bag(given)
 
 
 def test_the_result_decodes_to_the_sampled_texts(outputs):

@@ -29,7 +29,7 @@ _AS_LEFT = bytes(2 | (byte in _LETTERS) for byte in range(256))
 _AS_RIGHT = bytes((byte < 0x80 and byte not in _LETTERS) | 2 * (byte == 0x20) for byte in range(256))
 _AS_AFTER_RIGHT = bytes(1 | 2 * (byte not in _SPACE_STARTS) for byte in range(256))
 
-_MAX_REMEMBERED = 690_000
+_MAX_REMEMBERED = 300_000
 _MAX_REMEMBERED_BYTES = 32
 
 

@@ -119,8 +119,7 @@ def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def even_mixture(docs: DataFrame) -> Mixture:
     """Half the words of a corpus without topic labels, with `MIXTURE_TARGETS` for their shares."""
-    profiled = docs.select("doc_id", "text", "source", "lang", lexical_topic("text").alias("topic"))
-    return mix_to_targets(profiled, MIXTURE_TARGETS)
+    return mix_to_targets(docs, MIXTURE_TARGETS, derived={"topic": lexical_topic("text")})
 
 
 def _is_held_out() -> Column:

@@ -10,7 +10,7 @@ Everything here runs on Spark's built-in functions, and no text is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -44,10 +44,12 @@ class Mixture(NamedTuple):
 
     `documents`: doc_id, the dimensions, n_tokens, probability, selected.
     `marginals`: dimension, value, available_tokens, target_tokens, expected_tokens.
+    `sample` takes the corpus and returns its selected rows with all their columns, without shuffling them.
     """
 
     documents: DataFrame
     marginals: DataFrame
+    sample: Callable[[DataFrame], DataFrame]
 
 
 def lexical_topic(text: Column | str, topics: int = 8) -> Column:
@@ -66,6 +68,7 @@ def mix_to_targets(
     targets: Mapping[str, Mapping[str, float] | Tempered],
     keep_share: float = 0.5,
     n_tokens: Column | None = None,
+    derived: Mapping[str, Column] | None = None,
     seed: int = 0,
     tolerance: float = 1e-4,
     max_sweeps: int = 50,
@@ -75,7 +78,7 @@ def mix_to_targets(
     A column's targets are `Tempered`, or weights by value. Weights are scaled to add up to one over the
     values that occur, and a value without a weight is not sampled. Where the corpus cannot meet all
     targets without repeating documents, `marginals` shows the shortfall. `n_tokens` defaults to the words
-    of the whole text.
+    of the whole text, and `derived` defines dimensions that are not columns.
 
     A null value counts as the empty string. A null or empty text weighs nothing and shares the
     probability of its cell. The draw is a hash of the seed and the id, so the sample does not depend on
@@ -83,12 +86,14 @@ def mix_to_targets(
     """
     if not targets or not 0 < keep_share <= 1:
         raise ValueError("mixing needs at least one dimension, and a keep_share above 0 and at most 1")
-    dimensions = [f"dimension_{place}" for place in range(len(targets))]
-    values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in targets]
+    doc_id, dimensions = F.col("doc_id").cast("bigint"), [f"dimension_{place}" for place in range(len(targets))]
+    values = [F.coalesce((derived or {}).get(name, F.col(name)).cast("string"), F.lit("")) for name in targets]
     tokens = F.greatest((F.size(words_of("text")) if n_tokens is None else n_tokens).cast("bigint"), F.lit(0))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _DRAW_BITS) / 2**_DRAW_BITS
+    is_selected = draw < F.col("probability")
 
     with workspace(docs.sparkSession) as keep:
-        profiles = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), *values, tokens)
+        profiles = docs.where(doc_id.isNotNull()).select(doc_id, *values, tokens)
         profiles = materialize(profiles.toDF("doc_id", *dimensions, "tokens"))
         cells = materialize(profiles.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")))
         n_cells, total = cells.agg(F.count("*"), F.sum("tokens")).first()
@@ -96,12 +101,18 @@ def mix_to_targets(
             goals = materialize(_goals(cells, dimension, target, keep_share * (total or 0)))
             cells = join_lookup(cells, goals, [dimension])
         cells = keep(_rake(cells, dimensions, n_cells <= CELLS_PER_TASK, keep_share, tolerance, max_sweeps))
+        probabilities = cells.select(*dimensions, "probability")
 
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _DRAW_BITS) / 2**_DRAW_BITS
-        documents = join_lookup(profiles, cells.select(*dimensions, "probability"), dimensions)
-        documents = documents.select("doc_id", *dimensions, "tokens", "probability", draw < F.col("probability"))
+        documents = join_lookup(profiles, probabilities, dimensions)
+        documents = documents.select("doc_id", *dimensions, "tokens", "probability", is_selected)
         documents = keep(documents.toDF("doc_id", *targets, "n_tokens", "probability", "selected"))
-    return Mixture(documents, union_all(_marginal(cells, *names) for names in zip(dimensions, targets)))
+
+    def sample(rows: DataFrame) -> DataFrame:
+        placed = rows.where(doc_id.isNotNull()).select(F.struct("*"), doc_id, *values)
+        placed = placed.toDF("row", "doc_id", *dimensions)
+        return join_lookup(placed, probabilities, dimensions).where(is_selected).select("row.*")
+
+    return Mixture(documents, union_all(_marginal(cells, *names) for names in zip(dimensions, targets)), sample)
 
 
 def _goals(cells: DataFrame, dimension: str, target: Mapping[str, float] | Tempered, budget: float) -> DataFrame:

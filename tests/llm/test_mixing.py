@@ -36,6 +36,7 @@ def test_all_marginals_are_met_and_the_odds_between_cells_are_kept(skewed):
     wanted = {"web": 15_000, "books": 15_000, "spam": 0, "en": 18_000, "de": 12_000}
     p, drawn = probabilities(mixture), bag(mixture.documents.where("selected"), "source", "lang")
     assert lookup(mixture.marginals, "value", "expected_tokens") == pytest.approx(wanted, rel=1e-3)
+    assert bag(mixture.sample(skewed)) == bag(skewed.join(mixture.documents.where("selected"), "doc_id", "left_semi"))
     assert p["web", "en"] * p["books", "de"] == pytest.approx(p["web", "de"] * p["books", "en"])
     assert {value: sum(10 * n for cell, n in drawn.items() if value in cell) for value in wanted} == pytest.approx(
         wanted, rel=0.07

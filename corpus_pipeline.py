@@ -38,13 +38,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep, of each group of similar documents, the one with the smallest id. Texts without words all stay."""
-    groups = near_duplicate_groups(docs)
-    return only_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")), present=False)
+    with workspace(spark) as keep:
+        copies = keep(near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id"))
+    return only_documents(docs, copies, present=False)
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a sample in which sources, languages and topics have their target shares. Null is one more value."""
-    return only_documents(docs, even_mixture(docs).documents.where("selected"))
+    return even_mixture(docs).sample(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ POSITIONS_PER_BLOCK = 1 << 19
 
 _SAMPLES_PER_OWNER = 64
 _MAX_SAMPLES = 1 << 23
+# More than a task's memory could hold.
+_MAX_PAIRS_PER_OWNER = 1 << 35
 _SETTLED = b""
 
 _RANKED = "block BIGINT, bytes BINARY, doc_id BIGINT, ranks BINARY, n_open BIGINT"
@@ -139,13 +141,12 @@ def _range_bounds(state: DataFrame, step: _Round, n_open: int) -> np.ndarray:
 
 
 def _rankers(bounds: np.ndarray, n_open: int) -> Owners:
-    """Owners that rank their pairs. Each has room for all, so ranks ascend without any owner waiting for another."""
-    width = math.ceil(((len(bounds) + 1) * n_open).bit_length() / 8)
-    if width > 8:
-        raise ValueError(f"{n_open} open suffixes are too many for ranks of 64 bits")
+    """Owners that rank their pairs. Each has room for all it could get, so none waits for the count of another."""
+    room = min(n_open, _MAX_PAIRS_PER_OWNER)
+    width = math.ceil(((len(bounds) + 1) * room).bit_length() / 8)
 
     def rank(owner: int, counts: np.ndarray) -> np.ndarray:
-        ranks = (np.arange(1, len(counts) + 1, dtype=np.uint64) + owner * n_open) * (counts > 1)
+        ranks = (np.arange(1, len(counts) + 1, dtype=np.uint64) + owner * room) * (counts > 1)
         return leading_bytes(ranks << 64 - 8 * width, width)
 
     return Owners(bounds, np.add, np.uint32, rank, f"S{width}")

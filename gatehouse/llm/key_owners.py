@@ -10,6 +10,10 @@ several times the size of the corpus. So rows are grouped into blocks, and keys
 
 A key leaves a block once however often it occurs, so a frequent key overloads no owner. What a block
 sends depends only on the set of its rows, so any task may be repeated.
+
+With very many owners a piece would hold a key or two, and every owner would hear from every block. The
+pieces then go through relays. A relay combines what some blocks have for some owners, and asks those
+owners as a block would. Both hops cut into only the square root of that many pieces.
 """
 
 from __future__ import annotations
@@ -31,9 +35,15 @@ from gatehouse.llm.tasks import make_importable, part_count
 TEXT_BYTES_PER_BLOCK = 3 << 20
 KEYS_PER_OWNER = 1 << 20
 
+# Up to here a piece of a block has some sixty keys, and the row around it costs less than a second hop would.
+MAX_DIRECT_OWNERS = 1 << 13
+
 # Every task holds the bounds of all ranges. Beyond this many owners, the ranges grow instead.
 _MAX_OWNERS = 1 << 20
 
+_QUESTIONS = "sender BIGINT, owner BIGINT, keys BINARY, values BINARY"
+_REPLIES = "sender BIGINT, owner BIGINT, answers BINARY"
+
 
 class Inquiry(NamedTuple):
     """What a block wants to know. `conclude` turns one answer per key into the block's result rows."""
@@ -85,28 +95,44 @@ def in_blocks(rows: DataFrame, key: str, size: int, size_per_block: int) -> Data
 
 def ask_owners(blocks: DataFrame, inquire: Callable[[pa.Table], Inquiry], owners: Owners, schema: str) -> DataFrame:
     """The rows, of the given schema, that all blocks conclude from the answers to their inquiries."""
+    make_importable(blocks.sparkSession)
+    n_owners = len(owners.bounds) + 1
+    return _exchange(blocks, inquire, owners, schema, math.isqrt(n_owners) if n_owners > MAX_DIRECT_OWNERS else 1)
+
+
+def _exchange(
+    blocks: DataFrame, inquire: Callable[[pa.Table], Inquiry], owners: Owners, schema: str, stride: int
+) -> DataFrame:
+    """One hop there and back. A piece is for `stride` neighbouring owners, and for a relay if that is more than one."""
 
     def ask(block: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         inquiry = inquire(rows)
         groups = _Groups.of(inquiry.keys)
         values = groups.combined(inquiry.values, owners.combine).astype(owners.value_type)
-        cuts = np.concatenate(([0], np.searchsorted(groups.keys, owners.bounds), [len(values)]))
+        cuts = np.concatenate(([0], np.searchsorted(groups.keys, owners.bounds[stride - 1 :: stride]), [len(values)]))
         addressed, pieces = np.flatnonzero(np.diff(cuts)), Ragged(groups.keys, np.unique(cuts))
         return pa.table(
             {
-                "block": pa.repeat(block[0], len(addressed)),
+                "sender": pa.repeat(block[0], len(addressed)),
                 "owner": addressed,
                 "keys": pieces.to_binary(),
                 "values": pieces.holding(values).to_binary(),
             }
         )
 
+    def receive(pieces: pa.Table) -> Inquiry:
+        keys, addresses = Ragged.of_bytes(pieces["keys"], owners.bounds.dtype), pieces.select(["sender", "owner"])
+
+        def reply(answers: np.ndarray) -> pa.Table:
+            return addresses.append_column("answers", keys.holding(answers).to_binary())
+
+        return Inquiry(keys.values, Ragged.of_bytes(pieces["values"], owners.value_type).values, reply)
+
     def answer(owner: tuple[pa.Scalar], pieces: pa.Table) -> pa.Table:
-        keys = Ragged.of_bytes(pieces["keys"], owners.bounds.dtype)
-        groups = _Groups.of(keys.values)
-        combined = groups.combined(Ragged.of_bytes(pieces["values"], owners.value_type).values, owners.combine)
-        answers = groups.spread(owners.answer(owner[0].as_py(), combined).astype(owners.answer_type))
-        return pieces.select(["block", "owner"]).append_column("answers", keys.holding(answers).to_binary())
+        inquiry = receive(pieces)
+        groups = _Groups.of(inquiry.keys)
+        answers = owners.answer(owner[0].as_py(), groups.combined(inquiry.values, owners.combine))
+        return inquiry.conclude(groups.spread(answers.astype(owners.answer_type)))
 
     def conclude(rows: pa.Table, replies: pa.Table) -> pa.Table:
         # Working the keys out again costs less than storing and shuffling where each came from.
@@ -114,10 +140,14 @@ def ask_owners(blocks: DataFrame, inquire: Callable[[pa.Table], Inquiry], owners
         answers = Ragged.of_bytes(replies.sort_by("owner")["answers"], owners.answer_type).values
         return inquiry.conclude(_Groups.of(inquiry.keys).spread(answers))
 
-    make_importable(blocks.sparkSession)
-    questions = blocks.groupBy("block").applyInArrow(ask, "block BIGINT, owner BIGINT, keys BINARY, values BINARY")
-    replies = questions.groupBy("owner").applyInArrow(answer, "block BIGINT, owner BIGINT, answers BINARY")
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
+    questions = blocks.groupBy("block").applyInArrow(ask, _QUESTIONS)
+    if stride == 1:
+        replies = questions.groupBy("owner").applyInArrow(answer, _REPLIES)
+    else:
+        # A relay serves `stride` blocks, so it holds about as many keys as one of them.
+        relay = F.floor(F.col("sender") / stride) * (len(owners.bounds) // stride + 1) + F.col("owner")
+        replies = _exchange(questions.withColumn("block", relay), receive, owners, _REPLIES, 1)
+    return blocks.groupBy("block").cogroup(replies.groupBy("sender")).applyInArrow(conclude, schema)
 
 
 class _Groups(NamedTuple):

@@ -1,9 +1,76 @@
-"""The sort that blocks and owners share."""
+"""The exchange between blocks and owners, directly and through relays, and the sort that they share."""
+
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from gatehouse.llm import key_owners, suffix_ranks
+from gatehouse.llm.arrays import mix
 from gatehouse.llm.key_owners import sort_order
+from tests.llm.support import prose
+from tests.support import bag
+
+
+@pytest.fixture
+def many_owners(monkeypatch):
+    monkeypatch.setattr(key_owners, "KEYS_PER_OWNER", 100)
+    monkeypatch.setattr(key_owners, "MAX_DIRECT_OWNERS", 4)
+
+
+def counted(spark, values):
+    """Each value with the number of times that it occurs, as its owner tells it."""
+
+    def inquire(rows):
+        def conclude(counts):
+            return pa.table({"value": rows["value"], "count": counts.astype(np.int64)})
+
+        return key_owners.counting(mix(rows["value"].to_numpy().view(np.uint64)), counters, conclude)
+
+    counters = key_owners.hash_counters(spark, len(values), lambda counts: counts)
+    rows = spark.createDataFrame(pa.table({"place": range(len(values)), "value": values}))
+    blocks = key_owners.in_blocks(rows, "place", len(values), 20)
+    return key_owners.ask_owners(blocks, inquire, counters, "value BIGINT, count BIGINT")
+
+
+@pytest.mark.parametrize("n_owners, hops", [(4, 1), (9, 2), (11, 2), (500, 2)])
+def test_counts_are_the_same_directly_and_through_relays(spark, many_owners, monkeypatch, n_owners, hops):
+    monkeypatch.setattr(key_owners, "owner_count", lambda *_: n_owners)
+    values = [number**2 % 101 if number % 3 else -1 for number in range(600)]
+
+    found = counted(spark, values)
+
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("FlatMapCoGroupsInArrow") == hops
+    assert bag(found) == {(value, count): count for value, count in Counter(values).items()}
+
+
+def test_suffixes_are_ranked_through_relays(spark, many_owners):
+    passage, length = prose(0, 20), 50
+    texts = [f"{prose(seed, 15)} {passage[3 * seed :]} {prose(seed + 99, 5)}".encode() for seed in range(1, 13)]
+    segments = spark.createDataFrame(pa.table({"bytes": texts, "doc_id": range(len(texts))}))
+
+    found = {
+        (bytes(text), start): run.earliest
+        for text, runs in suffix_ranks.earliest_occurrences(segments, length).collect()
+        for run in runs
+        for start in range(run.start, run.end - length + 1)
+    }
+
+    assert found == {
+        (text, start): min(doc_id for doc_id, other in enumerate(texts) if text[start : start + length] in other)
+        for text in texts
+        for start in range(len(text) - length + 1)
+    }
+
+
+def test_ranks_ascend_across_a_million_owners_of_a_hundred_terabytes():
+    n_owners = 1 << 20
+    rankers = suffix_ranks._rankers(np.zeros(n_owners - 1, "S16"), n_open=10**14)
+
+    ranks = np.concatenate([rankers.answer(owner, np.full(3, 2)) for owner in (0, 1, n_owners - 2, n_owners - 1)])
+
+    assert (ranks[1:] > ranks[:-1]).all() and ranks[0] > b""
 
 
 @pytest.mark.parametrize("count", [0, 1, 300, 70_000])

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatehouse.llm.corpus import lower_ascii, texts_of
+from gatehouse.llm.corpus import lower_ascii, only_documents, texts_of
 from gatehouse.llm.tasks import workspace
 from gatehouse.scaling.joins import join_lookup
 from gatehouse.scaling.storage import materialize, scratch_path
@@ -40,18 +40,22 @@ class HashIndex:
     @classmethod
     def build(cls, docs: DataFrame, folder: str, capacity: int = 1024) -> HashIndex:
         """Index all documents in a new folder. A bucket holds `capacity` keys, an overflow page as many rows."""
-        index, keyed = cls(docs.sparkSession, folder), _keyed(docs)
-        with workspace(index.spark):
-            keys = materialize(keyed.groupBy("key").count())
-            n_keys, n_rows = keys.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-            capacity = max(capacity, n_rows // _MAX_PAGES)
-            _directory(keys, n_keys, capacity).write.parquet(f"{folder}/directory")
-
-            crowded = keys.select("key", F.ceil(F.col("count") / capacity).alias("pages")).where("pages > 1")
-            placed = join_lookup(index._with_bucket(keyed), crowded.hint("rebalance"), ["key"], "left")
-            _chained(placed).write.parquet(f"{folder}/entries")
-            _merged_overflow(index._table("entries")).write.parquet(f"{folder}/overflow")
-        return index
+        with workspace(docs.sparkSession):
+            return cls(docs.sparkSession, folder)._filled(_keyed(docs), capacity)
+
+    def extended(self, docs: DataFrame, indexed: DataFrame, folder: str, capacity: int = 1024) -> HashIndex:
+        """This index, which was built from `indexed`, with `docs` added, in a new folder. The old one stays usable.
+
+        The directory grows from the present one. Only old texts that share their key with a new one are
+        compared again. The members are those of an index built from all rows at once.
+        """
+        added, entries = _keyed(docs), self._table("entries")
+        with workspace(self.spark):
+            touched = materialize(added.select("key").distinct())
+            reopened, spared = (join_lookup(entries, touched, ["key"], how) for how in ("left_semi", "left_anti"))
+            earlier = _keyed(only_documents(indexed, materialize(reopened.select("doc_id"))))
+            keyed = added.unionByName(materialize(join_lookup(earlier, touched, ["key"], "left_semi")))
+            return HashIndex(self.spark, folder)._filled(keyed, capacity, self.directory(), spared)
 
     def directory(self) -> DataFrame:
         """`slot`, its `bucket`, and `local_depth`: how many last bits all keys of that bucket share."""
@@ -74,6 +78,26 @@ class HashIndex:
         chained = join_lookup(self._with_bucket(_keyed(probes)), chains, ["bucket", "key"])
         return join_lookup(chained, stored, ["keep_id", "text"], "left_semi").select("doc_id", "keep_id")
 
+    def _filled(
+        self, keyed: DataFrame, capacity: int, directory: DataFrame | None = None, spared: DataFrame | None = None
+    ) -> HashIndex:
+        """Write the three tables. `spared` are finished entries of other keys, which only follow their buckets."""
+        rows = keyed.select("key") if spared is None else keyed.select("key").union(spared.select("key"))
+        keys = materialize(rows.groupBy("key").count())
+        n_keys, n_rows = keys.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+        capacity = max(capacity, n_rows // _MAX_PAGES)
+        start = _even_directory(self.spark, n_keys // capacity) if directory is None else directory
+        _grown(start, keys, capacity).write.parquet(f"{self.folder}/directory")
+
+        crowded = keys.select("key", F.ceil(F.col("count") / capacity).alias("pages")).where("pages > 1")
+        entries = _chained(join_lookup(self._with_bucket(keyed), crowded.hint("rebalance"), ["key"], "left"))
+        if spared is not None:
+            moved = self._with_bucket(spared.drop("bucket")).drop("slot")
+            entries = entries.unionByName(moved.sortWithinPartitions("bucket", "page", "key"))
+        entries.write.parquet(f"{self.folder}/entries")
+        _merged_overflow(self._table("entries")).write.parquet(f"{self.folder}/overflow")
+        return self
+
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
@@ -97,23 +121,28 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return texts_of(docs).withColumn("text", lower_ascii("text")).withColumn("key", text_key(F.col("text")))
 
 
-def _directory(keys: DataFrame, n_keys: int, capacity: int) -> DataFrame:
-    """Double the directory until every bucket fits. It starts at the last depth at which the average one does not."""
-    depth, slot = max((n_keys // capacity).bit_length() - 1, 0), F.col("slot")
-    directory = keys.sparkSession.range(1 << depth).toDF("slot")
-    directory = directory.withColumns({"bucket": slot, "local_depth": F.lit(depth)})
+def _even_directory(spark: SparkSession, n_buckets: int) -> DataFrame:
+    """The deepest directory with a bucket for every slot and at most `n_buckets` of them, but one at least."""
+    depth = max(n_buckets.bit_length() - 1, 0)
+    return spark.range(1 << depth).select("id", "id", F.lit(depth)).toDF("slot", "bucket", "local_depth")
+
+
+def _grown(directory: DataFrame, keys: DataFrame, capacity: int) -> DataFrame:
+    """Split overfull buckets until all fit. The directory doubles when one of them has no second slot to part with."""
+    depth, slot, load = directory.count().bit_length() - 1, F.col("slot"), F.col("load")
     while True:
-        # A bucket that fitted before still does, so an overfull one has a single slot, which bears its number.
-        loads = keys.groupBy(F.pmod("key", 1 << depth).alias("bucket")).agg(F.count("*").alias("load"))
-        overfull = materialize(loads.where(F.col("load") > capacity))
-        if overfull.isEmpty():
+        loads = keys.groupBy(F.pmod("key", 1 << depth).alias("slot")).agg(F.count("*").alias("load"))
+        loads = loads.join(directory, "slot").groupBy("bucket", "local_depth").agg(F.sum(load).alias("load"))
+        overfull = materialize(loads.where(load > capacity))
+        deepest = overfull.agg(F.max("local_depth")).first()[0]
+        if deepest is None:
             return directory
-        doubled = directory.withColumn("slot", F.explode(F.array(slot, slot + (1 << depth))))
-        depth, splits = depth + 1, F.col("load").isNotNull()
-        directory = doubled.join(overfull, "bucket", "left").select(
-            slot,
-            F.when(splits, slot).otherwise(F.col("bucket")).alias("bucket"),
-            F.when(splits, depth).otherwise(F.col("local_depth")).alias("local_depth"),
+        if deepest == depth:
+            directory, depth = directory.withColumn("slot", F.explode(F.array(slot, slot + (1 << depth)))), depth + 1
+        directory = materialize(
+            directory.join(overfull, ["bucket", "local_depth"], "left")
+            .withColumn("local_depth", F.col("local_depth") + load.isNotNull().cast("int"))
+            .selectExpr("slot", "slot % shiftleft(1L, local_depth) AS bucket", "local_depth")
         )
 
 

@@ -55,6 +55,23 @@ def test_colliding_keys_are_told_apart_by_their_bytes(spark, tmp_path, monkeypat
     assert lookup(HashIndex(spark, index.folder).find(probes, docs), "doc_id", "keep_id") == {1: 139, 3: 202}
 
 
+def test_an_extended_index_equals_one_of_all_rows_and_leaves_the_old_one(spark, tmp_path):
+    old = [(number, f"text {number}" if number % 3 else "hot") for number in range(150)] + odd_rows()
+    old += [(number, "only old") for number in range(2000, 2050)] + [(1, "a second text of one id")]
+    new = [(number, f"TEXT {number % 400}" if number % 7 else "Hot") for number in range(200, 600)] + odd_rows(-50)
+    index = HashIndex.build(documents(spark, old), str(tmp_path / "old"), capacity=20)
+
+    added, indexed = (with_clashing_columns(documents(spark, rows)) for rows in (new, old))
+    grown = index.extended(added, indexed, str(tmp_path / "new"), capacity=20)
+
+    buckets = lookup(grown.directory(), "slot", "bucket")
+    keys = lookup(spark.read.parquet(f"{grown.folder}/entries").select("key", "bucket").distinct(), "key", "bucket")
+    assert len(buckets) > index.directory().count() and max(Counter(keys.values()).values()) <= 20
+    assert all(bucket == buckets[key % len(buckets)] for key, bucket in keys.items())
+    assert bag(grown.members()) == brute_force(old + new)
+    assert bag(index.members()) == brute_force(old)
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
 

@@ -1,17 +1,22 @@
 """Following skips through the dependency graph of the manifest, which may be deep or cyclic.
 
 Runs do not affect each other and a run is no larger than the manifest. So each run is gathered
-into one row and searched there, breadth first: one shuffle, whatever the depth of the graph.
+into one row and searched there, breadth first, and the shuffles do not grow with the depth of the graph.
+Datasets go by number, so a step follows only the edges that leave its front. A search costs
+its depth times the datasets that it reaches.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.datasets import FILE
-from gatehouse.functions.columns import struct_of, text_array
-from gatehouse.sources.manifest import Manifest, manifest_literal
+from gatehouse.functions.columns import constant, text_array
+from gatehouse.sources.manifest import Manifest
 
 
 def spread_skips(runs: DataFrame, usable_files: DataFrame, manifest: Manifest) -> DataFrame:
@@ -20,16 +25,19 @@ def spread_skips(runs: DataFrame, usable_files: DataFrame, manifest: Manifest) -
     A dataset without a row in `usable_files` (run_id, dataset) is REJECTED; whatever depends on
     it, directly or not, is SKIPPED.
     """
-    graph, depth = manifest_literal(manifest), F.col("skip_depth")
-    usable = usable_files.groupBy("run_id").agg(F.collect_set("dataset").alias("usable"))
-    rejected = F.array_except(graph.dataset, F.coalesce("usable", text_array([])))
+    graph, waves = _Graph([entry.dataset for entry in manifest], manifest), F.col("waves")
+    usable = graph.numbered(usable_files.select(*FILE)).groupBy("run_id").agg(F.collect_set("node").alias("usable"))
+    rejected = F.coalesce(F.array_except(graph.nodes, "usable"), graph.nodes)
+    # What no wave reaches is put before them all, at place zero.
+    unreached = F.array_except(graph.nodes, F.flatten(waves))
+    depth = F.when(F.col("place") > 0, F.col("place") - 1)
     status = F.when(depth == 0, "REJECTED").when(depth > 0, "SKIPPED").otherwise("VALID")
     return (
         runs.join(usable, "run_id", "left")
-        .withColumn("waves", _waves(rejected, graph))
-        .withColumn("dataset", F.explode(graph.dataset))
-        .withColumn("skip_depth", _wave_of(F.col("dataset"), F.col("waves")))
-        .select(*FILE, status.alias("status"), depth)
+        .withColumn("waves", graph.waves(rejected))
+        .select("run_id", F.posexplode(F.array_prepend(waves, unreached)).alias("place", "wave"))
+        .withColumn("dataset", F.explode(F.transform("wave", graph.name)))
+        .select(*FILE, status.alias("status"), depth.alias("skip_depth"))
     )
 
 
@@ -38,42 +46,64 @@ def root_causes(statuses: DataFrame, manifest: Manifest) -> DataFrame:
 
     `statuses` has one row per run_id and dataset. A skip without a cause has null root_cause and hops.
     """
-    dataset, status = F.col("dataset"), F.col("status")
-    # Names outside the graph have no paths. Each is a group of its own, so no group outgrows the graph.
-    names = text_array(sorted({name for entry in manifest for name in (entry.dataset, *entry.depends_on)}))
-    runs = statuses.groupBy("run_id", F.when(~F.array_contains(names, dataset), dataset).alias("outsider")).agg(
-        F.collect_set(F.when(status == "REJECTED", dataset)).alias("rejected"),
-        F.collect_set(F.when(status == "SKIPPED", dataset)).alias("skipped"),
+    graph = _Graph([name for entry in manifest for name in (entry.dataset, *entry.depends_on)], manifest)
+    node, status = F.col("node"), F.col("status")
+    waves = graph.waves(F.array("root"), lambda reached: F.col("is_skipped")[reached])
+    causes = (
+        graph.numbered(statuses.select(*FILE, status))
+        .groupBy("run_id")
+        .agg(
+            F.collect_set(F.when(status == "REJECTED", node)).alias("rejected"),
+            graph.flags(F.collect_set(F.when(status == "SKIPPED", node))).alias("is_skipped"),
+        )
+        .select("run_id", "is_skipped", F.explode("rejected").alias("root"))
+        .select("run_id", graph.name(F.col("root")).alias("root_cause"), F.posexplode(waves).alias("hops", "wave"))
+        .where("hops > 0")
+        .withColumn("dataset", F.explode(F.transform("wave", graph.name)))
     )
+    return statuses.where(status == "SKIPPED").join(causes, FILE, "left").select(*FILE, "root_cause", "hops")
 
-    def search_from(root: Column) -> Column:
-        return struct_of(root=root, waves=_waves(F.array(root), F.col("passable")))
 
-    def cause_in(search: Column) -> Column:
-        return struct_of(root_cause=search.root, hops=_wave_of(dataset, search.waves))
+class _Graph:
+    """Some datasets, numbered from zero, and the manifest's edges between them, as constants of a plan."""
 
-    passable = F.filter(manifest_literal(manifest), lambda node: F.array_contains("skipped", node.dataset))
-    return (
-        runs.withColumn("passable", passable)
-        .withColumn("searches", F.transform("rejected", search_from))
-        .withColumn("dataset", F.explode("skipped"))
-        .select(*FILE, F.inline_outer(F.filter(F.transform("searches", cause_in), lambda cause: cause.hops > 0)))
-    )
+    def __init__(self, names: Sequence[str], manifest: Manifest) -> None:
+        numbers = {name: node for node, name in enumerate(dict.fromkeys(names))}
+        dependants: list[list[int]] = [[] for _ in numbers]
+        for entry in manifest:
+            for parent in numbers.keys() & entry.depends_on:
+                dependants[numbers[parent]].append(numbers[entry.dataset])
+        self.nodes = constant(list(numbers.values()), "ARRAY<INT>")
+        self._names, self._dependants = text_array(numbers), constant(dependants, "ARRAY<ARRAY<INT>>")
+        self._size = len(numbers)
+
+    def name(self, node: Column) -> Column:
+        return self._names[node]
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `dataset` is in the graph, with its `node`. The manifest's size was checked on reading."""
+        numbers = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(self._names).alias("node", "dataset"))
+        return rows.join(F.broadcast(numbers), "dataset")
 
+    def flags(self, chosen: Column) -> Column:
+        """For every node in order, whether it is among the `chosen`. The flag is sorted as the node's lowest bit."""
+        others = F.array_except(self.nodes, chosen)
+        marked = F.concat(F.transform(chosen, lambda node: 2 * node + 1), F.transform(others, lambda node: 2 * node))
+        return F.transform(F.sort_array(marked), lambda mark: mark % 2 == 1)
 
-def _waves(sources: Column, nodes: Column) -> Column:
-    """An array whose element n lists the `nodes` that are n steps downstream of the `sources`."""
+    def waves(self, sources: Column, is_passable: Callable[[Column], Column] = lambda _: F.lit(True)) -> Column:
+        """An array whose element n lists the nodes that are n steps downstream of the `sources`."""
+        turns = F.sequence(F.lit(0), F.lit(math.isqrt(self._size)))
 
-    def advance(waves: Column, _: Column) -> Column:
-        front = F.element_at(waves, -1)
-        reached = F.filter(nodes, lambda node: F.arrays_overlap(node.depends_on, front)).dataset
-        longer = F.array_append(waves, F.array_except(reached, F.flatten(waves)))
-        return F.when(F.array_size(front) > 0, longer).otherwise(waves)
+        def advance(waves: Column) -> Column:
+            reached = F.flatten(F.transform(F.element_at(waves, -1), lambda node: self._dependants[node]))
+            return F.array_append(waves, F.array_except(F.filter(reached, is_passable), F.flatten(waves)))
 
-    # No path has more steps than there are nodes.
-    return F.aggregate(nodes, F.array(sources).cast("array<array<string>>"), advance)
+        def repeated(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
+            def unless_ended(waves: Column, _: Column) -> Column:
+                return F.when(F.array_size(F.element_at(waves, -1)) > 0, step(waves)).otherwise(waves)
 
+            return lambda waves: F.aggregate(turns, waves, unless_ended)
 
-def _wave_of(name: Column, waves: Column) -> Column:
-    """The number of the wave that holds a name; null if none does."""
-    return F.array_min(F.transform(waves, lambda wave, steps: F.when(F.array_contains(wave, name), steps)))
+        # A fold cannot stop early. Two nested ones allow a step for every node, and idle for the root of that at most.
+        return repeated(repeated(advance))(F.array(sources).cast("ARRAY<ARRAY<INT>>"))

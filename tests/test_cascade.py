@@ -68,3 +68,15 @@ def test_causes_are_reached_through_skipped_datasets_only(spark, manifest):
     rows = [{"run_id": run, "dataset": name, "status": runs[run][name]} for run in runs for name in runs[run]]
 
     assert bag(root_causes(frame(spark, _STATUS_ROW, rows), manifest)) == expected
+
+
+def test_a_manifest_of_thirty_thousand_datasets(spark):
+    """A binary tree of fifteen levels, of which the fourth did not arrive."""
+    manifest = [ExpectedFile(f"d{number}", "*", (f"d{number // 2}",)) for number in range(1, 2**15)]
+    files = spark.range(1, 2**15).where("id NOT BETWEEN 8 AND 15").selectExpr("'run' AS run_id", "'d' || id AS dataset")
+    below = {(hops,): 8 * 2**hops for hops in range(1, 12)}
+
+    statuses = spread_skips(files.select("run_id").distinct(), files, manifest)
+
+    assert bag(statuses, "skip_depth") == {(None,): 7, (0,): 8} | below
+    assert bag(root_causes(statuses, manifest), "hops") == below

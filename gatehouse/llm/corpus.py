@@ -19,10 +19,15 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def whole_text() -> Column:
+    """The column `text`, with null as the empty text."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     """`doc_id` and `text`, neither of them null, followed by `more` columns."""
-    doc_id, text = F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.where(doc_id.isNotNull()).select(doc_id.alias("doc_id"), text.alias("text"), *more)
+    doc_id = F.col("doc_id").cast("bigint")
+    return docs.where(doc_id.isNotNull()).select(doc_id.alias("doc_id"), whole_text().alias("text"), *more)
 
 
 def encodable_texts(docs: DataFrame) -> DataFrame:

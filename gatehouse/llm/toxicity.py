@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.llm.arrays import GOLDEN, Ragged, map_bytes, mix
-from gatehouse.llm.corpus import encodable_texts, only_documents, texts_of
+from gatehouse.llm.corpus import encodable_texts, only_documents, texts_of, whole_text
 from gatehouse.llm.tasks import make_importable, map_slices, slices, workspace
 from gatehouse.llm.word_hashes import Words
 from gatehouse.scaling.storage import materialize
 
 TEXT_BYTES_PER_SHARD = 10 << 20
 
+_TOXIC_FROM = 0.5
 _IS_WORD_BYTE = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _STEM_BYTES = 5
 _PAIR_DISTANCES = (1, 2)
@@ -101,7 +102,19 @@ class ToxicityModel:
             return pa.record_batch({"doc_id": rows["doc_id"], "score": model.value.probabilities(rows["text"])})
 
         scored = map_slices(encodable_texts(docs), score_slice, "doc_id BIGINT, score DOUBLE")
-        return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+        return scored.withColumn("predicted", (F.col("score") >= _TOXIC_FROM).cast("int"))
+
+    def without_toxic(self, docs: DataFrame) -> DataFrame:
+        """The rows, with all their columns, that `score` predicts to be clean. They are filtered where they lie."""
+        make_importable(docs.sparkSession)
+        model = docs.sparkSession.sparkContext.broadcast(self)
+
+        @F.arrow_udf("BOOLEAN")
+        def is_clean(texts: pa.Array) -> pa.Array:
+            scores = [model.value.probabilities(rows["text"]) for rows in slices([pa.record_batch({"text": texts})])]
+            return pa.array(np.concatenate([[], *scores]) < _TOXIC_FROM)
+
+        return docs.where(F.col("doc_id").isNotNull()).where(is_clean(F.make_valid_utf8(whole_text())))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         hashes = hash_features(texts)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatehouse.llm.corpus import lower_ascii, only_documents, texts_of
+from gatehouse.llm.corpus import lower_ascii, only_documents, texts_of, whole_text
 from gatehouse.llm.tasks import workspace
 from gatehouse.scaling.joins import join_lookup
 from gatehouse.scaling.storage import materialize, scratch_path
@@ -30,6 +30,28 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     return HashIndex.build(docs, scratch_path(docs.sparkSession, "hash-index")).members()
 
 
+def without_copies(docs: DataFrame) -> DataFrame:
+    """One row, with all its columns, of each group of `exact_duplicates`: that with the largest id.
+
+    Where several rows of a group have that id, the one whose JSON form sorts first stays. An id that
+    occurs once decides its row, so only the rows of repeated ids have their texts looked at again.
+    """
+    with workspace(docs.sparkSession) as keep:
+        members = exact_duplicates(docs)
+        ids = members.groupBy("doc_id").agg((F.count("*") > 1).alias("repeats"), F.min("kept").alias("kept"))
+        set_aside = keep(ids.where("repeats OR NOT kept"))
+        settled, repeated = only_documents(docs, set_aside, present=False), set_aside.where("repeats")
+        if repeated.isEmpty():
+            return settled
+        winners = keep(only_documents(members.where("kept"), repeated).select("doc_id", "text_sha256").distinct())
+
+    digest = F.sha2(lower_ascii(whole_text()), 256)
+    rivals = only_documents(docs, repeated).select(F.struct("*"), F.col("doc_id").cast("bigint"), digest)
+    rivals = rivals.toDF("row", *winners.columns).groupBy(*winners.columns)
+    firsts = rivals.agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return settled.union(firsts.join(winners, winners.columns, "left_semi").select("row.*"))
+
+
 @dataclass(frozen=True)
 class HashIndex:
     """An index in a folder: the tables `directory`, `entries` (ordered by bucket and key) and `overflow`."""

@@ -6,7 +6,7 @@ from hashlib import sha256
 from pyspark.sql import functions as F
 
 from gatehouse.llm import exact_dedup, jobs, jobs_sql
-from gatehouse.llm.exact_dedup import HashIndex, exact_duplicates
+from gatehouse.llm.exact_dedup import HashIndex, exact_duplicates, without_copies
 from tests.llm.support import documents, named, odd_rows, prose, with_clashing_columns
 from tests.support import bag, lookup, run_sql
 
@@ -72,6 +72,18 @@ def test_an_extended_index_equals_one_of_all_rows_and_leaves_the_old_one(spark,
     assert bag(index.members()) == brute_force(old)
 
 
+def test_one_row_of_every_text_stays_however_the_rows_lie(spark):
+    stay = [(1, "a", "en"), (1, "b", "en"), (2, "C", "de"), (3, "d", "de"), (5, None, "en")]
+    go = [(1, "a", "en"), (1, "c", "en"), (3, "d", "en"), (3, "d", "fr"), (4, "", "en"), (None, "e", "en")]
+
+    for rows, partitions in ((stay + go, 1), (go + stay, 4)):
+        docs = with_clashing_columns(documents(spark, rows, partitions)).withColumn("row", F.create_map())
+        kept = without_copies(docs)
+
+        assert kept.dtypes == docs.dtypes
+        assert bag(kept.select("doc_id", "text", "lang")) == Counter(stay)
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
 

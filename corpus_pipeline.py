@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.llm import byte_bpe
 from gatehouse.llm.corpus import only_documents, read_corpus_table
-from gatehouse.llm.exact_dedup import exact_duplicates
+from gatehouse.llm.exact_dedup import without_copies
 from gatehouse.llm.jaccard_join import near_duplicate_groups
 from gatehouse.llm.jobs import RANKS_FILE, even_mixture, fit_toxicity
 from gatehouse.llm.pieces import vocabulary_path
@@ -22,18 +22,14 @@ from gatehouse.llm.tasks import workspace
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the labelled `documents` in `sf_dir`, takes for toxic.
 
-    Without labels none is dropped. Rows that share an id all go if one of them is toxic.
+    Without labels none is dropped. Each row is judged by its own text, whether or not another has its id.
     """
-    with workspace(spark) as keep:
-        toxic = keep(fit_toxicity(spark, sf_dir).score(docs).where("predicted = 1").select("doc_id"))
-    return only_documents(docs, toxic, present=False)
+    return fit_toxicity(spark, sf_dir).without_toxic(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep, of equal texts, the one with the largest id. Of rows that share that id, one stays."""
-    with workspace(spark) as keep:
-        kept = keep(exact_duplicates(docs).where("kept").select("doc_id"))
-    return only_documents(docs, kept).dropDuplicates(["doc_id"])
+    """Keep, of equal texts, one row with the largest id. Different texts all stay, even under one id."""
+    return without_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

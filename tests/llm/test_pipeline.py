@@ -76,6 +76,22 @@ def test_the_result_decodes_to_the_sampled_texts(outputs):
     assert decoded == {row["doc_id"]: (row["text"] or "").encode() for row in outputs[0]["mixing"].to_pylist()}
 
 
+def test_no_text_is_lost_or_doubled_because_ids_repeat(spark, corpus_dir):
+    rows = [(1, "first of one id"), (1, "second of one id"), (2, "copied"), (2, "its own"), (3, "Copied")]
+
+    kept = corpus_pipeline.drop_exact_copies(spark, documents(spark, rows * 2), corpus_dir)
+
+    assert bag(kept, "doc_id", "text") == dict.fromkeys(set(rows) - {(2, "copied")}, 1)
+
+
+def test_a_clean_text_stays_although_a_toxic_one_has_its_id(spark, corpus_dir):
+    clean = prose(1, 70, vocabulary=900)
+
+    kept = corpus_pipeline.drop_toxic(spark, documents(spark, [(1, clean), (1, f"{clean} grobnik")]), corpus_dir)
+
+    assert bag(kept, "doc_id", "text") == {(1, clean): 1}
+
+
 def test_an_empty_corpus_goes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id BIGINT, toxic INT").write.parquet(f"{tmp_path}/labels.parquet")

@@ -13,7 +13,8 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*, 2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -2,13 +2,14 @@
 
 Runs do not affect each other and a run is no larger than the manifest. So each run is gathered
 into one row and searched there, breadth first, and the shuffles do not grow with the depth of the graph.
-Datasets go by number, so a step follows only the edges that leave its front. A search costs
-its depth times the datasets that it reaches.
+Datasets go by number, so a step follows only the edges that leave its front. Beyond those edges, a
+search costs its depth times the datasets with several parents that it reaches.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from gatehouse.datasets import FILE
 from gatehouse.functions.columns import constant, text_array
 from gatehouse.sources.manifest import Manifest
 
+_SEARCH = "STRUCT<front: ARRAY<INT>, seen: ARRAY<INT>, waves: ARRAY<ARRAY<INT>>>"
+
 
 def spread_skips(runs: DataFrame, usable_files: DataFrame, manifest: Manifest) -> DataFrame:
     """Per run and manifest dataset: status and skip_depth, the fewest steps to a rejected dataset.
@@ -26,7 +29,8 @@ def spread_skips(runs: DataFrame, usable_files: DataFrame, manifest: Manifest) -
     it, directly or not, is SKIPPED.
     """
     graph, waves = _Graph([entry.dataset for entry in manifest], manifest), F.col("waves")
-    usable = graph.numbered(usable_files.select(*FILE)).groupBy("run_id").agg(F.collect_set("node").alias("usable"))
+    nodes, files = F.collect_set("node"), graph.numbered(usable_files.select(*FILE))
+    usable = files.groupBy("run_id").agg(nodes.alias("usable"), graph.flags(nodes).alias("is_usable"))
     rejected = F.coalesce(F.array_except(graph.nodes, "usable"), graph.nodes)
     # What no wave reaches is put before them all, at place zero.
     unreached = F.array_except(graph.nodes, F.flatten(waves))
@@ -34,7 +38,7 @@ def spread_skips(runs: DataFrame, usable_files: DataFrame, manifest: Manifest) -
     status = F.when(depth == 0, "REJECTED").when(depth > 0, "SKIPPED").otherwise("VALID")
     return (
         runs.join(usable, "run_id", "left")
-        .withColumn("waves", graph.waves(rejected))
+        .withColumn("waves", graph.waves(rejected, F.col("is_usable")))
         .select("run_id", F.posexplode(F.array_prepend(waves, unreached)).alias("place", "wave"))
         .withColumn("dataset", F.explode(F.transform("wave", graph.name)))
         .select(*FILE, status.alias("status"), depth.alias("skip_depth"))
@@ -48,7 +52,7 @@ def root_causes(statuses: DataFrame, manifest: Manifest) -> DataFrame:
     """
     graph = _Graph([name for entry in manifest for name in (entry.dataset, *entry.depends_on)], manifest)
     node, status = F.col("node"), F.col("status")
-    waves = graph.waves(F.array("root"), lambda reached: F.col("is_skipped")[reached])
+    waves = graph.waves(F.array("root"), F.col("is_skipped"))
     causes = (
         graph.numbered(statuses.select(*FILE, status))
         .groupBy("run_id")
@@ -75,6 +79,8 @@ class _Graph:
                 dependants[numbers[parent]].append(numbers[entry.dataset])
         self.nodes = constant(list(numbers.values()), "ARRAY<INT>")
         self._names, self._dependants = text_array(numbers), constant(dependants, "ARRAY<ARRAY<INT>>")
+        parents = Counter(node for nodes in dependants for node in nodes)
+        self._is_junction = constant([parents[node] > 1 for node in numbers.values()], "ARRAY<BOOLEAN>")
         self._size = len(numbers)
 
     def name(self, node: Column) -> Column:
@@ -91,19 +97,34 @@ class _Graph:
         marked = F.concat(F.transform(chosen, lambda node: 2 * node + 1), F.transform(others, lambda node: 2 * node))
         return F.transform(F.sort_array(marked), lambda mark: mark % 2 == 1)
 
-    def waves(self, sources: Column, is_passable: Callable[[Column], Column] = lambda _: F.lit(True)) -> Column:
-        """An array whose element n lists the nodes that are n steps downstream of the `sources`."""
+    def waves(self, sources: Column, is_passable: Column) -> Column:
+        """An array whose element n lists the nodes that are n steps downstream of the `sources`.
+
+        `is_passable` are the `flags` of the nodes that may be entered, which no source is. So only a
+        junction, a node with several parents, can be reached twice, and only junctions are remembered.
+        """
         turns = F.sequence(F.lit(0), F.lit(math.isqrt(self._size)))
 
-        def advance(waves: Column) -> Column:
-            reached = F.flatten(F.transform(F.element_at(waves, -1), lambda node: self._dependants[node]))
-            return F.array_append(waves, F.array_except(F.filter(reached, is_passable), F.flatten(waves)))
+        def search(front: Column, seen: Column, waves: Column) -> Column:
+            return F.struct(front, seen, waves).cast(_SEARCH)
+
+        def advance(state: Column) -> Column:
+            seen = F.concat(state.seen, F.filter(state.front, lambda node: self._is_junction[node]))
+            reached = F.flatten(F.transform(state.front, lambda node: self._dependants[node]))
+            front = F.array_except(F.filter(reached, lambda node: is_passable[node]), seen)
+            return search(front, seen, F.array_append(state.waves, state.front))
 
         def repeated(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
-            def unless_ended(waves: Column, _: Column) -> Column:
-                return F.when(F.array_size(F.element_at(waves, -1)) > 0, step(waves)).otherwise(waves)
+            def unless_ended(state: Column, _: Column) -> Column:
+                return F.when(F.array_size(state.front) > 0, step(state)).otherwise(state)
 
-            return lambda waves: F.aggregate(turns, waves, unless_ended)
+            # A fold gathers its own waves and adds them once, so that no step copies all earlier ones.
+            return lambda start: F.aggregate(
+                turns,
+                search(start.front, start.seen, F.array()),
+                unless_ended,
+                lambda end: search(end.front, end.seen, F.concat(start.waves, end.waves)),
+            )
 
         # A fold cannot stop early. Two nested ones allow a step for every node, and idle for the root of that at most.
-        return repeated(repeated(advance))(F.array(sources).cast("ARRAY<ARRAY<INT>>"))
+        return repeated(repeated(advance))(search(sources, F.array(), F.array())).waves

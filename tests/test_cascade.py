@@ -80,3 +80,14 @@ def test_a_manifest_of_thirty_thousand_datasets(spark):
 
     assert bag(statuses, "skip_depth") == {(None,): 7, (0,): 8} | below
     assert bag(root_causes(statuses, manifest), "hops") == below
+
+
+def test_a_chain_of_fifty_thousand_datasets(spark):
+    manifest = [ExpectedFile(f"d{number}", "*", (f"d{number - 1}",)) for number in range(50_000)]
+    files = spark.range(1, 50_000).selectExpr("'run' AS run_id", "'d' || id AS dataset")
+    steps = {(f"d{number}", number): 1 for number in range(1, 50_000)}
+
+    statuses = spread_skips(files.select("run_id").distinct(), files, manifest)
+
+    assert bag(statuses, "dataset", "skip_depth") == {("d0", 0): 1} | steps
+    assert bag(root_causes(statuses, manifest), "dataset", "hops") == steps

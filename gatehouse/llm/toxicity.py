@@ -96,25 +96,26 @@ class ToxicityModel:
 
         A null or wordless text gets the score of the intercept. Each row is scored alone, repeated or not.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
-
-        def score_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
-            return pa.record_batch({"doc_id": rows["doc_id"], "score": model.value.probabilities(rows["text"])})
-
-        scored = map_slices(encodable_texts(docs), score_slice, "doc_id BIGINT, score DOUBLE")
-        return scored.withColumn("predicted", (F.col("score") >= _TOXIC_FROM).cast("int"))
+        return self._scored(encodable_texts(docs))
 
     def without_toxic(self, docs: DataFrame) -> DataFrame:
-        """The rows, with all their columns, that `score` predicts to be clean. They are filtered where they lie."""
-        make_importable(docs.sparkSession)
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        """The rows, with all their columns, that `score` predicts to be clean. A hash tells the texts of one id apart."""
+        doc_id, text_hash = F.col("doc_id"), F.xxhash64(F.make_valid_utf8(whole_text()))
+        with workspace(docs.sparkSession) as keep:
+            scored = self._scored(encodable_texts(docs).withColumn("toxic_hash", F.xxhash64("text")))
+            toxic = keep(scored.where("predicted = 1").select(doc_id.alias("toxic_id"), "toxic_hash"))
+        is_toxic = (doc_id == toxic["toxic_id"]) & (text_hash == toxic["toxic_hash"])
+        return docs.where(doc_id.isNotNull()).join(toxic, is_toxic, "left_anti")
+
+    def _scored(self, texts: DataFrame) -> DataFrame:
+        """The rows with `score` and `predicted` in place of their `text`."""
+        model = texts.sparkSession.sparkContext.broadcast(self)
 
-        @F.arrow_udf("BOOLEAN")
-        def is_clean(texts: pa.Array) -> pa.Array:
-            scores = [model.value.probabilities(rows["text"]) for rows in slices([pa.record_batch({"text": texts})])]
-            return pa.array(np.concatenate([[], *scores]) < _TOXIC_FROM)
+        def score_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
+            return rows.drop_columns("text").append_column("score", pa.array(model.value.probabilities(rows["text"])))
 
-        return docs.where(F.col("doc_id").isNotNull()).where(is_clean(F.make_valid_utf8(whole_text())))
+        scored = map_slices(texts, score_slice, f"{texts.drop('text').schema.toNullable().toDDL()}, score DOUBLE")
+        return scored.withColumn("predicted", (F.col("score") >= _TOXIC_FROM).cast("int"))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         hashes = hash_features(texts)

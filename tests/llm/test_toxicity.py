@@ -73,7 +73,7 @@ def test_odd_rows_are_scored_and_left_alone(spark, model):
     assert scored.where("doc_id = 1000").first().score == pytest.approx(1 / (1 + math.exp(-model.intercept)))
 
 
-def test_the_filter_keeps_the_rows_that_score_clean_without_a_shuffle(spark, model, tmp_path, capsys):
+def test_the_filter_keeps_the_rows_that_score_clean_and_broadcasts_a_few_toxic_ones(spark, model, tmp_path, capsys):
     rows = [example(number)[:2] for number in range(40)] + [(50, prose(1, 400_000, vocabulary=800) + " quux")]
     with_clashing_columns(documents(spark, rows + odd_rows(), partitions=1)).write.parquet(f"{tmp_path}/docs")
     docs = spark.read.parquet(f"{tmp_path}/docs")
@@ -81,7 +81,7 @@ def test_the_filter_keeps_the_rows_that_score_clean_without_a_shuffle(spark, mod
     kept = model.without_toxic(docs)
 
     kept.explain()
-    assert "Exchange" not in capsys.readouterr().out
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
     assert kept.columns == docs.columns and (50,) not in bag(kept, "doc_id")
     assert bag(kept, "doc_id") == bag(model.score(docs).where("predicted = 0"), "doc_id")
 

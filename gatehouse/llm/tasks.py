@@ -56,12 +56,12 @@ def map_slices(
     return map_partitions(rows, lambda batches: map(function, slices(batches, sized_by)), schema)
 
 
-def slices(batches: Iterable[pa.RecordBatch], sized_by: str = "text") -> Batches:
-    """Cut batches so that each holds about two million bytes or list items. A row is never cut."""
+def slices(batches: Iterable[pa.RecordBatch], sized_by: str = "text", size: int = _ITEMS_PER_SLICE) -> Batches:
+    """Cut batches so that each holds about `size` bytes or list items. A row is never cut."""
     for batch in batches:
         column = batch[sized_by]
         sizes = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
-        slice_of_row = offsets_of(sizes.fill_null(0).to_numpy())[:-1] // _ITEMS_PER_SLICE
+        slice_of_row = offsets_of(sizes.fill_null(0).to_numpy())[:-1] // size
         for start, end in pairwise(run_offsets(slice_of_row)):
             yield batch.slice(start, end - start)
 

@@ -33,6 +33,8 @@ _IS_WORD_BYTE = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256)
 _STEM_BYTES = 5
 _PAIR_DISTANCES = (1, 2)
 _FILTER_BITS = 20
+_RANGE_BITS = 3
+_BYTES_HASHED_AT_ONCE = 1 << 20
 _PRIOR_DOCUMENTS = 20
 _INTERCEPT_VALUE = 2.0
 # Lowers every logit a little, so that a text about which the model knows nothing is not rejected.
@@ -188,6 +190,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[Da
 
 def _train_shard(shard: pa.Table, training: Training) -> pa.Table:
     """The weights other than zero that one shard gives; the intercept has a null feature."""
+    # Workers are reused, and NumPy cannot take over the memory that Arrow has kept from earlier tasks.
+    pa.default_memory_pool().release_unused()
     labels = shard["toxic"].to_numpy().astype(int)
     features, examples = _repeated_features(shard)
 
@@ -213,10 +217,13 @@ def _train_shard(shard: pa.Table, training: Training) -> pa.Table:
 
 def _repeated_features(shard: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     """The features of two or more examples, and for each example its places among them, then that of the intercept."""
-    parts = [hash_features(rows["text"]).distinct() for rows in slices(shard.to_batches())]
-    hashes = np.concatenate([part.values for part in parts])
-    hashes.sort()
-    features = pa.array(hashes[1:][hashes[1:] == hashes[:-1]]).unique()
+    parts = [hash_features(rows["text"]).distinct() for rows in slices(shard.to_batches(), size=_BYTES_HASHED_AT_ONCE)]
+    # One range of hashes is sorted at a time, so that they are not all held twice.
+    repeated = []
+    for top in range(1 << _RANGE_BITS):
+        hashes = np.sort(np.concatenate([part.values[part.values >> 64 - _RANGE_BITS == top] for part in parts]))
+        repeated.append(pa.array(hashes[1:][hashes[1:] == hashes[:-1]]).unique())
+    features = pa.concat_arrays(repeated)
     examples, intercept = [], np.int32(len(features))
     for part in parts:
         places = pc.index_in(part.values, features).fill_null(-1).to_numpy()

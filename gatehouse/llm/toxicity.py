@@ -101,7 +101,7 @@ class ToxicityModel:
         return self._scored(encodable_texts(docs))
 
     def without_toxic(self, docs: DataFrame) -> DataFrame:
-        """The rows, with all their columns, that `score` predicts to be clean. A hash tells the texts of one id apart."""
+        """The rows, with all their columns, that `score` finds clean. A hash tells the texts of one id apart."""
         doc_id, text_hash = F.col("doc_id"), F.xxhash64(F.make_valid_utf8(whole_text()))
         with workspace(docs.sparkSession) as keep:
             scored = self._scored(encodable_texts(docs).withColumn("toxic_hash", F.xxhash64("text")))

@@ -17,8 +17,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gatehouse.llm.arrays import GOLDEN, Ragged, map_bytes, mix
 from gatehouse.llm.corpus import encodable_texts, only_documents, texts_of, whole_text
@@ -101,7 +103,27 @@ class ToxicityModel:
         return self._scored(encodable_texts(docs))
 
     def without_toxic(self, docs: DataFrame) -> DataFrame:
-        """The rows, with all their columns, that `score` finds clean. A hash tells the texts of one id apart."""
+        """The rows, with all their columns, that `score` finds clean.
+
+        The task that reads a row judges it and hands it on, so no text is shuffled however many are toxic.
+        """
+        if not _travels_as_arrow(docs):
+            return self._joined_away(docs)
+        model, text = docs.sparkSession.sparkContext.broadcast(self), F.col("text")
+        # Most texts are scored as they are, and so are sent only once.
+        mended = F.when(~F.is_valid_utf8(text) | text.isNull(), F.make_valid_utf8(whole_text()))
+        place = docs.columns.index("text")
+        names = ["text" if number == place else f"column_{number}" for number in range(len(docs.columns))]
+        rows = docs.where(F.col("doc_id").isNotNull()).select("*", mended).toDF(*names, "mended")
+
+        def clean_rows(some: pa.RecordBatch) -> pa.RecordBatch:
+            scores = model.value.probabilities(pc.coalesce(some["mended"], some["text"]))
+            return some.drop_columns("mended").filter(scores < _TOXIC_FROM)
+
+        return map_slices(rows, clean_rows, rows.drop("mended").schema).toDF(*docs.columns)
+
+    def _joined_away(self, docs: DataFrame) -> DataFrame:
+        """`without_toxic` for rows that must stay in the JVM. A hash tells the texts of one id apart."""
         doc_id, text_hash = F.col("doc_id"), F.xxhash64(F.make_valid_utf8(whole_text()))
         with workspace(docs.sparkSession) as keep:
             scored = self._scored(encodable_texts(docs).withColumn("toxic_hash", F.xxhash64("text")))
@@ -174,6 +196,15 @@ def _is_word_byte(data: np.ndarray) -> np.ndarray:
     return in_word
 
 
+def _travels_as_arrow(docs: DataFrame) -> bool:
+    """Whether `text` is a plain string, and Arrow has a type for every other column."""
+    try:
+        to_arrow_schema(docs.schema, error_on_duplicated_field_names_in_struct=True)
+    except PySparkException:
+        return False
+    return ("text", "string") in docs.dtypes
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[DataFrame, float]:
     """The texts to train on with their `toxic`, and the log odds by which picking them favoured one class."""
     toxic = F.col("toxic")

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse import stages
-from gatehouse.intake import land_folder
+from gatehouse.intake import land_folder, landed_files
 from gatehouse.operators.checks import Policy
 from gatehouse.scaling.joins import key_filter
-from gatehouse.scaling.storage import as_pattern, exists, materialize, scratch_scope
+from gatehouse.scaling.shaping import spread_runs
+from gatehouse.scaling.storage import as_pattern, exists, many_small_files, materialize, scratch_scope
 from gatehouse.sources.deliveries import LandedFiles
 from gatehouse.sources.warehouse import Warehouse
 from gatehouse.streaming.replay import batch_size, file_stream
@@ -33,7 +34,12 @@ def gate_deliveries(
     """
 
     def process(batch: DataFrame, _: int) -> None:
-        _gate_changed_runs(landing_store(), key_filter(batch.select("run_id").distinct(), "run_id"), warehouse, policy)
+        store, of_batch = landing_store(), key_filter(batch.select("run_id").distinct(), "run_id")
+
+        def read_runs(runs: DataFrame) -> LandedFiles:
+            return store.narrowed_to(store.files.join(runs, "run_id", "left_semi"))
+
+        _gate_changed_runs(store.files, of_batch, read_runs, warehouse, policy)
 
     drain(files.writeStream.foreachBatch(process), warehouse, "landing_gate")
 
@@ -48,21 +54,32 @@ def follow_drop_folder(root: str, data_dir: str, warehouse: Warehouse, policy: P
     if not exists(spark, root):
         raise FileNotFoundError(f"there is no drop folder at {root}")
 
-    def process(batch: DataFrame, _: int) -> None:
-        # A batch has a bounded number of files.
-        land_folder(spark, root, data_dir, [run_id for (run_id,) in batch.distinct().collect()])
-        _gate_changed_runs(LandedFiles.read(spark, data_dir), key_filter(batch.distinct(), "run_id"), warehouse, policy)
+    def read_runs(runs: DataFrame) -> LandedFiles:
+        return LandedFiles.read_runs(spark, data_dir, _run_ids(runs))
+
+    def take_in(run_ids: list[str] | None) -> None:
+        land_folder(spark, root, data_dir, run_ids)
+        asked = F.lit(True) if run_ids is None else F.col("run_id").isin(run_ids)
+        _gate_changed_runs(landed_files(spark, data_dir), lambda rows: rows.where(asked), read_runs, warehouse, policy)
+
+    with many_small_files(spark):
+        entries = file_stream(spark, _FILE_ENTRY, batch_size(spark, root)).load(f"{as_pattern(root)}/*", "binaryFile")
+        runs = entries.select(F.split_part("path", F.lit("/"), F.lit(-2)).alias("run_id"))
+        drain(runs.writeStream.foreachBatch(lambda batch, _: take_in(_run_ids(batch))), warehouse, "drop_folder")
+        take_in(None)
 
-    entries = file_stream(spark, _FILE_ENTRY, batch_size(spark, root)).load(f"{as_pattern(root)}/*", "binaryFile")
-    runs = entries.select(F.split_part("path", F.lit("/"), F.lit(-2)).alias("run_id"))
-    drain(runs.writeStream.foreachBatch(process), warehouse, "drop_folder")
 
-    land_folder(spark, root, data_dir)
-    _gate_changed_runs(LandedFiles.read(spark, data_dir), lambda rows: rows, warehouse, policy)
+def _run_ids(runs: DataFrame) -> list[str]:
+    """These are names of folders, no more than Spark has listed to find the rows."""
+    return [run_id for (run_id,) in runs.select("run_id").distinct().collect()]
 
 
 def _gate_changed_runs(
-    store: LandedFiles, of_runs: Callable[[DataFrame], DataFrame], warehouse: Warehouse, policy: Policy
+    landed_now: DataFrame,
+    of_runs: Callable[[DataFrame], DataFrame],
+    read_runs: Callable[[DataFrame], LandedFiles],
+    warehouse: Warehouse,
+    policy: Policy,
 ) -> None:
     """Gate and load those of the runs whose files are not the ones that were last gated.
 
@@ -70,14 +87,14 @@ def _gate_changed_runs(
     change, so doing it again after a stop adds nothing.
     """
     record = warehouse.table("progress/gated_files", ["run_id"])
-    files = of_runs(store.files).select("file_id", "run_id")
+    files = of_runs(landed_now).select("file_id", "run_id")
     with scratch_scope(warehouse.spark):
         sightings = files.distinct().union(of_runs(record.read(files.schema)))
         changes = materialize(sightings.groupBy(*files.columns).count().where("count = 1"))
         (digest,) = changes.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()
         if digest is None:
             return
-        landed = store.narrowed_to(store.files.join(changes, "run_id", "left_semi"))
+        landed = read_runs(changes)
         verdicts = stages.prevalidate(warehouse, landed, policy, segment=f"gate-{digest}")
         stages.load(warehouse, landed, verdicts, segment=f"load-{digest}")
-        record.replace_partitions(landed.files.select(*files.columns).distinct())
+        record.replace_partitions(spread_runs(landed.files.select(*files.columns).distinct()))

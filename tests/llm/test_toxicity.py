@@ -86,6 +86,33 @@ def test_the_filter_keeps_the_rows_that_score_clean_and_broadcasts_a_few_toxic_o
     assert bag(kept, "doc_id") == bag(model.score(docs).where("predicted = 0"), "doc_id")
 
 
+def test_the_filter_shuffles_nothing_when_too_much_is_toxic_to_broadcast(spark, model, configure, tmp_path, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    documents(spark, [example(number)[:2] for number in range(40)] + odd_rows()).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+
+    kept = model.without_toxic(docs)
+
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert bag(kept, "doc_id") == bag(model.score(docs).where("predicted = 0"), "doc_id")
+
+
+@pytest.mark.parametrize(
+    "value", ["map('a', array(1.5, NULL))", "TIMESTAMP '2025-11-02 01:30:00Z'", "NULL", "INTERVAL '1-2' YEAR TO MONTH"]
+)
+def test_the_filter_changes_neither_broken_text_nor_other_columns(spark, model, value):
+    # The byte that is not UTF-8 is made up for the test.
+    text = "concat(IF(id = 0, 'turnip ', 'quux '), string(X'FF')) AS text"
+    docs = spark.range(2).selectExpr(f"{value} AS `a.b`", text, "id AS doc_id", "'mine' AS mended")
+
+    kept = model.without_toxic(docs)
+
+    shown = "string(`a.b`)", "hex(text)", "doc_id", "mended"
+    assert kept.schema == docs.schema
+    assert kept.selectExpr(*shown).collect() == docs.where("doc_id = 0").selectExpr(*shown).collect()
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 1)]], ids=["no labels", "one of each"])
 def test_with_nothing_to_learn_nothing_is_rejected_and_no_rows_give_no_rows(spark, labels):
     model = ToxicityModel.fit(documents(spark, [(1, "one"), (2, "two")]), labels_of(spark, labels))

@@ -11,6 +11,7 @@ import pytest
 
 from gatehouse.intake import land_folder
 from gatehouse.plans import arrivals, landing
+from gatehouse.scaling.storage import describe, list_entries
 from gatehouse.sources.csv_records import read_records
 from gatehouse.sources.tables import read_table
 from tests.support import RUNS, add_part, bag, csv_lines, drop_files, lookup, row
@@ -152,3 +153,36 @@ def test_tables_that_something_else_wrote_are_not_landed_into(spark, tmp_path):
 
     with pytest.raises(ValueError, match="not partitioned"):
         land_folder(spark, drop_files(tmp_path / "drops", {(RUNS[0], "payers"): ["A"]}), data_dir)
+
+
+def test_many_entries_are_listed_without_a_call_for_each(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "drop [a+b] 100%"
+    (folder / "a folder").mkdir(parents=True)
+    for number in range(1000):
+        (folder / f"é, {number}\n.csv").write_text("x" * number)
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **how: calls.append(text[0]) or send(text, **how))
+
+    entries = sorted(list_entries(spark, str(folder), "*"))
+
+    assert 0 < calls.count("c") < len(entries) == 1001
+    assert entries[:20] == [describe(spark, entry.path) for entry in entries[:20]]
+
+
+def test_many_runs_are_written_by_many_tasks_and_listed_by_few(spark, tmp_path):
+    context, open_cost = spark.sparkContext, spark.conf.get("spark.sql.files.openCostInBytes")
+    runs = [f"{RUNS[0]}-{feed}" for feed in range(40 + 4 * context.defaultParallelism)]
+    drop_dir = drop_files(tmp_path / "drops", {(run_id, "payers"): ["A", "1"] for run_id in runs})
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+
+    land_folder(spark, drop_dir, str(tmp_path / "tables"))
+
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < len(runs)
+    for name in ("landing_files", "run_schedule", "drop_listing"):
+        writers = [path.name.split("-")[1] for path in tmp_path.glob(f"tables/{name}.parquet/*/part-*")]
+        assert len(writers) == len(runs) and len(set(writers)) > context.defaultParallelism // 2
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost

@@ -3,12 +3,15 @@
 import csv
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from gatehouse.datasets import CONDITIONS, DATASET_NAMES, ENCOUNTERS
 from gatehouse.operators.gate import judge
+from gatehouse.plans import batches
 from gatehouse.plans.batches import replay_sliced_weeks, slice_weekly_batches
+from gatehouse.scaling.storage import shared_folder
 from gatehouse.sources.audit_trail import AuditTrail
 from gatehouse.sources.week_folders import WeekFolders
 from tests.support import RUNS, bag, history, lookup, row, sound_run, write_tables
@@ -75,3 +78,24 @@ def test_replayed_weeks_are_real_deliveries_that_reach_the_reports(spark, export
     assert bag(warehouse.raw(ENCOUNTERS), "description") == Counter((text,) for text in [*DESCRIPTIONS, None])
     assert bag(spark.read.parquet(f"{warehouse.root}/reports/rpt_payer_coverage"), "appointment_count") == {(8,): 1}
     assert bag(AuditTrail(warehouse).read("2024-12-30"), "stage") == {("PRE_VALIDATION",): 6, ("LOAD",): 6, ("DBT",): 1}
+
+
+def test_a_large_replay_has_only_some_weeks_on_disk_at_once(spark, export_dir, warehouse, monkeypatch, request):
+    shared, land_folder, on_disk = Path(shared_folder(spark)), batches.land_folder, []
+    of_other_tests = set(shared.rglob("patients.csv"))
+
+    def land_and_look(*arguments, **options):
+        on_disk.append([path.parent.name for path in set(shared.rglob("patients.csv")) - of_other_tests])
+        land_folder(*arguments, **options)
+
+    monkeypatch.setattr(batches, "land_folder", land_and_look)
+    spark.conf.set("spark.gatehouse.maxReplayBytes", "1")
+    request.addfinalizer(lambda: spark.conf.unset("spark.gatehouse.maxReplayBytes"))
+
+    result = replay_sliced_weeks(spark, export_dir, warehouse_dir=warehouse.root)
+
+    assert on_disk == [["2024-12-30"], ["2025-01-06"]]
+    assert bag(result.where("rows_loaded = row_count"), "status") == {("VALID",): 12}
+    assert spark.read.parquet(f"{warehouse.root}/marts/dim_patients").count() == 3
+    assert bag(spark.read.parquet(f"{warehouse.root}/reports/rpt_payer_coverage"), "appointment_count") == {(8,): 1}
+    assert bag(AuditTrail(warehouse).read(), "stage") == {("PRE_VALIDATION",): 12, ("LOAD",): 12, ("DBT",): 2}

@@ -169,3 +169,17 @@ def test_a_drop_folder_is_followed_as_files_mend_and_break_a_run(spark, warehous
     assert follow({payers: b""}, minute=5, suffix="_again") == {"payers": "parseability", **held_up}
     assert follow({}) == {"payers": "parseability", **held_up}
     assert bag(AuditTrail(warehouse).read().where("stage = 'LOAD'"), "run_id") == {(RUNS[0],): 6, (RUNS[1],): 18}
+
+
+def test_new_runs_are_gated_without_opening_the_lines_of_earlier_ones(spark, warehouse, tmp_path):
+    def follow(run_id):
+        data_dir, drop_dir = str(tmp_path / "landed"), drop_files(tmp_path / "drops", csv_run(run_id))
+        return streams.stream_drop_folder(spark, data_dir, drop_dir=drop_dir, warehouse_dir=warehouse.root)
+
+    follow(RUNS[0])
+    earlier = list(tmp_path.glob("landed/landing_lines.parquet/**/part-*"))
+    for path in earlier:
+        # The damage is made up for the test: any scan that opens the file fails.
+        path.write_bytes(b"not a Parquet file")
+
+    assert earlier and bag(follow(RUNS[1]), "status", "rows_loaded") == {("VALID", 3): 12}

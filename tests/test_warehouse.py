@@ -65,6 +65,20 @@ def test_any_text_can_name_a_run(spark, warehouse, run_id):
     assert lookup(table.read(schema), "run_id", "value") == {"7": "kept"}
 
 
+def test_withdrawing_many_runs_lists_the_table_once(spark, warehouse, configure):
+    configure("spark.sql.sources.parallelPartitionDiscovery.threshold", "1")
+    rows = spark.range(20).selectExpr("id AS value", "string(id) AS run_id")
+    table, tracker = warehouse.table("notes", ["run_id"]), spark.sparkContext.statusTracker()
+    table.replace(rows)
+    earlier = set(tracker.getJobIdsForGroup())
+
+    table.clear(rows.where("value < 15"))
+
+    assert len(set(tracker.getJobIdsForGroup()) - earlier) <= 15 + 5
+    assert table.versions().keys() == set(map(str, range(15, 20)))
+    assert sorted(bag(table.read(rows.schema), "value")) == [(value,) for value in range(15, 20)]
+
+
 def test_task_output_left_by_a_killed_write_is_not_taken_in(spark, warehouse):
     rows = frame(spark, "value STRING, run_id STRING", [{"value": "once", "run_id": "7"}])
     table = warehouse.table("notes", ["run_id"])

@@ -12,7 +12,7 @@ import pytest
 from gatehouse.intake import land_folder
 from gatehouse.plans import arrivals, landing
 from gatehouse.scaling.storage import describe, list_entries
-from gatehouse.sources.csv_records import read_records
+from gatehouse.sources.csv_records import CsvFiles, read_records
 from gatehouse.sources.tables import read_table
 from tests.support import RUNS, add_part, bag, csv_lines, drop_files, lookup, row
 
@@ -56,6 +56,40 @@ def test_odd_endings_open_quotes_and_undecodable_bytes(spark, configure, tmp_pat
     assert Counter(found) == Counter(tuple(enumerate(lines)) for lines in files.values() if lines)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_records_and_headers_may_span_many_strides_and_blocks(spark, configure, tmp_path, broadcast_bytes):
+    configure("spark.sql.files.maxPartitionBytes", "900")
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    records = ['"' + "é\r\n" * breaks + '"' for breaks in (500, *range(60, 68), *[0] * 200, 127, 128, 1)]
+    records += ['"never closed', *map(str, range(300))]
+    (tmp_path / "file.csv").write_bytes("\r\n".join(records).encode())
+
+    files = CsvFiles.read(spark, [str(tmp_path / "file.csv")])
+
+    assert bag(files.records(), "line_no", "line") == Counter(enumerate(records))
+    assert bag(files.headers(), "line_no", "line") == {(0, records[0]): 1}
+
+
+def test_records_of_one_line_are_read_without_shuffling_their_text(spark, tmp_path):
+    random, context = Random(0), spark.sparkContext
+    text = "".join(random.randbytes(100).hex() + ',"a\nb"' * (number % 100 == 0) + "\n" for number in range(10_000))
+    (tmp_path / "file.csv").write_text(text)
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+
+    records = lookup(read_records(spark, [str(tmp_path / "file.csv")]), "line_no", "line")
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds}
+    ran = map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in ran) < len(text) / 10
+    assert "".join(records[number] + "\n" for number in range(len(records))) == text
+
+
+def test_no_files_have_no_records(spark):
+    assert read_records(spark, []).isEmpty()
+
+
 def test_a_record_of_any_size_stays_one(spark, tmp_path):
     note = '"' + ("x" * 1_000_000 + "\n") * 70 + '"'
     (tmp_path / "file.csv").write_text(f"A\n{note}\nlast\n")

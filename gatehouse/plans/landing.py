@@ -12,7 +12,7 @@ from gatehouse import stages
 from gatehouse.datasets import ENCOUNTERS, FILE, PATIENTS
 from gatehouse.functions.columns import joined
 from gatehouse.functions.text import missing_as_null
-from gatehouse.intake import land_folder, landed_files
+from gatehouse.intake import land_folder, landed_files, landed_lines
 from gatehouse.models.marts import write_star
 from gatehouse.operators import feedback
 from gatehouse.operators.checks import Policy
@@ -20,7 +20,7 @@ from gatehouse.operators.gate import judge
 from gatehouse.operators.profiling import export_profile, parse_outcomes
 from gatehouse.scaling.joins import join_lookup
 from gatehouse.scaling.shaping import row_counts
-from gatehouse.scaling.storage import materialize, scratch_path, scratch_scope
+from gatehouse.scaling.storage import many_small_files, materialize, scratch_path, scratch_scope
 from gatehouse.session import in_parallel
 from gatehouse.sources.deliveries import LandedFiles, own_names
 from gatehouse.sources.tables import of_run, write_table
@@ -36,10 +36,12 @@ def land_drop_folder(spark: SparkSession, data_dir: str, *, drop_dir: str, run_i
 
     Landing again adds new files, replaces superseded ones and repeats nothing. Line 0 is the header.
     """
-    land_folder(spark, drop_dir, data_dir, None if run_id is None else [run_id])
-    files = of_run(landed_files(spark, data_dir), run_id)
+    run_ids = None if run_id is None else [run_id]
+    land_folder(spark, drop_dir, data_dir, run_ids)
+    with many_small_files(spark):
+        files, lines = materialize(landed_files(spark, data_dir, run_ids)), landed_lines(spark, data_dir, run_ids)
     described = [*FILE, "file_name", "modified_at", "size_bytes", "decodable"]
-    lines = join_lookup(LandedFiles.read(spark, data_dir, run_id).lines, files.drop("header"), ["file_id"])
+    lines = join_lookup(lines, files.drop("header"), ["file_id"])
     return files.selectExpr(*described, "0L AS line_no", "header AS line").unionByName(lines.drop("file_id"))
 
 

@@ -9,6 +9,7 @@ from random import Random
 
 import pytest
 
+from gatehouse.datasets import DATASET_NAMES
 from gatehouse.intake import land_folder
 from gatehouse.plans import arrivals, landing
 from gatehouse.scaling.storage import describe, list_entries
@@ -182,6 +183,36 @@ def test_landing_again_adds_and_replaces_but_repeats_nothing(spark, tmp_path):
     assert set(tmp_path.rglob(f"run_id={RUNS[0]}/**/part-*")) == untouched
 
 
+def test_the_small_files_of_a_run_are_landed_as_one_part_file(spark, tmp_path):
+    sent = {(run_id, name): ["A", '"two\nlines"', name] for run_id in RUNS[:2] for name in DATASET_NAMES}
+
+    landed = landing.land_drop_folder(spark, str(tmp_path / "tables"), drop_dir=drop_files(tmp_path / "drops", sent))
+
+    expected = Counter((*file, *line) for file, lines in sent.items() for line in enumerate(lines))
+    assert bag(landed, "run_id", "dataset", "line_no", "line") == expected
+    assert len(list(tmp_path.glob("tables/landing_lines.parquet/**/part-*"))) == 2
+
+
+def test_a_large_file_stays_whole_when_another_file_of_its_run_is_sent_again(spark, tmp_path):
+    data_dir, large = str(tmp_path / "tables"), ["A", *(f'{number},"{"x" * 999}\n"' for number in range(1100)), "end"]
+    sent = {(RUNS[0], "patients"): large, (RUNS[0], "payers"): ["B", "old"]}
+    land_folder(spark, drop_files(tmp_path / "drops", sent), data_dir)
+    drop_dir = drop_files(tmp_path / "drops", {(RUNS[0], "payers"): ["B", "new"]}, minute=1, suffix="_2")
+
+    landed = landing.land_drop_folder(spark, data_dir, drop_dir=drop_dir, run_id=RUNS[0])
+
+    assert bag(landed, "line_no", "line") == Counter([*enumerate(large), (0, "B"), (1, "new")])
+    assert read_table(spark, data_dir, "landing_lines").count() == len(large)
+
+
+def test_lines_with_a_folder_for_each_dataset_are_not_landed_into(spark, tmp_path):
+    lines = spark.range(1).selectExpr("id AS file_id", "'7' AS run_id", "'payers' AS dataset")
+    lines.write.partitionBy("run_id", "dataset").parquet(f"{tmp_path}/tables/landing_lines.parquet")
+
+    with pytest.raises(ValueError, match="not partitioned"):
+        land_folder(spark, drop_files(tmp_path / "drops", {(RUNS[0], "payers"): ["A"]}), f"{tmp_path}/tables")
+
+
 def test_tables_that_something_else_wrote_are_not_landed_into(spark, tmp_path):
     data_dir = add_part(tmp_path / "tables", "landing_files", [{"file_id": 1}])
 

@@ -16,7 +16,7 @@ from gatehouse.models.marts import DIM_CLINICS, from_input
 from gatehouse.models.staging import STG_ENCOUNTERS, STG_PATIENTS
 from gatehouse.operators.checks import Policy
 from gatehouse.scaling.shaping import union_all
-from gatehouse.scaling.storage import materialize
+from gatehouse.scaling.storage import many_small_files, materialize
 from gatehouse.sources.deliveries import LandedFiles
 from gatehouse.sources.manifest import read_manifest
 from gatehouse.sources.tables import read_table
@@ -53,11 +53,12 @@ def stream_drop_folder(
     """
     warehouse = Warehouse.open(spark, warehouse_dir)
     follow_drop_folder(drop_dir, data_dir, warehouse, policy)
+    with many_small_files(spark):
+        statuses, files, held = warehouse.statuses(), landed_files(spark, data_dir), stages.raw_holdings(warehouse)
     return (
-        warehouse.statuses()
-        .withColumn("failed_checks", joined("failed_checks"))
-        .join(landed_files(spark, data_dir), FILE, "left")
-        .join(stages.raw_holdings(warehouse), FILE, "left")
+        statuses.withColumn("failed_checks", joined("failed_checks"))
+        .join(files, FILE, "left")
+        .join(held, FILE, "left")
         .select(*FILE, "file_name", "status", "failed_checks", "rows_loaded", "chars_loaded")
         .fillna(0)
     )

@@ -63,14 +63,6 @@ class LandedFiles:
         landed = cls(files, lines.select("file_id", "line_no", "line"), run_id)
         return landed if run_id is None else landed.narrowed_to(files)
 
-    @classmethod
-    def read_runs(cls, spark: SparkSession, data_dir: str, run_ids: Iterable[str]) -> LandedFiles:
-        """Some runs of a store that `land_folder` wrote, copied from its many small files into a few as scratch."""
-        is_asked = F.col("run_id").isin(list(run_ids))
-        files = read_table(spark, data_dir, "landing_files").where(is_asked)
-        lines = read_table(spark, data_dir, "landing_lines", schema=_LINES_BY_RUN).where(is_asked)
-        return cls(materialize(files), materialize(lines.select("file_id", "line_no", "line")))
-
     @classmethod
     def read_filed(cls, spark: SparkSession, data_dir: str) -> LandedFiles:
         """A store that `land_folder` wrote, from which each dataset is loaded by a scan that skips the others."""

@@ -26,11 +26,9 @@ from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatehouse.datasets import FILE, Dataset
-from gatehouse.functions.columns import constant
 from gatehouse.scaling.storage import (
     as_pattern,
     exists,
@@ -138,15 +136,11 @@ class Table:
     def clear(self, partitions: DataFrame) -> None:
         """Replace the partitions that the rows name by no rows, which `replace_partitions` cannot do.
 
-        Only those that hold any cost a write, each to its own folder, so the table is listed just once.
+        Only their runs are listed, once, and only those that hold any rows cost a write, each to its own folder.
         """
-        files = self._files()
-        if not (stored := [dict(zip(self.partition_by, values)) for values in files]):
-            return
-        columns = ", ".join(f"{name} STRING" for name in self.partition_by)
-        held = self.spark.range(1, numPartitions=1).select(F.inline(constant(stored, f"ARRAY<STRUCT<{columns}>>")))
-        named = held.join(partitions, list(self.partition_by), "left_semi").collect()
-        folders = [files[tuple(partition)][0].rpartition("/")[0] for partition in named]
+        named = set(map(tuple, partitions.select(*self.partition_by).distinct().collect()))
+        files = self.of_runs(run_id for run_id, *_ in named)._files()
+        folders = [files[partition][0].rpartition("/")[0] for partition in named & files.keys()]
         lanes = min(len(folders), _WRITES_AT_ONCE)
         in_parallel(self.spark, [partial(self._write_nothing, folders[lane::lanes]) for lane in range(lanes)])
 
@@ -229,6 +223,10 @@ class Warehouse:
         """The lines of rejected files; a header has no line_no."""
         return of_run(self.quarantine.read(_LINES), run_id)
 
+    def quarantined_in(self, run_ids: Iterable[str]) -> DataFrame:
+        """What is `quarantined` of these runs, without a look at the others."""
+        return self.quarantine.of_runs(run_ids).read(_LINES)
+
     @property
     def superseded(self) -> Table:
         return self.table("superseded", [*FILE, "version"])

@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse import stages
-from gatehouse.intake import land_folder, landed_files
+from gatehouse.datasets import FILE
+from gatehouse.intake import land_folder, landed_files, landed_lines
 from gatehouse.operators.checks import Policy
 from gatehouse.scaling.joins import key_filter
 from gatehouse.scaling.shaping import spread_runs
 from gatehouse.scaling.storage import as_pattern, exists, many_small_files, materialize, scratch_scope
 from gatehouse.sources.deliveries import LandedFiles
-from gatehouse.sources.warehouse import Warehouse
+from gatehouse.sources.warehouse import Table, Warehouse
 from gatehouse.streaming.replay import batch_size, file_stream
 from gatehouse.streaming.sinks import drain
 
 _FILE_ENTRY = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_GATED_FILE = "file_id BIGINT, run_id STRING"
 
 
 def gate_deliveries(
@@ -39,7 +41,8 @@ def gate_deliveries(
         def read_runs(runs: DataFrame) -> LandedFiles:
             return store.narrowed_to(store.files.join(runs, "run_id", "left_semi"))
 
-        _gate_changed_runs(store.files, of_batch, read_runs, warehouse, policy)
+        gated = of_batch(_gated_files(warehouse).read(_GATED_FILE))
+        _gate_changed_runs(of_batch(store.files), gated, read_runs, warehouse, policy)
 
     drain(files.writeStream.foreachBatch(process), warehouse, "landing_gate")
 
@@ -49,18 +52,22 @@ def follow_drop_folder(root: str, data_dir: str, warehouse: Warehouse, policy: P
 
     Spark's file stream reports neither a file of zero bytes nor one that is rewritten under its old name,
     though either can break a run. So the folder is compared with the landing store once more at the end.
+    Until then a batch looks only into the stored folders of its own runs, however many came before.
     """
     spark = warehouse.spark
     if not exists(spark, root):
         raise FileNotFoundError(f"there is no drop folder at {root}")
 
-    def read_runs(runs: DataFrame) -> LandedFiles:
-        return LandedFiles.read_runs(spark, data_dir, _run_ids(runs))
-
     def take_in(run_ids: list[str] | None) -> None:
+        def read_runs(runs: DataFrame) -> LandedFiles:
+            lines = landed_lines(spark, data_dir, _run_ids(runs))
+            return LandedFiles(materialize(files.join(runs, "run_id", "left_semi").hint("rebalance")), lines)
+
         land_folder(spark, root, data_dir, run_ids)
-        asked = F.lit(True) if run_ids is None else F.col("run_id").isin(run_ids)
-        _gate_changed_runs(landed_files(spark, data_dir), lambda rows: rows.where(asked), read_runs, warehouse, policy)
+        with scratch_scope(spark):
+            files = materialize(landed_files(spark, data_dir, run_ids).select("file_id", *FILE, "header"))
+            gated = _gated_files(warehouse).of_runs(run_ids).read(_GATED_FILE)
+            _gate_changed_runs(files, gated, read_runs, warehouse, policy)
 
     with many_small_files(spark):
         entries = file_stream(spark, _FILE_ENTRY, batch_size(spark, root)).load(f"{as_pattern(root)}/*", "binaryFile")
@@ -74,9 +81,13 @@ def _run_ids(runs: DataFrame) -> list[str]:
     return [run_id for (run_id,) in runs.select("run_id").distinct().collect()]
 
 
+def _gated_files(warehouse: Warehouse) -> Table:
+    return warehouse.table("progress/gated_files", ["run_id"])
+
+
 def _gate_changed_runs(
     landed_now: DataFrame,
-    of_runs: Callable[[DataFrame], DataFrame],
+    last_gated: DataFrame,
     read_runs: Callable[[DataFrame], LandedFiles],
     warehouse: Warehouse,
     policy: Policy,
@@ -86,10 +97,9 @@ def _gate_changed_runs(
     The files are recorded last. Loads replace their run and audit rows are filed under a digest of the
     change, so doing it again after a stop adds nothing.
     """
-    record = warehouse.table("progress/gated_files", ["run_id"])
-    files = of_runs(landed_now).select("file_id", "run_id")
+    files = landed_now.select("file_id", "run_id")
     with scratch_scope(warehouse.spark):
-        sightings = files.distinct().union(of_runs(record.read(files.schema)))
+        sightings = files.distinct().union(last_gated)
         changes = materialize(sightings.groupBy(*files.columns).count().where("count = 1"))
         (digest,) = changes.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()
         if digest is None:
@@ -97,4 +107,4 @@ def _gate_changed_runs(
         landed = read_runs(changes)
         verdicts = stages.prevalidate(warehouse, landed, policy, segment=f"gate-{digest}")
         stages.load(warehouse, landed, verdicts, segment=f"load-{digest}")
-        record.replace_partitions(spread_runs(landed.files.select(*files.columns).distinct()))
+        _gated_files(warehouse).replace_partitions(spread_runs(landed.files.select(*files.columns).distinct()))

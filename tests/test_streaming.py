@@ -7,10 +7,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from gatehouse.datasets import IDENTITY_COLUMNS
 from gatehouse.plans import streams
 from gatehouse.sources.audit_trail import AuditTrail
+from gatehouse.sources.warehouse import Table
+from gatehouse.streaming import landing_gate
 from tests.support import RUNS, add_part, bag, csv_run, drop_files, landing_tables, lookup, row, uuid, write_tables
 
 
@@ -171,6 +174,37 @@ def test_a_drop_folder_is_followed_as_files_mend_and_break_a_run(spark, warehous
     assert bag(AuditTrail(warehouse).read().where("stage = 'LOAD'"), "run_id") == {(RUNS[0],): 6, (RUNS[1],): 18}
 
 
+def test_a_batch_reads_only_the_stored_folders_of_its_own_runs(spark, warehouse, tmp_path, monkeypatch):
+    def follow(files):
+        data_dir, drop_dir = str(tmp_path / "landed"), drop_files(tmp_path / "drops", files)
+        landing_gate.follow_drop_folder(drop_dir, data_dir, warehouse)
+
+    def load_and_note(*arguments, **options):
+        rows = load(*arguments, **options)
+        listed.extend(rows.inputFiles())
+        return rows
+
+    def drain_and_note(*arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameReader, "load", load_and_note)
+            patch.setattr(Table, "check_layout", lambda table: None)
+            drain(*arguments)
+
+    load, drain, listed = DataFrameReader.load, landing_gate.drain, []
+    # The header is made up for the test: it puts a file of each run into the quarantine.
+    earlier, later = (csv_run(run_id) | {(run_id, "conditions"): ["wrong header"]} for run_id in RUNS[:2])
+    monkeypatch.setattr(landing_gate, "batch_size", lambda *_: len(earlier))
+    follow(earlier)
+    monkeypatch.setattr(landing_gate, "drain", drain_and_note)
+
+    follow(later)
+
+    assert any(f"run_id={RUNS[1]}" in path for path in listed)
+    assert not [path for path in listed if f"run_id={RUNS[0]}" in path]
+    assert bag(warehouse.statuses(), "status") == {("VALID",): 10, ("REJECTED",): 2}
+    assert bag(warehouse.quarantined(), "run_id", "line") == {(run_id, "wrong header"): 1 for run_id in RUNS[:2]}
+
+
 def test_new_runs_are_gated_without_opening_the_lines_of_earlier_ones(spark, warehouse, tmp_path):
     def follow(run_id):
         data_dir, drop_dir = str(tmp_path / "landed"), drop_files(tmp_path / "drops", csv_run(run_id))

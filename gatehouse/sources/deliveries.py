@@ -19,7 +19,7 @@ from gatehouse.functions import csv
 from gatehouse.functions.columns import aliased, declared
 from gatehouse.functions.times import utc_now
 from gatehouse.scaling.joins import join_lookup, key_filter
-from gatehouse.scaling.shaping import union_all
+from gatehouse.scaling.shaping import spread_runs, union_all
 from gatehouse.scaling.storage import materialize
 from gatehouse.sources.tables import SCHEMAS, read_table, single_run
 
@@ -156,7 +156,7 @@ class LandedFiles:
         landed = self.only(chosen)
         headers = landed.files.selectExpr(*FILE, "bigint(NULL) AS line_no", "header AS line")
         lines = join_lookup(landed.lines, landed.files.select("file_id", *FILE), ["file_id"])
-        return headers.unionByName(lines.drop("file_id"))
+        return spread_runs(headers).unionByName(lines.drop("file_id"))
 
     def _headers(self) -> DataFrame:
         """The files of declared datasets with their header's `names`; null if it is empty or malformed."""
@@ -209,7 +209,7 @@ class DeliveredTables:
         """The chosen files as CSV lines (run_id, dataset, line_no, line) below their declared header."""
         tables = self.raw_rows(chosen).items()
         lines = (as_lines(rows, dataset, F.monotonically_increasing_id()) for dataset, rows in tables)
-        return union_all([declared_headers(chosen), *lines])
+        return union_all([spread_runs(declared_headers(chosen)), *lines])
 
 
 Deliveries = LandedFiles | DeliveredTables

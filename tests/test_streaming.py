@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
+from gatehouse import stages
 from gatehouse.datasets import IDENTITY_COLUMNS
 from gatehouse.plans import streams
 from gatehouse.sources.audit_trail import AuditTrail
+from gatehouse.sources.deliveries import LandedFiles
 from gatehouse.sources.warehouse import Table
 from gatehouse.streaming import landing_gate
 from tests.support import RUNS, add_part, bag, csv_run, drop_files, landing_tables, lookup, row, uuid, write_tables
@@ -217,3 +219,14 @@ def test_new_runs_are_gated_without_opening_the_lines_of_earlier_ones(spark, war
         path.write_bytes(b"not a Parquet file")
 
     assert earlier and bag(follow(RUNS[1]), "status", "rows_loaded") == {("VALID", 3): 12}
+
+
+def test_the_quarantine_folders_of_many_runs_are_made_by_several_tasks(spark, warehouse, tmp_path):
+    # The header is made up for the test: it puts the file of each run into the quarantine.
+    files = {(f"{RUNS[0]}-{number}", "payers"): ["wrong header"] for number in range(24)}
+
+    stages.prevalidate(warehouse, LandedFiles.read(spark, write_tables(tmp_path / "landed", **landing_tables(files))))
+
+    tasks = {path.name.split("-")[1] for path in Path(warehouse.quarantine.path).rglob("part-*")}
+    assert len(tasks) >= min(spark.sparkContext.defaultParallelism, 2)
+    assert bag(warehouse.quarantined(), "run_id", "line") == {(run_id, "wrong header"): 1 for run_id, _ in files}
